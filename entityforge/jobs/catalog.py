@@ -95,8 +95,12 @@ def refresh_catalog(triples: DataFrame, changes: DataFrame, store_path: str) ->
     edits = materialize(last_changes(changes.where(catalog.matters_to_catalog())))
     affected = materialize(affected_subjects(relevant, edits))
     subgraph = materialize(catalog.subgraph_around(graph_after(relevant, edits), affected))
-    old_records = store.read(CATALOG_TABLE).join(affected.toDF("book_id"), "book_id", "left_semi")
-    differences = materialize(catalog_differences(old_records, catalog.book_records(subgraph)))
+    # A target can be a book itself, and the subgraph lacks what an unaffected one refers to.
+    old, new = (
+        records.join(affected.toDF("book_id"), "book_id", "left_semi")
+        for records in (store.read(CATALOG_TABLE), catalog.book_records(subgraph))
+    )
+    differences = materialize(catalog_differences(old, new))
     if not differences.isEmpty():
         outcome = F.col("outcome")
         with store.commit() as commit:
