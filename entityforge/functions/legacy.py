@@ -18,7 +18,7 @@ def _separated(element: str) -> str:
 
 
 _ESCAPE = r"\\['\\nrt]|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}"
-_STRING = rf"""(?:'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+")"""
+_STRING = rf"""(?:'(?:[^'\\]+|{_ESCAPE})*+'|"(?:[^"\\]+|{_ESCAPE})*+")"""
 _PROPERTY = rf"{_STRING}: *+\[{_separated(_STRING)}\]"
 _OPENING = rf"\A\{{({_STRING}): *+\{{"
 _RECORD = rf"{_OPENING}{_separated(_PROPERTY)}\}}\}}\z"

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entityforge.functions.text import unwrapped
+from entityforge.functions.text import cut_bytes, unwrapped
 from entityforge.functions.triples import is_link
 
-# The grammar of a line. Possessive quantifiers keep matching linear and off the call stack,
+# The grammar of a line. The possessive quantifier keeps matching linear and off the call stack,
 # however long a literal is.
-IRI = r"<[^<> \t]++>"
+IRI = r"<[^<> \t]+>"
 ESCAPE = r"""\\["'\\nrt]|\\u[0-9A-Fa-f]{4}"""
-QUOTED_TEXT = rf'"(?:[^"\\\t]++|{ESCAPE})*+"'
-OBJECT = rf"(?:{IRI}|{QUOTED_TEXT}(?:@[A-Za-z0-9-]++|\^\^{IRI})?)"
+QUOTED_TEXT = rf'"(?:[^"\\\t]+|{ESCAPE})*+"'
+OBJECT = rf"(?:{IRI}|{QUOTED_TEXT}(?:@[A-Za-z0-9-]+|\^\^{IRI})?)"
 LINE = rf"{IRI}\t{IRI}\t{OBJECT}\t\."
 
 # Characters that a written literal escapes. The backslash comes first, as the others add some.
@@ -30,8 +30,8 @@ def is_well_formed(line: Column) -> Column:
 
 
 def line_field(line: Column, number: int) -> Column:
-    """The line's field with this number, counted from 1; empty if there is none."""
-    return F.split_part(line, F.lit("\t"), F.lit(number))
+    """The line's field with this number, counted from 1; null if there is none."""
+    return F.get(F.split(line, "\t"), number - 1)
 
 
 def field_count(line: Column) -> Column:
@@ -52,10 +52,9 @@ def defect(line: Column) -> Column:
 
 def local_id(iri_field: Column, namespace: str) -> Column:
     """An ``<IRI>`` without its brackets, and without the namespace if it starts with that."""
-    skipped = len(namespace) + 1
+    opening = f"<{namespace}"
     return F.when(
-        iri_field.startswith(f"<{namespace}"),
-        F.substring(iri_field, skipped + 1, F.length(iri_field) - skipped - 1),
+        iri_field.startswith(opening), cut_bytes(iri_field, len(opening.encode()), 1)
     ).otherwise(unwrapped(iri_field))
 
 

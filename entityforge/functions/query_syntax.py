@@ -32,6 +32,13 @@ _TOKEN = (
 )
 
 
+def needs_no_parsing(text: Column) -> Column:
+    """Whether a text is null, one phrase or only ordinary words."""
+    ordinary_word = r"(?!(?:AND|OR|NOT)(?!\S))[\p{L}\p{N}][\p{L}\p{N}.,'_-]*+"
+    pattern = rf'\A(?:"[^"\\]*+"|(?:\s++|{ordinary_word})*+)\z'
+    return F.coalesce(text, F.lit("")).rlike(pattern)
+
+
 def query_tokens(text: Column) -> Column:
     """The text's tokens, as written, up to the first place that is none."""
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)

@@ -9,21 +9,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from entityforge.functions.arrays import flat_map, group_pairs, pair
+from entityforge.functions.text import cut_bytes
 from entityforge.vocabulary import ENGLISH, ID_FIELD
 
 ENGLISH_SUFFIX = f"@{ENGLISH}"
 
 _SPACE = r"[ \t\r\n]*+"
-_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_TEXT = r'"(?:[^"\\]+|\\.)*+"'
 _KEY = rf"{_TEXT}{_SPACE}:{_SPACE}"
 
 
 def _list_of(element: str) -> str:
-    return rf"\[(?:[\s,]++|{element})*+\]"
+    return rf"\[(?:[\s,]+|{element})*+\]"
 
 
 def _object_of(value: str) -> str:
-    return rf"\{{(?:[\s,]++|{_KEY}{value})*+\}}"
+    return rf"\{{(?:[\s,]+|{_KEY}{value})*+\}}"
 
 
 _ITEM = f"{_TEXT}|{_list_of(_TEXT)}|{_object_of(_list_of(_TEXT))}"
@@ -70,7 +71,7 @@ def untagged(pairs: Column) -> Column:
     """The pairs with exactly one final ``@en`` cut from each text that has it."""
 
     def cut(text: Column) -> Column:
-        shorter = F.left(text, F.length(text) - len(ENGLISH_SUFFIX))
+        shorter = cut_bytes(text, 0, len(ENGLISH_SUFFIX))
         return F.when(text.endswith(ENGLISH_SUFFIX), shorter).otherwise(text)
 
     return F.transform(pairs, lambda entry: pair(entry["key"], cut(entry["value"])))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from entityforge.functions.arrays import group_pairs, pair
 
-# A term is a maximal run of letters or numbers. Naming ASCII first spares most Unicode lookups.
-TERM = r"[a-z0-9\p{L}\p{N}]++"
+# A term is a maximal run of letters or numbers.
+TERM = r"[\p{L}\p{N}]+"
 
 
 def terms(text: Column | str) -> Column:
@@ -32,9 +32,15 @@ def is_phrase(query_text: Column) -> Column:
     return F.coalesce(query_text.startswith('"') & query_text.endswith('"'), F.lit(False))
 
 
+def cut_bytes(text: Column, leading: Column | int, trailing: int = 0) -> Column:
+    """The text without so many UTF-8 bytes at either end. Unlike characters, bytes need no count."""
+    kept = F.octet_length(text) - leading - trailing
+    return F.substring(text.cast("binary"), leading + 1, kept).cast("string")
+
+
 def unwrapped(text: Column) -> Column:
-    """The text without its first and last character, such as quotes or brackets."""
-    return F.substring(text, 2, F.length(text) - 2)
+    """The text without the quotes or brackets around it."""
+    return cut_bytes(text, 1, 1)
 
 
 def unescaped(text: Column) -> Column:

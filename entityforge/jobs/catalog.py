@@ -13,6 +13,7 @@ from entityforge.operators.changes import (
     graph_after,
     last_changes,
 )
+from entityforge.operators.records import catalog_as_record_lines
 from entityforge.plans.scratch import materialize
 from entityforge.sources.filesystem import require_vacant
 from entityforge.sources.lines import read_lines, write_lines
@@ -72,6 +73,13 @@ def export_display_catalog(
     return JobResult(read_records(spark, output_path, records.schema), quarantine)
 
 
+def export_record_files(books: DataFrame, output_path: str) -> DataFrame:
+    """Write nested catalog records as the record files that indexing jobs and streams take in."""
+    require_vacant(books.sparkSession, output_path)
+    write_lines(catalog_as_record_lines(books), output_path)
+    return read_lines(books.sparkSession, output_path).select("line")
+
+
 def store_catalog(triples: DataFrame, store_path: str) -> None:
     """Build a graph's whole catalog into a store that ``refresh_catalog`` can update."""
     with Store(triples.sparkSession, store_path).commit(replace=True) as commit:

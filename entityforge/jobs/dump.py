@@ -126,12 +126,11 @@ def export_triples(triples: DataFrame, output_path: str, namespace: str = NAMESP
     written = read_lines(spark, output_path).select("line")
 
     is_readable = ntriples.is_well_formed(F.col("line"))
-    sent = lines.select(F.when(is_readable, F.col("print")).alias("print"))
-    received = parse_lines(written, namespace).select(-_fingerprint(namespace))
-    difference, n_unreadable = (
-        sent.union(received).agg(F.sum("print"), F.count_if(F.isnull("print"))).first()
-    )
-    if difference:
+    sent = lines.select(F.when(is_readable, F.col("print")).alias("print"), F.lit(1).alias("sign"))
+    received = parse_lines(written, namespace).select(_fingerprint(namespace), F.lit(-1))
+    checks = (F.bit_xor("print"), F.sum("sign"), F.count_if(F.isnull("print")))
+    difference, n_missing, n_unreadable = sent.union(received).agg(*checks).first()
+    if difference or (n_missing or 0) != n_unreadable:
         raise OSError(f"The dump in {output_path} does not parse back to the exported triples")
     if n_unreadable:
         log.warning("%d lines in %s have ids or tags that no dump allows", n_unreadable, output_path)
@@ -153,4 +152,4 @@ def _fingerprint(namespace: str) -> Column:
 
     literal = F.array("object", F.coalesce(F.concat(F.lit("@"), "lang"), full("datatype")))
     value = F.when(is_link(), F.array(full("object"))).otherwise(literal)
-    return F.xxhash64(full("subject"), full("predicate"), is_link(), value).cast("decimal(28,0)")
+    return F.xxhash64(full("subject"), full("predicate"), is_link(), value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.operators import records
-from entityforge.operators.index import TextIndex, document_postings
+from entityforge.operators.index import BookIndex, document_postings
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.lines import list_files
 from entityforge.sources.outputs import (
@@ -31,7 +31,7 @@ def _screen(lines: DataFrame, index_path: str) -> tuple[DataFrame, Quarantine]:
 def rebuild_index(lines: DataFrame, index_path: str) -> Quarantine:
     """Index the newest version of each book, in place of whatever index was there."""
     books, quarantine = _screen(lines, index_path)
-    IndexStore(lines.sparkSession, index_path).rebuild(TextIndex.of_books(books))
+    IndexStore(lines.sparkSession, index_path).rebuild(BookIndex(books))
     return quarantine
 
 
@@ -88,6 +88,14 @@ def import_legacy_records(lines: DataFrame, output_path: str) -> JobResult:
     return JobResult(items, set_aside(invalid, quarantine_beside(output_path)))
 
 
+def index_legacy_records(lines: DataFrame, index_path: str) -> Quarantine:
+    """``rebuild_index`` for records in the older literal form, without converting the files."""
+    quarantine = set_aside(records.invalid_legacy_records(lines), quarantine_beside(index_path))
+    books = records.newest_versions(records.books_from_legacy_records(lines))
+    IndexStore(lines.sparkSession, index_path).rebuild(BookIndex(books))
+    return quarantine
+
+
 def _last_record_no(store: IndexStore) -> int:
     if not store.exists():
         return 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entityforge.jobs.catalog import build_catalog, read_catalog
 from entityforge.jobs.indexing import rebuild_index
-from entityforge.operators.index import TextIndex
+from entityforge.operators.index import BookIndex
 from entityforge.operators.keyword_search import best_hits
 from entityforge.operators.records import books_from_catalog
 from entityforge.operators.results import hits_with_fields
@@ -60,7 +60,7 @@ def search_from_dump(
 
     store = IndexStore(spark, f"{work_path}/index")
     if not store.exists():
-        store.rebuild(TextIndex.of_books(books_from_catalog(catalog)))
+        store.rebuild(BookIndex(books_from_catalog(catalog)))
 
     def write_hits(path: str) -> None:
         ranked = best_hits(store.open(), searches)

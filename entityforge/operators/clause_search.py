@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import let, sorted_set
 from entityforge.functions.patterns import whole, wildcard_as_regex
 from entityforge.functions.scoring import saturation
-from entityforge.operators.index import TERM_KEY, TextIndex
+from entityforge.operators.index import TERM_KEY, TextIndex, only_terms
 from entityforge.operators.keyword_search import rank_hits
 from entityforge.operators.matching import (
     MAX_EDITS,
@@ -24,6 +24,7 @@ from entityforge.operators.matching import (
     join_similar_words,
 )
 from entityforge.plans.joins import skew_join, union_all
+from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
 
@@ -90,6 +91,14 @@ def _fuzzy_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
     return join_similar_words(vocabulary, words).drop("word")
 
 
+_EXPANSIONS = {
+    "wildcard": _pattern_terms,
+    "regex": _pattern_terms,
+    "range": _range_terms,
+    "fuzzy": _fuzzy_terms,
+}
+
+
 def _near_terms(clauses: DataFrame) -> DataFrame:
     return of_form(clauses, "near").select(
         "clause_id",
@@ -99,9 +108,9 @@ def _near_terms(clauses: DataFrame) -> DataFrame:
     )
 
 
-def _postings_per_clause(index: TextIndex, clause_terms: DataFrame) -> DataFrame:
+def _mentions_per_clause(index: TextIndex, clause_terms: DataFrame) -> DataFrame:
     clause_terms = materialize(clause_terms)
-    return skew_join(index.postings_of(clause_terms), clause_terms, TERM_KEY)
+    return skew_join(only_terms(index.mentions(), clause_terms), clause_terms, TERM_KEY)
 
 
 def _least_slack(first: Column, second: Column) -> Column:
@@ -151,22 +160,22 @@ def _match_all(index: TextIndex, clauses: DataFrame) -> DataFrame:
 
 def pattern_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per wildcard or regex clause and book: the terms that ``matched`` as a whole."""
-    postings = _postings_per_clause(index, _pattern_terms(index.vocabulary(), clauses))
-    return postings.groupBy(*MATCH_KEY).agg(sorted_set("term").alias("matched"))
+    mentions = _mentions_per_clause(index, _pattern_terms(index.vocabulary(), clauses))
+    return mentions.groupBy(*MATCH_KEY).agg(sorted_set("term").alias("matched"))
 
 
 def range_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per range clause and book: how many terms lie within the bounds, and the first of them."""
-    postings = _postings_per_clause(index, _range_terms(index.vocabulary(), clauses))
-    return postings.groupBy(*MATCH_KEY).agg(
-        F.count("*").cast("int").alias("n_terms"), F.min("term").alias("first_term")
+    mentions = _mentions_per_clause(index, _range_terms(index.vocabulary(), clauses))
+    return mentions.groupBy(*MATCH_KEY).agg(
+        F.count_distinct("term").cast("int").alias("n_terms"), F.min("term").alias("first_term")
     )
 
 
 def fuzzy_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per fuzzy clause and book: the nearest term within the allowed edits, at most two."""
     return (
-        _postings_per_clause(index, _fuzzy_terms(index.vocabulary(), clauses))
+        _mentions_per_clause(index, _fuzzy_terms(index.vocabulary(), clauses))
         .groupBy(*MATCH_KEY)
         .agg(F.min(F.struct("edits", "term")).alias("best"))
         .select(*MATCH_KEY, F.col("best.term").alias("best_term"), "best.edits")
@@ -179,28 +188,30 @@ def proximity_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     return _near_matches(skew_join(index.postings_of(words), words, TERM_KEY))
 
 
+def _clause_terms(index: TextIndex, clauses: DataFrame, forms: set[str]) -> DataFrame:
+    """The terms that each clause looks for. The vocabulary is only read for forms that need it."""
+    exact = _exact_terms(clauses).withColumn("edits", F.lit(0))
+    given = union_all([exact, _near_terms(clauses)])
+    expansions = dict.fromkeys(_EXPANSIONS[form] for form in _EXPANSIONS if form in forms)
+    if not expansions:
+        return given
+    vocabulary = spread(materialize(index.vocabulary()), "term")
+    return materialize(union_all([given, *(expand(vocabulary, clauses) for expand in expansions)]))
+
+
 def clause_matches(index: TextIndex, clauses: DataFrame, scored: bool = False) -> DataFrame:
     """``(clause_id, book_id, score)`` for clauses of all forms, with one read of the postings.
 
     If ``scored``, an exact term scores by BM25 and a fuzzy one by the BM25 of its best term
     divided by one plus the edits. Every other match scores 1. An unknown form matches nothing.
     """
-    in_use = set(of_form(clauses, *FORMS).agg(F.collect_set("form")).first()[0])
-    expansions = {
-        _pattern_terms: {"wildcard", "regex"},
-        _range_terms: {"range"},
-        _fuzzy_terms: {"fuzzy"},
-    }
-    needed = [expand for expand, forms in expansions.items() if forms & in_use]
-    clause_terms = union_all([_exact_terms(clauses).withColumn("edits", F.lit(0)), _near_terms(clauses)])
-    if needed:
-        vocabulary = materialize(index.vocabulary())
-        expanded = (expand(vocabulary, clauses) for expand in needed)
-        clause_terms = materialize(union_all([clause_terms, *expanded]))
-
-    postings = index.postings_of(clause_terms)
-    if scored or "near" in in_use:
-        postings = materialize(postings)
+    forms = set(of_form(clauses, *FORMS).agg(F.collect_set("form")).first()[0])
+    clause_terms = _clause_terms(index, clauses, forms)
+    if scored or "near" in forms:
+        postings = materialize(index.postings_of(clause_terms))
+    else:
+        postings = only_terms(index.mentions(), clause_terms)
+
     score = F.lit(1.0)
     if scored:
         rarity = index.with_idf(postings.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
@@ -210,9 +221,9 @@ def clause_matches(index: TextIndex, clauses: DataFrame, scored: bool = False) -
     found = skew_join(postings, clause_terms, TERM_KEY)
     is_near = F.col("side").isNotNull()
     matches = [found.where(~is_near).groupBy(*MATCH_KEY).agg(F.max(score).alias("score"))]
-    if "near" in in_use:
+    if "near" in forms:
         matches.append(_near_matches(found.where(is_near)).drop("min_slack"))
-    if "all" in in_use:
+    if "all" in forms:
         matches.append(_match_all(index, clauses))
     return union_all(matches).fillna({"score": 1.0})
 

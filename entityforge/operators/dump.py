@@ -6,33 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entityforge.functions import ntriples
-from entityforge.functions.text import unescaped, unwrapped
+from entityforge.functions.text import cut_bytes, unescaped, unwrapped
 from entityforge.sources.lines import file_name_of
 from entityforge.vocabulary import LINK, LITERAL, NAMESPACE
 
 
 def with_triple_columns(lines: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     """Add the six columns of a triple. It never fails, but malformed lines give no real triple."""
-    line, value, quoted, suffix = (F.col(c) for c in ("line", "_value", "_quoted", "_suffix"))
+    value, quoted, suffix = F.col("value"), F.col("quoted"), F.col("suffix")
     is_link = value.startswith("<")
-    datatype = F.substring(suffix, len("^^") + 1, F.length(suffix))
+    subject, predicate, written = (ntriples.line_field(F.col("line"), n) for n in (1, 2, 3))
+    leading_text = F.regexp_extract(written, rf"\A{ntriples.QUOTED_TEXT}", 0)
+    fields = F.struct(
+        subject.alias("subject"),
+        predicate.alias("predicate"),
+        written.alias("value"),
+        F.when(written.startswith('"'), leading_text).alias("quoted"),
+    )
+    triple = {
+        "subject": ntriples.local_id(F.col("subject"), namespace),
+        "predicate": ntriples.local_id(F.col("predicate"), namespace),
+        "object": F.when(is_link, ntriples.local_id(value, namespace)).otherwise(
+            unescaped(unwrapped(quoted))
+        ),
+        "kind": F.when(is_link, LINK).otherwise(LITERAL),
+        "lang": F.when(suffix.startswith("@"), cut_bytes(suffix, len("@"))),
+        "datatype": F.when(
+            suffix.startswith("^^"), ntriples.local_id(cut_bytes(suffix, len("^^")), namespace)
+        ),
+    }
+    # Spark copies a column's expression into every filter on it, but not past a generator. So
+    # the one-row generator has each line split once, whatever is asked of its triple later.
     return (
-        lines.withColumn("_value", ntriples.line_field(line, 3))
-        .withColumn("_quoted", F.regexp_extract(value, rf"\A{ntriples.QUOTED_TEXT}", 0))
-        .withColumn("_suffix", F.substring(value, F.length(quoted) + 1, F.length(value)))
-        .select(
-            *lines.columns,
-            ntriples.local_id(ntriples.line_field(line, 1), namespace).alias("subject"),
-            ntriples.local_id(ntriples.line_field(line, 2), namespace).alias("predicate"),
-            F.when(is_link, ntriples.local_id(value, namespace))
-            .otherwise(unescaped(unwrapped(quoted)))
-            .alias("object"),
-            F.when(is_link, LINK).otherwise(LITERAL).alias("kind"),
-            F.when(suffix.startswith("@"), F.substring_index(suffix, "@", -1)).alias("lang"),
-            F.when(suffix.startswith("^^"), ntriples.local_id(datatype, namespace)).alias(
-                "datatype"
-            ),
-        )
+        lines.withColumn("fields", fields)
+        .select(*lines.columns, F.inline(F.array("fields")))
+        .withColumn("suffix", cut_bytes(value, F.octet_length(quoted)))
+        .select(*lines.columns, *(column.alias(name) for name, column in triple.items()))
     )
 
 

@@ -61,7 +61,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(len(contractions)), end).alias("lot"), F.col(end).alias("id"))
             for end in ("source", "target")
         )
-        leaders = (
+        leaders = materialize(
             both_ways(edges)
             .groupBy(F.col("source").alias("node"))
             .agg(F.min(F.least(source, target))["id"].alias("leader"))

@@ -10,34 +10,49 @@ so that ranking needs no further join, again the field's ``length``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.functions.arrays import or_empty
 from entityforge.functions.scoring import idf
-from entityforge.functions.text import term_positions, terms, terms_of_values
+from entityforge.functions.text import TERM, term_positions, terms, terms_of_values
 from entityforge.plans.joins import skew_join
+from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize
 
 TERM_KEY = ("field", "term")
+PASSAGE_KEY = ("book_id", "field", "passage_no")
 VALUES_PER_PASSAGE = 4096
 
+# Up to this many wanted terms, in up to this many fields, become a filter instead of a join.
+MAX_FILTER_TERMS = 1000
+MAX_FILTER_FIELDS = 32
 
-def _analyzed(passages: DataFrame) -> DataFrame:
-    return (
-        passages.withColumn("terms", terms_of_values("values"))
-        .withColumn("n_terms", F.size("terms"))
-        .withColumns({"start": F.lit(0), "length": F.col("n_terms")})
-    )
 
+def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``(field, term)`` occurs in ``wanted``.
 
-def passages_of_books(books: DataFrame) -> DataFrame:
-    """One passage per field of each book. Further columns of ``books`` are passed on."""
-    carried = [column for column in books.columns if column != "fields"]
-    fields = books.select(*carried, F.inline_outer("fields"))
-    return _analyzed(fields.withColumn("passage_no", F.lit(0)))
+    A short list becomes a filter, which reaches the scan: it skips row groups of stored postings,
+    and keeps other fields' texts from being tokenized. A longer list is joined.
+    """
+    keys = wanted.select(*TERM_KEY).dropna().where(F.col("term").rlike(rf"\A{TERM}\z"))
+    few = keys.take(MAX_FILTER_TERMS + 1)
+    by_field = defaultdict(set)
+    for field, term in few:
+        by_field[field].add(f"'{term}'")
+    if len(few) > MAX_FILTER_TERMS or len(by_field) > MAX_FILTER_FIELDS:
+        return skew_join(rows, materialize(keys.distinct()), TERM_KEY, "left_semi")
+    # Terms are only letters and digits, so they need no escaping.
+    tests = (
+        (F.col("field") == field) & F.expr(f"term IN ({', '.join(sorted(quoted))})")
+        for field, quoted in by_field.items()
+    )
+    return rows.where(F.col("field").isin(*by_field) & reduce(or_, tests, F.lit(False)))
 
 
 def document_postings(documents: DataFrame) -> DataFrame:
@@ -50,64 +65,57 @@ def document_postings(documents: DataFrame) -> DataFrame:
     )
 
 
-class TextIndex:
-    """An index that derives what each search needs from its passages, storing nothing.
+def invert(passages: DataFrame, has_split_fields: bool, carry: Sequence[str] = ()) -> DataFrame:
+    """The postings of passages, with the per-book columns ``carry``.
 
-    That suits one batch of searches. For repeated use, store it with ``IndexStore``.
+    Each passage is inverted within its row, so common terms cause neither shuffle nor skew. Only
+    the postings of fields that span several passages are merged afterwards.
     """
+    kept = ["book_id", "length", *carry]
+
+    def inverted(rows: DataFrame) -> DataFrame:
+        return rows.select("field", *kept, F.inline(term_positions("terms", F.col("start"))))
+
+    if not has_split_fields:
+        return _as_postings(inverted(passages), carry)
+    is_whole = F.col("n_terms") == F.col("length")
+    merged = (
+        inverted(passages.where(~is_whole))
+        .groupBy(*TERM_KEY, *kept)
+        .agg(F.flatten(F.sort_array(F.collect_list("positions"))).alias("positions"))
+    )
+    return _as_postings(inverted(passages.where(is_whole)).unionByName(merged), carry)
 
-    def __init__(self, passages: DataFrame, has_split_fields: bool = False) -> None:
-        self.passages = passages
-        self.has_split_fields = has_split_fields
-
-    @staticmethod
-    def of_books(books: DataFrame) -> TextIndex:
-        """The index of books with distinct ids."""
-        return TextIndex(passages_of_books(books))
 
-    @staticmethod
-    def of_values(field_values: DataFrame, passage_size: int = VALUES_PER_PASSAGE) -> TextIndex:
-        """The index of ``(book_id, field, value_no, value)`` rows; copies of a row count once.
+class TextIndex:
+    """What searches need from an index, derived on demand from ``passages``.
 
-        Values are grouped by ranges of ``value_no``, so no task gathers more than
-        ``passage_size`` values of a book, however many it has.
-        """
-        field = ["book_id", "field"]
-        numbered = field_values.withColumn(
-            "passage_no", F.floor(F.col("value_no") / passage_size).cast("int")
-        )
-        in_order = F.sort_array(F.collect_set(F.struct("value_no", "value")))["value"]
-        passages = _analyzed(
-            numbered.groupBy(*field, "passage_no").agg(F.array_compact(in_order).alias("values"))
-        )
-        overflow = field_values.where(~F.col("value_no").between(0, passage_size - 1))
-        if overflow.isEmpty():
-            return TextIndex(passages)
+    Subclasses say where the passages come from, and take shortcuts where their source has one.
+    """
 
-        whole_field = Window.partitionBy(*field)
-        end = F.sum("n_terms").over(whole_field.orderBy("passage_no"))
-        split = skew_join(passages, overflow.select(*field).distinct(), field, "left_semi").select(
-            *field,
-            "passage_no",
-            (end - F.col("n_terms")).cast("int").alias("split_start"),
-            F.sum("n_terms").over(whole_field).cast("int").alias("split_length"),
-        )
-        placed = passages.join(materialize(split), [*field, "passage_no"], "left").withColumns(
-            {name: F.coalesce(f"split_{name}", name) for name in ("start", "length")}
-        )
-        return TextIndex(placed.select(*passages.columns), has_split_fields=True)
+    passages: DataFrame
+    has_split_fields: bool
 
     def books(self) -> DataFrame:
         """The distinct ``book_id`` of everything indexed, with or without terms."""
-        return self.passages.select("book_id").distinct()
+        return self._texts().select("book_id").distinct()
 
     def fields(self) -> DataFrame:
         """The distinct ``field`` names, with or without terms."""
-        return self.passages.select("field").distinct()
+        return self._texts().select("field").distinct()
+
+    def mentions(self) -> DataFrame:
+        """``(field, term, book_id)``, possibly repeated: enough to match, but not to rank."""
+        exploded = self._texts().select("field", F.explode_outer("terms").alias("term"), "book_id")
+        return exploded.where(F.col("term").isNotNull())
+
+    def vocabulary(self) -> DataFrame:
+        """The distinct ``(field, term)``."""
+        return self.mentions().select(*TERM_KEY).distinct()
 
     def occurrences(self) -> DataFrame:
-        """One row per term of every text: ``(field, term, book_id, length, position)``."""
-        # The outer explode keeps Spark from adding a filter that would tokenize each text again.
+        """Exactly one row per term of every text: ``(field, term, book_id, length, position)``."""
+        # An outer explode keeps Spark from adding a filter that would tokenize each text again.
         exploded = F.posexplode_outer("terms").alias("at", "term")
         return (
             self.passages.select("field", "book_id", "length", "start", exploded)
@@ -116,31 +124,14 @@ class TextIndex:
             .select(*TERM_KEY, "book_id", "length", "position")
         )
 
-    def vocabulary(self) -> DataFrame:
-        """The distinct ``(field, term)``."""
-        return self.occurrences().select(*TERM_KEY).distinct()
-
     def postings(self) -> DataFrame:
-        """All postings. Each passage is inverted within its row, so common terms cause no skew."""
-
-        def inverted(passages: DataFrame) -> DataFrame:
-            found = term_positions("terms", F.col("start"))
-            return passages.select("field", "book_id", "length", F.inline(found))
-
-        if not self.has_split_fields:
-            return _as_postings(inverted(self.passages))
-        is_whole = F.col("n_terms") == F.col("length")
-        merged = (
-            inverted(self.passages.where(~is_whole))
-            .groupBy(*TERM_KEY, "book_id", "length")
-            .agg(F.flatten(F.sort_array(F.collect_list("positions"))).alias("positions"))
-        )
-        return _as_postings(inverted(self.passages.where(is_whole)).unionByName(merged))
+        """All postings."""
+        return invert(self.passages, self.has_split_fields)
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """The postings of the ``(field, term)`` pairs in ``wanted``; no others are formed."""
         return _as_postings(
-            skew_join(self.occurrences(), wanted.select(*TERM_KEY).distinct(), TERM_KEY, "semi")
+            only_terms(self.occurrences(), wanted)
             .groupBy(*TERM_KEY, "book_id", "length")
             .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         )
@@ -170,10 +161,12 @@ class TextIndex:
         """Add ``n_books``, ``avg_len`` and ``idf`` to rows that have ``field`` and ``df``."""
         return skew_join(frequencies, self.field_statistics(), "field").withColumn("idf", idf())
 
-    def stored_fields(self, columns: Mapping[str, str], books: DataFrame | None = None) -> DataFrame:
+    def stored_fields(
+        self, columns: Mapping[str, str], books: DataFrame | None = None
+    ) -> DataFrame:
         """Per book that has any of the fields, one list of values per ``column: field``.
 
-        With ``books``, only the values of its ``book_id``s are gathered.
+        With ``books``, only the values of the ids in its ``book_id`` are gathered.
         """
 
         def values_of(field: str) -> Column:
@@ -193,6 +186,89 @@ class TextIndex:
             *rows.columns, *(or_empty(column).alias(column) for column in columns)
         )
 
+    def _texts(self) -> DataFrame:
+        """Rows of ``book_id``, ``field`` and ``terms`` that cover all text at least once."""
+        return self.passages
+
+
+class BookIndex(TextIndex):
+    """The index of *books* (see ``operators.records``) with distinct ids. It needs no shuffle."""
+
+    has_split_fields = False
+
+    def __init__(self, books: DataFrame) -> None:
+        fields = books.select("*", F.inline_outer("fields")).drop("fields")
+        self.passages = _analyzed(fields.withColumn("passage_no", F.lit(0)))
+
+
+class ValueIndex(TextIndex):
+    """The index of a table of ``(book_id, field, value_no, value)``; copies of a row count once.
+
+    Values are grouped by ranges of ``value_no``, so no task gathers more than ``passage_size``
+    values of a book, however many it has. Searches that don't rank never group them at all.
+    """
+
+    def __init__(self, field_values: DataFrame, passage_size: int = VALUES_PER_PASSAGE) -> None:
+        number = F.col("value_no")
+        self._overflow = field_values.where(~number.between(0, passage_size - 1))
+        self._values = spread(
+            field_values.withColumn("passage_no", F.floor(number / passage_size).cast("int")),
+            *PASSAGE_KEY,
+        )
+
+    @cached_property
+    def has_split_fields(self) -> bool:
+        """Whether any field spans several passages. Parquet statistics mostly answer this."""
+        return not self._overflow.isEmpty()
+
+    @cached_property
+    def passages(self) -> DataFrame:
+        """The grouped values, with positions running on from one passage to the next."""
+        in_order = F.sort_array(F.collect_set(F.struct("value_no", "value")))["value"]
+        passages = _analyzed(
+            self._values.groupBy(*PASSAGE_KEY).agg(F.array_compact(in_order).alias("values"))
+        )
+        if not self.has_split_fields:
+            return passages
+
+        field = ["book_id", "field"]
+        whole_field = Window.partitionBy(*field)
+        end = F.sum("n_terms").over(whole_field.orderBy("passage_no"))
+        split_fields = self._overflow.select(*field).distinct()
+        layout = skew_join(passages, split_fields, field, "left_semi").select(
+            *PASSAGE_KEY,
+            (end - F.col("n_terms")).cast("int").alias("split_start"),
+            F.sum("n_terms").over(whole_field).cast("int").alias("split_length"),
+        )
+        return (
+            passages.join(materialize(layout), list(PASSAGE_KEY), "left")
+            .withColumns({name: F.coalesce(f"split_{name}", name) for name in ("start", "length")})
+            .select(*passages.columns)
+        )
+
+    def field_lengths(self) -> DataFrame:
+        """Counts terms before grouping, so that only numbers are shuffled."""
+        return (
+            self._texts()
+            .groupBy(*PASSAGE_KEY, "value_no")
+            .agg(F.max(F.size("terms")).alias("n_terms"))
+            .groupBy("book_id", "field")
+            .agg(F.sum("n_terms").alias("length"))
+            .where("length > 0")
+        )
+
+    def _texts(self) -> DataFrame:
+        return self._values.withColumn("terms", terms("value"))
+
+
+def _analyzed(passages: DataFrame) -> DataFrame:
+    return (
+        passages.withColumn("terms", terms_of_values("values"))
+        .withColumn("n_terms", F.size("terms"))
+        .withColumns({"start": F.lit(0), "length": F.col("n_terms")})
+    )
+
 
-def _as_postings(rows: DataFrame) -> DataFrame:
-    return rows.select(*TERM_KEY, "book_id", F.size("positions").alias("tf"), "positions", "length")
+def _as_postings(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    tf = F.size("positions").alias("tf")
+    return rows.select(*TERM_KEY, "book_id", tf, "positions", "length", *carry)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import sorted_set
 from entityforge.functions.scoring import best_first, saturation
 from entityforge.functions.text import is_phrase, term_positions, terms
-from entityforge.operators.index import TERM_KEY, TextIndex
+from entityforge.operators.index import TERM_KEY, TextIndex, only_terms
+from entityforge.operators.word_scores import all_scores, leading_scores
 from entityforge.plans.joins import skew_join
 from entityforge.plans.ranking import top_per_group
 from entityforge.plans.scratch import materialize
@@ -35,13 +36,15 @@ def word_searches(searches: DataFrame) -> DataFrame:
 
 
 def search_words(searches: DataFrame) -> DataFrame:
-    """One row per search and distinct term, with the ``offsets`` at which the text has it."""
-    return searches.withColumn("terms", terms("query_text")).select(
-        "search_id",
-        "field",
+    """One row per search and distinct term, with the ``offsets`` at which the text has it.
+
+    All columns but the text are passed on.
+    """
+    return searches.withColumn("words", terms("query_text")).select(
+        *(column for column in searches.columns if column != "query_text"),
         is_phrase(F.col("query_text")).alias("is_phrase"),
-        F.size("terms").alias("n_words"),
-        F.inline(term_positions("terms")).alias("term", "offsets"),
+        F.size("words").alias("n_words"),
+        F.inline(term_positions("words")).alias("term", "offsets"),
     )
 
 
@@ -94,15 +97,11 @@ def _phrase_hits(words: DataFrame, postings: DataFrame, carry: Sequence[str] = (
     )
 
 
-def _word_postings(words: DataFrame, postings: DataFrame) -> DataFrame:
-    return skew_join(postings, words.where("NOT is_phrase"), TERM_KEY)
-
-
 def hits(index: TextIndex, searches: DataFrame) -> DataFrame:
     """Every ``(search_id, book_id)`` that matches, once."""
     words, postings = look_up(index, searches, weighted=False)
-    by_word = _word_postings(words, postings).select(*HIT_KEY).distinct()
-    return by_word.unionByName(_phrase_hits(words, postings).select(*HIT_KEY))
+    by_word = skew_join(postings, words.where("NOT is_phrase"), TERM_KEY).select(*HIT_KEY)
+    return by_word.distinct().unionByName(_phrase_hits(words, postings).select(*HIT_KEY))
 
 
 def searches_with_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
@@ -112,14 +111,17 @@ def searches_with_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
     return by_word.unionByName(_phrase_hits(words, postings).select("search_id")).distinct()
 
 
-def scored_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
-    """Every hit with its BM25 ``score``. A phrase scores like one term with its words' idf."""
+def scored_hits(index: TextIndex, searches: DataFrame, only_best: int | None = None) -> DataFrame:
+    """Every hit with its BM25 ``score``. A phrase scores like one term with its words' idf.
+
+    With ``only_best``, hits that cannot be among that many best of their search may be left out.
+    """
     words, postings = look_up(index, searches, weighted=True)
-    by_word = (
-        _word_postings(words, postings)
-        .groupBy(*HIT_KEY)
-        .agg(F.sum(F.col("weight") * saturation(F.col("tf"))).alias("score"))
-    )
+    loose_words = words.where("NOT is_phrase")
+    if only_best is None:
+        by_word = all_scores(loose_words, postings)
+    else:
+        by_word = leading_scores(loose_words, postings, only_best)
     by_phrase = _phrase_hits(words, postings, carry=["weight", "length", "avg_len"]).select(
         *HIT_KEY, (F.col("weight") * saturation(F.size("starts"))).alias("score")
     )
@@ -134,7 +136,7 @@ def rank_hits(scored: DataFrame, query_key: str, limit: int = HIT_LIMIT) -> Data
 
 def best_hits(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
     """The best ``limit`` hits of each search, by score and then by id."""
-    return rank_hits(scored_hits(index, searches), "search_id", limit)
+    return rank_hits(scored_hits(index, searches, only_best=limit), "search_id", limit)
 
 
 def hit_counts(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
@@ -162,7 +164,7 @@ def any_word_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
     """Every hit of the word searches, with the terms that ``matched``."""
     words = search_words(word_searches(searches))
     return (
-        skew_join(index.postings_of(words), words, TERM_KEY)
+        skew_join(only_terms(index.mentions(), words), words, TERM_KEY)
         .groupBy(*HIT_KEY)
         .agg(sorted_set("term").alias("matched"))
     )

@@ -2,7 +2,7 @@
 
 Tokens become rows, and window functions find the group that each belongs to. Equal clauses of
 different searches are matched once. Groups are then evaluated from the innermost outwards, all
-searches together.
+searches together. A text without operators is a word or phrase search, and takes their faster way.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from entityforge.functions.query_syntax import (
     has_wildcard,
+    needs_no_parsing,
     query_tokens,
     token_parts,
     without_escapes,
@@ -19,7 +20,7 @@ from entityforge.functions.query_syntax import (
 from entityforge.functions.text import terms, unwrapped
 from entityforge.operators.clause_search import clause_matches, combine_clauses, of_form
 from entityforge.operators.index import TextIndex
-from entityforge.operators.keyword_search import rank_hits
+from entityforge.operators.keyword_search import best_hits, rank_hits
 from entityforge.operators.sloppy_phrases import sloppy_phrase_hits
 from entityforge.plans.joins import equal_on, skew_join, union_all
 from entityforge.plans.scratch import materialize
@@ -38,9 +39,25 @@ def answer_query_strings(
     forbids them. A search without hits keeps one row, whose status is ``no_hits`` or
     ``syntax_error`` instead of ``ok``.
     """
-    tokens = materialize(_tokens(searches))
+    is_simple = needs_no_parsing(F.col("query_text"))
+    tokens = materialize(_tokens(searches.where(~is_simple)))
     broken = _broken_searches(tokens)
     nodes = materialize(_nodes(tokens.join(broken, "search_id", "left_anti")))
+    best = materialize(
+        best_hits(index, searches.where(is_simple), limit).unionByName(
+            _best_hits_of_groups(index, nodes, limit)
+        )
+    )
+    unanswered = (
+        searches.select("search_id")
+        .join(best, "search_id", "left_anti")
+        .join(broken.withColumn("status", F.lit("syntax_error")), "search_id", "left")
+        .fillna({"status": "no_hits"})
+    )
+    return union_all([unanswered, best.withColumn("status", F.lit("ok"))])
+
+
+def _best_hits_of_groups(index: TextIndex, nodes: DataFrame, limit: int) -> DataFrame:
     groups, leaves = nodes.where("form = 'group'"), nodes.where("form != 'group'")
 
     clauses = materialize(
@@ -71,14 +88,7 @@ def answer_query_strings(
             inner = materialize(inner)
 
     roots = groups.where("level = 0").select("node", "search_id")
-    best = materialize(rank_hits(inner, "node", limit).join(roots, "node").drop("node"))
-    unanswered = (
-        searches.select("search_id")
-        .join(best, "search_id", "left_anti")
-        .join(broken.withColumn("status", F.lit("syntax_error")), "search_id", "left")
-        .fillna({"status": "no_hits"})
-    )
-    return union_all([unanswered, best.withColumn("status", F.lit("ok"))])
+    return rank_hits(inner, "node", limit).join(roots, "node").drop("node")
 
 
 def _has(part: str) -> Column:

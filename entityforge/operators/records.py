@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import flat_map, or_empty, pair
 from entityforge.functions.legacy import flattened_edition, flattened_names, parsed_legacy_record
 from entityforge.functions.records import (
+    ENGLISH_SUFFIX,
     book_fields,
     field_pairs,
     lifted_pairs,
@@ -20,8 +21,8 @@ from entityforge.functions.records import (
     untagged,
 )
 from entityforge.operators.catalog import ENTRY_COLUMNS, RAW, TARGET_COLUMNS, TEXT_COLUMNS
-from entityforge.operators.entities import EDITIONS
-from entityforge.vocabulary import BOOK_EDITIONS
+from entityforge.operators.entities import BOOKS, EDITIONS
+from entityforge.vocabulary import BOOK_EDITIONS, NAME
 
 
 def _valid(lines: DataFrame, record: Column) -> DataFrame:
@@ -108,6 +109,32 @@ def books_from_catalog(catalog: DataFrame) -> DataFrame:
     return _as_books(catalog.withColumn("record_no", F.lit(None).cast("bigint")), pairs)
 
 
+def catalog_as_record_lines(catalog: DataFrame) -> DataFrame:
+    """``(book_id, line)``: each nested catalog record in the JSON format of record files."""
+
+    def tagged(texts: Column, predicate: str) -> Column:
+        suffix = F.lit(ENGLISH_SUFFIX if predicate in BOOKS.texts else "")
+        return F.transform(texts, lambda text: F.concat(text, suffix))
+
+    def as_object(lists: dict[str, Column]) -> Column:
+        entries = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
+        return F.map_filter(entries, lambda _, items: F.size(items) > 0)
+
+    def as_item(entry: Column) -> Column:
+        edition = as_object({p: tagged(entry[name], p) for name, p in TARGET_COLUMNS.items()})
+        return (
+            F.when(entry["kind"] == RAW, entry["id"].cast("variant"))
+            .when(entry["kind"] == EDITIONS.role, F.to_variant_object(edition))
+            .otherwise(F.to_variant_object(tagged(entry["names"], NAME)))
+        )
+
+    properties = as_object(
+        {p: tagged(F.col(name), p).cast("array<variant>") for name, p in TEXT_COLUMNS.items()}
+        | {p: F.transform(name, as_item) for name, p in ENTRY_COLUMNS.items()}
+    )
+    return catalog.select("book_id", F.to_json(F.create_map("book_id", properties)).alias("line"))
+
+
 def newest_versions(books: DataFrame) -> DataFrame:
     """Of each book's versions, the one with the highest ``record_no``."""
     return books.groupBy("book_id").agg(

@@ -43,6 +43,10 @@ def as_searches(distinct_keys: DataFrame) -> DataFrame:
     )
 
 
+def _bare(searches: DataFrame) -> DataFrame:
+    return searches.select("search_id", "field", "query_text")
+
+
 def opened_books(requests: DataFrame) -> DataFrame:
     """Each opened ``book_id`` with the number of requests that opened it."""
     return (
@@ -87,16 +91,15 @@ def fruitless_searches(index: TextIndex, requests: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("n_users"),
         )
     )
-    return searches.join(searches_with_hits(index, searches), "search_id", "left_anti").select(
-        *SEARCH_KEY, "n_requests", "n_users"
-    )
+    fruitful = searches_with_hits(index, _bare(searches))
+    return searches.join(fruitful, "search_id", "left_anti").drop("search_id", "query_text")
 
 
 def top_answers(index: TextIndex, distinct_keys: DataFrame) -> DataFrame:
     """Per ``SEARCH_KEY``: the number ``found`` under the hit limit, and the best hit, if any."""
     searches = as_searches(distinct_keys)
     answers = (
-        best_hits(index, searches)
+        best_hits(index, _bare(searches))
         .groupBy("search_id")
         .agg(
             F.max("hit_rank").alias("found"),
@@ -118,7 +121,8 @@ def answer_as_typed(index: TextIndex, requests: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("n_requests"))
         .withColumn("search_id", F.monotonically_increasing_id())
     )
-    return searches.join(answer_query_strings(index, searches), "search_id").drop("search_id")
+    answers = answer_query_strings(index, _bare(searches))
+    return skew_join(searches, answers, "search_id").drop("search_id")
 
 
 def is_late(allowed_delay: timedelta) -> Column:

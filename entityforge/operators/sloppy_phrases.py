@@ -22,15 +22,17 @@ def sloppy_phrase_hits(index: TextIndex, phrases: DataFrame) -> DataFrame:
     bounded however long the text is.
     """
     quoted = F.concat(F.lit('"'), "query_text", F.lit('"'))
-    words, postings = look_up(index, phrases.withColumn("query_text", quoted), weighted=True)
-    slops = phrases.select("search_id", F.coalesce("slop", F.lit(0)).cast("bigint").alias("slop"))
+    slop = F.coalesce("slop", F.lit(0)).cast("bigint")
+    words, postings = look_up(
+        index, phrases.withColumns({"query_text": quoted, "slop": slop}), weighted=True
+    )
 
     shift = F.col("position") - F.col("offset")
     block = _block_of(shift)
     hit = [*HIT_KEY, "weight", "length", "avg_len"]
     starts = F.filter(F.array_distinct("found.shift"), lambda at: _block_of(at) == F.col("block"))
     return (
-        phrase_candidates(words.join(slops, "search_id"), postings)
+        phrase_candidates(words, postings)
         .withColumn("offset", F.explode("offsets"))
         .select(*hit, "n_words", "slop", "offset", F.explode("positions").alias("position"))
         .withColumn("block", F.explode(F.array(block - 1, block)))

@@ -13,3 +13,14 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def repartition_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows that the next step multiplies.
+
+    Naming the number of partitions keeps adaptive execution from merging them by their present,
+    misleadingly small size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entityforge.jobs.catalog import (
     build_catalog,
     export_display_catalog,
+    export_record_files,
     refresh_catalog,
     store_catalog,
 )
@@ -64,6 +65,12 @@ def book_catalog_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select("book_id", F.explode("properties").alias("predicate", "items"))
 
 
+def catalog_record_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the graph's catalog as record files, ready to be indexed, and return their lines."""
+    books = catalog.book_records(load_table(spark, sf_dir, "triples"))
+    return export_record_files(books, scratch_path(spark, "records"))
+
+
 def catalog_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the catalog, update it for the feed of edits, and list the books that changed."""
     triples = load_table(spark, sf_dir, "triples")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from entityforge.jobs import indexing
 from entityforge.operators import records
-from entityforge.operators.index import TERM_KEY, TextIndex
+from entityforge.operators.index import TERM_KEY, TextIndex, ValueIndex
 from entityforge.operators.keyword_search import hit_counts, phrase_searches
-from entityforge.plans.joins import skew_join, union_all
+from entityforge.plans.joins import union_all
 from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import scratch_path
 from entityforge.sources.index_store import IndexStore
@@ -21,7 +21,7 @@ from entityforge.sources.tables import load_table
 
 def field_index(spark: SparkSession, sf_dir: str) -> TextIndex:
     """The index of the table of field values, derived on demand."""
-    return TextIndex.of_values(load_table(spark, sf_dir, "field_values"))
+    return ValueIndex(load_table(spark, sf_dir, "field_values"))
 
 
 def stored_field_index(spark: SparkSession, sf_dir: str) -> IndexStore:
@@ -60,7 +60,7 @@ def record_index_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = IndexStore(spark, scratch_path(spark, "index"))
     lines = read_record_lines(spark, records_as_files(spark, sf_dir), numbered=True)
     indexing.rebuild_index(lines, store.path)
-    return store.open().postings().drop("length")
+    return store.open().postings().select(*TERM_KEY, "book_id", "tf", "positions")
 
 
 def record_index_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,9 +98,9 @@ def index_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     batch = _lines(spark, sf_dir)
     for _ in range(2):
         indexing.append_records(batch, store.path)
-    index = store.open()
     return (
-        skew_join(index.postings(), index.versions(), "book_id")
+        store.open()
+        .postings()
         .groupBy(*TERM_KEY)
         .agg(
             F.count("*").alias("df"),
@@ -114,10 +114,7 @@ def index_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge new and revised records into a stored index; list its postings with their origin."""
     store = stored_field_index(spark, sf_dir)
     indexing.upsert_records(_lines(spark, sf_dir), store.path)
-    index = store.open()
-    return skew_join(index.postings(), index.versions(), "book_id").select(
-        *TERM_KEY, "book_id", "tf", "origin"
-    )
+    return store.open().postings().select(*TERM_KEY, "book_id", "tf", "origin")
 
 
 def term_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:

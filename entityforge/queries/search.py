@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entityforge.jobs.indexing import index_legacy_records
 from entityforge.jobs.search import search_from_dump, search_record_files
 from entityforge.operators import keyword_search, results
+from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import scratch_path
 from entityforge.queries.dumps import dump_as_files
 from entityforge.queries.indexing import field_index, records_as_files
+from entityforge.sources.index_store import IndexStore
 from entityforge.sources.outputs import write_records
 from entityforge.sources.tables import load_table
 
@@ -72,6 +75,14 @@ def catalog_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def legacy_record_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index the records in the older literal form, and rank each search's best 50 books."""
+    store = IndexStore(spark, scratch_path(spark, "index"))
+    lines = spread(load_table(spark, sf_dir, "legacy_records"), "record_no")
+    index_legacy_records(lines, store.path)
+    return keyword_search.best_hits(store.open(), _searches(spark, sf_dir))
+
+
 def dump_to_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole chain: dump files, book catalog, text index, ranked hits with titles."""
     dump_path = dump_as_files(spark, sf_dir)

@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.functions.text import terms_of_values
-from entityforge.operators.index import TERM_KEY, TextIndex
+from entityforge.operators.index import TERM_KEY, BookIndex, TextIndex, invert, only_terms
 from entityforge.plans.joins import not_yet_in, skew_join
 from entityforge.plans.scratch import materialize
 from entityforge.sources.store import Commit, Layout, Store
 
 PASSAGES = "passages"
 POSTINGS = "postings"
+_LAYOUTS = {PASSAGES: Layout(sort_by=["field", "book_id"]), POSTINGS: Layout(sort_by=TERM_KEY)}
 _PASSAGE_COLUMNS = ("book_id", "field", "passage_no", "values", "n_terms", "start", "length")
 
-# Up to this many wanted terms are named in the scan's filter, to skip row groups and pages.
-MAX_PUSHED_TERMS = 64
-
 
 def _with_terms(passages: DataFrame) -> DataFrame:
     return passages.withColumn("terms", terms_of_values("values"))
@@ -28,24 +26,23 @@ def _with_terms(passages: DataFrame) -> DataFrame:
 class StoredIndex(TextIndex):
     """One committed state of an ``IndexStore``. Searching it reads postings, not text."""
 
+    has_split_fields = True
+
     def __init__(self, passages: DataFrame, postings: DataFrame) -> None:
-        super().__init__(_with_terms(passages), has_split_fields=True)
+        self.passages = _with_terms(passages)
         self._postings = postings
 
-    def vocabulary(self) -> DataFrame:
-        return self._postings.select(*TERM_KEY).distinct()
+    def mentions(self) -> DataFrame:
+        """The stored postings' keys."""
+        return self._postings.select(*TERM_KEY, "book_id")
 
     def postings(self) -> DataFrame:
+        """The stored postings, with their book's ``origin``."""
         return self._postings
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
-        keys = wanted.select(*TERM_KEY).dropna()
-        postings = self._postings
-        few = keys.take(MAX_PUSHED_TERMS + 1)
-        if len(few) <= MAX_PUSHED_TERMS:
-            for column in TERM_KEY:
-                postings = postings.where(F.col(column).isin([row[column] for row in few]))
-        return skew_join(postings, keys.distinct(), TERM_KEY, "left_semi")
+        """The stored postings of the ``(field, term)`` pairs in ``wanted``."""
+        return only_terms(self._postings.drop("origin"), wanted)
 
     def versions(self) -> DataFrame:
         """Per book, the ``record_no`` held and its ``origin``.
@@ -64,8 +61,7 @@ class IndexStore(Store):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        layouts = {PASSAGES: Layout(sort_by=["field", "book_id"]), POSTINGS: Layout(sort_by=TERM_KEY)}
-        super().__init__(spark, path, layouts)
+        super().__init__(spark, path, _LAYOUTS)
 
     def open(self) -> StoredIndex:
         """The index as it is now."""
@@ -87,12 +83,12 @@ class IndexStore(Store):
         new = materialize(not_yet_in(books, self.read(PASSAGES), ["book_id"]))
         if not new.isEmpty():
             with self.commit() as commit:
-                _write(commit, TextIndex.of_books(new), "added")
+                _write(commit, BookIndex(new), "added")
 
     def upsert(self, books: DataFrame, files: Sequence[str] = ()) -> None:
         """Add new books and wholly replace those held with a lower ``record_no`` or none."""
         if not self.exists():
-            self.rebuild(TextIndex.of_books(books), files)
+            self.rebuild(BookIndex(books), files)
             return
         books = materialize(books)
         held = materialize(
@@ -106,7 +102,7 @@ class IndexStore(Store):
             return
         origin = F.when(F.col("held_origin") != "added", "replaced").otherwise("added")
         with self.commit() as commit:
-            _write(commit, TextIndex.of_books(newer), origin)
+            _write(commit, BookIndex(newer), origin)
             commit.retire(newer.where(F.col("held_origin").isNotNull()).select("book_id"))
             commit.progress["files"] += files
 
@@ -117,5 +113,5 @@ def _write(commit: Commit, index: TextIndex, origin: Column | str) -> None:
     passages = index.passages.select(
         *_PASSAGE_COLUMNS, record_no.alias("record_no"), F.lit(origin).alias("origin")
     )
-    written = TextIndex(_with_terms(commit.append(PASSAGES, passages)), index.has_split_fields)
-    commit.append(POSTINGS, written.postings())
+    written = _with_terms(commit.append(PASSAGES, passages))
+    commit.append(POSTINGS, invert(written, index.has_split_fields, carry=["origin"]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entityforge.operators.index import TextIndex
+from entityforge.operators.index import BookIndex
 from entityforge.operators.keyword_search import HIT_KEY, hits
 from entityforge.operators.records import books_from_records, invalid_records, newest_versions
 from entityforge.plans.joins import not_yet_in
@@ -37,7 +37,7 @@ def matching_records(lines: DataFrame, searches: DataFrame) -> DataFrame:
     # Each version is tested on its own, so it is indexed under its book and number together.
     versions = books_from_records(lines).withColumn("book_id", F.struct("book_id", "record_no"))
     return (
-        hits(TextIndex.of_books(versions), searches)
+        hits(BookIndex(versions), searches)
         .select("search_id", "book_id.*")
         .groupBy(*HIT_KEY)
         .agg(F.min("record_no").alias("record_no"))
