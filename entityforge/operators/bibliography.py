@@ -10,8 +10,10 @@ from entityforge.functions.arrays import sorted_set
 from entityforge.functions.dates import leading_year
 from entityforge.functions.triples import has_predicate, is_literal, is_text_of, states_type
 from entityforge.operators.entities import only_typed
+from entityforge.operators.overlaps import union_sizes
 from entityforge.operators.triples import links
 from entityforge.plans.joins import skew_join, union_all
+from entityforge.plans.scratch import materialize
 
 
 def book_years(triples: DataFrame) -> DataFrame:
@@ -65,17 +67,16 @@ def author_summaries(triples: DataFrame) -> DataFrame:
     stated = links(triples, v.BOOK_AUTHOR, "book_id", "author_id").unionByName(
         links(triples, v.WORKS_WRITTEN, "author_id", "book_id")
     )
-    written = skew_join(stated.distinct(), book_years(triples), "book_id")
+    written = materialize(skew_join(stated.distinct(), book_years(triples), "book_id"))
     books = written.groupBy("author_id").agg(
         F.count("*").alias("n_books"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    editions = (
-        skew_join(written, _listed_editions(triples), "book_id")
-        .groupBy("author_id")
-        .agg(F.count_distinct("edition_id").alias("n_editions"))
-    )
+    editions = union_sizes(
+        written.select("author_id", "book_id").toDF("owner", "group"),
+        materialize(_listed_editions(triples).select("book_id", "edition_id").toDF("group", "item")),
+    ).toDF("author_id", "n_editions")
     described = triples.where(is_text_of(v.NAME) | states_type(v.AUTHOR)).select(
         F.col("subject").alias("author_id"),
         F.when(has_predicate(v.NAME), F.col("object")).alias("name"),

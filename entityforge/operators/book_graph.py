@@ -11,6 +11,7 @@ from entityforge.functions.text import terms
 from entityforge.functions.triples import has_predicate, is_link, is_text_of, links_by
 from entityforge.operators import graph
 from entityforge.operators.entities import members, only_typed
+from entityforge.operators.overlaps import edges_sharing_both, star_edges, union_sizes
 from entityforge.operators.triples import links
 from entityforge.plans.joins import skew_join, union_all
 from entityforge.plans.scratch import materialize
@@ -60,12 +61,12 @@ def coauthor_circles(triples: DataFrame) -> DataFrame:
     """Per author: the circle connected by books written together, and the direct co-authors."""
     authorships = materialize(links(triples, v.BOOK_AUTHOR, "group", "node").distinct())
     circles = graph.connected_components(
-        authorships.select("node").distinct(), graph.star_edges(authorships)
+        authorships.select("node").distinct(), star_edges(authorships)
     )
-    return (
-        circles.join(graph.fellow_counts(authorships), "node", "left")
-        .fillna({"n_fellows": 0})
-        .toDF("author_id", "circle_id", "circle_size", "n_coauthors")
+    company = union_sizes(authorships.toDF("group", "owner"), authorships.toDF("group", "item"))
+    coauthors = company.select(F.col("owner").alias("node"), F.col("n_items") - 1)
+    return circles.join(coauthors, "node").toDF(
+        "author_id", "circle_id", "circle_size", "n_coauthors"
     )
 
 
@@ -88,14 +89,8 @@ def work_clusters(triples: DataFrame) -> DataFrame:
     numbers = triples.where(has_predicate(v.ISBN13) & has_isbn_shape(bare_isbn("object")))
     isbns = skew_join(numbers, owners, "subject").select("node", bare_isbn("object").alias("group"))
 
-    # A title that only one book has can tie nothing, so it is not combined with the authors.
-    shared = titles.groupBy("group").count().where("count > 1 AND group != ''")
-    shared_titles = skew_join(titles, shared, "group", "left_semi").withColumnRenamed("group", "title")
-    signed_titles = skew_join(shared_titles, authors, "node").select(
-        "node", F.struct("title", "group").alias("group")
-    )
-
-    ties = union_all(map(graph.star_edges, (editions, isbns, signed_titles)))
+    same_title_and_author = edges_sharing_both(titles.where("group != ''"), authors)
+    ties = union_all([star_edges(editions), star_edges(isbns), same_title_and_author])
     clusters = graph.connected_components(members(triples, v.BOOK, name="node"), ties)
     return clusters.toDF("book_id", "work_id", "n_books")
 

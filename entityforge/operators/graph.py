@@ -12,7 +12,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.functions.arrays import or_empty
 from entityforge.plans.joins import skew_join, union_all
 from entityforge.plans.scratch import materialize
 
@@ -25,16 +24,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
 
 
-def star_edges(memberships: DataFrame) -> DataFrame:
-    """Edges that connect the ``node`` values of each ``group``: one per member, not one per pair."""
-    centers = (
-        memberships.groupBy("group")
-        .agg(F.min("node").alias("target"), F.max("node").alias("last"))
-        .where("target != last")
-    )
-    return skew_join(memberships, centers, "group").select(F.col("node").alias("source"), "target")
-
-
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     joined = skew_join(rows, leaders.toDF(column, "new_name"), column, "left")
@@ -81,46 +70,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return skew_join(roots, components, "leader").drop("leader")
 
 
-def fellow_counts(memberships: DataFrame, large_group: int = 64) -> DataFrame:
-    """``(node, n_fellows)``: exactly how many other nodes share a ``group`` with each node.
-
-    ``memberships`` must be distinct. Only groups of up to ``large_group`` members list fellows one
-    by one. Larger groups are counted: going through a node's large groups from the biggest, each
-    adds its members that none of the earlier ones has. Nodes whose lists begin alike share that
-    work, so a huge group is counted once instead of once per member.
-    """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(skew_join(memberships, sizes, "group"))
-    small, large = (sized.where((F.col("size") > large_group) == side) for side in (False, True))
-
-    by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    profiles = large.groupBy("node").agg(by_size.alias("groups"))
-    steps = profiles.select("node", "groups", F.posexplode("groups").alias("step", "group")).select(
-        "node", "group", F.slice("groups", 1, F.col("step")).alias("earlier")
-    )
-    classes = profiles.groupBy("groups").count().withColumn("group", F.explode("groups"))
-    is_first = (F.size("earlier") == 0).cast("int")
-    gains = (
-        skew_join(classes, steps.drop("node").distinct(), "group")
-        .where(~F.arrays_overlap("groups", "earlier"))
-        .groupBy("group", "earlier")
-        .agg((F.sum("count") - is_first).alias("gain"))
-    )
-    counted = skew_join(steps, gains, ["group", "earlier"]).select("node", "gain")
-
-    listed = (
-        skew_join(small, profiles, "node", "left")
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("node", or_empty("groups").alias("groups"))).alias("members"))
-        .select("members", F.inline("members"))
-        .select("node", "groups", F.explode("members").alias("fellow"))
-        .where((F.col("node") != F.col("fellow.node")) & ~F.arrays_overlap("groups", "fellow.groups"))
-        .groupBy("node")
-        .agg(F.count_distinct("fellow.node").alias("gain"))
-    )
-    return counted.unionByName(listed).groupBy("node").agg(F.sum("gain").alias("n_fellows"))
-
-
 def follow_chains(successors: DataFrame) -> DataFrame:
     """``(node, end, hops)`` for a table of ``(node, next)`` with distinct nodes.
 

@@ -108,7 +108,7 @@ def _tokens(searches: DataFrame) -> DataFrame:
 
     The whole text is put in parentheses, so that every search is one group on level 0.
     """
-    text = F.concat(F.lit("("), F.coalesce("query_text", F.lit("")), F.lit(" )"))
+    text = F.concat(F.lit("("), F.coalesce("query_text", F.lit("")), F.lit(")"))
     in_order = Window.partitionBy("search_id").orderBy("place")
     depth = F.count_if(_opens()).over(in_order) - F.count_if(_closes()).over(in_order)
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -14,6 +15,7 @@ from entityforge.sources.filesystem import SUCCESS_MARKER, Location
 
 # What Spark names the folder of an empty partition value.
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _FILE_SUFFIXES = r"(?:\.(?:txt|nt|jsonl?))?(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?\z"
 
 
@@ -33,14 +35,15 @@ def file_name_of(file_path: Column) -> Column:
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    if isinstance(paths, str) and Location(spark, paths).last_match() is None:
-        raise FileNotFoundError(f"No file matches {paths}")
-    text = spark.read.text(paths, recursiveFileLookup=True)
-    # A folder that a finished job left without rows is an empty data set, not a wrong path.
-    if isinstance(paths, str) and not text.inputFiles():
-        if Location(spark, f"{paths}/{SUCCESS_MARKER}").last_match() is None:
-            raise FileNotFoundError(f"No file matches {paths}")
-    return text
+    if not isinstance(paths, str):
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        return spark.read.text(literal_paths, recursiveFileLookup=True)
+    if Location(spark, paths).last_match():
+        text = spark.read.text(paths, recursiveFileLookup=True)
+        # A folder that a finished job left without rows is an empty data set, not a wrong path.
+        if text.inputFiles() or Location(spark, f"{paths}/{SUCCESS_MARKER}").last_match():
+            return text
+    raise FileNotFoundError(f"No file matches {paths}")
 
 
 def _line_columns() -> list[Column]:

@@ -75,7 +75,7 @@ class OddTables(Random):
         subject = self.choice(IDS)
         predicate, value, kind = self.choice(
             [
-                (v.TYPE, self.choice(TYPES), v.LINK),
+                *[(v.TYPE, self.choice(TYPES), v.LINK)] * 2,
                 *[(self.choice(LINKING), self.choice([*IDS, "m.gone"]), v.LINK)] * 4,
                 *[(self.choice([v.NAME, v.NAME, v.ALIAS, v.DESCRIPTION]), self.text(), v.LITERAL)] * 4,
                 (self.choice([v.FIRST_PUBLISHED, v.EDITION_DATE]), self.choice(DATES), v.LITERAL),
