@@ -33,7 +33,7 @@ def is_phrase(query_text: Column) -> Column:
 
 
 def cut_bytes(text: Column, leading: Column | int, trailing: int = 0) -> Column:
-    """The text without so many UTF-8 bytes at either end. Unlike characters, bytes need no count."""
+    """The text without so many UTF-8 bytes at either end; faster than counting characters."""
     kept = F.octet_length(text) - leading - trailing
     return F.substring(text.cast("binary"), leading + 1, kept).cast("string")
 

@@ -1,43 +1,55 @@
-"""Expressions over the columns of a triple table. The tests push down to a Parquet scan."""
+"""Expressions over the columns of a triple table. The tests push down to a Parquet scan.
+
+A plan uses the same few tests dozens of times, so each is built only once.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from entityforge.vocabulary import ENGLISH, LINK, LITERAL, TYPE
 
 
+@cache
 def has_predicate(*predicates: str) -> Column:
     """Whether the triple has one of the predicates."""
     return F.col("predicate").isin(*predicates)
 
 
+@cache
 def is_link() -> Column:
     """Whether the object is an entity rather than a text."""
     return F.col("kind") == LINK
 
 
+@cache
 def is_literal() -> Column:
     """Whether the object is a text, even one that looks like an id."""
     return F.col("kind") == LITERAL
 
 
+@cache
 def links_by(*predicates: str) -> Column:
     """Whether the triple is a link with one of the predicates."""
     return has_predicate(*predicates) & is_link()
 
 
+@cache
 def states_type(*types: str) -> Column:
     """Whether the triple gives its subject one of the types."""
     return links_by(TYPE) & F.col("object").isin(*types)
 
 
+@cache
 def is_text_of(*predicates: str, language: str = ENGLISH) -> Column:
     """Whether the triple is a literal of the predicates with exactly this language tag."""
     return has_predicate(*predicates) & is_literal() & (F.col("lang") == language)
 
 
+@cache
 def tagged_object() -> Column:
     """The object followed by ``@`` and its language tag, if it has one."""
     return F.concat_ws("@", "object", "lang")

@@ -39,8 +39,8 @@ def build_catalog(
         catalog.matters_to_catalog(),
         namespace,
     )
-    records = write_records(catalog.book_records(triples), output_path, file_format)
-    return JobResult(records, quarantine)
+    write_records(catalog.book_records(triples), output_path, file_format)
+    return JobResult(read_catalog(spark, output_path, file_format), quarantine)
 
 
 def read_catalog(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:

@@ -15,7 +15,7 @@ from entityforge.operators.changes import has_known_edit
 from entityforge.operators.dump import parse_lines, with_defects, with_triple_columns
 from entityforge.operators.entities import members
 from entityforge.plans.scratch import materialize
-from entityforge.sources.filesystem import require_vacant
+from entityforge.sources.filesystem import Location, require_vacant
 from entityforge.sources.lines import read_lines, write_lines
 from entityforge.sources.outputs import Quarantine, quarantine_beside, set_aside
 from entityforge.sources.triple_store import TripleStore
@@ -65,27 +65,28 @@ def validate_dump(lines: DataFrame, output_path: str) -> Validation:
     spark = lines.sparkSession
     require_vacant(spark, output_path)
     described = with_defects(lines)
-    outcome = F.when(ntriples.is_well_formed(F.col("line")), "accepted").otherwise("quarantined")
+    verdict = F.when(ntriples.is_well_formed(F.col("line")), "accepted").otherwise("quarantined")
     is_accepted = F.col("outcome") == "accepted"
     value = F.when(is_accepted, F.col("line")).otherwise(F.to_json(F.struct(*described.columns)))
     (
-        described.withColumn("outcome", outcome)
+        described.withColumn("outcome", verdict)
         .select("outcome", value.alias("value"))
         .write.mode("append")
         .partitionBy("outcome")
         .text(output_path)
     )
 
-    stored = spark.read.schema("value string, outcome string").text(output_path)
-    quarantined = (
-        stored.where(~is_accepted)
-        .select(F.from_json("value", described.schema).alias("defect"))
-        .select("defect.*")
-    )
+    def stored(outcome: str) -> DataFrame:
+        # A half without lines has no folder.
+        folder = f"{output_path}/outcome={outcome}"
+        existing = [folder] if Location(spark, folder).exists() else []
+        return read_lines(spark, existing).select("line")
+
+    defects = stored("quarantined").select(F.from_json("line", described.schema).alias("defect"))
+    quarantined = defects.select("defect.*")
     counts = dict(quarantined.groupBy("reason").count().collect())
     log.info("Malformed lines by reason: %s", counts)
-    accepted = stored.where(is_accepted).select(F.col("value").alias("line"))
-    return Validation(accepted, quarantined, counts)
+    return Validation(stored("accepted"), quarantined, counts)
 
 
 def load_dump(
@@ -133,7 +134,7 @@ def export_triples(triples: DataFrame, output_path: str, namespace: str = NAMESP
     if difference or (n_missing or 0) != n_unreadable:
         raise OSError(f"The dump in {output_path} does not parse back to the exported triples")
     if n_unreadable:
-        log.warning("%d lines in %s have ids or tags that no dump allows", n_unreadable, output_path)
+        log.warning("%d lines in %s have invalid ids or tags", n_unreadable, output_path)
     return written
 
 

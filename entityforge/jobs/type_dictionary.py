@@ -25,14 +25,18 @@ def build_dictionary(dump: DataFrame, output_path: str, namespace: str = NAMESPA
     """
     require_vacant(dump.sparkSession, output_path)
     triples, quarantine = stage_triples(dump, quarantine_beside(output_path), namespace=namespace)
-    entries = write_records(dictionary_entries(triples), output_path, partition_by=["entity_type"])
-    return JobResult(entries, quarantine)
+    write_records(dictionary_entries(triples), output_path, partition_by=["entity_type"])
+    return JobResult(read_dictionary(dump.sparkSession, output_path), quarantine)
+
+
+def read_dictionary(spark: SparkSession, dictionary_path: str) -> DataFrame:
+    """The entries of all types."""
+    return read_records(spark, dictionary_path, DICTIONARY_SCHEMA)
 
 
 def read_type(spark: SparkSession, dictionary_path: str, entity_type: str) -> DataFrame:
     """The entries of one type. No file of any other type is opened."""
-    entries = read_records(spark, dictionary_path, DICTIONARY_SCHEMA)
-    return entries.where(F.col("entity_type") == entity_type)
+    return read_dictionary(spark, dictionary_path).where(F.col("entity_type") == entity_type)
 
 
 def search_dictionary(

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
 from entityforge.functions.arrays import or_empty
-from entityforge.functions.text import terms_of_values
 from entityforge.functions.triples import has_predicate, is_link, links_by, states_type
-from entityforge.learning.training import fit_and_save, is_held_out
+from entityforge.learning.training import book_terms, fit_and_save, is_held_out
 from entityforge.operators.index import TextIndex
 from entityforge.plans.scratch import materialize
 
@@ -26,18 +25,19 @@ _CONSTANT_TOKEN = "*"
 
 def genre_examples(index: TextIndex) -> DataFrame:
     """Per described book: the terms of title and description, and its genre if it has just one."""
-    columns = {"descriptions": v.DESCRIPTION, "names": v.NAME, "genres": v.BOOK_GENRE}
-    genres = F.array_distinct("genres")
-    return (
-        index.stored_fields(columns)
-        .where(F.size("descriptions") > 0)
-        .select(
-            "book_id",
-            F.when(F.size(genres) == 1, F.get(genres, 0)).alias("label"),
-            is_held_out("book_id").alias("held_out"),
-            terms_of_values(F.concat("names", "descriptions")).alias("tokens"),
+    genres = F.when(F.col("field") == v.BOOK_GENRE, F.col("values"))
+    first_genre, last_genre = F.min(F.array_min(genres)), F.max(F.array_max(genres))
+    labels = (
+        index.passages.where(F.col("field").isin(v.DESCRIPTION, v.BOOK_GENRE))
+        .where(F.size("values") > 0)
+        .groupBy("book_id")
+        .agg(
+            F.when(first_genre == last_genre, first_genre).alias("label"),
+            F.bool_or(F.col("field") == v.DESCRIPTION).alias("is_described"),
         )
+        .where("is_described")
     )
+    return _examples("book_id", labels, book_terms(index, v.NAME, v.DESCRIPTION))
 
 
 def type_examples(triples: DataFrame) -> DataFrame:
@@ -64,11 +64,7 @@ def type_examples(triples: DataFrame) -> DataFrame:
         .groupBy("entity_id")
         .agg(F.collect_list(token).alias("tokens"))
     )
-    return labels.join(tokens, "entity_id", "left").select(
-        *labels.columns,
-        is_held_out("entity_id").alias("held_out"),
-        or_empty("tokens").alias("tokens"),
-    )
+    return _examples("entity_id", labels, tokens)
 
 
 def train_classifier(
@@ -111,5 +107,14 @@ def classify(examples: DataFrame, model_path: str, min_examples: int = 1) -> Dat
     return predict(train_classifier(examples, model_path, min_examples), examples)
 
 
+def _examples(id_column: str, labels: DataFrame, tokens: DataFrame) -> DataFrame:
+    return labels.join(tokens, id_column, "left").select(
+        id_column,
+        "label",
+        is_held_out(id_column).alias("held_out"),
+        or_empty("tokens").alias("tokens"),
+    )
+
+
 def _with_constant(examples: DataFrame) -> DataFrame:
     return examples.withColumn("tokens", F.array_append("tokens", _CONSTANT_TOKEN))

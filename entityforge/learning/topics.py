@@ -8,20 +8,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.functions.text import terms_of_values
-from entityforge.learning.training import fit_and_save
+from entityforge.learning.training import book_terms, fit_and_save
 from entityforge.operators.index import TextIndex
-from entityforge.plans.partitioning import spread
+from entityforge.plans.partitioning import repartition_for_fan_out
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import DESCRIPTION
 
 TOPIC_SCHEMA = "book_id string, topic_rank int, topic_id int, share double, top_terms array<string>"
 
-# The model keeps this many of the most frequent terms, which bounds its size.
-MAX_TERMS = 20_000
 # Terms in fewer books than this, or in a larger share of them, tell topics apart too little.
 MIN_BOOKS = 3
-MAX_BOOK_SHARE = 0.15
+MAX_BOOK_SHARE = 0.1
 
 
 def topic_mixes(
@@ -29,23 +26,24 @@ def topic_mixes(
     model_path: str,
     field: str = DESCRIPTION,
     n_topics: int = 20,
+    n_terms: int = 2000,
     n_leading_terms: int = 10,
     iterations: int = 20,
     seed: int = 1,
 ) -> DataFrame:
     """Per book and topic: its ``share`` of the text, its rank there, and the topic's top terms.
 
-    A book's shares sum to 1. A book with none of the model's terms gets even shares, and a
-    collection too small to have any such terms gives no rows.
+    The model knows the ``n_terms`` most frequent terms that are neither rare nor everywhere. A
+    book's shares sum to 1, and are even if it has none of them. A collection too small to have
+    such terms gives no rows.
     """
-    texts = index.stored_fields({"texts": field}).select(
-        "book_id", terms_of_values("texts").alias("terms")
-    )
-    books = spread(materialize(texts).where(F.size("terms") > 0), "book_id")
+    # Training samples rows by their place, so a fixed order makes the model repeatable.
+    books = repartition_for_fan_out(materialize(book_terms(index, field)), "book_id")
+    books = books.sortWithinPartitions("book_id")
     counter = CountVectorizer(
-        inputCol="terms",
+        inputCol="tokens",
         outputCol="features",
-        vocabSize=MAX_TERMS,
+        vocabSize=n_terms,
         minDF=MIN_BOOKS,
         maxDF=max(MIN_BOOKS, MAX_BOOK_SHARE * books.count()),
     ).fit(books)
@@ -53,12 +51,10 @@ def topic_mixes(
     if not vocabulary:
         return books.sparkSession.createDataFrame([], TOPIC_SCHEMA)
 
-    topics = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0, seed=seed)
+    topics = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.5, learningOffset=1.0, seed=seed)
     model = fit_and_save([counter, topics], books, model_path)
-    leading = {
-        topic.topic: [vocabulary[number] for number in topic.termIndices]
-        for topic in model.stages[-1].describeTopics(n_leading_terms).take(n_topics)
-    }
+    described = sorted(model.stages[-1].describeTopics(n_leading_terms).take(n_topics))
+    leading = F.lit([[vocabulary[number] for number in topic.termIndices] for topic in described])
 
     shares = vector_to_array("topicDistribution")
     mix = F.when(F.array_max(shares) > 0, shares).otherwise(F.lit([1 / n_topics] * n_topics))
@@ -74,6 +70,6 @@ def topic_mixes(
             (F.col("place") + 1).alias("topic_rank"),
             F.col("topic.id").alias("topic_id"),
             "topic.share",
-            F.lit([leading[topic] for topic in range(n_topics)])[F.col("topic.id")].alias("top_terms"),
+            leading[F.col("topic.id")].alias("top_terms"),
         )
     )

@@ -1,4 +1,4 @@
-"""What all models share: the held-out split, and saving before use."""
+"""What the models share: the held-out split, text features, and saving before use."""
 
 from __future__ import annotations
 
@@ -8,12 +8,24 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entityforge.operators.index import TextIndex
+
 
 def is_held_out(id_column: str) -> Column:
     """Whether an id ends in a digit from 0 to 5. The split is stable as the data grows."""
     return F.col(id_column).rlike(r"[0-5]\z")
 
 
+def book_terms(index: TextIndex, *fields: str) -> DataFrame:
+    """Per book with any term in the fields, its distinct terms as ``tokens``.
+
+    Counting each term once keeps a very long text from outweighing the others, and keeps a book's
+    row small however much text it has.
+    """
+    mentions = index.mentions().where(F.col("field").isin(*fields))
+    return mentions.groupBy("book_id").agg(F.collect_set("term").alias("tokens"))
+
+
 def fit_and_save(
     stages: Sequence[Estimator | Transformer], training: DataFrame, model_path: str
 ) -> PipelineModel:

@@ -73,9 +73,10 @@ def author_summaries(triples: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
+    listed = materialize(_listed_editions(triples))
     editions = union_sizes(
         written.select("author_id", "book_id").toDF("owner", "group"),
-        materialize(_listed_editions(triples).select("book_id", "edition_id").toDF("group", "item")),
+        listed.select("book_id", "edition_id").toDF("group", "item"),
     ).toDF("author_id", "n_editions")
     described = triples.where(is_text_of(v.NAME) | states_type(v.AUTHOR)).select(
         F.col("subject").alias("author_id"),

@@ -27,7 +27,9 @@ def current_ids(triples: DataFrame) -> DataFrame:
     An id with several replacements follows the least.
     """
     successors = (
-        links(triples, v.REPLACED_BY, "node", "next").groupBy("node").agg(F.min("next").alias("next"))
+        links(triples, v.REPLACED_BY, "node", "next")
+        .groupBy("node")
+        .agg(F.min("next").alias("next"))
     )
     chains = graph.follow_chains(successors).withColumn("hops", F.col("hops").cast("int"))
     return chains.toDF("old_id", "final_id", "hops")
@@ -40,7 +42,8 @@ def genre_totals(triples: DataFrame) -> DataFrame:
         links(triples, v.GENRE_PARENT, "target", "source"),
         per_start=True,
     )
-    shelved = only_typed(links(triples, v.BOOK_GENRE, "book_id", "node"), "book_id", triples, v.BOOK)
+    stated = links(triples, v.BOOK_GENRE, "book_id", "node")
+    shelved = only_typed(stated, "book_id", triples, v.BOOK)
     books = (
         skew_join(shelved, below, "node")
         .groupBy("start", "book_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
-from entityforge.functions.arrays import bracketed, or_empty, sorted_map, sorted_set
+from entityforge.functions.arrays import bracketed, or_empty, sorted_set
 from entityforge.functions.triples import (
     has_predicate,
     is_link,

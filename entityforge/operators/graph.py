@@ -112,7 +112,8 @@ def breadth_first(
         step = skew_join(edges, frontier.withColumnRenamed("node", "source"), "source").select(
             F.col("target").alias("node"), "start"
         )
-        step = step.distinct() if per_start else step.groupBy("node").agg(F.min("start").alias("start"))
+        step = step.groupBy(*key).agg(F.min("start").alias("least"))
+        step = step.select("node", F.col("least").alias("start"))
         frontier = materialize(step.join(reached, key, "left_anti").withColumn("hops", F.lit(hops)))
         reached = reached.unionByName(frontier)
         if hops % (2 * _STEPS_PER_PLAN) == 0:

@@ -114,14 +114,14 @@ class TextIndex:
         return self.mentions().select(*TERM_KEY).distinct()
 
     def occurrences(self) -> DataFrame:
-        """Exactly one row per term of every text: ``(field, term, book_id, length, position)``."""
+        """Exactly one row per term of every text: its passage, ``term`` and ``position``."""
         # An outer explode keeps Spark from adding a filter that would tokenize each text again.
         exploded = F.posexplode_outer("terms").alias("at", "term")
         return (
-            self.passages.select("field", "book_id", "length", "start", exploded)
+            self.passages.select(*PASSAGE_KEY, "length", "start", exploded)
             .where(F.col("term").isNotNull())
             .withColumn("position", F.col("start") + F.col("at"))
-            .select(*TERM_KEY, "book_id", "length", "position")
+            .drop("start", "at")
         )
 
     def postings(self) -> DataFrame:
@@ -132,7 +132,7 @@ class TextIndex:
         """The postings of the ``(field, term)`` pairs in ``wanted``; no others are formed."""
         return _as_postings(
             only_terms(self.occurrences(), wanted)
-            .groupBy(*TERM_KEY, "book_id", "length")
+            .groupBy(*self._field_key(), "term", "length")
             .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         )
 
@@ -186,6 +186,10 @@ class TextIndex:
             *rows.columns, *(or_empty(column).alias(column) for column in columns)
         )
 
+    def _field_key(self) -> Sequence[str]:
+        """What identifies a book's field. The passages' own key, if it does, saves a shuffle."""
+        return ("book_id", "field") if self.has_split_fields else PASSAGE_KEY
+
     def _texts(self) -> DataFrame:
         """Rows of ``book_id``, ``field`` and ``terms`` that cover all text at least once."""
         return self.passages
@@ -252,9 +256,10 @@ class ValueIndex(TextIndex):
             self._texts()
             .groupBy(*PASSAGE_KEY, "value_no")
             .agg(F.max(F.size("terms")).alias("n_terms"))
-            .groupBy("book_id", "field")
+            .groupBy(*self._field_key())
             .agg(F.sum("n_terms").alias("length"))
             .where("length > 0")
+            .drop("passage_no")
         )
 
     def _texts(self) -> DataFrame:

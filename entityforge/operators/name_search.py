@@ -49,7 +49,8 @@ def attach_books(works: DataFrame, books: DataFrame) -> DataFrame:
     author = [column for column in works.columns if column != "book_id"]
     found = skew_join(works.distinct(), books.withColumn("known", F.lit(True)), "book_id", "left")
     without_books = found.groupBy(*author).agg(F.count("known").alias("n")).where("n = 0")
-    return union_all([found.where("known").select(*author, *books.columns), without_books.drop("n")])
+    with_books = found.where("known").select(*author, *books.columns)
+    return union_all([with_books, without_books.drop("n")])
 
 
 def find_books(triples: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def find_works(triples: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per pattern, the books written by the authors whose name matches ``author_name``."""
     authors = summaries(triples, v.AUTHOR, "author_id", author=v.NAME)
     matching = join_patterns(authors, "author", _given(patterns, "author_name"), anywhere)
-    works = skew_join(links(triples, v.WORKS_WRITTEN, "author_id", "book_id"), matching, "author_id")
+    written = links(triples, v.WORKS_WRITTEN, "author_id", "book_id")
+    works = skew_join(written, matching, "author_id")
     return attach_books(
         works.select("pattern_id", "author_id", "author", "book_id"),
         summaries(triples, v.BOOK, "book_id", title=v.NAME),

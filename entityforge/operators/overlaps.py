@@ -26,7 +26,9 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     return skew_join(memberships, centers, "group").select(F.col("node").alias("source"), "target")
 
 
-def union_sizes(picks: DataFrame, items: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def union_sizes(
+    picks: DataFrame, items: DataFrame, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
     """``(owner, n_items)``: the number of distinct items in all the groups that an owner picks.
 
     ``picks`` has distinct ``(owner, group)`` and ``items`` distinct ``(group, item)``. Owners
@@ -82,7 +84,9 @@ def edges_sharing_both(
 
 def _crowded(key: str, left: DataFrame, right: DataFrame, above: int) -> DataFrame:
     """The keys with more than ``above`` rows on each side, with the right side's ``size``."""
-    sides = union_all([left.select(key, F.lit(1).alias("l")), right.select(key, F.lit(1).alias("r"))])
+    sides = union_all(
+        rows.select(key, F.lit(1).alias(mark)) for rows, mark in ((left, "l"), (right, "r"))
+    )
     counts = sides.groupBy(key).agg(F.count("l").alias("n_left"), F.count("r").alias("size"))
     return materialize(counts.where(F.least("n_left", "size") > above).select(key, "size"))
 

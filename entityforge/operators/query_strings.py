@@ -22,7 +22,7 @@ from entityforge.operators.clause_search import clause_matches, combine_clauses,
 from entityforge.operators.index import TextIndex
 from entityforge.operators.keyword_search import best_hits, rank_hits
 from entityforge.operators.sloppy_phrases import sloppy_phrase_hits
-from entityforge.plans.joins import equal_on, skew_join, union_all
+from entityforge.plans.joins import equal_on, union_all
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
 
@@ -42,12 +42,11 @@ def answer_query_strings(
     is_simple = needs_no_parsing(F.col("query_text"))
     tokens = materialize(_tokens(searches.where(~is_simple)))
     broken = _broken_searches(tokens)
-    nodes = materialize(_nodes(tokens.join(broken, "search_id", "left_anti")))
-    best = materialize(
-        best_hits(index, searches.where(is_simple), limit).unionByName(
-            _best_hits_of_groups(index, nodes, limit)
-        )
-    )
+    parsable = tokens.join(broken, "search_id", "left_anti")
+    best = best_hits(index, searches.where(is_simple), limit)
+    if not parsable.isEmpty():
+        best = best.unionByName(_best_hits_of_groups(index, materialize(_nodes(parsable)), limit))
+    best = materialize(best)
     unanswered = (
         searches.select("search_id")
         .join(best, "search_id", "left_anti")
@@ -66,7 +65,8 @@ def _best_hits_of_groups(index: TextIndex, nodes: DataFrame, limit: int) -> Data
         .withColumn("clause_id", -1 - F.monotonically_increasing_id())
     )
     phrases = of_form(clauses, "phrase").select("clause_id", "field", "term", "distance")
-    phrase_hits = sloppy_phrase_hits(index, phrases.toDF("search_id", "field", "query_text", "slop"))
+    phrases = phrases.toDF("search_id", "field", "query_text", "slop")
+    phrase_hits = sloppy_phrase_hits(index, phrases)
     matches = materialize(
         clause_matches(index, clauses, scored=True).unionByName(
             phrase_hits.withColumnRenamed("search_id", "clause_id")
@@ -80,7 +80,7 @@ def _best_hits_of_groups(index: TextIndex, nodes: DataFrame, limit: int) -> Data
         .select("clause_id", *role)
         .union(groups.select("node", *role))
     )
-    inner = matches.limit(0)
+    inner = matches.withColumnRenamed("clause_id", "node").limit(0)
     for level in range(roles.agg(F.max("level")).first()[0] or 0, 0, -1):
         found = combine_clauses(matches.union(inner), roles.where(F.col("level") == level))
         inner = found.select(F.col("query_id").alias("node"), "book_id", "score")

@@ -26,7 +26,10 @@ SEARCH_KEY = ("field", "is_phrase", "terms")
 def with_search_key(requests: DataFrame) -> DataFrame:
     """Add ``is_phrase`` and ``terms``, the text's terms joined by spaces."""
     return requests.withColumns(
-        {"is_phrase": is_phrase(F.col("query_text")), "terms": F.array_join(terms("query_text"), " ")}
+        {
+            "is_phrase": is_phrase(F.col("query_text")),
+            "terms": F.array_join(terms("query_text"), " "),
+        }
     )
 
 

@@ -48,11 +48,12 @@ def corrections(index: TextIndex, requests: DataFrame) -> DataFrame:
         .join(dictionary, list(TERM_KEY), "left_anti")
     )
     unknown = materialize(skew_join(requested, index.fields(), "field", "left_semi"))
-    words = unknown.select("field", F.col("term").alias("word"), F.lit(MAX_EDITS).alias("max_edits"))
+    words = unknown.selectExpr("field", "term AS word").withColumn("max_edits", F.lit(MAX_EDITS))
+    closeness = F.struct("edits", -F.col("df"), F.col("term").alias("suggestion"))
     nearest = (
         join_similar_words(spread(dictionary.drop("total_tf"), "term"), words)
         .groupBy("field", F.col("word").alias("term"))
-        .agg(F.min(F.struct("edits", -F.col("df"), F.col("term").alias("suggestion"))).alias("best"))
+        .agg(F.min(closeness).alias("best"))
     )
     return unknown.join(nearest, list(TERM_KEY), "left").select(
         *TERM_KEY, "n_requests", "best.suggestion", "best.edits"

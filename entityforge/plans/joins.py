@@ -25,9 +25,9 @@ def skew_join(
     gives the join shuffles of its own. In an inner join, hot keys of ``other`` are split too.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys).alias("_route")
-    joined = rows.select("*", route).join(other.select("*", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    route = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)})")
+    left, right = (side.withColumn("_route", route) for side in (rows, other))
+    return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
 def equal_on(keys: Iterable[str], left: str, right: str) -> Column:

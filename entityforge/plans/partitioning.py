@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small file scan over all cores, by the hash of ``keys``.
+    """Spread a scan of a few small files over all cores, by the hash of ``keys``.
 
-    A scan with more splits than there are cores is returned as it is, so large inputs are never
-    shuffled for this. Pass a plain scan: counting the partitions of a join would run it.
+    A scan that has enough splits or files is returned as it is, so large inputs are never shuffled
+    for this. Pass a plain scan: counting the partitions of a join would run it.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def repartition_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:

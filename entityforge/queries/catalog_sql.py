@@ -292,7 +292,8 @@ listed AS (
     select="""
 SELECT id AS author_id, names, count(DISTINCT book_id) AS n_books,
        count(DISTINCT edition_id) AS n_editions, min(year) AS first_year, max(year) AS last_year
-FROM typed JOIN lists USING (id) LEFT JOIN written ON author_id = id LEFT JOIN listed USING (book_id)
+FROM typed JOIN lists USING (id)
+LEFT JOIN written ON author_id = id LEFT JOIN listed USING (book_id)
 WHERE type = 'book.author' GROUP BY id, names""",
 )
 

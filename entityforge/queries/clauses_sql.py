@@ -99,7 +99,10 @@ SEARCH_FUZZY = _per_book(
 SEARCH_PROXIMITY = statement(index(), _FORMS, select="SELECT * FROM near_books")
 
 SEARCH_BOOLEAN = statement(
-    index(), _FORMS, _query_hits(_EXACT), select="SELECT query_id, book_id, n_should FROM query_hits"
+    index(),
+    _FORMS,
+    _query_hits(_EXACT),
+    select="SELECT query_id, book_id, n_should FROM query_hits",
 )
 
 SEARCH_BOOSTED_FIELDS = statement(

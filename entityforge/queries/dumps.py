@@ -9,7 +9,7 @@ from entityforge.functions.triples import is_link
 from entityforge.jobs.dump import export_book_subgraph, load_dump, merge_changes, validate_dump
 from entityforge.operators.dump import file_statistics, parse_lines
 from entityforge.plans.scratch import scratch_path
-from entityforge.sources.lines import read_lines, write_named_files
+from entityforge.sources.lines import read_lines, write_lines, write_named_files
 from entityforge.sources.tables import load_table
 from entityforge.sources.triple_store import TripleStore, subject_area
 
@@ -21,9 +21,9 @@ def alternate_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dump_as_files(spark: SparkSession, sf_dir: str) -> str:
-    """Write the table of dump lines out as the text files it lists, and return their folder."""
+    """Write the table of dump lines out as text files, and return their folder."""
     folder = scratch_path(spark, "dump")
-    write_named_files(load_table(spark, sf_dir, "dump_lines"), folder)
+    write_lines(load_table(spark, sf_dir, "dump_lines"), folder)
     return folder
 
 
@@ -52,7 +52,7 @@ def triple_store_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     first, second, store_path = (scratch_path(spark, name) for name in ("dump", "dump", "graph"))
     batches = alternate_files(load_table(spark, sf_dir, "dump_lines"))
     for lines, folder in zip(batches, (first, second), strict=True):
-        write_named_files(lines, folder)
+        write_lines(lines, folder)
     for folder in (first, second, first):
         load_dump(spark, folder, store_path)
     return (

@@ -53,7 +53,8 @@ COAUTHOR_COMPONENTS = statement(
     graph(),
     """
 ties AS (
-    SELECT DISTINCT x.object AS a, y.object AS b FROM links x JOIN links y USING (subject, predicate)
+    SELECT DISTINCT x.object AS a, y.object AS b
+    FROM links x JOIN links y USING (subject, predicate)
     WHERE predicate = 'book.written_work.author'
 )""",
     _COMPONENTS,
@@ -126,7 +127,8 @@ ENTITY_PAGERANK = statement(
     """
 edges AS (SELECT DISTINCT subject, object FROM triples WHERE kind = 'iri' AND subject <> object),
 ranks_0 AS MATERIALIZED (
-    SELECT id, count(*) FILTER (is_target) AS in_degree, count(*) FILTER (NOT is_target) AS out_degree,
+    SELECT id, count(*) FILTER (is_target) AS in_degree,
+           count(*) FILTER (NOT is_target) AS out_degree,
            (count(*) OVER ())::DOUBLE AS n, 1 / n AS rank
     FROM (SELECT unnest([subject, object]) AS id, unnest([false, true]) AS is_target FROM edges)
     GROUP BY id

@@ -86,4 +86,5 @@ def legacy_record_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dump_to_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole chain: dump files, book catalog, text index, ranked hits with titles."""
     dump_path = dump_as_files(spark, sf_dir)
-    return search_from_dump(spark, dump_path, _searches(spark, sf_dir), scratch_path(spark, "chain"))
+    work_path = scratch_path(spark, "chain")
+    return search_from_dump(spark, dump_path, _searches(spark, sf_dir), work_path)

@@ -139,7 +139,8 @@ value_lists AS (
     UNION ALL SELECT book_id, field, if(e.kind = 'raw', [e.id], e.names || e.isbn13 || e.dates)
               FROM record_entries
     UNION ALL SELECT book_id, 'type.object.name', e.names FROM edition_entries
-    UNION ALL SELECT book_id, 'media_common.cataloged_instance.isbn13', e.isbn13 FROM edition_entries
+    UNION ALL SELECT book_id, 'media_common.cataloged_instance.isbn13', e.isbn13
+              FROM edition_entries
     UNION ALL SELECT book_id, 'book.book_edition.publication_date', e.dates FROM edition_entries
 ),
 catalog_values AS (

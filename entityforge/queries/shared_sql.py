@@ -219,7 +219,9 @@ postings AS (
     FROM tokens GROUP BY ALL
 ),
 lengths AS (SELECT field, book_id, count(*) AS length FROM tokens GROUP BY ALL),
-field_sizes AS (SELECT field, count(*) AS n_books, avg(length) AS avg_len FROM lengths GROUP BY ALL),
+field_sizes AS (
+    SELECT field, count(*) AS n_books, avg(length) AS avg_len FROM lengths GROUP BY ALL
+),
 dictionary AS (
     SELECT *, ln(1 + (n_books - df + 0.5::DOUBLE) / (df + 0.5::DOUBLE)) AS idf
     FROM (SELECT field, term, count(*) AS df, sum(tf)::BIGINT AS total_tf

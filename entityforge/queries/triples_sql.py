@@ -58,7 +58,9 @@ forwards AS (
     WHERE relation <> 'membership'
        OR object IN (SELECT subject FROM links WHERE predicate = 'type.type.instance')
 ),
-backwards AS (SELECT relation, object, subject FROM links JOIN relations ON predicate = backward)""",
+backwards AS (
+    SELECT relation, object, subject FROM links JOIN relations ON predicate = backward
+)""",
     select="""
 SELECT *, 'backward' AS missing FROM (FROM forwards EXCEPT FROM backwards)
 UNION ALL

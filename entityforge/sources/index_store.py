@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from entityforge.functions.text import terms_of_values
 from entityforge.operators.index import TERM_KEY, BookIndex, TextIndex, invert, only_terms
 from entityforge.plans.joins import not_yet_in, skew_join
+from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize
 from entityforge.sources.store import Commit, Layout, Store
 
@@ -113,5 +114,5 @@ def _write(commit: Commit, index: TextIndex, origin: Column | str) -> None:
     passages = index.passages.select(
         *_PASSAGE_COLUMNS, record_no.alias("record_no"), F.lit(origin).alias("origin")
     )
-    written = _with_terms(commit.append(PASSAGES, passages))
+    written = _with_terms(spread(commit.append(PASSAGES, passages), "book_id", "passage_no"))
     commit.append(POSTINGS, invert(written, index.has_split_fields, carry=["origin"]))

@@ -62,7 +62,7 @@ def answer_requests(feed: Feed, index: TextIndex, store: Store) -> list[Streamin
             answers = requests.alias("request").join(
                 answered.alias("search"), equal_on(SEARCH_KEY, "request", "search")
             )
-            commit.append(ANSWERS, answers.select("request_id", "found", "top_book_id", "top_score"))
+            commit.append(ANSWERS, answers.drop(*SEARCH_KEY))
 
     requests = feed.rows(SCHEMAS["search_log"]).select("request_id", "field", "query_text")
     return [feed.merge_into("answers", requests, store, answer)]
@@ -106,7 +106,10 @@ def count_traffic(
             commit.upsert(TRAFFIC, changed, ["window", "hour_start", "field"])
 
     late = feed.rows(SCHEMAS["search_log"]).where(is_late(allowed_delay))
-    return [feed.merge_into("traffic", counts, store, upsert), feed.append_to("late", late, late_path)]
+    return [
+        feed.merge_into("traffic", counts, store, upsert),
+        feed.append_to("late", late, late_path),
+    ]
 
 
 def read_traffic(store: Store) -> DataFrame:

@@ -24,22 +24,25 @@ TYPES = [v.BOOK, v.BOOK, v.EDITION, v.AUTHOR, v.GENRE, v.FILM, "note.notebook",
 WORDS = "the the the of of a grade upgrade Martha mart marhta drödré ÉTÉ 1999 2004 10 x ｚ".split()
 TEXTS = [
     *("", " ", "?!", "null", "Eden", "Eden@en", "[a@en]", '{"k": []}', "a, b: 'c'", "📚", "Ｚ"),
-    *('say "grade" \\ now', "tab\there", "Grade 1\n", "two\r\nlines", "a@b.example. ^^<x>", "\\u0041"),
-    *("éte", "x​\xa0y", "see book.author", "book.book", "a book.book_edition", v.NAMESPACE),
+    *('say "grade" \\ now', "tab\there", "Grade 1\n", "two\r\nlines"),
+    *("a@b.example. ^^<x>", "\\u0041"),
+    *("e\u0301te", "x\u200b\xa0y", "see book.author", "book.book", "a book.book_edition", v.NAMESPACE),
 ]
-DATES = "1999 1999-02 1999-02-29 2000-02-29 0000 0001-01-01 1582-10-10 -0044 2004-13 20041 x".split()
+DATES = "1999 1999-02 1999-02-29 2000-02-29 0000 0001-01-01 1582-10-10 -0044 2004-13 20041".split()
 ISBNS = ["9780306406157", "978-0-306 40615-7", "9780306406158", "0000000000000", "97803064", ""]
 LINKING = [
     *(v.BOOK_AUTHOR, v.BOOK_GENRE, v.BOOK_EDITIONS, v.EDITION_OF, v.WORKS_WRITTEN),
     *(v.INFLUENCED_BY, v.GENRE_PARENT, v.REPLACED_BY, v.DIRECTED_BY, v.ADAPTED_FROM),
 ]
-FOREIGN = ["http://std.example/2000/01/rdf-schema#label", "http://rdf.graph.example/key/a", ".x", "7"]
+DESCRIBING = [v.NAME, v.NAME, v.ALIAS, v.DESCRIPTION]
+FOREIGN = ["http://std.example/2000/01/label", "http://rdf.graph.example/key/a", ".x", "7"]
 FIELDS = [v.NAME, v.NAME, v.DESCRIPTION, v.DESCRIPTION, v.BOOK_AUTHOR, v.BOOK_GENRE, v.ID_FIELD]
 PATTERNS = [None, "", "grade", "^the", "1$", "(of", "[a", "a.b", "Martha|x", "mart?", r"\.", "[$]"]
 BROKEN_RECORDS = [
     *("", "{}", "[]", '{"m.01": null}', '{"m.01": {}, "m.02": {}}', '{"m.01": {"p": "x"}}'),
     *('{"m.01": {"p": [1]}}', '{"m.01": {"p": [null]}}', '{"m.01": {"p": [[["x"]]]}}'),
-    *('{"m.01": {"p": [{"q": "x"}]}}', '{"m.01": {"p": ["x" "y"]}}', '{"m.01": {}} x', '{"m.01": {'),
+    *('{"m.01": {"p": [{"q": "x"}]}}', '{"m.01": {"p": ["x" "y"]}}'),
+    *('{"m.01": {}} x', '{"m.01": {'),
 ]
 START = datetime(2024, 3, 4, tzinfo=UTC)
 _ARROW_TYPES = {
@@ -77,7 +80,7 @@ class OddTables(Random):
             [
                 *[(v.TYPE, self.choice(TYPES), v.LINK)] * 2,
                 *[(self.choice(LINKING), self.choice([*IDS, "m.gone"]), v.LINK)] * 4,
-                *[(self.choice([v.NAME, v.NAME, v.ALIAS, v.DESCRIPTION]), self.text(), v.LITERAL)] * 4,
+                *[(self.choice(DESCRIBING), self.text(), v.LITERAL)] * 4,
                 (self.choice([v.FIRST_PUBLISHED, v.EDITION_DATE]), self.choice(DATES), v.LITERAL),
                 (self.choice([v.ISBN13, v.RELEASE_DATE, *FOREIGN]), self.choice(ISBNS), v.LITERAL),
             ]
@@ -99,7 +102,8 @@ class OddTables(Random):
         lines = [line for line in lines if "\n" not in line]
         for line in self.sample(lines, 40):
             cut = self.randrange(len(line))
-            lines.append(line[:cut] + self.choice(["", "\t", '"', "\\", " ", "\\'"]) + line[cut + 1 :])
+            damage = self.choice(["", "\t", '"', "\\", " ", "\\'"])
+            lines.append(line[:cut] + damage + line[cut + 1 :])
         lines += ["", "# comment", "\t\t\t", "\t\t\t."]
         numbers = self.sample(range(-5, 10_000), len(lines))
         files = ["dump-0", "dump-1", "0007", "a b+c%20/d.txt", "_hidden", ""]
@@ -135,8 +139,8 @@ class OddTables(Random):
             return "[" + ", ".join(f"{name!r}:{self.texts()!r}" for name in names) + "]"
 
         lines = [
-            repr({self.choice(IDS): {v.NAME: self.texts(), v.BOOK_EDITIONS: [edition(), self.text()]}})
-            for _ in range(80)
+            repr({book_id: {v.NAME: self.texts(), v.BOOK_EDITIONS: [edition(), self.text()]}})
+            for book_id in self.choices(IDS, k=80)
         ]
         lines += [line[:-3] for line in lines[:5]] + ["", "{}", "{'m.01': {}}", "print('x')"]
         return [(n, "old", line) for n, line in enumerate(lines)]

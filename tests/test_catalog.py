@@ -68,7 +68,7 @@ def test_the_display_catalog_is_one_file_with_one_book_per_line(spark, dump_path
 
 
 def test_a_specification_chooses_the_language(spark):
-    spec = EntitySpec("book", (v.BOOK,), texts=(v.NAME,), references=(v.BOOK_AUTHOR,), language="de")
+    spec = EntitySpec("book", (v.BOOK,), (v.NAME,), references=(v.BOOK_AUTHOR,), language="de")
     assert rows_of(assemble_entities(frame(spark, GRAPH, "triples"), spec)) == [
         ("m.book", [(v.NAME, ["Wieder Eden"])], [(v.BOOK_AUTHOR, "m.author", [])])
     ]

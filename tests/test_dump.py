@@ -27,7 +27,8 @@ def test_objects_are_decoded_without_losing_text(spark):
         r'"\ud83d\udcda \u00E9 \\u00e9"': ("📚 é \\u00e9", "lit", None, None),
         '"bell\x07\\t"': ("bell\x07\t", "lit", None, None),
     }
-    lines = frame(spark, [(value, f"{S}\t{P}\t{value}\t.") for value in cases], "k string, line string")
+    rows = [(value, f"{S}\t{P}\t{value}\t.") for value in cases]
+    lines = frame(spark, rows, "written string, line string")
     assert {row[0]: row[3:] for row in parse_lines(lines).collect()} == cases
 
 
@@ -98,7 +99,10 @@ def test_an_export_reports_ids_that_no_dump_allows(spark, tmp_path, caplog):
 
 
 def test_an_export_that_loses_a_line_fails_its_check(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dump, "write_lines", lambda rows, path, **_: write_lines(rows.limit(1), path))
+    def write_one_line(rows, path, compression):
+        write_lines(rows.limit(1), path, compression)
+
+    monkeypatch.setattr(dump, "write_lines", write_one_line)
     triples = frame(spark, [link("m.1", v.TYPE, v.BOOK), link("m.2", v.TYPE, v.BOOK)], "triples")
     with pytest.raises(OSError, match="does not parse back"):
         dump.export_triples(triples, str(tmp_path))

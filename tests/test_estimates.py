@@ -30,7 +30,8 @@ def is_close(estimate: int, true: int) -> bool:
 
 
 def test_predicate_cardinalities(spark, tables):
-    found = {row[0]: row[1:] for row in estimates.approx_predicate_cardinality(spark, tables).collect()}
+    rows = estimates.approx_predicate_cardinality(spark, tables).collect()
+    found = {row[0]: row[1:] for row in rows}
     true = exact(
         "SELECT predicate, count(*), count(DISTINCT subject), count(DISTINCT object) "
         "FROM triples GROUP BY ROLLUP (predicate)",
@@ -64,7 +65,8 @@ def test_frequent_terms(spark, tables):
 
 def test_field_length_quantiles(spark, tables):
     lengths = defaultdict(list)
-    for field, length in exact(statement(index(), select="SELECT field, length FROM lengths"), tables):
+    every_length = statement(index(), select="SELECT field, length FROM lengths")
+    for field, length in exact(every_length, tables):
         lengths[field].append(length)
     for row in estimates.approx_field_length_quantiles(spark, tables).collect():
         true = sorted(lengths.pop(row.field))

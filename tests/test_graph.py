@@ -26,7 +26,8 @@ def random_sets(seed: int, n_sets: int, n_members: int) -> list[set[int]]:
 
 
 def as_rows(spark, sets: list[set[int]], schema: str):
-    return frame(spark, [(n, member) for n, members in enumerate(sets) for member in members], schema)
+    rows = [(number, member) for number, members in enumerate(sets) for member in members]
+    return frame(spark, rows, schema)
 
 
 @pytest.mark.parametrize("crowded_above", [0, 4, 1000])
@@ -61,7 +62,8 @@ def test_nodes_sharing_both_groups_are_connected_wherever_crowding_begins(spark,
     found = overlaps.edges_sharing_both(
         *(as_rows(spark, sets, "node int, group int") for sets in (first, second)), crowded_above
     )
-    tied = [(a, b) for a, b in combinations(range(80), 2) if first[a] & first[b] and second[a] & second[b]]
+    pairs = combinations(range(80), 2)
+    tied = [(a, b) for a, b in pairs if first[a] & first[b] and second[a] & second[b]]
     assert tied and components(found.collect()) == components(tied)
 
 

@@ -44,7 +44,7 @@ def test_types_are_recovered_from_links(spark, samples):
 
 def test_held_out_labels_and_partitioning_change_no_prediction(spark, samples, tmp_path):
     examples = genre_examples(field_index(spark, str(samples / "sf0.001")))
-    falsified = examples.withColumn("label", F.when(F.col("held_out"), "x").otherwise(F.col("label")))
+    falsified = examples.withColumn("label", F.expr("if(held_out, 'wrong', label)"))
     first, second = (
         rows_of(classify(rows, str(tmp_path / name)).select("book_id", "predicted"))
         for name, rows in (("true", examples), ("false", falsified.repartition(3)))
@@ -77,24 +77,26 @@ def test_held_out_grades_change_no_score(spark, odd_dir, tmp_path):
     index, searches = field_index(spark, odd_dir), load_table(spark, odd_dir, "saved_searches")
     labels = load_table(spark, odd_dir, "relevance_labels")
     grade = F.col("grade")
-    falsified = labels.withColumn("grade", F.when(is_held_out("book_id"), 3 - grade).otherwise(grade))
+    reversed_grade = F.when(is_held_out("book_id"), 3 - grade).otherwise(grade)
+    falsified = labels.withColumn("grade", reversed_grade)
     first, second = (
-        {r[:2]: r.score for r in learn_scores(index, searches, rows, str(tmp_path / name)).collect()}
-        for name, rows in (("true", labels), ("false", falsified))
+        {r[:2]: r.score for r in learn_scores(index, searches, rows, str(path)).collect()}
+        for path, rows in ((tmp_path / "true", labels), (tmp_path / "false", falsified))
     )
     assert first == pytest.approx(second)
 
 
 def test_planted_topics_are_found(spark, tmp_path):
     random = Random(5)
-    themes = {theme: [f"{theme}{number}" for number in range(40)] for theme in ("sea", "war", "art")}
+    themes = {theme: [f"{theme}{n}" for n in range(40)] for theme in ("sea", "war", "art")}
     texts = {
         f"{theme}-{number}": " the ".join(random.choices(words, k=12))
         for theme, words in themes.items()
         for number in range(150)
     }
     index = index_of(spark, **{v.DESCRIPTION: texts})
-    leading = topic_mixes(index, str(tmp_path / "model"), n_topics=3).where("topic_rank = 1").collect()
+    mixes = topic_mixes(index, str(tmp_path / "model"), n_topics=3)
+    leading = mixes.where("topic_rank = 1").collect()
     assert len(leading) == len(texts)
     assert mean(term[:3] == row.book_id[:3] for row in leading for term in row.top_terms) > 0.95
 

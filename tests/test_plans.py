@@ -48,7 +48,7 @@ def final_plan(capsys, settings):
 
 def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, settings, final_plan):
     settings(AS_IF_LARGE)
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id)) value")
     counts = rows.groupBy("key").count()
 
     def then_grouped(joined: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def test_the_catalog_splits_a_genre_with_a_third_of_all_books(spark, settings, f
         f"stack(2, '{v.TYPE}', '{v.BOOK}', '{v.BOOK_GENRE}', if(id % 3 = 0, 'm.hot', string(id)))",
         *("'iri'", "string(NULL)", "string(NULL) AS datatype"),
     )
-    genre = frame(spark, [link("m.hot", v.TYPE, v.GENRE), text("m.hot", v.NAME, "Tales")], "triples")
+    described = [link("m.hot", v.TYPE, v.GENRE), text("m.hot", v.NAME, "Tales")]
+    genre = frame(spark, described, "triples")
     plan = final_plan(book_records(materialize(genre.union(books))))
     assert any("skew=true" in line and "LeftOuter" in line for line in plan.splitlines())
     assert f"EqualTo(predicate,{v.TYPE})" in plan

@@ -12,7 +12,7 @@ from entityforge.queries.usage import search_query_string
 from entityforge.sources.tables import load_table
 from tests.building import frame, index_of
 
-TITLES = {"a": "red fox", "b": "red hen", "c": "blue fox jumps over red", "d": "1999-04", "e": "and"}
+TITLES = dict(a="red fox", b="red hen", c="blue fox jumps over red", d="1999-04", e="and")
 AUTHORS = {"a": "Vale", "b": "Fox", "d": "Vale"}
 
 # Each text, searched in the titles, and the books that it must find.
@@ -51,7 +51,8 @@ CASES = {
     "unknown:red": "",
     "": "",
 }
-BROKEN = ["(red", "red)", ") (", "()", '"red', "AND red", "red OR", "red +", "red^", "a:", "[a TO", "\\"]
+BROKEN = ["(red", "red)", ") (", "()", '"red', "[a TO", "\\"]
+BROKEN += ["AND red", "red OR", "red +", "red^", "a:"]
 
 
 def answers(spark, index, texts) -> tuple[dict, dict]:
@@ -89,6 +90,11 @@ def test_scores_equal_those_of_plain_searches_times_the_boost(answered):
     assert scores["(red hen)^2.5"]["b"] == pytest.approx(2.5 * scores["red hen"]["b"])
 
 
+@pytest.mark.parametrize(("text", "status"), [("fox", "ok"), ("+...", "no_hits")])
+def test_a_batch_needs_no_clause_with_operators(spark, text, status):
+    assert answers(spark, index_of(spark, title=TITLES), [text])[0] == {text: status}
+
+
 def test_random_nested_queries_agree_with_set_operations(spark):
     random = Random(3)
     books = {f"m.{number}": set(random.choices("abcdef", k=3)) for number in range(40)}

@@ -45,8 +45,9 @@ def test_misshapen_records_and_repeated_keys_are_invalid(spark):
 
 
 def test_edition_properties_are_lifted_and_one_tag_is_cut(spark):
-    properties = {v.NAME: ["Maiden@en", '["x"]'], v.BOOK_EDITIONS: [{v.NAME: ["a, b@en@en"]}, {}, []]}
-    (book,) = records.books_from_records(lines_of(spark, [json.dumps({"m.1": properties})])).collect()
+    editions = [{v.NAME: ["a, b@en@en"]}, {}, []]
+    line = json.dumps({"m.1": {v.NAME: ["Maiden@en", '["x"]'], v.BOOK_EDITIONS: editions}})
+    (book,) = records.books_from_records(lines_of(spark, [line])).collect()
     assert dict(book.fields) == {
         "id": ["m.1"],
         v.NAME: ["Maiden", '["x"]', "a, b@en"],
@@ -91,9 +92,9 @@ def test_legacy_records_are_searched_like_their_json_form(spark, samples):
 
     tables = str(samples / "sf0.01")
     converted = [
-        (record_no, name, json.dumps({book: {p: list(map(nested, properties[p])) for p in properties}}))
+        (record_no, name, json.dumps({book: {p: [*map(nested, lists[p])] for p in lists}}))
         for record_no, name, line in load_table(spark, tables, "legacy_records").collect()
-        for book, properties in (literal(line) or {}).items()
+        for book, lists in (literal(line) or {}).items()
     ]
     books = records.books_from_records(frame(spark, converted, "record_lines"))
     searches = load_table(spark, tables, "saved_searches")

@@ -81,7 +81,7 @@ def test_pruning_keeps_exactly_the_best_hits(spark, samples, limit):
 
     best = keyword_search.rank_hits(every, "search_id", limit).toArrow()
     assert_same_rows(keyword_search.rank_hits(pruned, "search_id", limit).toArrow(), best)
-    assert pruned.count() - len(best) < (every.count() - len(best)) / 2, "most other hits are skipped"
+    assert pruned.count() - len(best) < (every.count() - len(best)) / 2, "too few are skipped"
 
 
 def test_similar_words_of_any_length_are_all_found(spark):
@@ -98,7 +98,11 @@ def test_similar_words_of_any_length_are_all_found(spark):
     limits = {word: random.randrange(3) for word in sorted(words)}
     found = join_similar_words(
         frame(spark, [("f", term) for term in terms], "field string, term string"),
-        frame(spark, [("f", *row) for row in limits.items()], "field string, word string, max_edits int"),
+        frame(
+            spark,
+            [("f", *row) for row in limits.items()],
+            "field string, word string, max_edits int",
+        ),
     )
     distances = ((term, word, edit_distance(term, word)) for term, word in product(terms, words))
     assert set(rows_of(found.drop("field"))) == {d for d in distances if d[2] <= limits[d[1]]}
@@ -106,7 +110,7 @@ def test_similar_words_of_any_length_are_all_found(spark):
 
 def test_patterns_match_the_same_texts_as_pythons(spark):
     texts = ["abc", "ab", "xabcd", "abc\n", "a$c", "abd", "ABC", "", "é1x", "abcc"]
-    patterns = ["abc", "abc?", "abc*d", "abc{0,1}$", "^abc$", "abc|ABC", "a[$]c", r"a\$", ".*é1x", "c+"]
+    patterns = r"abc abc? abc*d abc{0,1}$ ^abc$ abc|ABC a[$]c a\$ .*é1x c+".split()
     found = join_patterns(
         frame(spark, [(text,) for text in texts], "text string"),
         "text",
@@ -141,7 +145,9 @@ def test_ranges_include_exactly_the_terms_between_their_bounds(spark):
 def test_sloppy_phrases_match_wherever_some_placement_fits(spark):
     random = Random(2)
     books = {f"m.{n}": random.choices("abcde", k=random.randint(1, 12)) for n in range(40)}
-    phrases = [(random.choices("abcd", k=random.randint(2, 4)), random.randrange(5)) for _ in range(40)]
+    phrases = [
+        (random.choices("abcd", k=random.randint(2, 4)), random.randrange(5)) for _ in range(40)
+    ]
 
     def occurs(words: list[str], slop: int, text: list[str]) -> bool:
         places = [[at for at, term in enumerate(text) if term == word] for word in words]

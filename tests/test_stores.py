@@ -106,7 +106,8 @@ def test_an_upsert_is_whole_or_nothing_and_ignores_older_versions(spark, tmp_pat
 
     index = store.open()
     assert titles(store) == [("m.1", "revised"), ("m.2", "current"), ("m.3", "new")]
-    assert rows_of(index.versions()) == [("m.1", 2, "replaced"), ("m.2", 5, "kept"), ("m.3", 4, "added")]
+    versions = [("m.1", 2, "replaced"), ("m.2", 5, "kept"), ("m.3", 4, "added")]
+    assert rows_of(index.versions()) == versions
     assert (v.NAME, 3, 1.0) in rows_of(index.field_statistics())
     assert rows_of(index.stored_fields({"names": v.NAME}))[0] == ("m.1", ["revised"])
 

@@ -84,7 +84,8 @@ def test_an_older_record_arriving_later_changes_nothing(spark, tmp_path, deliver
         [(1, "a", record("m.1", "older"))],
     )
     assert rows_of(store.open().postings().select("term")) == [("1",), ("m",), ("newer",)]
-    assert rows_of(spark.read.parquet(quarantine_beside(store.path))) == [(6, "b", "made-up damage")]
+    quarantine = spark.read.parquet(quarantine_beside(store.path))
+    assert rows_of(quarantine) == [(6, "b", "made-up damage")]
 
 
 def test_an_alert_is_raised_once(spark, tmp_path, deliver):
