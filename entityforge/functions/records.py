@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entityforge.functions.arrays import flat_map, group_pairs, pair
+from entityforge.functions.arrays import flat_map, pair
 from entityforge.functions.text import cut_bytes
 from entityforge.vocabulary import ENGLISH, ID_FIELD
 
@@ -77,6 +77,6 @@ def untagged(pairs: Column) -> Column:
     return F.transform(pairs, lambda entry: pair(entry["key"], cut(entry["value"])))
 
 
-def book_fields(book_id: Column, pairs: Column) -> Column:
-    """A book's searchable ``(field, values)``, its id included, with values in code-point order."""
-    return group_pairs(F.array_append(pairs, pair(F.lit(ID_FIELD), book_id)), "field", "values")
+def with_id(book_id: Column, pairs: Column) -> Column:
+    """The pairs, and the book's id as a value of the field ``id``."""
+    return F.array_append(pairs, pair(F.lit(ID_FIELD), book_id))

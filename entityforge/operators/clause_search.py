@@ -23,7 +23,7 @@ from entityforge.operators.matching import (
     join_ranges,
     join_similar_words,
 )
-from entityforge.plans.joins import skew_join, union_all
+from entityforge.plans.joins import measured, skew_join, union_all
 from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
@@ -153,7 +153,7 @@ def _match_all(index: TextIndex, clauses: DataFrame) -> DataFrame:
     slices = F.explode(F.sequence(F.lit(0), F.lit(_BOOK_SLICES - 1)))
     return skew_join(
         index.books().withColumn("slice", F.pmod(F.hash("book_id"), F.lit(_BOOK_SLICES))),
-        of_form(clauses, "all").select("clause_id", slices.alias("slice")),
+        measured(of_form(clauses, "all").select("clause_id", slices.alias("slice"))),
         "slice",
     ).select(*MATCH_KEY)
 

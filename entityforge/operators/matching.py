@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityforge.functions.patterns import is_valid_regex, offered_grams, required_gram
-from entityforge.plans.joins import skew_join
+from entityforge.plans.joins import measured, skew_join
 
 MAX_EDITS = 2
 # Deletion keys are made from this many characters, which bounds their number for any word.
@@ -43,7 +43,7 @@ def join_patterns(
     )
     offered = texts.withColumn("gram", F.explode(offered_grams(F.col(text))))
     return (
-        skew_join(offered, compiled, [*on, "gram"])
+        skew_join(offered, measured(compiled), [*on, "gram"])
         .where(F.regexp_like(text, "pattern"))
         .drop("gram", "pattern")
     )
@@ -98,7 +98,7 @@ def join_similar_words(dictionary: DataFrame, words: DataFrame) -> DataFrame:
     return (
         skew_join(
             _with_deletion_keys(dictionary, "term", F.lit(MAX_EDITS)),
-            _with_deletion_keys(words, "word", F.col("max_edits")),
+            measured(_with_deletion_keys(words, "word", F.col("max_edits"))),
             ["field", "deletion_key"],
         )
         .withColumn("edits", edits)

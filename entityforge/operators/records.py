@@ -1,7 +1,8 @@
 """Catalog records of every format, brought into the one shape that gets indexed.
 
 That shape is called *books*: ``book_id``, ``record_no`` (higher is newer) and ``fields``, a list
-of ``(field, values)``. Each record is converted within its row, without a shuffle.
+of ``(field, values)`` with the values in code-point order. Each record is converted within its
+row, without a shuffle.
 """
 
 from __future__ import annotations
@@ -9,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.functions.arrays import flat_map, or_empty, pair
+from entityforge.functions.arrays import flat_map, group_pairs, or_empty, pair
 from entityforge.functions.legacy import flattened_edition, flattened_names, parsed_legacy_record
 from entityforge.functions.records import (
     ENGLISH_SUFFIX,
-    book_fields,
     field_pairs,
     lifted_pairs,
     parsed_record,
     record_pairs,
     untagged,
+    with_id,
 )
 from entityforge.operators.catalog import ENTRY_COLUMNS, RAW, TARGET_COLUMNS, TEXT_COLUMNS
 from entityforge.operators.entities import BOOKS, EDITIONS
@@ -35,8 +36,9 @@ def _invalid(lines: DataFrame, record: Column) -> DataFrame:
     return lines.where(F.col("record_no").isNull() | record.isNull())
 
 
-def _as_books(records: DataFrame, pairs: Column) -> DataFrame:
-    fields = book_fields(F.col("book_id"), pairs)
+def _as_books(records: DataFrame, pairs: Column, is_tagged: bool = True) -> DataFrame:
+    pairs = with_id(F.col("book_id"), pairs)
+    fields = group_pairs(untagged(pairs) if is_tagged else pairs, "field", "values")
     return records.select("book_id", "record_no", fields.alias("fields"))
 
 
@@ -48,7 +50,7 @@ def invalid_records(lines: DataFrame) -> DataFrame:
 def books_from_records(lines: DataFrame) -> DataFrame:
     """One book per valid ``(record_no, line)``, with its editions' properties lifted to it."""
     records = _valid(lines, parsed_record(F.col("line")))
-    return _as_books(records, untagged(record_pairs(F.col("properties"))))
+    return _as_books(records, record_pairs(F.col("properties")))
 
 
 def invalid_legacy_records(lines: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def books_from_legacy_records(lines: DataFrame) -> DataFrame:
         "properties",
         lambda entry: flat_map(entry["value"], lambda item: of_item(entry["key"], item)),
     )
-    return _as_books(_valid(lines, parsed_legacy_record(F.col("line"))), untagged(pairs))
+    return _as_books(_valid(lines, parsed_legacy_record(F.col("line"))), pairs)
 
 
 def books_from_catalog(catalog: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def books_from_catalog(catalog: DataFrame) -> DataFrame:
         *(field_pairs(F.lit(predicate), F.col(name)) for name, predicate in TEXT_COLUMNS.items()),
         *(of_entries(name, predicate) for name, predicate in ENTRY_COLUMNS.items()),
     )
-    return _as_books(catalog.withColumn("record_no", F.lit(None).cast("bigint")), pairs)
+    unnumbered = catalog.withColumn("record_no", F.lit(None).cast("bigint"))
+    return _as_books(unnumbered, pairs, is_tagged=False)
 
 
 def catalog_as_record_lines(catalog: DataFrame) -> DataFrame:

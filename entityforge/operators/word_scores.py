@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import sorted_map
 from entityforge.functions.scoring import RANKING_DECIMALS, saturation
 from entityforge.operators.index import TERM_KEY
-from entityforge.plans.joins import skew_join
+from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.partitioning import repartition_for_fan_out
 from entityforge.plans.ranking import top_per_group
 from entityforge.plans.scratch import materialize
@@ -64,15 +64,16 @@ def pruned_scores(words: DataFrame, postings: DataFrame, limit: int) -> DataFram
 
     least_impact = (F.col("threshold") - F.col("others_bound")) / F.col("weight")
     bands = F.sequence(_band(F.greatest(least_impact, F.lit(0.0))), F.lit(_BANDS - 1))
-    strong_words = words.where("NOT is_weak").withColumn("band", F.explode(bands))
+    strong_words = words.where("NOT is_weak").select(
+        *("search_id", *TERM_KEY, "weight"),
+        (F.col("threshold") - F.col("weak_bound")).alias("needed"),
+        F.explode(bands).alias("band"),
+    )
     banded = impacts.withColumn("band", _band(F.col("impact")))
     contenders = (
-        skew_join(banded, strong_words, [*TERM_KEY, "band"])
-        .groupBy("search_id", *text)
-        .agg(
-            F.sum(F.col("weight") * F.col("impact")).alias("partial"),
-            F.max(F.col("threshold") - F.col("weak_bound")).alias("needed"),
-        )
+        skew_join(banded, measured(strong_words), [*TERM_KEY, "band"])
+        .groupBy("search_id", "needed", *text)
+        .agg(F.sum(F.col("weight") * F.col("impact")).alias("partial"))
         .where("partial >= needed")
     )
 

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-The library gives no broadcast hints. Spark broadcasts a side only when its file or shuffle size is
-under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
+Nothing is broadcast without a check of its size. Mostly that is Spark's own check of file and
+shuffle sizes against ``spark.sql.autoBroadcastJoinThreshold``; ``measured`` covers the joins where
+Spark's estimate would be far too low. Beyond the limit, both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,6 +33,16 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def measured(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a join side: broadcast it if it is small, and else have the join shuffle both sides.
+
+    Spark takes an exploded table to be no larger than its input, and would broadcast either side
+    of a join between such tables on that estimate.
+    """
+    n_bytes = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(side) if n_bytes <= max_bytes else side.hint("merge")
+
+
 def equal_on(keys: Iterable[str], left: str, right: str) -> Column:
     """Join condition between two aliased frames in which nulls equal each other."""
     return reduce(and_, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys))

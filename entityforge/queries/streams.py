@@ -62,7 +62,7 @@ def stream_index_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.sum("tf").alias("n_tokens"),
         )
     )
-    return index.versions().drop("origin").join(sizes, "book_id")
+    return index.versions().drop("origin").join(sizes, "book_id", "left").fillna(0)
 
 
 def stream_search_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

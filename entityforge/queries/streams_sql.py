@@ -35,9 +35,9 @@ STREAM_INDEX_UPDATES = statement(
     RECORDS,
     index("newest_values"),
     select="""
-SELECT book_id, record_no, count(DISTINCT field)::INT AS n_fields, count(*) AS n_postings,
-       sum(tf)::BIGINT AS n_tokens
-FROM postings JOIN (SELECT DISTINCT book_id, record_no FROM newest_values) USING (book_id)
+SELECT book_id, record_no, count(DISTINCT field)::INT AS n_fields, count(tf) AS n_postings,
+       coalesce(sum(tf), 0)::BIGINT AS n_tokens
+FROM postings RIGHT JOIN (SELECT DISTINCT book_id, record_no FROM newest_values) USING (book_id)
 GROUP BY ALL""",
 )
 

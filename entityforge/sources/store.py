@@ -5,8 +5,8 @@ the folders that count. Readers follow the newest list, so they never see half-w
 job that stops leaves the previous state readable. Stored rows are not rewritten to change them: a
 commit *retires* keys instead, and reading hides the older rows with those keys.
 
-A store has one writer at a time. Folders of replaced states are left for readers that still use
-them; ``unused_folders`` lists them for the operator's retention policy.
+A store has one writer at a time. Files of replaced states are left for readers that still use
+them; ``unused_paths`` lists them for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -45,6 +45,14 @@ class Snapshot:
     batches: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    def batches_of(self, versions: range) -> dict[str, list[str]]:
+        """Per table that these versions wrote to, their batches."""
+        chosen = {
+            table: [name for name in names if int(name.partition("-")[0]) in versions]
+            for table, names in self.batches.items()
+        }
+        return {table: names for table, names in chosen.items() if names}
+
 
 class Store:
     """The tables under ``path``. A missing or empty folder is a store without tables."""
@@ -58,75 +66,97 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
-        newest = Location(self.spark, f"{self.path}/commits/*.json").last_match()
+        newest = self._listings().last_match()
         if newest is None:
             return Snapshot()
         return Snapshot(**json.loads(Location(self.spark, newest).read_text()))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self.snapshot().version > 0
+        return self._listings().last_match() is not None
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The table's live rows. Later commits don't change the returned DataFrame."""
         snapshot = snapshot or self.snapshot()
         if table not in snapshot.batches:
             raise FileNotFoundError(f"{self.path} holds no table named {table}")
-        rows = self.scan(table, snapshot.schemas[table], snapshot.batches[table])
-        if RETIRED in snapshot.batches:
-            retired = self.scan(RETIRED, snapshot.schemas[RETIRED], snapshot.batches[RETIRED])
+        rows = self._scan(table, snapshot)
+        if table != RETIRED and RETIRED in snapshot.batches:
+            retired = self._scan(RETIRED, snapshot)
             same_key = equal_on(retired.drop("batch").columns, "row", "retired")
             stale = same_key & (F.col("row.batch") < F.col("retired.batch"))
             rows = rows.alias("row").join(retired.alias("retired"), stale, "left_anti")
         return rows.select(*StructType.fromJson(snapshot.schemas[table]).names)
 
-    def scan(self, table: str, schema: dict, batches: Sequence[str]) -> DataFrame:
-        """All rows that these batches wrote, retired or not, with the column ``batch``."""
-        folder = f"{self.path}/{table}"
-        return (
-            self.spark.read.schema(StructType.fromJson(schema).add("batch", "string"))
-            .option("basePath", folder)
-            .parquet(*(f"{folder}/batch={batch}" for batch in batches))
-        )
-
     @contextmanager
     def commit(self, replace: bool = False) -> Iterator[Commit]:
         """Publish the block's writes when it ends well. ``replace`` drops all earlier content."""
         base = self.snapshot()
-        draft = Snapshot() if replace else base
-        draft.version = base.version + 1
-        yield Commit(self, draft)
-        listing = Location(self.spark, f"{self.path}/commits/{draft.version:010d}.json")
-        listing.publish_text(json.dumps(asdict(draft)))
+        draft = Snapshot(base.version) if replace else base
+        yield Commit(self, draft, base.version + 1)
+        self._publish(draft)
 
-    def compact(self, max_batches: int = 1) -> None:
-        """Rewrite the live rows as one batch, if any table has more than ``max_batches``."""
-        snapshot = self.snapshot()
-        if all(len(batches) <= max_batches for batches in snapshot.batches.values()):
-            return
-        with self.commit(replace=True) as commit:
-            commit.progress.update(snapshot.progress)
-            for table in snapshot.batches.keys() - {RETIRED}:
-                commit.append(table, self.read(table, snapshot))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced states and stopped commits, which the newest state doesn't read."""
+    def compact(self, after: int = 0) -> None:
+        """Rewrite the live rows of the versions after ``after``, by default all, as one batch."""
+        base = self.snapshot()
+        older = base.batches_of(range(after + 1))
+        newer = base.batches_of(range(after + 1, base.version + 1))
+        needs_retired = bool(older)
+        draft = Snapshot(base.version, base.schemas, older, base.progress)
+        commit = Commit(self, draft, base.version)
+        for table in newer:
+            rows = self.read(table, Snapshot(schemas=base.schemas, batches=newer))
+            if table != RETIRED:
+                commit.append(table, rows)
+            elif needs_retired:
+                commit.retire(rows.distinct())
+        self._publish(draft)
+
+    def compact_recent(self, fan_in: int = 16) -> None:
+        """Routine upkeep after a commit, which keeps a table's batches few.
+
+        Every ``fan_in`` versions it merges the last ``fan_in``, every ``fan_in`` squared versions
+        that many, and so on. So a row is rewritten only a logarithmic number of times, and the
+        first batch, usually the bulk load, never.
+        """
+        version, span = self.snapshot().version, 1
+        while version and version % (span * fan_in) == 0:
+            span *= fan_in
+        if span > 1:
+            self.compact(after=max(version - span, 1))
+
+    def unused_paths(self) -> list[str]:
+        """What replaced states and stopped commits have left, and the newest state doesn't read."""
         used = tuple(
             f"/{table}/batch={batch}"
             for table, batches in self.snapshot().batches.items()
             for batch in batches
         )
         folders = Location(self.spark, f"{self.path}/*/batch=*").matches()
-        return [folder for folder in folders if not folder.endswith(used)]
+        return self._listings().matches()[:-1] + [f for f in folders if not f.endswith(used)]
+
+    def _listings(self) -> Location:
+        return Location(self.spark, f"{self.path}/commits/*.json")
+
+    def _publish(self, draft: Snapshot) -> None:
+        draft.version += 1
+        listing = Location(self.spark, f"{self.path}/commits/{draft.version:010d}.json")
+        listing.publish_text(json.dumps(asdict(draft)))
+
+    def _scan(self, table: str, snapshot: Snapshot) -> DataFrame:
+        schema = StructType.fromJson(snapshot.schemas[table]).add("batch", "string")
+        folder = f"{self.path}/{table}"
+        batches = (f"{folder}/batch={batch}" for batch in snapshot.batches[table])
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*batches)
 
 
 class Commit:
     """The writes of one ``Store.commit`` block. Each table can be written once."""
 
-    def __init__(self, store: Store, draft: Snapshot) -> None:
+    def __init__(self, store: Store, draft: Snapshot, version: int) -> None:
         self._store = store
         self._draft = draft
-        self._batch = f"{draft.version:010d}-{uuid.uuid4().hex[:8]}"
+        self._batch = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         self.progress = draft.progress
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -138,9 +168,10 @@ class Commit:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         folder = f"{self._store.path}/{table}/batch={self._batch}"
         rows.write.partitionBy(*layout.partition_by).parquet(folder)
-        schema = self._draft.schemas.setdefault(table, rows.schema.jsonValue())
+        self._draft.schemas.setdefault(table, rows.schema.jsonValue())
         self._draft.batches.setdefault(table, []).append(self._batch)
-        return self._store.scan(table, schema, [self._batch]).select(*rows.columns)
+        written = Snapshot(schemas=self._draft.schemas, batches={table: [self._batch]})
+        return self._store.read(table, written)
 
     def retire(self, keys: DataFrame) -> None:
         """Hide the rows of earlier commits, in every table, that equal a row of ``keys``."""

@@ -15,9 +15,6 @@ from entityforge.plans.scratch import materialize, scratch_path, scratch_scope
 from entityforge.sources.lines import stream_lines
 from entityforge.sources.store import Store
 
-# A stream compacts its store once a table has this many batches.
-MAX_BATCHES = 64
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -62,7 +59,7 @@ class Feed:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
                 merge(materialize(batch, self.spark), f"{stream_id}/{number}")
-                store.compact(MAX_BATCHES)
+                store.compact_recent()
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 

@@ -25,8 +25,8 @@ WORDS = "the the the of of a grade upgrade Martha mart marhta drödré ÉTÉ 199
 TEXTS = [
     *("", " ", "?!", "null", "Eden", "Eden@en", "[a@en]", '{"k": []}', "a, b: 'c'", "📚", "Ｚ"),
     *('say "grade" \\ now', "tab\there", "Grade 1\n", "two\r\nlines"),
-    *("a@b.example. ^^<x>", "\\u0041"),
-    *("e\u0301te", "x\u200b\xa0y", "see book.author", "book.book", "a book.book_edition", v.NAMESPACE),
+    *("a@b.example. ^^<x>", "\\u0041", "e\u0301te", "x\u200b\xa0y"),
+    *("see book.author", "book.book", "a book.book_edition", v.NAMESPACE),
 ]
 DATES = "1999 1999-02 1999-02-29 2000-02-29 0000 0001-01-01 1582-10-10 -0044 2004-13 20041".split()
 ISBNS = ["9780306406157", "978-0-306 40615-7", "9780306406158", "0000000000000", "97803064", ""]
@@ -129,7 +129,7 @@ class OddTables(Random):
             return {name: [item() for _ in range(self.randrange(4))] for name in names}
 
         lines = [json.dumps({self.choice(IDS[20:]): properties()}) for _ in range(90)]
-        lines += BROKEN_RECORDS
+        lines += [*BROKEN_RECORDS, '{"?": {}}', ' { "m.x@en" : { } } ']
         self.shuffle(lines)
         return [(n, self.choice(["r-0", "r 1", "r%2*"]), line) for n, line in enumerate(lines)]
 

@@ -14,7 +14,7 @@ from entityforge.operators.catalog import book_records
 from entityforge.operators.dump import parse_lines
 from entityforge.operators.index import document_postings
 from entityforge.operators.keyword_search import best_hits
-from entityforge.plans.joins import skew_join
+from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.ranking import number_within_groups
 from entityforge.plans.scratch import materialize, scratch_scope, shared_folder
 from entityforge.queries.indexing import stored_field_index
@@ -72,6 +72,13 @@ def test_the_catalog_splits_a_genre_with_a_third_of_all_books(spark, settings, f
     assert f"EqualTo(predicate,{v.TYPE})" in plan
 
 
+def test_an_exploded_side_is_broadcast_only_if_it_is_really_small(spark, final_plan):
+    exploded = spark.range(10).select(F.explode(F.sequence("id", F.lit(999))).alias("id"))
+    for max_bytes, strategy in ((10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")):
+        joined = skew_join(spark.range(5), measured(exploded, max_bytes), "id")
+        assert strategy in final_plan(joined)
+
+
 def test_a_huge_group_is_numbered_across_partitions(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(9000).selectExpr("if(id < 8000, 0, 1) AS key", "id").repartition(3)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -20,13 +21,26 @@ def _cases():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(scope="module", params=["sample", "odd"])
 def tables(request, samples, odd_dir) -> str:
     return odd_dir if request.param == "odd" else str(samples / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries' future results. On small tables they mostly wait, so several run."""
+    selected = dict.fromkeys(
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda q: q(spark, tables).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_sql(spark, tables, query, sql):
+def test_query_matches_sql(results, tables, query, sql):
     expected = sql_rows(sql, tables)
     assert expected.num_rows > 0, "the tables should exercise the query"
-    assert_same_rows(query(spark, tables).toArrow(), expected)
+    assert_same_rows(results[query].result(), expected)

@@ -43,14 +43,28 @@ def test_upserts_hide_older_rows_and_compaction_keeps_the_result(spark, tmp_path
 
     expected = [("a", 3), ("b", 1), (None, 2)]
     assert rows_of(store.read("pairs")) == expected
-    assert store.unused_folders() == []
+    assert all(path.endswith(".json") for path in store.unused_paths())
     store.compact()
     assert rows_of(store.read("pairs")) == expected
     assert [len(batches) for batches in store.snapshot().batches.values()] == [1]
-    assert len(store.unused_folders()) == 5
+    assert sum("/batch=" in path for path in store.unused_paths()) == 5
     assert rows_of(first_state) == [("a", 1), ("b", 1), (None, 1)]
 
 
+def test_routine_compaction_keeps_batches_few_and_leaves_the_first_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    expected = dict.fromkeys("abcdefgh", -1)
+    upsert(store, list(expected.items()))
+    (first,) = store.snapshot().batches["pairs"]
+    for value, key in enumerate("abacdaeba"):
+        expected[key] = value
+        upsert(store, [(key, value)])
+        store.compact_recent(fan_in=3)
+        assert rows_of(store.read("pairs")) == sorted(expected.items())
+    batches = store.snapshot().batches["pairs"]
+    assert batches[0] == first and len(batches) <= 4
+
+
 def test_of_two_writers_at_once_the_later_fails(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(FileExistsError), store.commit() as commit:

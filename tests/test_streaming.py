@@ -26,7 +26,7 @@ def deliver(spark, tmp_path, monkeypatch):
         for rows in batches:
             land_parquet(frame(spark, rows, table), feed.folder)
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Store, "compact", None)
+                patch.setattr(Store, "compact_recent", None)
                 await_all(start_job(feed))
             await_all(start_job(feed))
 
