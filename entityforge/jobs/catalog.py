@@ -10,8 +10,8 @@ from entityforge.operators import catalog
 from entityforge.operators.changes import (
     affected_subjects,
     catalog_differences,
-    graph_after,
     last_changes,
+    subgraph_after,
 )
 from entityforge.operators.records import catalog_as_record_lines
 from entityforge.plans.scratch import materialize
@@ -102,7 +102,7 @@ def refresh_catalog(triples: DataFrame, changes: DataFrame, store_path: str) ->
     relevant = triples.where(catalog.matters_to_catalog())
     edits = materialize(last_changes(changes.where(catalog.matters_to_catalog())))
     affected = materialize(affected_subjects(relevant, edits))
-    subgraph = materialize(catalog.subgraph_around(graph_after(relevant, edits), affected))
+    subgraph = materialize(subgraph_after(relevant, edits, affected))
     # A target can be a book itself, and the subgraph lacks what an unaffected one refers to.
     old, new = (
         records.join(affected.toDF("book_id"), "book_id", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityforge.functions.triples import links_by
-from entityforge.operators.catalog import ENTRY_COLUMNS, TEXT_COLUMNS
+from entityforge.operators.catalog import ENTRY_COLUMNS, TEXT_COLUMNS, subgraph_around
 from entityforge.operators.entities import BOOKS
 from entityforge.plans.joins import skew_join, without_keys
 from entityforge.vocabulary import TRIPLE_COLUMNS
@@ -41,10 +41,14 @@ def last_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def graph_after(triples: DataFrame, edits: DataFrame) -> DataFrame:
-    """The graph with a result of ``last_changes`` applied."""
-    untouched = without_keys(triples.select(*TRIPLE_COLUMNS), edits, TRIPLE_COLUMNS)
-    return untouched.unionByName(edits.where("is_present").select(*TRIPLE_COLUMNS))
+def subgraph_after(triples: DataFrame, edits: DataFrame, books: DataFrame) -> DataFrame:
+    """All that the records of ``books`` need of the graph, with ``last_changes`` applied.
+
+    Removals are applied last, so that only this part of the graph is compared with them.
+    """
+    added = edits.where("is_present").select(*TRIPLE_COLUMNS)
+    around = subgraph_around(triples.select(*TRIPLE_COLUMNS).union(added), books)
+    return without_keys(around, edits.where("NOT is_present"), TRIPLE_COLUMNS)
 
 
 def affected_subjects(triples: DataFrame, edits: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entityforge.functions import ntriples
+from entityforge.functions.paths import file_name_of
 from entityforge.functions.text import cut_bytes, unescaped, unwrapped
-from entityforge.sources.lines import file_name_of
 from entityforge.vocabulary import LINK, LITERAL, NAMESPACE
 
 

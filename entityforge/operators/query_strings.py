@@ -1,34 +1,25 @@
 """Searches typed in the classic query syntax, answered as one batch of structured clauses.
 
-Tokens become rows, and window functions find the group that each belongs to. Equal clauses of
-different searches are matched once. Groups are then evaluated from the innermost outwards, all
-searches together. A text without operators is a word or phrase search, and takes their faster way.
+Equal clauses of different searches are matched once. Groups are then evaluated from the innermost
+outwards, all searches together. A text without operators is a word or phrase search, and takes
+their faster way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.functions.query_syntax import (
-    has_wildcard,
-    needs_no_parsing,
-    query_tokens,
-    token_parts,
-    without_escapes,
-)
-from entityforge.functions.text import terms, unwrapped
+from entityforge.functions.query_syntax import needs_no_parsing
 from entityforge.operators.clause_search import clause_matches, combine_clauses, of_form
 from entityforge.operators.index import TextIndex
 from entityforge.operators.keyword_search import best_hits, rank_hits
+from entityforge.operators.query_trees import DEFINITION, broken_searches, token_rows, tree_nodes
 from entityforge.operators.sloppy_phrases import sloppy_phrase_hits
 from entityforge.plans.joins import equal_on, union_all
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
 
-# The columns that say what a clause matches, whichever search it is part of.
-_DEFINITION = ("form", "field", "term", "term2", "distance", "excluded")
-
 
 def answer_query_strings(
     index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT
@@ -40,13 +31,13 @@ def answer_query_strings(
     ``syntax_error`` instead of ``ok``.
     """
     is_simple = needs_no_parsing(F.col("query_text"))
-    tokens = materialize(_tokens(searches.where(~is_simple)))
-    broken = _broken_searches(tokens)
+    tokens = materialize(token_rows(searches.where(~is_simple)))
+    broken = broken_searches(tokens)
     parsable = tokens.join(broken, "search_id", "left_anti")
-    best = best_hits(index, searches.where(is_simple), limit)
+    answers = [best_hits(index, searches.where(is_simple), limit)]
     if not parsable.isEmpty():
-        best = best.unionByName(_best_hits_of_groups(index, materialize(_nodes(parsable)), limit))
-    best = materialize(best)
+        answers.append(_best_hits_of_trees(index, materialize(tree_nodes(parsable)), limit))
+    best = materialize(union_all(answers))
     unanswered = (
         searches.select("search_id")
         .join(best, "search_id", "left_anti")
@@ -56,27 +47,26 @@ def answer_query_strings(
     return union_all([unanswered, best.withColumn("status", F.lit("ok"))])
 
 
-def _best_hits_of_groups(index: TextIndex, nodes: DataFrame, limit: int) -> DataFrame:
-    groups, leaves = nodes.where("form = 'group'"), nodes.where("form != 'group'")
-
-    clauses = materialize(
-        leaves.select(*_DEFINITION)
-        .distinct()
-        .withColumn("clause_id", -1 - F.monotonically_increasing_id())
-    )
-    phrases = of_form(clauses, "phrase").select("clause_id", "field", "term", "distance")
-    phrases = phrases.toDF("search_id", "field", "query_text", "slop")
-    phrase_hits = sloppy_phrase_hits(index, phrases)
-    matches = materialize(
-        clause_matches(index, clauses, scored=True).unionByName(
-            phrase_hits.withColumnRenamed("search_id", "clause_id")
-        )
+def _scored_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
+    matches = clause_matches(index, clauses, scored=True)
+    phrases = of_form(clauses, "phrase").selectExpr(
+        "clause_id AS search_id", "field", "term AS query_text", "distance AS slop"
     )
+    return matches if phrases.isEmpty() else matches.union(sloppy_phrase_hits(index, phrases))
+
+
+def _best_hits_of_trees(index: TextIndex, nodes: DataFrame, limit: int) -> DataFrame:
+    """Treats each group as a query of its members, and its hits as a clause of its parent."""
+    groups, leaves = nodes.where("form = 'group'"), nodes.where("form != 'group'")
+    # Negative ids keep clauses apart from groups, whose ids are their node numbers.
+    clause_id = -1 - F.monotonically_increasing_id()
+    clauses = materialize(leaves.select(*DEFINITION).distinct().withColumn("clause_id", clause_id))
+    matches = materialize(_scored_matches(index, clauses))
 
     role = [F.col("parent").alias("query_id"), "level", "occur", "boost"]
     roles = materialize(
         leaves.alias("leaf")
-        .join(clauses.alias("clause"), equal_on(_DEFINITION, "leaf", "clause"))
+        .join(clauses.alias("clause"), equal_on(DEFINITION, "leaf", "clause"))
         .select("clause_id", *role)
         .union(groups.select("node", *role))
     )
@@ -89,156 +79,3 @@ def _best_hits_of_groups(index: TextIndex, nodes: DataFrame, limit: int) -> Data
 
     roots = groups.where("level = 0").select("node", "search_id")
     return rank_hits(inner, "node", limit).join(roots, "node").drop("node")
-
-
-def _has(part: str) -> Column:
-    return F.col(part) != ""
-
-
-def _opens() -> Column:
-    return F.col("parenthesis") == "("
-
-
-def _closes() -> Column:
-    return F.col("parenthesis") == ")"
-
-
-def _tokens(searches: DataFrame) -> DataFrame:
-    """One row per token, with a unique ``node`` id and its nesting ``level``.
-
-    The whole text is put in parentheses, so that every search is one group on level 0.
-    """
-    text = F.concat(F.lit("("), F.coalesce("query_text", F.lit("")), F.lit(")"))
-    in_order = Window.partitionBy("search_id").orderBy("place")
-    depth = F.count_if(_opens()).over(in_order) - F.count_if(_closes()).over(in_order)
-    return (
-        searches.withColumn("tokens", query_tokens(text))
-        .withColumn("is_whole", F.array_join("tokens", "") == text)
-        .select("search_id", "field", "is_whole", F.posexplode("tokens").alias("place", "token"))
-        .withColumns(token_parts("token"))
-        .withColumn("level", depth - _opens().cast("int"))
-        .withColumn("starts_group", F.lag(_opens(), 1, False).over(in_order))
-        .withColumn("is_last", F.lead("place").over(in_order).isNull())
-        .withColumn("node", F.monotonically_increasing_id())
-        .drop("token")
-    )
-
-
-def _broken_searches(tokens: DataFrame) -> DataFrame:
-    """The ids of searches with stray characters, dangling operators or unmatched parentheses."""
-    ends_search = _closes() & (F.col("level") == 0)
-    is_wrong = (
-        ~F.col("is_whole")
-        | (ends_search != F.col("is_last"))
-        | (F.col("starts_group") & (_has("conjunction") | (_closes() & ~ends_search)))
-        | (_closes() & (_has("conjunction") | _has("modifier") | _has("field_name")))
-        | (_opens() & (_has("distance") | _has("boost")))
-    )
-    return tokens.where(is_wrong).select("search_id").distinct()
-
-
-def _definition() -> dict[str, Column]:
-    """What a token asks for, in the columns of a clause."""
-    word, words = F.col("word"), terms(without_escapes(F.concat("word", "phrase")))
-
-    def bound(part: str) -> Column:
-        text = F.lower(without_escapes(F.btrim(part, F.lit('"'))))
-        return F.when(F.col(part) != "*", text)
-
-    form = (
-        F.when(_has("parenthesis"), "group")
-        .when(_has("regex"), "regex")
-        .when(_has("low"), "range")
-        .when((F.col("field_name") == "*") & (word == "*"), "all")
-        .when(has_wildcard(word), "wildcard")
-        .when(_has("word") & _has("distance"), "fuzzy")
-        .when(F.size(words) == 1, "term")
-        .when(F.size(words) > 1, F.when(_has("phrase"), "phrase").otherwise("compound"))
-    )
-    term = F.coalesce(
-        F.when(_has("regex"), unwrapped(F.col("regex"))),
-        F.when(_has("low"), bound("low")),
-        F.when(form.isin("wildcard", "fuzzy"), F.regexp_replace(word, r"\\([\p{L}\p{N}])", "$1")),
-        F.when(~_has("low"), F.array_join(words, " ")),
-    )
-    excluded = F.array(
-        F.when(F.col("low_bracket") == "{", bound("low")),
-        F.when(F.col("high_bracket") == "}", bound("high")),
-    )
-    return {
-        "form": form,
-        "term": term,
-        "term2": F.when(_has("high"), bound("high")),
-        "distance": F.ltrim("distance", F.lit("~")).try_cast("int"),
-        "excluded": F.array_compact(excluded),
-    }
-
-
-def _nodes(tokens: DataFrame) -> DataFrame:
-    """The groups and clauses of valid searches, each with its ``parent``, field and role."""
-    # On a level, a closing parenthesis directly follows its opening one.
-    on_level = Window.partitionBy("search_id", "level").orderBy("place")
-    in_order = Window.partitionBy("search_id").orderBy("place")
-    closing = F.lead(F.struct("place", "boost", "n_clauses")).over(on_level)
-    nodes = (
-        tokens.withColumns(_definition())
-        .withColumn("n_clauses", F.count_if(F.col("form") != "group").over(in_order))
-        .withColumn("closing", F.when(_opens(), closing))
-        .withColumn("boost", F.coalesce("closing.boost", "boost").try_cast("double"))
-        .where(~_closes())
-    )
-
-    # A copy of each opening parenthesis one level down stands right before the group's members.
-    is_and = F.col("conjunction").isin("AND", "&&") & ~F.col("is_copy")
-    is_required = (F.col("modifier") == "+") | is_and | F.lead(is_and, 1, False).over(on_level)
-    occur = F.when(F.col("modifier").isin("-", "!", "NOT"), "must_not").when(is_required, "must")
-    copies = F.when(_opens(), F.lit([False, True])).otherwise(F.lit([False]))
-    is_empty_group = F.col("closing.n_clauses").eqNullSafe(F.col("n_clauses"))
-    placed = (
-        nodes.withColumn("is_copy", F.explode(copies))
-        .withColumn("level", F.col("level") + F.col("is_copy").cast("int"))
-        .withColumn("parent", F.last(F.when(F.col("is_copy"), F.col("node")), True).over(on_level))
-        .withColumn("occur", occur.otherwise("should"))
-        .where(~F.col("is_copy") & F.col("form").isNotNull() & ~is_empty_group)
-    )
-    return _with_compounds_split(_with_fields(placed, nodes))
-
-
-def _with_fields(placed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A clause's field is its own, else that of the nearest group naming one, else the search's."""
-    scopes = nodes.where(_opens() & _has("field_name")).select(
-        "search_id",
-        F.struct("place", "field_name").alias("scope"),
-        F.explode(F.sequence("place", "closing.place")).alias("inside"),
-    )
-    nearest = scopes.groupBy("search_id", F.col("inside").alias("place")).agg(
-        F.max("scope")["field_name"].alias("group_field")
-    )
-    named = F.coalesce(F.when(_has("field_name"), F.col("field_name")), "group_field")
-    return (
-        placed.join(nearest, ["search_id", "place"], "left")
-        .withColumn("field", F.coalesce(without_escapes(named), "field"))
-        .select("search_id", "node", "parent", "level", "occur", "boost", *_DEFINITION)
-    )
-
-
-def _with_compounds_split(nodes: DataFrame) -> DataFrame:
-    """A word of several terms, such as an unquoted date, becomes a group of optional terms."""
-    is_compound, is_part = F.col("form") == "compound", F.col("part") != ""
-    parts = F.when(is_compound, F.array_append(F.split("term", " "), "")).otherwise(F.lit([""]))
-    as_part = {
-        "term": F.col("part"),
-        "parent": F.col("node"),
-        "level": F.col("level") + 1,
-        "occur": F.lit("should"),
-        "boost": F.lit(None),
-    }
-    form = F.when(is_part, "term").when(is_compound, "group").otherwise(F.col("form"))
-    return (
-        nodes.withColumn("part", F.explode(parts))
-        .withColumns(
-            {name: F.when(is_part, new).otherwise(F.col(name)) for name, new in as_part.items()}
-            | {"form": form}
-        )
-        .drop("part")
-    )

@@ -21,6 +21,7 @@ from entityforge.plans.scratch import materialize
 
 # Requests that agree in these columns are the same search, whatever their case or punctuation.
 SEARCH_KEY = ("field", "is_phrase", "terms")
+TRAFFIC_KEY = ("hour_start", "field")
 
 
 def with_search_key(requests: DataFrame) -> DataFrame:
@@ -134,6 +135,20 @@ def is_late(allowed_delay: timedelta) -> Column:
     return delay > _microseconds(allowed_delay)
 
 
+def hourly_traffic(requests: DataFrame) -> DataFrame:
+    """Per UTC hour and field: how many distinct requests there are, phrases and opened books."""
+    hour_start = F.window("requested_at", "1 hour")["start"]
+    return (
+        requests.withColumn("hour_start", hour_start)
+        .groupBy(*TRAFFIC_KEY)
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if("is_phrase").alias("n_phrases"),
+            F.count("opened_id").alias("n_opened"),
+        )
+    )
+
+
 def session_pieces(requests: DataFrame, gap: timedelta) -> DataFrame:
     """Distinct requests summed up per user and time slot, shaped like sessions.
 

@@ -88,7 +88,7 @@ def stream_search_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, late_path = Store(spark, scratch_path(spark, "traffic")), scratch_path(spark, "late")
     log = load_table(spark, sf_dir, "search_log")
     replay(log, _arrival(), lambda feed: requests.count_traffic(feed, store, late_path))
-    return requests.read_traffic(store)
+    return store.read(requests.TRAFFIC)
 
 
 def stream_search_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,29 +9,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entityforge.functions.paths import file_name_of
 from entityforge.plans.joins import skew_join
 from entityforge.plans.scratch import materialize
 from entityforge.sources.filesystem import SUCCESS_MARKER, Location
 
-# What Spark names the folder of an empty partition value.
-_UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_FILE_SUFFIXES = r"(?:\.(?:txt|nt|jsonl?))?(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?\z"
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def file_name_of(file_path: Column) -> Column:
-    """A file's name without folder and suffix. Parts in a ``file_name=X`` folder are named X."""
-    path = _percent_decoded(file_path)
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    return (
-        F.when(folder == "", F.regexp_replace(F.substring_index(path, "/", -1), _FILE_SUFFIXES, ""))
-        .when(folder == _UNNAMED_FOLDER, "")
-        .otherwise(F.coalesce(_percent_decoded(folder), folder))
-    )
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -74,14 +57,17 @@ def stream_lines(spark: SparkSession, folder: str, options: dict[str, str]) -> D
 def read_ordered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``read_lines`` plus ``line_no``, counted from 1 through the files in name order.
 
-    A first pass counts the lines of each input split. Only those counts are put in order, so
-    files of any size are still read in parallel.
+    Only the line counts of the input splits are put in order, so files of any size are still read
+    in parallel. The lines are stored first: a second scan might be split differently if executors
+    have come or gone.
     """
     split = ["file_path", "split_start"]
-    lines = _scan(spark, paths).select(
-        *_line_columns(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
+    lines = materialize(
+        _scan(spark, paths).select(
+            *_line_columns(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
     )
     lines_before = F.sum("n_lines").over(Window.orderBy(*split)) - F.col("n_lines")
     shifts = materialize(

@@ -17,13 +17,15 @@ from entityforge.functions.text import is_phrase
 from entityforge.operators.index import TextIndex
 from entityforge.operators.search_log import (
     SEARCH_KEY,
+    TRAFFIC_KEY,
+    hourly_traffic,
     is_late,
     merge_sessions,
     session_pieces,
     top_answers,
     with_search_key,
 )
-from entityforge.plans.joins import equal_on, not_yet_in
+from entityforge.plans.joins import equal_on, not_yet_in, with_keys
 from entityforge.plans.scratch import materialize
 from entityforge.sources.store import Store
 from entityforge.sources.tables import SCHEMAS
@@ -38,8 +40,6 @@ ALLOWED_DELAY = timedelta(hours=1)
 DISORDER = timedelta(days=1)
 SESSION_GAP = timedelta(minutes=30)
 
-_TRAFFIC_COUNTS = ("n_requests", "n_phrases", "n_opened")
-
 
 def answer_requests(feed: Feed, index: TextIndex, store: Store) -> list[StreamingQuery]:
     """Append one answer per request id to the table ``ANSWERS``, however late or often it comes.
@@ -69,18 +69,24 @@ def answer_requests(feed: Feed, index: TextIndex, store: Store) -> list[Streamin
 
 
 def _timely_requests(feed: Feed, allowed_delay: timedelta, disorder: timedelta) -> DataFrame:
-    """Each request that isn't late, once. A client clock running ahead can't move the watermark."""
-    trailing = f"{int((allowed_delay + disorder).total_seconds()) + 1} seconds"
+    """Each request that isn't late, in the first batch that brings it.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a request that is
+    delivered over and over doesn't flood one task.
+    """
+    # In a stream, the current time is that of the batch, and stays the same if it is run again.
+    is_first_batch = F.min("batch_time") == F.max("batch_time")
     return (
         feed.rows(SCHEMAS["search_log"])
         .where(~is_late(allowed_delay))
-        .select(
-            *("request_id", "user_id", "requested_at", "field", "opened_id"),
+        .withWatermark("received_at", f"{int(disorder.total_seconds()) + 1} seconds")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(
+            *("request_id", "user_id", "requested_at", "received_at", "field", "opened_id"),
             is_phrase(F.col("query_text")).alias("is_phrase"),
-            F.least("requested_at", "received_at").alias("event_time"),
         )
-        .withWatermark("event_time", trailing)
-        .dropDuplicates(["request_id", "event_time"])
+        .agg(is_first_batch.alias("is_new"))
+        .where("is_new")
     )
 
 
@@ -91,33 +97,28 @@ def count_traffic(
     allowed_delay: timedelta = ALLOWED_DELAY,
     disorder: timedelta = DISORDER,
 ) -> list[StreamingQuery]:
-    """Keep counts per hour and field up to date, open hours too, and set late requests aside."""
-    second = F.unix_seconds("requested_at")
-    hour = F.timestamp_seconds(second - F.pmod(second, 3600)).alias("hour_start")
-    counts = (
-        _timely_requests(feed, allowed_delay, disorder)
-        .groupBy(F.window("event_time", "1 hour"), hour, "field")
-        .agg(F.count("*"), F.count_if("is_phrase"), F.count("opened_id"))
-        .toDF("window", "hour_start", "field", *_TRAFFIC_COUNTS)
-    )
+    """Keep the table ``TRAFFIC`` up to date, open hours included, and set late requests aside."""
 
-    def upsert(changed: DataFrame, _: str) -> None:
+    def add(requests: DataFrame, batch_name: str) -> None:
+        snapshot = store.snapshot()
+        if snapshot.progress.get("batch") == batch_name:
+            return
+        counts = hourly_traffic(requests)
+        if snapshot.version:
+            counted = with_keys(store.read(TRAFFIC, snapshot), counts, TRAFFIC_KEY)
+            totals = (F.sum(name).alias(name) for name in counts.drop(*TRAFFIC_KEY).columns)
+            counts = counts.unionByName(counted).groupBy(*TRAFFIC_KEY).agg(*totals)
         with store.commit() as commit:
-            commit.upsert(TRAFFIC, changed, ["window", "hour_start", "field"])
+            commit.upsert(TRAFFIC, counts, TRAFFIC_KEY)
+            commit.progress["batch"] = batch_name
 
     late = feed.rows(SCHEMAS["search_log"]).where(is_late(allowed_delay))
     return [
-        feed.merge_into("traffic", counts, store, upsert),
+        feed.merge_into("traffic", _timely_requests(feed, allowed_delay, disorder), store, add),
         feed.append_to("late", late, late_path),
     ]
 
 
-def read_traffic(store: Store) -> DataFrame:
-    """The counts of ``count_traffic`` per UTC hour of the request and field."""
-    totals = (F.sum(name).alias(name) for name in _TRAFFIC_COUNTS)
-    return store.read(TRAFFIC).groupBy("hour_start", "field").agg(*totals)
-
-
 def track_sessions(
     feed: Feed,
     store: Store,

@@ -7,12 +7,12 @@ import pytest
 from entityforge import vocabulary as v
 from entityforge.jobs import catalog, search, type_dictionary
 from entityforge.operators.catalog import book_records
-from entityforge.operators.changes import graph_after, last_changes
 from entityforge.operators.entities import EntitySpec, assemble_entities
 from entityforge.operators.name_search import invalid_patterns
 from entityforge.queries.dumps import book_subgraph_export
 from entityforge.sources.lines import read_ordered_lines
 from entityforge.sources.tables import load_table
+from entityforge.sources.triple_store import TripleStore
 from tests.building import dump_line, files_in, frame, link, rows_of, text, write_file
 
 GRAPH = [
@@ -76,13 +76,16 @@ def test_a_specification_chooses_the_language(spark):
 
 def test_a_refresh_equals_a_rebuild_and_a_second_writes_nothing(spark, odd_dir, tmp_path):
     triples, changes = (load_table(spark, odd_dir, name) for name in ("triples", "triple_changes"))
-    catalog.store_catalog(triples, str(tmp_path))
-    catalog.refresh_catalog(triples, changes, str(tmp_path))
-
-    rebuilt = book_records(graph_after(triples, last_changes(changes)))
-    assert rows_of(catalog.stored_catalog(spark, str(tmp_path))) == rows_of(rebuilt)
+    path = str(tmp_path / "catalog")
+    catalog.store_catalog(triples, path)
+    catalog.refresh_catalog(triples, changes, path)
+
+    graph = TripleStore(spark, str(tmp_path / "graph"))
+    graph.load(triples)
+    graph.merge(changes)
+    assert rows_of(catalog.stored_catalog(spark, path)) == rows_of(book_records(graph.triples()))
     before = files_in(tmp_path)
-    assert catalog.refresh_catalog(triples, changes, str(tmp_path)).isEmpty()
+    assert catalog.refresh_catalog(triples, changes, path).isEmpty()
     assert files_in(tmp_path) == before
 
 

@@ -58,7 +58,7 @@ def test_traffic_counts_each_request_once_and_keeps_late_ones_aside(spark, tmp_p
         [request(1, 0), request(2, 60_000, delay=-60_000)],
         [request(1, 0), request(3, 59, text='"a"'), request(4, 1, delay=61)],
     )
-    counts = requests.read_traffic(store).orderBy("hour_start").select("n_requests", "n_phrases")
+    counts = store.read(requests.TRAFFIC).orderBy("hour_start").select("n_requests", "n_phrases")
     assert counts.collect() == [(2, 1), (1, 0)]
     assert rows_of(spark.read.parquet(late).select("request_id")) == [(4,)]
 
