@@ -22,7 +22,11 @@ def saturation(frequency: Column) -> Column:
     return frequency / (frequency + K1 * (1 - B + B * F.col("length") / F.col("avg_len")))
 
 
+def rounded(score: Column) -> Column:
+    """The score as it is compared, so that the order of summing cannot change a ranking."""
+    return F.rint(score * 10**RANKING_DECIMALS)
+
+
 def best_first(score: Column | str = "score", tie_break: str = "book_id") -> list[Column]:
-    """Sort order by rounded score, so that the order of summing cannot change a ranking."""
-    value = F.col(score) if isinstance(score, str) else score
-    return [F.rint(value * 10**RANKING_DECIMALS).desc(), F.col(tie_break)]
+    """Sort order by rounded score, highest first."""
+    return [rounded(F.col(score) if isinstance(score, str) else score).desc(), F.col(tie_break)]

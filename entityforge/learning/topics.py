@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from entityforge.learning.training import book_terms, fit_and_save
 from entityforge.operators.index import TextIndex
-from entityforge.plans.partitioning import repartition_for_fan_out
+from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import DESCRIPTION
 
@@ -38,8 +38,7 @@ def topic_mixes(
     such terms gives no rows.
     """
     # Training samples rows by their place, so a fixed order makes the model repeatable.
-    books = repartition_for_fan_out(materialize(book_terms(index, field)), "book_id")
-    books = books.sortWithinPartitions("book_id")
+    books = spread(materialize(book_terms(index, field)), "book_id").sortWithinPartitions("book_id")
     counter = CountVectorizer(
         inputCol="tokens",
         outputCol="features",

@@ -8,6 +8,8 @@ terms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +110,17 @@ def _near_terms(clauses: DataFrame) -> DataFrame:
     )
 
 
-def _mentions_per_clause(index: TextIndex, clause_terms: DataFrame) -> DataFrame:
-    clause_terms = materialize(clause_terms)
+def _expanded_terms(index: TextIndex, clauses: DataFrame, forms: Sequence[str]) -> DataFrame:
+    """The indexed terms that each clause of these forms stands for."""
+    vocabulary = index.vocabulary(of_form(clauses, *forms))
+    expansions = dict.fromkeys(_EXPANSIONS[form] for form in forms)
+    if len(expansions) > 1:
+        vocabulary = spread(materialize(vocabulary), "term")
+    return union_all(expand(vocabulary, clauses) for expand in expansions)
+
+
+def _mentions_per_clause(index: TextIndex, clauses: DataFrame, *forms: str) -> DataFrame:
+    clause_terms = materialize(_expanded_terms(index, clauses, forms))
     return skew_join(only_terms(index.mentions(), clause_terms), clause_terms, TERM_KEY)
 
 
@@ -160,13 +171,13 @@ def _match_all(index: TextIndex, clauses: DataFrame) -> DataFrame:
 
 def pattern_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per wildcard or regex clause and book: the terms that ``matched`` as a whole."""
-    mentions = _mentions_per_clause(index, _pattern_terms(index.vocabulary(), clauses))
+    mentions = _mentions_per_clause(index, clauses, "wildcard", "regex")
     return mentions.groupBy(*MATCH_KEY).agg(sorted_set("term").alias("matched"))
 
 
 def range_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per range clause and book: how many terms lie within the bounds, and the first of them."""
-    mentions = _mentions_per_clause(index, _range_terms(index.vocabulary(), clauses))
+    mentions = _mentions_per_clause(index, clauses, "range")
     return mentions.groupBy(*MATCH_KEY).agg(
         F.count_distinct("term").cast("int").alias("n_terms"), F.min("term").alias("first_term")
     )
@@ -175,7 +186,7 @@ def range_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
 def fuzzy_hits(index: TextIndex, clauses: DataFrame) -> DataFrame:
     """Per fuzzy clause and book: the nearest term within the allowed edits, at most two."""
     return (
-        _mentions_per_clause(index, _fuzzy_terms(index.vocabulary(), clauses))
+        _mentions_per_clause(index, clauses, "fuzzy")
         .groupBy(*MATCH_KEY)
         .agg(F.min(F.struct("edits", "term")).alias("best"))
         .select(*MATCH_KEY, F.col("best.term").alias("best_term"), "best.edits")
@@ -192,11 +203,10 @@ def _clause_terms(index: TextIndex, clauses: DataFrame, forms: set[str]) -> Data
     """The terms that each clause looks for. The vocabulary is only read for forms that need it."""
     exact = _exact_terms(clauses).withColumn("edits", F.lit(0))
     given = union_all([exact, _near_terms(clauses)])
-    expansions = dict.fromkeys(_EXPANSIONS[form] for form in _EXPANSIONS if form in forms)
-    if not expansions:
+    to_expand = sorted(forms & _EXPANSIONS.keys())
+    if not to_expand:
         return given
-    vocabulary = spread(materialize(index.vocabulary()), "term")
-    return materialize(union_all([given, *(expand(vocabulary, clauses) for expand in expansions)]))
+    return materialize(union_all([given, _expanded_terms(index, clauses, to_expand)]))
 
 
 def clause_matches(index: TextIndex, clauses: DataFrame, scored: bool = False) -> DataFrame:

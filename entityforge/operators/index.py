@@ -109,9 +109,13 @@ class TextIndex:
         exploded = self._texts().select("field", F.explode_outer("terms").alias("term"), "book_id")
         return exploded.where(F.col("term").isNotNull())
 
-    def vocabulary(self) -> DataFrame:
-        """The distinct ``(field, term)``."""
-        return self.mentions().select(*TERM_KEY).distinct()
+    def vocabulary(self, wanted: DataFrame) -> DataFrame:
+        """The distinct ``(field, term)`` of at least the fields that ``wanted`` names."""
+        mentions = self.mentions()
+        few = wanted.select("field").distinct().take(MAX_FILTER_FIELDS + 1)
+        if len(few) <= MAX_FILTER_FIELDS:
+            mentions = mentions.where(F.col("field").isin([row.field for row in few]))
+        return mentions.select(*TERM_KEY).distinct()
 
     def occurrences(self) -> DataFrame:
         """Exactly one row per term of every text: its passage, ``term`` and ``position``."""

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.functions.arrays import sorted_set
-from entityforge.functions.scoring import best_first, saturation
+from entityforge.functions.scoring import best_first, rounded, saturation
 from entityforge.functions.text import is_phrase, term_positions, terms
 from entityforge.operators.index import TERM_KEY, TextIndex, only_terms
 from entityforge.operators.word_scores import all_scores, leading_scores
-from entityforge.plans.joins import skew_join
+from entityforge.plans.joins import skew_join, union_all
 from entityforge.plans.ranking import top_per_group
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
@@ -51,8 +51,8 @@ def search_words(searches: DataFrame) -> DataFrame:
 def look_up(index: TextIndex, searches: DataFrame, weighted: bool) -> tuple[DataFrame, DataFrame]:
     """Read the index once for a batch. Returns its words and their postings, both materialized.
 
-    Words get their ``df`` and the mark ``is_rarest`` in their search. If ``weighted``, they also
-    get ``avg_len`` and a ``weight``: their idf times their repeats, summed over a whole phrase.
+    Words get their ``df``, and ``is_rarest`` and ``max_df`` within their search. If ``weighted``,
+    they also get ``avg_len`` and a ``weight``: idf times repeats, summed over a whole phrase.
     """
     words = search_words(searches)
     postings = materialize(index.postings_of(words))
@@ -64,8 +64,11 @@ def look_up(index: TextIndex, searches: DataFrame, weighted: bool) -> tuple[Data
         words = index.with_idf(words).withColumn(
             "weight", F.when(F.col("is_phrase"), F.sum(weight).over(whole_search)).otherwise(weight)
         )
-    is_rarest = F.row_number().over(whole_search.orderBy("df", "term")) == 1
-    return materialize(words.withColumn("is_rarest", is_rarest)), postings
+    per_search = {
+        "is_rarest": F.row_number().over(whole_search.orderBy("df", "term")) == 1,
+        "max_df": F.max("df").over(whole_search),
+    }
+    return materialize(words.withColumns(per_search)), postings
 
 
 def phrase_candidates(words: DataFrame, postings: DataFrame) -> DataFrame:
@@ -111,21 +114,17 @@ def searches_with_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
     return by_word.unionByName(_phrase_hits(words, postings).select("search_id")).distinct()
 
 
-def scored_hits(index: TextIndex, searches: DataFrame, only_best: int | None = None) -> DataFrame:
-    """Every hit with its BM25 ``score``. A phrase scores like one term with its words' idf.
-
-    With ``only_best``, hits that cannot be among that many best of their search may be left out.
-    """
-    words, postings = look_up(index, searches, weighted=True)
-    loose_words = words.where("NOT is_phrase")
-    if only_best is None:
-        by_word = all_scores(loose_words, postings)
-    else:
-        by_word = leading_scores(loose_words, postings, only_best)
-    by_phrase = _phrase_hits(words, postings, carry=["weight", "length", "avg_len"]).select(
+def _phrase_scores(words: DataFrame, postings: DataFrame) -> DataFrame:
+    return _phrase_hits(words, postings, carry=["weight", "length", "avg_len"]).select(
         *HIT_KEY, (F.col("weight") * saturation(F.size("starts"))).alias("score")
     )
-    return by_word.unionByName(by_phrase)
+
+
+def scored_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
+    """Every hit with its BM25 ``score``. A phrase scores like one term with its words' idf."""
+    words, postings = look_up(index, searches, weighted=True)
+    by_word = all_scores(words.where("NOT is_phrase"), postings)
+    return by_word.unionByName(_phrase_scores(words, postings))
 
 
 def rank_hits(scored: DataFrame, query_key: str, limit: int = HIT_LIMIT) -> DataFrame:
@@ -136,7 +135,32 @@ def rank_hits(scored: DataFrame, query_key: str, limit: int = HIT_LIMIT) -> Data
 
 def best_hits(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
     """The best ``limit`` hits of each search, by score and then by id."""
-    return rank_hits(scored_hits(index, searches, only_best=limit), "search_id", limit)
+    words, postings = look_up(index, searches, weighted=True)
+    by_word = leading_scores(words.where("NOT is_phrase"), postings, limit)
+    return rank_hits(by_word.unionByName(_phrase_scores(words, postings)), "search_id", limit)
+
+
+def first_hits(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
+    """Per search with hits: the number ``found`` up to ``limit``, and the best hit with its score.
+
+    A search with a word in ``limit`` books needs no counting, so all but its best hit are skipped.
+    """
+    words, postings = look_up(index, searches, weighted=True)
+    loose_words, is_full = words.where("NOT is_phrase"), F.col("max_df") >= limit
+    parts = [
+        loose_words.where(is_full).select("search_id", "max_df"),
+        leading_scores(loose_words.where(is_full), postings, 1),
+        all_scores(loose_words.where(~is_full), postings),
+        _phrase_scores(words, postings),
+    ]
+    hit = F.when(F.isnotnull("book_id"), F.struct(-rounded(F.col("score")), "book_id", "score"))
+    found = F.least(F.coalesce(F.max("max_df"), F.count("book_id")), F.lit(limit))
+    return (
+        union_all(parts)
+        .groupBy("search_id")
+        .agg(found.cast("int").alias("found"), F.min(hit).alias("top"))
+        .selectExpr("search_id", "found", "top.book_id AS top_book_id", "top.score AS top_score")
+    )
 
 
 def hit_counts(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:

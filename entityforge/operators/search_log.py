@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from entityforge import vocabulary as v
 from entityforge.functions.text import is_phrase, terms
 from entityforge.operators.index import TextIndex
-from entityforge.operators.keyword_search import best_hits, searches_with_hits
+from entityforge.operators.keyword_search import first_hits, searches_with_hits
 from entityforge.operators.query_strings import answer_query_strings
 from entityforge.plans.joins import skew_join
 from entityforge.plans.scratch import materialize
@@ -102,15 +102,7 @@ def fruitless_searches(index: TextIndex, requests: DataFrame) -> DataFrame:
 def top_answers(index: TextIndex, distinct_keys: DataFrame) -> DataFrame:
     """Per ``SEARCH_KEY``: the number ``found`` under the hit limit, and the best hit, if any."""
     searches = as_searches(distinct_keys)
-    answers = (
-        best_hits(index, _bare(searches))
-        .groupBy("search_id")
-        .agg(
-            F.max("hit_rank").alias("found"),
-            F.min_by("book_id", "hit_rank").alias("top_book_id"),
-            F.min_by("score", "hit_rank").alias("top_score"),
-        )
-    )
+    answers = first_hits(index, _bare(searches))
     return (
         searches.join(answers, "search_id", "left")
         .fillna({"found": 0})

@@ -21,7 +21,7 @@ from entityforge.plans.scratch import materialize
 # Pruning takes extra steps, which pay off from about this many pairs of search and posting.
 PRUNE_ABOVE = 2_000_000
 # Impacts, all between 0 and 1, are joined in this many bands.
-_BANDS = 32
+_BANDS = 16
 # Scores this far under the threshold can still tie with it once they are rounded.
 _MARGIN = 2 * 10.0**-RANKING_DECIMALS
 

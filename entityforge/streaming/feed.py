@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from entityforge.plans.scratch import materialize, scratch_path, scratch_scope
 from entityforge.sources.lines import stream_lines
 from entityforge.sources.store import Store
 
+_START_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,6 +28,8 @@ class Feed:
         interval: Time between batches, such as ``"1 minute"``. Without one, a job works off the
             files that are there and ends.
         max_files_per_batch: Bounds a batch after a long stop.
+        state_partitions: Partitions of a job's state, fixed at its first start. Each costs time in
+            every batch, so the default is one per core, not the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -32,6 +37,7 @@ class Feed:
     checkpoint_path: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def lines(self) -> DataFrame:
         """The lines of the folder's text files, as a stream."""
@@ -72,19 +78,28 @@ class Feed:
         writer = writer.trigger(**trigger).option(
             "checkpointLocation", f"{self.checkpoint_path}/{name}"
         )
-        # Every result is written as soon as it changes, so a batch without input has no work.
-        with _setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            # Every result is written as soon as it changes, so a batch without input has no work.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with _settings_for_start(self.spark, settings):
             return writer.start()
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def _settings_for_start(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back at once."""
+    with _START_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:

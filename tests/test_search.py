@@ -7,6 +7,7 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
 from entityforge.functions.patterns import anywhere
@@ -84,6 +85,18 @@ def test_pruning_keeps_exactly_the_best_hits(spark, samples, limit):
     assert pruned.count() - len(best) < (every.count() - len(best)) / 2, "too few are skipped"
 
 
+def test_first_hits_and_their_counts_survive_pruning(spark, odd_dir, monkeypatch):
+    index, searches = field_index(spark, odd_dir), load_table(spark, odd_dir, "saved_searches")
+    expected = (
+        keyword_search.best_hits(index, searches, limit=12)
+        .groupBy("search_id")
+        .agg(F.max("hit_rank"), F.min_by("book_id", "hit_rank"), F.min_by("score", "hit_rank"))
+    )
+    monkeypatch.setattr(word_scores, "PRUNE_ABOVE", 0)
+    found = keyword_search.first_hits(index, searches, limit=12)
+    assert_same_rows(found.toArrow(), expected.toDF(*found.columns).toArrow())
+
+
 def test_similar_words_of_any_length_are_all_found(spark):
     random = Random(1)
 
