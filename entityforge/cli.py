@@ -7,11 +7,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from entityforge.jobs import catalog, dump, indexing, search, type_dictionary
 from entityforge.operators.query_strings import answer_query_strings
 from entityforge.operators.results import hits_as_json
+from entityforge.plans.scratch import materialize
 from entityforge.session import build_session
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.lines import read_ordered_lines
@@ -71,8 +71,8 @@ def _index_legacy(spark: SparkSession, args: Namespace) -> None:
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Print the best hits of one search in the classic query syntax, one JSON object per line."""
     index = IndexStore(spark, args.index).open()
-    searches = spark.range(1).select("id", F.lit(args.field), F.lit(args.text))
-    answers = answer_query_strings(index, searches.toDF("search_id", "field", "query_text"))
+    searches = spark.createDataFrame([(1, args.field, args.text)], SCHEMAS["saved_searches"])
+    answers = answer_query_strings(index, materialize(searches))
     # One search has at most as many rows as the hit limit.
     for hit in hits_as_json(index, answers).orderBy("hit_rank").collect():
         if hit.status == "syntax_error":

@@ -10,6 +10,9 @@ from entityforge.functions.arrays import group_pairs, pair
 # A term is a maximal run of letters or numbers.
 TERM = r"[\p{L}\p{N}]+"
 
+# The JSON reader otherwise gives up on texts of more than 20 million characters.
+ANY_TEXT_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def terms(text: Column | str) -> Column:
     """The lower-cased terms of a text in order, without stop words or stemming. Null has none."""
@@ -52,6 +55,6 @@ def unescaped(text: Column) -> Column:
     decoded = F.from_json(
         F.concat(F.lit('["'), text, F.lit('"]')),
         "array<string>",
-        {"allowUnquotedControlChars": "true", "allowSingleQuotes": "true"},
+        {"allowUnquotedControlChars": "true", "allowSingleQuotes": "true", **ANY_TEXT_LENGTH},
     )
     return F.when(text.contains("\\"), F.get(decoded, 0)).otherwise(text)

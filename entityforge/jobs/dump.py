@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.functions import ntriples
+from entityforge.functions.text import ANY_TEXT_LENGTH
 from entityforge.functions.triples import is_link
 from entityforge.operators.catalog import subgraph_around
 from entityforge.operators.changes import has_known_edit
@@ -82,8 +83,8 @@ def validate_dump(lines: DataFrame, output_path: str) -> Validation:
         existing = [folder] if Location(spark, folder).exists() else []
         return read_lines(spark, existing).select("line")
 
-    defects = stored("quarantined").select(F.from_json("line", described.schema).alias("defect"))
-    quarantined = defects.select("defect.*")
+    defect = F.from_json("line", described.schema, ANY_TEXT_LENGTH)
+    quarantined = stored("quarantined").select(defect.alias("defect")).select("defect.*")
     counts = dict(quarantined.groupBy("reason").count().collect())
     log.info("Malformed lines by reason: %s", counts)
     return Validation(stored("accepted"), quarantined, counts)
@@ -110,31 +111,19 @@ def merge_changes(changes: DataFrame, store_path: str) -> Quarantine:
 def export_triples(triples: DataFrame, output_path: str, namespace: str = NAMESPACE) -> DataFrame:
     """Write triples as a gzip dump without repeated lines, verify it and return its lines.
 
-    The written files are parsed again and must give the same triples, which is checked by an
-    order-free checksum rather than a join. A line that the format cannot make well-formed, as
-    for an id with a space, is written as it is and reported.
+    A line that the format cannot make well-formed, as for an id with a space, is written as it is
+    and reported.
     """
     spark = triples.sparkSession
     require_vacant(spark, output_path)
     lines = materialize(
-        triples.select(
-            ntriples.formatted_line(namespace).alias("line"), _fingerprint(namespace).alias("print")
+        triples.groupBy(ntriples.formatted_line(namespace).alias("line")).agg(
+            F.min(_fingerprint(namespace)).alias("fingerprint")
         )
-        .groupBy("line")
-        .agg(F.min("print").alias("print"))
     )
     write_lines(lines, output_path, compression="gzip")
     written = read_lines(spark, output_path).select("line")
-
-    is_readable = ntriples.is_well_formed(F.col("line"))
-    sent = lines.select(F.when(is_readable, F.col("print")).alias("print"), F.lit(1).alias("sign"))
-    received = parse_lines(written, namespace).select(_fingerprint(namespace), F.lit(-1))
-    checks = (F.bit_xor("print"), F.sum("sign"), F.count_if(F.isnull("print")))
-    difference, n_missing, n_unreadable = sent.union(received).agg(*checks).first()
-    if difference or (n_missing or 0) != n_unreadable:
-        raise OSError(f"The dump in {output_path} does not parse back to the exported triples")
-    if n_unreadable:
-        log.warning("%d lines in %s have invalid ids or tags", n_unreadable, output_path)
+    _verify_export(lines, written, output_path)
     return written
 
 
@@ -145,6 +134,19 @@ def export_book_subgraph(
     return export_triples(subgraph_around(triples, members(triples, BOOK)), output_path, namespace)
 
 
+def _verify_export(lines: DataFrame, written: DataFrame, path: str) -> None:
+    """Parse the written lines and compare the triples by an order-free checksum, not a join."""
+    readable = F.when(ntriples.is_well_formed(F.col("line")), F.col("fingerprint"))
+    sent = lines.select(readable.alias("fingerprint"), F.lit(1).alias("sign"))
+    received = parse_lines(written, namespace="").select(_fingerprint(namespace=""), F.lit(-1))
+    checks = (F.bit_xor("fingerprint"), F.sum("sign"), F.count_if(F.isnull("fingerprint")))
+    difference, n_missing, n_unreadable = sent.union(received).agg(*checks).first()
+    if difference or (n_missing or 0) != n_unreadable:
+        raise OSError(f"The dump in {path} does not parse back to the exported triples")
+    if n_unreadable:
+        log.warning("%d lines in %s have invalid ids or tags", n_unreadable, path)
+
+
 def _fingerprint(namespace: str) -> Column:
     """A hash of what a dump line can say about a triple."""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityforge.plans.joins import skew_join, union_all
@@ -30,12 +30,27 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node on an edge, the node with the least hash within two steps."""
+
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+
+    steps = both_ways(edges)
+    nearest = steps.groupBy("target").agg(F.min(F.least(lot("source"), lot("target"))).alias("lot"))
+    return (
+        skew_join(steps, nearest, "target")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min("lot")["id"].alias("leader"))
+    )
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for distinct nodes; a component is named by its least node.
 
-    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbor
-    with the least hash, which shrinks any graph by a constant share. So chains of any length take
-    a logarithmic number of ever cheaper iterations. The result does not depend on the hashes.
+    Nodes with the same randomly drawn leader merge, which shrinks any graph by a constant share
+    (Łącki, Mirrokni and Włodarczyk, 2018). So chains of any length take a logarithmic number of
+    ever cheaper iterations, and a hub takes one. The result does not depend on the draw.
     """
 
     def simplified(links: DataFrame) -> DataFrame:
@@ -43,26 +58,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         proper = links.where("source != target").select(F.least(*ends), F.greatest(*ends))
         return materialize(proper.toDF(*ends).distinct())
 
-    contractions = []
+    merges = [nodes.select("node", F.col("node").alias("leader"))]
     edges = simplified(edges)
     while not edges.isEmpty():
-        source, target = (
-            F.struct(F.xxhash64(F.lit(len(contractions)), end).alias("lot"), F.col(end).alias("id"))
-            for end in ("source", "target")
-        )
-        leaders = materialize(
-            both_ways(edges)
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.least(source, target))["id"].alias("leader"))
-        )
-        contractions.append(leaders)
+        leaders = materialize(_leaders(edges, seed=len(merges)))
+        merges.append(leaders)
         edges = simplified(_renamed(_renamed(edges, "source", leaders), "target", leaders))
 
-    contractions.insert(0, nodes.select("node", F.col("node").alias("leader")))
-    roots = contractions.pop()
-    for step, leaders in enumerate(reversed(contractions), start=1):
+    roots = merges.pop()
+    for step, leaders in enumerate(reversed(merges), start=1):
         roots = _renamed(leaders, "leader", roots)
-        if step % _STEPS_PER_PLAN == 0 or step == len(contractions):
+        if step % _STEPS_PER_PLAN == 0 or step == len(merges):
             roots = materialize(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

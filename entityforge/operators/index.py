@@ -27,6 +27,7 @@ from entityforge.plans.scratch import materialize
 
 TERM_KEY = ("field", "term")
 PASSAGE_KEY = ("book_id", "field", "passage_no")
+POSTING_COLUMNS = (*TERM_KEY, "book_id", "tf", "positions", "length")
 VALUES_PER_PASSAGE = 4096
 
 # Up to this many wanted terms, in up to this many fields, become a filter instead of a join.
@@ -55,6 +56,18 @@ def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.where(F.col("field").isin(*by_field) & reduce(or_, tests, F.lit(False)))
 
 
+def all_values(field: str) -> Column:
+    """Aggregate a book's passages into the list of its values in a field."""
+    passage = F.when(F.col("field") == field, F.struct("passage_no", "values"))
+    return F.flatten(F.sort_array(F.collect_list(passage))["values"])
+
+
+def first_value(field: str) -> Column:
+    """Aggregate a book's passages into its first value in a field, or null."""
+    has_values = (F.col("field") == field) & (F.size("values") > 0)
+    return F.min_by(F.get("values", 0), F.when(has_values, F.col("passage_no")))
+
+
 def document_postings(documents: DataFrame) -> DataFrame:
     """``(term, doc_id, tf, positions, doc_len)`` for a table of ``(doc_id, text)``. No shuffle."""
     return (
@@ -76,15 +89,16 @@ def invert(passages: DataFrame, has_split_fields: bool, carry: Sequence[str] = (
     def inverted(rows: DataFrame) -> DataFrame:
         return rows.select("field", *kept, F.inline(term_positions("terms", F.col("start"))))
 
-    if not has_split_fields:
-        return _as_postings(inverted(passages), carry)
-    is_whole = F.col("n_terms") == F.col("length")
-    merged = (
-        inverted(passages.where(~is_whole))
-        .groupBy(*TERM_KEY, *kept)
-        .agg(F.flatten(F.sort_array(F.collect_list("positions"))).alias("positions"))
-    )
-    return _as_postings(inverted(passages.where(is_whole)).unionByName(merged), carry)
+    if has_split_fields:
+        is_whole = F.col("n_terms") == F.col("length")
+        postings = inverted(passages.where(is_whole)).unionByName(
+            inverted(passages.where(~is_whole))
+            .groupBy(*TERM_KEY, *kept)
+            .agg(F.flatten(F.sort_array(F.collect_list("positions"))).alias("positions"))
+        )
+    else:
+        postings = inverted(passages)
+    return postings.withColumn("tf", F.size("positions")).select(*POSTING_COLUMNS, *carry)
 
 
 class TextIndex:
@@ -134,11 +148,11 @@ class TextIndex:
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """The postings of the ``(field, term)`` pairs in ``wanted``; no others are formed."""
-        return _as_postings(
-            only_terms(self.occurrences(), wanted)
-            .groupBy(*self._field_key(), "term", "length")
-            .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        )
+        return self._grouped(only_terms(self.occurrences(), wanted))
+
+    def frequencies(self) -> DataFrame:
+        """All postings without their positions, which takes only counting."""
+        return self._grouped(self.occurrences()).drop("positions")
 
     def field_lengths(self) -> DataFrame:
         """``(book_id, field, length)`` for every field of a book that has a term."""
@@ -156,7 +170,7 @@ class TextIndex:
     def dictionary(self) -> DataFrame:
         """Per field and term: the number of books ``df`` and of occurrences ``total_tf``."""
         return (
-            self.postings()
+            self.frequencies()
             .groupBy(*TERM_KEY)
             .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
         )
@@ -165,31 +179,35 @@ class TextIndex:
         """Add ``n_books``, ``avg_len`` and ``idf`` to rows that have ``field`` and ``df``."""
         return skew_join(frequencies, self.field_statistics(), "field").withColumn("idf", idf())
 
-    def stored_fields(
-        self, columns: Mapping[str, str], books: DataFrame | None = None
-    ) -> DataFrame:
-        """Per book that has any of the fields, one list of values per ``column: field``.
-
-        With ``books``, only the values of the ids in its ``book_id`` are gathered.
-        """
+    def passages_of(self, rows: DataFrame) -> DataFrame:
+        """The passages of the books in ``rows``."""
+        return skew_join(self.passages, rows.select("book_id").distinct(), "book_id", "left_semi")
 
-        def values_of(field: str) -> Column:
-            passage = F.when(F.col("field") == field, F.struct("passage_no", "values"))
-            return F.flatten(F.sort_array(F.collect_list(passage))["values"])
+    def with_stored_fields(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Add, per ``column: field``, the values of each row's book in order; empty if none.
 
-        wanted = self.passages.where(F.col("field").isin(*columns.values()))
-        if books is not None:
-            wanted = skew_join(wanted, books.select("book_id").distinct(), "book_id", "left_semi")
-        return wanted.groupBy("book_id").agg(
-            *(values_of(field).alias(column) for column, field in columns.items())
+        ``rows`` is read twice, so that only its own books' values are gathered.
+        """
+        stored = (
+            self.passages_of(rows)
+            .where(F.col("field").isin(*columns.values()))
+            .groupBy("book_id")
+            .agg(*(all_values(field).alias(column) for column, field in columns.items()))
         )
-
-    def with_stored_fields(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add the ``stored_fields`` of each row's book, empty if it has none. Reads rows twice."""
-        return skew_join(rows, self.stored_fields(columns, rows), "book_id", "left").select(
+        return skew_join(rows, stored, "book_id", "left").select(
             *rows.columns, *(or_empty(column).alias(column) for column in columns)
         )
 
+    def _grouped(self, occurrences: DataFrame) -> DataFrame:
+        return (
+            occurrences.groupBy(*self._field_key(), "term", "length")
+            .agg(
+                F.count("*").cast("int").alias("tf"),
+                F.sort_array(F.collect_list("position")).alias("positions"),
+            )
+            .select(*POSTING_COLUMNS)
+        )
+
     def _field_key(self) -> Sequence[str]:
         """What identifies a book's field. The passages' own key, if it does, saves a shuffle."""
         return ("book_id", "field") if self.has_split_fields else PASSAGE_KEY
@@ -276,8 +294,3 @@ def _analyzed(passages: DataFrame) -> DataFrame:
         .withColumn("n_terms", F.size("terms"))
         .withColumns({"start": F.lit(0), "length": F.col("n_terms")})
     )
-
-
-def _as_postings(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    tf = F.size("positions").alias("tf")
-    return rows.select(*TERM_KEY, "book_id", tf, "positions", "length", *carry)

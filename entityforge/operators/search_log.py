@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
+from entityforge.functions.arrays import or_empty
 from entityforge.functions.text import is_phrase, terms
-from entityforge.operators.index import TextIndex
+from entityforge.operators.index import TextIndex, all_values, first_value
 from entityforge.operators.keyword_search import first_hits, searches_with_hits
 from entityforge.operators.query_strings import answer_query_strings
 from entityforge.plans.joins import skew_join
@@ -73,14 +74,21 @@ def most_opened(index: TextIndex, requests: DataFrame, field: str, limit: int) -
 
 def look_up_books(index: TextIndex, wanted: DataFrame) -> DataFrame:
     """Add ``found``, ``name``, ``authors`` and ``description`` to rows with a ``book_id``."""
-    columns = {"names": v.NAME, "authors": v.BOOK_AUTHOR, "descriptions": v.DESCRIPTION}
-    known = index.books().withColumn("found", F.lit(True))
-    return skew_join(index.with_stored_fields(wanted, columns), known, "book_id", "left").select(
+    known = (
+        index.passages_of(wanted)
+        .groupBy("book_id")
+        .agg(
+            first_value(v.NAME).alias("name"),
+            all_values(v.BOOK_AUTHOR).alias("authors"),
+            first_value(v.DESCRIPTION).alias("description"),
+        )
+    )
+    return skew_join(wanted, known, "book_id", "left").select(
         *wanted.columns,
-        F.col("found").isNotNull().alias("found"),
-        F.get("names", 0).alias("name"),
-        "authors",
-        F.get("descriptions", 0).alias("description"),
+        F.col("authors").isNotNull().alias("found"),
+        "name",
+        or_empty("authors").alias("authors"),
+        "description",
     )
 
 

@@ -72,7 +72,7 @@ def books_like(
     A source is described by its ``key_terms`` highest tf-idf terms that some other book shares.
     Those run as a BM25 search, so books are never compared pair by pair.
     """
-    postings = materialize(index.postings().where(F.col("field") == field).drop("positions"))
+    postings = materialize(index.frequencies().where(F.col("field") == field))
     own = skew_join(postings, sources.select("book_id"), "book_id", "left_semi")
     shared = postings.groupBy(*TERM_KEY).agg(F.count("*").alias("df")).where("df >= 2")
     weighted = index.with_idf(skew_join(own, shared, TERM_KEY))

@@ -41,6 +41,10 @@ class StoredIndex(TextIndex):
         """The stored postings, with their book's ``origin``."""
         return self._postings
 
+    def frequencies(self) -> DataFrame:
+        """The stored postings without their positions."""
+        return self._postings.drop("positions", "origin")
+
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """The stored postings of the ``(field, term)`` pairs in ``wanted``."""
         return only_terms(self._postings.drop("origin"), wanted)

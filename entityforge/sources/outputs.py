@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from entityforge.functions.text import ANY_TEXT_LENGTH
 from entityforge.sources.filesystem import require_vacant
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def read_records(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "json"
 ) -> DataFrame:
     """Read records with a declared schema. A damaged line is an error, not a row of nulls."""
-    return spark.read.schema(schema).format(file_format).option("mode", "FAILFAST").load(path)
+    return spark.read.load(path, file_format, schema, mode="FAILFAST", **ANY_TEXT_LENGTH)
 
 
 def write_records(

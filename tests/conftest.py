@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Any join without a condition fails the test that runs it.
+        "spark.sql.crossJoin.enabled": "false",
         # Results must not depend on the session's time zone, so tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

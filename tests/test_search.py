@@ -54,7 +54,7 @@ def test_splitting_fields_into_passages_changes_no_result(spark, odd_dir):
     whole, split = ValueIndex(values, 2**31 - 1), ValueIndex(values, passage_size=2)
     for result in (
         ValueIndex.postings,
-        lambda index: index.stored_fields({"names": v.NAME}),
+        lambda index: index.with_stored_fields(index.books(), {"names": v.NAME}),
         lambda index: keyword_search.phrase_snippets(index, searches),
     ):
         assert rows_of(result(split)) == rows_of(result(whole))

@@ -123,7 +123,8 @@ def test_an_upsert_is_whole_or_nothing_and_ignores_older_versions(spark, tmp_pat
     versions = [("m.1", 2, "replaced"), ("m.2", 5, "kept"), ("m.3", 4, "added")]
     assert rows_of(index.versions()) == versions
     assert (v.NAME, 3, 1.0) in rows_of(index.field_statistics())
-    assert rows_of(index.stored_fields({"names": v.NAME}))[0] == ("m.1", ["revised"])
+    names = index.with_stored_fields(index.books(), {"names": v.NAME})
+    assert rows_of(names)[0] == ("m.1", ["revised"])
 
 
 def test_indexing_files_carries_on_after_a_stop_and_then_writes_nothing(spark, tmp_path):
