@@ -19,6 +19,8 @@ TOPIC_SCHEMA = "book_id string, topic_rank int, topic_id int, share double, top_
 # Terms in fewer books than this, or in a larger share of them, tell topics apart too little.
 MIN_BOOKS = 3
 MAX_BOOK_SHARE = 0.1
+# A training iteration draws about this many books, or as many as make all iterations one full pass.
+BOOKS_PER_ITERATION = 3000
 
 
 def topic_mixes(
@@ -39,18 +41,22 @@ def topic_mixes(
     """
     # Training samples rows by their place, so a fixed order makes the model repeatable.
     books = spread(materialize(book_terms(index, field)), "book_id").sortWithinPartitions("book_id")
+    n_books = books.count()
     counter = CountVectorizer(
         inputCol="tokens",
         outputCol="features",
         vocabSize=n_terms,
         minDF=MIN_BOOKS,
-        maxDF=max(MIN_BOOKS, MAX_BOOK_SHARE * books.count()),
+        maxDF=max(MIN_BOOKS, MAX_BOOK_SHARE * n_books),
     ).fit(books)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return books.sparkSession.createDataFrame([], TOPIC_SCHEMA)
 
-    topics = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.5, learningOffset=1.0, seed=seed)
+    drawn_share = min(1.0, max(BOOKS_PER_ITERATION / n_books, 1 / iterations))
+    topics = LDA(
+        k=n_topics, maxIter=iterations, subsamplingRate=drawn_share, learningOffset=1.0, seed=seed
+    )
     model = fit_and_save([counter, topics], books, model_path)
     described = sorted(model.stages[-1].describeTopics(n_leading_terms).take(n_topics))
     leading = F.lit([[vocabulary[number] for number in topic.termIndices] for topic in described])
