@@ -8,6 +8,7 @@ around an insult neither hides it nor adds up to a false alarm.
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entityforge.llm.minimize import minimize_above
 from entityforge.llm.words import lists_by_text, map_texts, scramble, split_stems
 from entityforge.plans.scratch import materialize
 
@@ -26,7 +28,8 @@ MAX_SEVERITY = 0.5
 # Whole words, and beginnings that inflected forms and compounds share.
 _STEM_LENGTHS = (None, 4, 6)
 _FEATURE_BITS = 44
-_L1, _L2, _STEPS = 0.5, 0.01, 400
+_L1, _L2 = 0.5, 0.01
+_LEAST_GAP = 1e-6
 
 
 class SeverityModel(NamedTuple):
@@ -106,32 +109,29 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for a matrix of ones at ``(rows, columns)`` and levels from 0.
 
-    Proximal AdaGrad minimizes the negative log-likelihood with an elastic-net penalty. Thresholds
-    are held as the first one and the logarithms of their gaps, which keeps them in order.
+    They minimize the negative log-likelihood with an elastic-net penalty, which is convex. The
+    thresholds are held as the first one and their positive gaps, and so stay in order.
     """
-    shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    thresholds = np.log(shares / (1 - shares))
-    values = np.concatenate([np.zeros(n_columns), thresholds[:1], np.log(np.diff(thresholds))])
-    weights, spacing = values[:n_columns], values[n_columns:]
-    squares = np.ones(len(values))
-    for _ in range(_STEPS):
+
+    def loss_and_gradient(values: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = values[:n_columns], np.cumsum(values[n_columns:])
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         scores = np.bincount(rows, weights[columns], len(levels))
-        below, up_to = _sigmoid(edges[levels] - scores), _sigmoid(edges[levels + 1] - scores)
-        narrowness = (1 / np.expm1(np.diff(edges)))[levels]
-        by_weight = np.bincount(columns, (1 - below - up_to)[rows], n_columns) + _L2 * weights
-        by_threshold = (
-            np.bincount(levels, below + narrowness)[1:]
-            - np.bincount(levels, 1 - up_to + narrowness)[:-1]
-        )
-        by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
-
-        gradient = np.concatenate([by_weight, by_spacing])
-        squares += gradient**2
-        values -= gradient / np.sqrt(squares)
-        np.maximum(weights - _L1 / np.sqrt(squares[:n_columns]), 0, out=weights)
-        thresholds = np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
-    return weights, thresholds
+        lower, upper = edges[levels] - scores, edges[levels + 1] - scores
+        width = -np.expm1(lower - upper)
+        loss = np.sum(np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(width))
+        by_lower, by_upper = _sigmoid(lower) + 1 / width - 1, _sigmoid(upper) - 1 / width
+        by_score = -by_lower - by_upper
+        by_weight = np.bincount(columns, by_score[rows], n_columns) + _L1 + _L2 * weights
+        by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
+        gradient = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
+        return loss + weights @ (_L1 + _L2 / 2 * weights), gradient
+
+    shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
+    start = np.append(np.zeros(n_columns), np.diff(np.log(shares / (1 - shares)), prepend=0))
+    floors = np.concatenate([np.zeros(n_columns), [-np.inf], np.full(len(shares) - 1, _LEAST_GAP)])
+    best = minimize_above(loss_and_gradient, start, floors)
+    return best[:n_columns], np.cumsum(best[n_columns:])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -160,20 +160,25 @@ def _find_features(texts: list[str], known: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _telling_features(examples: DataFrame, n_features: int) -> np.ndarray:
-    """The features whose texts lie the most standard errors above the mean grade."""
+    """The features whose texts pass one of the thresholds the most standard errors too often."""
 
     def distinct_features(texts: list[str]) -> pa.Array:
         numbers, features = _once_per_text(*_features(texts))
         return lists_by_text(numbers, pa.array(features), len(texts))
 
-    n_examples, mean = examples.agg(F.count("*"), F.coalesce(F.avg("grade"), F.lit(0.0))).first()
+    tally = sorted(examples.groupBy("grade").count().collect())
+    n_examples, n_texts = sum(count for _, count in tally), F.count("*")
+    evidence = [F.lit(0.0)]
+    for (grade, _), n_up_to in zip(tally[:-1], accumulate(n for _, n in tally), strict=False):
+        share = 1 - n_up_to / n_examples
+        variance = (n_texts + 1) * (1 - n_texts / (n_examples + 1)) * share * (1 - share)
+        evidence.append((F.count_if(F.col("grade") > grade) - n_texts * share) / F.sqrt(variance))
+
     feature = F.explode(map_texts("text", distinct_features, "array<bigint>")).alias("feature")
-    n_texts = F.count("*")
-    excess = F.sum("grade") - n_texts * mean
     best = (
         examples.select("grade", feature)
         .groupBy("feature")
-        .agg((excess / F.sqrt((n_texts + 1) * (1 - n_texts / (n_examples + 1)))).alias("evidence"))
+        .agg(F.array_max(F.array(*evidence)).alias("evidence"))
         .where("evidence > 0")
         .orderBy(F.desc("evidence"), "feature")
         .limit(n_features)
