@@ -99,8 +99,7 @@ def top_inner_products(
     by_length = candidates.repartitionByRange(n_blocks, F.desc("norm"), "id")
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()))
     n_query_blocks = math.ceil(n_queries * width / block_numbers)
-    asking = asking.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(n_query_blocks)))
-    return _search_blocks(asking, blocks, search, number)
+    return _search_blocks(asking, n_query_blocks, blocks, search, number)
 
 
 def _usable(rows: DataFrame, id_column: str, number: str) -> DataFrame:
@@ -141,12 +140,15 @@ def _singular_directions(vectors: DataFrame, width: int) -> tuple[np.ndarray, in
     return directions, int(np.searchsorted(np.cumsum(energies), HEAD_ENERGY * energies.sum())) + 1
 
 
-def _search_blocks(asking: DataFrame, blocks: DataFrame, search: _Search, number: str) -> DataFrame:
+def _search_blocks(
+    asking: DataFrame, n_query_blocks: int, blocks: DataFrame, search: _Search, number: str
+) -> DataFrame:
     def scan(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _scan_tile(queries, candidates, search)
 
-    def visit(visits: DataFrame) -> DataFrame:
-        copies = blocks.join(visits.select(*_TILE).distinct().toDF(*_TILE), "block")
+    def visit(visits: DataFrame, visited: DataFrame) -> DataFrame:
+        query_blocks = F.sequence(F.lit(0).cast("bigint"), F.lit(n_query_blocks - 1))
+        copies = visited.withColumn("query_block", F.explode(query_blocks))
         left, right = (repartition_for_fan_out(s, *_TILE).groupBy(*_TILE) for s in (visits, copies))
         hits = f"query_id bigint, vec_id bigint, score {number}"
         return left.cogroup(right).applyInArrow(scan, hits)
@@ -156,8 +158,9 @@ def _search_blocks(asking: DataFrame, blocks: DataFrame, search: _Search, number
 
     numbers, norms = zip(*sorted(blocks.groupBy("block").max("norm").collect()), strict=True)
     no_floor = F.lit(-math.inf)
+    asking = asking.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(n_query_blocks)))
     opening = asking.withColumns({"block": F.lit(numbers[0]), "floor": no_floor})
-    first_hits = materialize(best(visit(opening)))
+    first_hits = materialize(best(visit(opening, blocks.where(F.col("block") == numbers[0]))))
 
     floors = first_hits.where(F.col("rank") == search.k).selectExpr("query_id AS id", "score")
     in_reach = F.filter(
@@ -165,12 +168,15 @@ def _search_blocks(asking: DataFrame, blocks: DataFrame, search: _Search, number
         lambda longest: longest * F.col("norm") * (1 + _SLACK) >= F.col("floor"),
     )
     later_blocks = F.slice(literal_array(numbers[1:], "int"), 1, F.size(in_reach))
-    visits = (
+    routes = materialize(
         asking.join(floors, "id", "left")
         .withColumn("floor", F.coalesce(F.col("score").cast("double"), no_floor))
-        .select(*asking.columns, "floor", F.explode(later_blocks).alias("block"))
+        .select(*asking.columns, "floor", later_blocks.alias("block"))
     )
-    hits = first_hits.drop("rank").unionByName(visit(visits))
+    last = routes.agg(F.max(F.array_max("block"))).first()[0] or 0
+    visited = blocks.where(F.col("block").between(numbers[0] + 1, last))
+    hits = visit(routes.withColumn("block", F.explode("block")), visited)
+    hits = hits.unionByName(first_hits.drop("rank"))
     return best(hits).select("query_id", "rank", "vec_id", "score")
 
 
@@ -184,7 +190,7 @@ def _prepared(rows: pa.Table, search: _Search) -> _Vectors:
 def _scan_tile(queries: pa.Table, candidates: pa.Table, search: _Search) -> pa.Table:
     by_length = _prepared(candidates.sort_by([("norm", "descending")]), search)
     found = []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+    for first in range(0, len(queries) or 1, _QUERIES_AT_ONCE):
         some = queries.slice(first, _QUERIES_AT_ONCE)
         floors = some["floor"].to_numpy().copy()
         found.append(_scan(_prepared(some, search), floors, by_length, search))
