@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, Binarizer, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +15,12 @@ from entityforge.learning.training import book_terms, fit_and_save, is_held_out
 from entityforge.operators.index import TextIndex
 from entityforge.plans.scratch import materialize
 
-# The model keeps this many of the most frequent tokens, which bounds its size.
-MAX_TOKENS = 1 << 18
+# Tokens are hashed, so none is left out. With very many labels they share fewer features, which
+# keeps the model's one weight per label and feature within the bound.
+MAX_FEATURES = 1 << 16
+MAX_WEIGHTS = 1 << 24
 # An entity with several of these types is labeled with the first.
 KNOWN_TYPES = (v.BOOK, v.AUTHOR, v.EDITION)
-# Every example has this token, so that the vocabulary is never empty.
-_CONSTANT_TOKEN = "*"
 
 
 def genre_examples(index: TextIndex) -> DataFrame:
@@ -68,26 +68,24 @@ def type_examples(triples: DataFrame) -> DataFrame:
 
 
 def train_classifier(
-    examples: DataFrame, model_path: str, min_examples: int = 1, smoothing: float = 0.3
+    examples: DataFrame, model_path: str, min_examples: int = 1, smoothing: float = 0.05
 ) -> PipelineModel | None:
     """Fit and save naive Bayes on the labeled examples that aren't held out; None without any.
 
-    Tokens in fewer than ``min_examples`` examples are ignored. Training only sums whole numbers,
-    so the same input gives the same model however it is partitioned.
+    Features of fewer than ``min_examples`` examples are ignored. Each label is learned from the
+    examples of all the others (complement naive Bayes), so that rare labels are not drowned out.
+    Training only sums whole numbers, so partitioning has no effect on the model.
     """
-    training = _with_constant(examples.where("label IS NOT NULL AND NOT held_out"))
-    n_examples = training.count()
-    if n_examples == 0:
+    training = examples.where("label IS NOT NULL AND NOT held_out")
+    if training.isEmpty():
         return None
     classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
+    n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(classes.labels))
     stages = [
-        CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=MAX_TOKENS,
-            minDF=min(min_examples, n_examples),
-        ),
-        NaiveBayes(labelCol="class", smoothing=smoothing),
+        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=n_features, binary=True),
+        IDF(inputCol="hashed", outputCol="rarity", minDocFreq=min_examples),
+        Binarizer(inputCol="rarity", outputCol="features"),
+        NaiveBayes(labelCol="class", smoothing=smoothing, modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
     ]
     return fit_and_save(stages, classes.transform(training), model_path)
@@ -98,7 +96,7 @@ def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     kept = examples.drop("tokens")
     if model is None:
         return kept.withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(_with_constant(examples)).select(*kept.columns, "predicted")
+    return model.transform(examples).select(*kept.columns, "predicted")
 
 
 def classify(examples: DataFrame, model_path: str, min_examples: int = 1) -> DataFrame:
@@ -114,7 +112,3 @@ def _examples(id_column: str, labels: DataFrame, tokens: DataFrame) -> DataFrame
         is_held_out(id_column).alias("held_out"),
         or_empty("tokens").alias("tokens"),
     )
-
-
-def _with_constant(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("tokens", F.array_append("tokens", _CONSTANT_TOKEN))

@@ -1,26 +1,36 @@
-"""Topics found in the books' texts without labels, by latent Dirichlet allocation."""
+"""Topics found in the books' texts without labels, by latent Dirichlet allocation.
+
+Terms are hashed into a fixed number of features, which bounds the model without leaving any term
+out. Each feature is shown as the term that most books have among those that share it.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vector, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.learning.training import book_terms, fit_and_save
+from entityforge.learning.training import fit_and_save
 from entityforge.operators.index import TextIndex
-from entityforge.plans.partitioning import spread
+from entityforge.plans.partitioning import repartition_for_fan_out
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import DESCRIPTION
 
-TOPIC_SCHEMA = "book_id string, topic_rank int, topic_id int, share double, top_terms array<string>"
-
-# Terms in fewer books than this, or in a larger share of them, tell topics apart too little.
-MIN_BOOKS = 3
-MAX_BOOK_SHARE = 0.1
-# A training iteration draws about this many books, or as many as make all iterations one full pass.
-BOOKS_PER_ITERATION = 3000
+N_FEATURES = 1 << 15
+# A feature of more than this share of the books tells topics apart less, and so weighs less.
+COMMON_SHARE = 0.1
+# A fixed flat prior on a book's mix keeps one topic from taking over in the first iterations.
+_TRAINING = {
+    "subsamplingRate": 1.0,
+    "learningOffset": 0.1,
+    "topicConcentration": 0.01,
+    "docConcentration": [1.0],
+    "optimizeDocConcentration": False,
+}
 
 
 def topic_mixes(
@@ -28,43 +38,47 @@ def topic_mixes(
     model_path: str,
     field: str = DESCRIPTION,
     n_topics: int = 20,
-    n_terms: int = 2000,
+    n_features: int = N_FEATURES,
     n_leading_terms: int = 10,
     iterations: int = 20,
     seed: int = 1,
 ) -> DataFrame:
     """Per book and topic: its ``share`` of the text, its rank there, and the topic's top terms.
 
-    The model knows the ``n_terms`` most frequent terms that are neither rare nor everywhere. A
-    book's shares sum to 1, and are even if it has none of them. A collection too small to have
-    such terms gives no rows.
+    Every iteration trains on the whole collection, whatever its size. A book's shares sum to 1. A
+    book whose text has no term has no topic, and gets one row of nulls.
     """
-    # Training samples rows by their place, so a fixed order makes the model repeatable.
-    books = spread(materialize(book_terms(index, field)), "book_id").sortWithinPartitions("book_id")
-    n_books = books.count()
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=n_terms,
-        minDF=MIN_BOOKS,
-        maxDF=max(MIN_BOOKS, MAX_BOOK_SHARE * n_books),
-    ).fit(books)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return books.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-
-    drawn_share = min(1.0, max(BOOKS_PER_ITERATION / n_books, 1 / iterations))
-    topics = LDA(
-        k=n_topics, maxIter=iterations, subsamplingRate=drawn_share, learningOffset=1.0, seed=seed
+    books = materialize(_term_bags(index, field))
+    wordless = books.where(F.size("tokens") == 0).selectExpr(
+        "book_id",
+        "int(NULL) AS topic_rank",
+        "int(NULL) AS topic_id",
+        "double(NULL) AS share",
+        "CAST(NULL AS array<string>) AS top_terms",
     )
-    model = fit_and_save([counter, topics], books, model_path)
+    # Training draws its random numbers row by row, so a fixed order makes the model repeatable.
+    books = repartition_for_fan_out(books.where(F.size("tokens") > 0), "book_id")
+    books = books.sortWithinPartitions("book_id")
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features)
+    names, weights = _features(books, hashing)
+    if not names:
+        return wordless
+
+    stages = [
+        hashing,
+        ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=weights),
+        LDA(k=n_topics, maxIter=iterations, seed=seed, **_TRAINING),
+    ]
+    model = fit_and_save(stages, books, model_path)
     described = sorted(model.stages[-1].describeTopics(n_leading_terms).take(n_topics))
-    leading = F.lit([[vocabulary[number] for number in topic.termIndices] for topic in described])
+    leading = [[names[n] for n in topic.termIndices if n in names] for topic in described]
+    top_terms = F.array(*(F.lit(terms).cast("array<string>") for terms in leading))
 
-    shares = vector_to_array("topicDistribution")
-    mix = F.when(F.array_max(shares) > 0, shares).otherwise(F.lit([1 / n_topics] * n_topics))
     ranked = F.sort_array(
-        F.transform(mix, lambda share, topic: F.struct(share.alias("share"), topic.alias("id"))),
+        F.transform(
+            vector_to_array("topicDistribution"),
+            lambda share, topic: F.struct(share.alias("share"), topic.alias("id")),
+        ),
         asc=False,
     )
     return (
@@ -75,6 +89,43 @@ def topic_mixes(
             (F.col("place") + 1).alias("topic_rank"),
             F.col("topic.id").alias("topic_id"),
             "topic.share",
-            leading[F.col("topic.id")].alias("top_terms"),
+            top_terms[F.col("topic.id")].alias("top_terms"),
         )
+        .unionByName(wordless)
+    )
+
+
+def _term_bags(index: TextIndex, field: str) -> DataFrame:
+    """Per book with a value in the field, ``tokens`` with each term once per doubling of its count.
+
+    So repeats count, but a very long text neither outweighs the others nor makes a huge row.
+    """
+    term = F.explode_outer("terms").alias("term")
+    repeated = F.array_repeat("term", F.floor(F.log2("count") + 1).cast("int"))
+    return (
+        index.passages.where((F.col("field") == field) & (F.size("values") > 0))
+        .select("book_id", term)
+        .groupBy("book_id", "term")
+        .count()
+        .groupBy("book_id")
+        .agg(F.array_compact(F.flatten(F.collect_list(repeated))).alias("tokens"))
+    )
+
+
+def _features(books: DataFrame, hashing: HashingTF) -> tuple[dict[int, str], Vector]:
+    """The name of each feature that occurs, and all features' weights."""
+    terms = books.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    commonest = (
+        hashing.transform(terms.groupBy("term").count().withColumn("tokens", F.array("term")))
+        .groupBy(F.unwrap_udt("counts")["indices"][0])
+        .agg(F.max(F.struct("count", "term")))
+        .collect()
     )
+    counts = np.zeros(hashing.getNumFeatures())
+    for number, (count, _) in commonest:
+        counts[number] = count
+    shares = np.maximum(counts / (books.count() + 1), COMMON_SHARE)
+    weights = (np.log(shares) / np.log(COMMON_SHARE)) ** 2
+    # Texts keep their mean length, however many of their terms are common.
+    scale = counts.sum() / (counts @ weights) if commonest else 1
+    return {number: term for number, (_, term) in commonest}, Vectors.dense(weights * scale)

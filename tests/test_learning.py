@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import permutations
 from random import Random
-from statistics import mean
+from statistics import mean, median
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
+from entityforge.functions.text import terms
+from entityforge.learning import classifiers
 from entityforge.learning.classifiers import classify, genre_examples
 from entityforge.learning.ranking import learn_scores
 from entityforge.learning.topics import topic_mixes
@@ -103,5 +106,44 @@ def test_planted_topics_are_found(spark, tmp_path):
 
 def test_each_books_topic_shares_sum_to_one(spark, samples):
     mixes = learning.description_topics(spark, str(samples / "sf0.001"))
+    described = load_table(spark, str(samples / "sf0.001"), "field_values").where(
+        (F.col("field") == v.DESCRIPTION) & F.col("value").isNotNull()
+    )
+    assert set(rows_of(mixes.select("book_id"))) == set(rows_of(described.select("book_id")))
+    mixes = mixes.join(described.where(F.size(terms("value")) > 0), "book_id", "left_semi")
     totals = [total for _, total in mixes.groupBy("book_id").sum("share").collect()]
     assert totals and totals == pytest.approx([1.0] * len(totals))
+
+
+def test_topics_are_found_where_every_term_is_common(spark, tmp_path):
+    random = Random(6)
+    texts = {
+        f"{theme}-{number}": " ".join(f"{theme}{random.randrange(10)}" for _ in range(12))
+        for theme in ("sea", "war")
+        for number in range(100)
+    }
+    index = index_of(spark, **{v.DESCRIPTION: texts | {"wordless": "..."}})
+    mixes = topic_mixes(index, str(tmp_path / "model"), n_topics=2)
+    leading = mixes.where("topic_rank = 1").collect()
+    assert len(leading) == len(texts)
+    assert all(term[:3] == row.book_id[:3] for row in leading for term in row.top_terms)
+    assert rows_of(mixes.where("book_id = 'wordless'")) == [("wordless", None, None, None, None)]
+
+
+def test_topic_training_sees_every_book_and_its_rarest_term(spark, tmp_path):
+    texts = {f"m.{number}": f"shared only{number}" for number in range(4000)}
+    topic_mixes(index_of(spark, **{v.DESCRIPTION: texts}), str(tmp_path / "model"), n_topics=2)
+    hashing, _, topics = PipelineModel.load(str(tmp_path / "model")).stages
+    weights = topics.topicsMatrix().toArray().sum(axis=1)
+    seen = {hashing.indexOf(text.split()[1]) for text in texts.values()}
+    assert topics.getSubsamplingRate() == 1
+    assert weights[list(seen)].min() > median(weights)
+
+
+def test_many_labels_share_a_model_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_WEIGHTS", 100_000)
+    rows = [(f"g{number}", [f"a{number}", f"b{number}"]) for number in range(50)]
+    examples = [("m", label, held, tokens) for label, tokens in rows for held in (False, True)]
+    found = classify(frame(spark, examples, EXAMPLES), str(tmp_path / "model"))
+    assert found.where("predicted != label").isEmpty()
+    assert PipelineModel.load(str(tmp_path / "model")).stages[-2].theta.values.size == 100_000
