@@ -1,19 +1,19 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every iteration's result is written to the shared folder, so plans stay short and a lost executor
-costs part of one iteration. Messages to a hub are combined before the shuffle, and joins on a
-hub's edges are split.
+costs part of one iteration. It is freed once the next is written. Messages to a hub are combined
+before the shuffle, and joins on a hub's edges are split.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from entityforge.plans.joins import skew_join, union_all
-from entityforge.plans.scratch import materialize
+from entityforge.plans.joins import skew_join
+from entityforge.plans.scratch import discard, materialize, supersede
 
 _STEPS_PER_PLAN = 5
 
@@ -56,20 +56,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     def simplified(links: DataFrame) -> DataFrame:
         ends = ("source", "target")
         proper = links.where("source != target").select(F.least(*ends), F.greatest(*ends))
-        return materialize(proper.toDF(*ends).distinct())
+        return proper.toDF(*ends).distinct()
 
     merges = [nodes.select("node", F.col("node").alias("leader"))]
-    edges = simplified(edges)
+    edges = materialize(simplified(edges))
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges = simplified(_renamed(_renamed(edges, "source", leaders), "target", leaders))
+        merged = _renamed(_renamed(edges, "source", leaders), "target", leaders)
+        edges = supersede(edges, simplified(merged))
 
-    roots = merges.pop()
-    for step, leaders in enumerate(reversed(merges), start=1):
+    *earlier, roots = merges
+    for step, leaders in enumerate(reversed(earlier), start=1):
         roots = _renamed(leaders, "leader", roots)
-        if step % _STEPS_PER_PLAN == 0 or step == len(merges):
+        if step % _STEPS_PER_PLAN == 0 or step == len(earlier):
             roots = materialize(roots)
+    discard(edges, *merges[1:])
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -95,7 +97,7 @@ def follow_chains(successors: DataFrame) -> DataFrame:
             F.col("hops") + F.coalesce("further_hops", F.lit(0)),
             F.coalesce("further_done", F.lit(True)),
         )
-        chains = materialize(chains.where("is_done").union(advanced))
+        chains = supersede(chains, chains.where("is_done").union(advanced))
         n_open, n_open_before = chains.where("NOT is_done").count(), n_open
     known = (F.when(F.col("is_done"), F.col(name)).alias(name) for name in ("end", "hops"))
     return chains.select("node", *known)
@@ -130,10 +132,9 @@ def breadth_first(
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, rank, in_degree, out_degree)``; nodes without outgoing edges share with everyone.
 
-    Repeated edges count once and self-links not at all. The total rank of the nodes without
-    outgoing edges is carried by one extra node, the pool, which receives a copy of all that flows
-    into them. That makes an iteration a single join and sum, with no value fetched in between, and
-    lets several iterations share one plan and one shuffle of the edges.
+    Repeated edges count once and self-links not at all. Whatever rank does not flow along an edge,
+    by damping or for want of one, is shared evenly. So it is a single number, known from the total
+    that did flow, and only nodes with incoming edges need a row between iterations.
     """
     edges = materialize(edges.where("source != target").distinct())
     nodes = materialize(
@@ -142,37 +143,25 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         .agg(F.sum("end").alias("in_degree"), F.sum(1 - F.col("end")).alias("out_degree"))
         .withColumn("number", F.monotonically_increasing_id())
     )
-    is_sink = F.col("out_degree") == 0
-    n_nodes, n_sinks = nodes.agg(F.count("*"), F.count_if(is_sink)).first()
-    share = 1 / max(n_nodes, 1)
-    pool = F.lit(-1).cast("bigint")
-
     senders = nodes.select(F.col("node").alias("source"), "number", "out_degree")
-    receivers = nodes.select(
-        F.col("node").alias("target"), F.col("number").alias("to"), is_sink.alias("to_sink")
-    )
-    over_edges = skew_join(skew_join(edges, senders, "source"), receivers, "target").select(
-        "number", "to", "to_sink", (damping / F.col("out_degree")).alias("weight")
-    )
-    from_pool = receivers.withColumns({"number": pool, "weight": F.lit(damping * share)})
-    destinations = F.when(F.col("to_sink"), F.array("to", pool)).otherwise(F.array("to"))
-    flows = materialize(
-        union_all([over_edges, from_pool])
-        .withColumn("to", F.explode(destinations))
-        .groupBy("number", "to")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-    even = F.when(F.col("number") == pool, n_sinks * share).otherwise(share)
-    ranks = nodes.select("number").union(nodes.sparkSession.range(1).select(pool))
-    ranks = ranks.withColumn("rank", even)
-    for iteration in range(1, iterations + 1):
-        ranks = (
-            skew_join(flows, ranks, "number")
+    receivers = nodes.select(F.col("node").alias("target"), F.col("number").alias("to"))
+    weight = (damping / F.col("out_degree")).alias("weight")
+    numbered = skew_join(skew_join(edges, senders, "source"), receivers, "target")
+    flows = supersede(edges, numbered.select("number", "to", weight))
+
+    n_nodes = nodes.count()
+    inflows = materialize(nodes.select("number", F.lit(0.0).alias("inflow")).limit(0))
+    rank = F.lit(1 / max(n_nodes, 1))
+    for _ in range(iterations if n_nodes else 0):
+        total = Observation()
+        received = (
+            skew_join(flows, inflows, "number", "left")
             .groupBy(F.col("to").alias("number"))
-            .agg(F.sum(F.col("rank") * F.col("weight")).alias("inflow"))
-            .select("number", ((1 - damping) * even + F.col("inflow")).alias("rank"))
+            .agg(F.sum(rank * F.col("weight")).alias("inflow"))
         )
-        if iteration % _STEPS_PER_PLAN == 0:
-            ranks = materialize(ranks)
-    return nodes.join(ranks, "number").select("node", "rank", "in_degree", "out_degree")
+        inflows = supersede(inflows, received.observe(total, F.sum("inflow").alias("flowed")))
+        rank = F.zeroifnull("inflow") + (1 - total.get["flowed"]) / n_nodes
+    discard(flows)
+    return nodes.join(inflows, "number", "left").select(
+        "node", rank.alias("rank"), "in_degree", "out_degree"
+    )

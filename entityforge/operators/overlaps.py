@@ -72,14 +72,35 @@ def edges_sharing_both(
     listed = skew_join(skew_join(first, crowded, "node", "left_anti"), second, "node")
     first, second = (skew_join(rows, crowded, "node", "left_semi") for rows in (first, second))
     tested = skew_join(listed.select("a", "b").distinct(), first, "a").join(second, ["node", "b"])
+    ties = star_edges(listed.unionByName(tested).select("node", combination))
+    return ties.union(_edges_among_crowded(first, second, crowded_above))
 
-    def crowded_neighbors(rows: DataFrame, key: str) -> DataFrame:
-        ends = (rows.withColumnRenamed("node", end) for end in ("source", "target"))
-        return skew_join(*ends, key).where("source < target").select("source", "target")
 
-    return star_edges(listed.unionByName(tested).select("node", combination)).union(
-        crowded_neighbors(first, "a").intersect(crowded_neighbors(second, "b"))
-    )
+def _edges_among_crowded(first: DataFrame, second: DataFrame, above: int) -> DataFrame:
+    """``edges_sharing_both`` for ``(node, a)`` and ``(node, b)``, linear in the number of nodes.
+
+    Members of a small group are paired, and tested for a common group of the other kind. A node
+    lists only its combinations of two large groups.
+    """
+
+    def sized(rows: DataFrame, key: str) -> DataFrame:
+        sizes = rows.groupBy(key).count().where("count > 1")
+        return materialize(skew_join(rows, sizes, key).select("node", key, "count"))
+
+    def ends(rows: DataFrame) -> list[DataFrame]:
+        return [rows.drop("count").withColumnRenamed("node", end) for end in ("source", "target")]
+
+    def through_small(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+        pairs = skew_join(*ends(rows.where(F.col("count") <= above)), key).where("source < target")
+        of_source, of_target = ends(other)
+        tried = skew_join(of_source, pairs.drop(key).distinct(), "source")
+        return tried.join(of_target, ["target", other_key]).select("source", "target")
+
+    first, second = sized(first, "a"), sized(second, "b")
+    large = (rows.where(F.col("count") > above).drop("count") for rows in (first, second))
+    combinations = skew_join(*large, "node").select("node", F.struct("a", "b").alias("group"))
+    small = through_small(first, "a", second, "b"), through_small(second, "b", first, "a")
+    return union_all([star_edges(combinations), *small])
 
 
 def _crowded(key: str, left: DataFrame, right: DataFrame, above: int) -> DataFrame:

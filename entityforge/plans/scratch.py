@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. It lasts until the application or ``scratch_scope`` ends."""
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
     folder = _scope_folder.get()
     if folder is None:
         parent = shared_folder(spark)
         if parent not in _application_folders:
             _application_folders[parent] = TemporaryFolder(spark, parent)
         folder = _application_folders[parent]
-    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+    return folder
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder. It lasts until the application or ``scratch_scope`` ends."""
+    return _current_folder(spark).new_child(purpose)[0]
 
 
 @contextmanager
@@ -64,6 +69,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     The scan belongs to the session ``reader``, by default that of the rows.
     """
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "table")
+    path, remove = _current_folder(spark).new_child("table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removers[table] = remove
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _removers.pop(table)()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and then discard the state before it."""
+    following = materialize(rows)
+    discard(table)
+    return following

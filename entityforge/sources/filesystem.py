@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,11 @@ class TemporaryFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def new_child(self, purpose: str) -> tuple[str, Callable[[], object]]:
+        """An unused path in the folder, and a function that removes what was written there."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        return f"{self.path}/{name}", lambda: self._fs.delete(self._path.suffix(f"/{name}"), True)
+
     def remove(self) -> None:
         """Remove the folder and its content now."""
         self._fs.delete(self._path, True)

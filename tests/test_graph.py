@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from entityforge.operators import graph, overlaps
+from entityforge.plans.scratch import scratch_path, scratch_scope
 from tests.building import frame, rows_of
 
 
@@ -67,6 +69,23 @@ def test_nodes_sharing_both_groups_are_connected_wherever_crowding_begins(spark,
     assert tied and components(found.collect()) == components(tied)
 
 
+def test_crowded_nodes_with_one_common_group_get_a_linear_number_of_edges(spark):
+    own = "explode(array(-1L, 4 * id, 4 * id + 1, 4 * id + 2)) AS group"
+    groups = spark.range(50_000).selectExpr("id AS node", own)
+    edges = overlaps.edges_sharing_both(groups, groups, crowded_above=2)
+    assert rows_of(edges.groupBy("target").count()) == [(0, 50_000)]
+
+
+def test_loops_free_the_tables_of_past_iterations(spark):
+    chain = spark.range(200).selectExpr("id AS source", "id + 1 AS target")
+    with scratch_scope(spark):
+        folder = Path(scratch_path(spark, "probe").removeprefix("file://")).parent
+        graph.connected_components(spark.range(201).toDF("node"), chain)
+        graph.follow_chains(chain.toDF("node", "next"))
+        graph.pagerank(chain, iterations=4)
+        assert len(list(folder.iterdir())) == 4
+
+
 def test_long_chains_end_and_cycles_do_not(spark):
     cyclic = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -2)]
     successors = frame(spark, [(n, n + 1) for n in range(1000)] + cyclic, "node int, next int")
