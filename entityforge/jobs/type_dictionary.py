@@ -7,26 +7,37 @@ from pyspark.sql import functions as F
 
 from entityforge.jobs.dump import stage_triples
 from entityforge.operators.type_dictionary import (
+    LONG_IRI_START,
     dictionary_entries,
     require_pattern,
     search_entries,
 )
+from entityforge.plans.scratch import scratch_scope
 from entityforge.sources.filesystem import require_vacant
 from entityforge.sources.outputs import JobResult, quarantine_beside, read_records, write_records
 from entityforge.vocabulary import AUTHOR, BOOK, NAMESPACE
 
-DICTIONARY_SCHEMA = "entity_id string, properties map<string,array<string>>, entity_type string"
+DICTIONARY_SCHEMA = (
+    "entity_id string, properties map<string,array<string>>, "
+    "name string, description string, works array<string>, entity_type string"
+)
 
 
-def build_dictionary(dump: DataFrame, output_path: str, namespace: str = NAMESPACE) -> JobResult:
+def build_dictionary(
+    dump: DataFrame, output_path: str, namespace: str = NAMESPACE, iri_start: str = LONG_IRI_START
+) -> JobResult:
     """Write the dictionary as JSON, one folder per type and one entity per line.
 
     ``dump`` has ``line_no`` and ``line``, as ``read_ordered_lines`` gives them for text files.
+    ``iri_start`` is a regular expression for what to cut from IRIs outside the namespace.
     """
-    require_vacant(dump.sparkSession, output_path)
-    triples, quarantine = stage_triples(dump, quarantine_beside(output_path), namespace=namespace)
-    write_records(dictionary_entries(triples), output_path, partition_by=["entity_type"])
-    return JobResult(read_dictionary(dump.sparkSession, output_path), quarantine)
+    spark = dump.sparkSession
+    require_vacant(spark, output_path)
+    with scratch_scope(spark):
+        triples, quarantine = stage_triples(dump, quarantine_beside(output_path), None, namespace)
+        entries = dictionary_entries(triples, iri_start=iri_start)
+        write_records(entries, output_path, partition_by=["entity_type"])
+    return JobResult(read_dictionary(spark, output_path), quarantine)
 
 
 def read_dictionary(spark: SparkSession, dictionary_path: str) -> DataFrame:
@@ -56,8 +67,9 @@ def search_dump(
     book_name: str | None = None,
     author_name: str | None = None,
     namespace: str = NAMESPACE,
+    iri_start: str = LONG_IRI_START,
 ) -> DataFrame:
     """Build a dump's dictionary and search it. Without a pattern, nothing is built."""
     require_pattern(book_name, author_name)
-    build_dictionary(dump, dictionary_path, namespace)
+    build_dictionary(dump, dictionary_path, namespace, iri_start)
     return search_dictionary(dump.sparkSession, dictionary_path, book_name, author_name)

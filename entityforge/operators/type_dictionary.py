@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
-from entityforge.functions.arrays import sorted_map
+from entityforge.functions.arrays import sorted_map, sorted_set
 from entityforge.functions.patterns import anywhere
-from entityforge.functions.triples import is_link, links_by
+from entityforge.functions.triples import is_link, is_text_of, links_by
 from entityforge.operators.name_search import attach_books
 from entityforge.plans.joins import skew_join, union_all
 
@@ -16,7 +16,8 @@ from entityforge.plans.joins import skew_join, union_all
 LONG_IRI_START = r"\A(?:http://rdf\.graph\.example/|http://std\.example/[0-9]*/[0-9]*/[0-9]*-*)"
 SCHEMA_PATH = r"type\.\w+\."
 
-_ENGLISH_ITEM = rf'(?s)\A"(.+)"@{v.ENGLISH}\z'
+# The columns that hold an entity's first non-empty English text of a predicate.
+_TEXTS = {"name": v.NAME, "description": v.DESCRIPTION}
 
 
 def short_predicate(predicate: Column) -> Column:
@@ -27,12 +28,17 @@ def short_predicate(predicate: Column) -> Column:
 def dictionary_entries(
     triples: DataFrame, type_marker: str = "book", iri_start: str = LONG_IRI_START
 ) -> DataFrame:
-    """``(entity_id, properties, entity_type)`` for each type that contains ``type_marker``.
+    """One entry per entity and ``entity_type`` that contains ``type_marker``.
 
-    ``triples`` needs a ``line_no``: each property lists its items in that order, repeats kept.
-    An entity's lines need not be adjacent.
+    ``triples`` needs a ``line_no``: ``properties`` lists each one's items in that order, repeats
+    kept. An entity's lines need not be adjacent. That display form merges predicates and hides what
+    is a link, so searches use the exact ``name``, ``description`` and ``works`` stored beside it.
     """
 
+    def numbered_text(predicate: str) -> Column:
+        is_text = is_text_of(predicate) & (F.col("object") != "")
+        return F.when(is_text, F.struct("line_no", "object"))
+
     def short(iri: str) -> Column:
         return F.regexp_replace(iri, iri_start, "")
 
@@ -52,28 +58,27 @@ def dictionary_entries(
         short("subject").alias("entity_id"),
         short_predicate(short("predicate")).alias("property"),
         F.struct("line_no", item.alias("item")).alias("numbered"),
+        *(numbered_text(predicate).alias(column) for column, predicate in _TEXTS.items()),
+        F.when(links_by(v.WORKS_WRITTEN), item).alias("work"),
     )
     entities = (
         skew_join(items, types.select("entity_id").distinct(), "entity_id", "left_semi")
         .groupBy("entity_id", "property")
-        .agg(F.sort_array(F.collect_list("numbered"))["item"].alias("items"))
+        .agg(
+            F.sort_array(F.collect_list("numbered"))["item"].alias("items"),
+            *(F.min(column).alias(column) for column in _TEXTS),
+            sorted_set("work").alias("works"),
+        )
         .groupBy("entity_id")
-        .agg(sorted_map("property", "items").alias("properties"))
+        .agg(
+            sorted_map("property", "items").alias("properties"),
+            *(F.min(column)["object"].alias(column) for column in _TEXTS),
+            F.flatten(F.collect_list("works")).alias("works"),
+        )
     )
     return entities.join(types, "entity_id")
 
 
-def items_of(predicate: str) -> Column:
-    """A dictionary entry's items for a predicate; null if it has none."""
-    return F.try_element_at("properties", short_predicate(F.lit(predicate)))
-
-
-def first_english(items: Column) -> Column:
-    """The text of the first non-empty English item; null if there is none."""
-    english = F.filter(items, lambda item: item.rlike(_ENGLISH_ITEM))
-    return F.regexp_extract(F.get(english, 0), _ENGLISH_ITEM, 1)
-
-
 def require_pattern(book_name: str | None, author_name: str | None) -> None:
     """Refuse a search that looks for nothing."""
     if not book_name and not author_name:
@@ -95,15 +100,9 @@ def search_entries(
     def matching(rows: DataFrame, column: str, pattern: str | None) -> DataFrame:
         return rows.where(F.regexp_like(column, anywhere(F.lit(pattern or None))))
 
-    books = book_entries.select(
-        F.col("entity_id").alias("book_id"),
-        first_english(items_of(v.NAME)).alias("name"),
-        first_english(items_of(v.DESCRIPTION)).alias("description"),
-    )
-    authors = author_entries.withColumn("author", first_english(items_of(v.NAME)))
-    linked = F.filter(items_of(v.WORKS_WRITTEN), lambda item: ~item.startswith('"'))
-    works = matching(authors, "author", author_name).select(
-        F.col("entity_id").alias("author_id"), "author", F.explode(linked).alias("book_id")
+    books = book_entries.select(F.col("entity_id").alias("book_id"), *_TEXTS)
+    works = matching(author_entries, "name", author_name).selectExpr(
+        "entity_id AS author_id", "name AS author", "explode(works) AS book_id"
     )
     return union_all(
         [
