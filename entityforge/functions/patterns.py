@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GRAM = r"[\p{L}\p{N}]{3}"
-# Three plain characters at the start of a pattern, unless a quantifier makes the last optional.
-_LEADING_GRAM = rf"\A(?:\^|\.[*+?]?)*+({_GRAM})(?![?*{{]|\\Q)"
+from entityforge.functions.arrays import let
+
+# A gram is up to three letters or numbers. Before them, ^ stands for the start of a text.
+GRAM_LENGTH = 3
+_START = "^"
+_ESCAPE_OR_CLASS = r"\\[\p{Punct} dDsSwWbBAzZnrt]|\[\^?+[^\[\]\\]++\]"
+# Patterns with flags, look-arounds, quoting or nested classes are not looked into.
+_UNDERSTOOD = rf"\A(?:[^\\\[(]++|{_ESCAPE_OR_CLASS}|\((?:\?:|(?!\?)))*+\z"
+# Rewrites, in this order, that leave only alternatives of required literals between other signs.
+_LITERALS_ONLY = (
+    (_ESCAPE_OR_CLASS, "."),
+    (r"\(\?:", "("),
+    (r"\{0++(?:,[0-9]*+)?+\}", "*"),
+    (r"\{[^}]*+\}", "+"),
+    (r"\A\^?+\(([^()]*+)\)\$?+\z", "$1"),
+    *[(r"\(([^()|]*+)\)(?![?*])|\([^()]*+\)", ".$1.")] * 3,
+    (r"(?s)\A.*[()].*", ""),
+    (r"[^|][?*]", "."),
+)
 # Everything up to the next dollar sign that is neither escaped nor inside brackets.
 _UP_TO_END_ANCHOR = r"(?s)\G((?:[^$\\\[]++|\\.|\[\^?+\]?+(?:[^\]\\]++|\\.)*+\])*+)\$"
 
@@ -33,11 +49,36 @@ def wildcard_as_regex(wildcard: Column) -> Column:
     return F.regexp_replace(F.translate(literal, "?", "."), r"\*+", ".*")
 
 
-def required_gram(pattern: Column) -> Column:
-    """Three characters that every match must contain, or the empty text if none is certain."""
-    return F.when(pattern.contains("|"), "").otherwise(F.regexp_extract(pattern, _LEADING_GRAM, 1))
+def required_grams(pattern: Column, from_start: bool = False) -> Column:
+    """Grams of which every match has at least one: that of each alternative's longest literal.
+
+    ``from_start`` says that a match must begin with the text. If an alternative has no literal,
+    the only gram is the start itself, which every text has.
+    """
+
+    def of_alternative(alternative: Column) -> Column:
+        anchored = F.concat(F.lit(_START if from_start else ""), alternative)
+        literals = F.regexp_extract_all(anchored, F.lit(r"\^?+[\p{L}\p{N}]++"), 0)
+        by_length = F.transform(literals, lambda text: F.struct(F.length(text), text.alias("text")))
+        longest = F.coalesce(F.array_max(by_length)["text"], F.lit(_START))
+        return F.right(longest, F.lit(GRAM_LENGTH))
+
+    def simplified(grams: Column) -> Column:
+        return F.when(F.array_contains(grams, _START), F.lit([_START])).otherwise(grams)
+
+    outline = F.when(pattern.rlike(_UNDERSTOOD), pattern).otherwise("")
+    for written, simpler in _LITERALS_ONLY:
+        outline = F.regexp_replace(outline, written, simpler)
+    return let(F.array_distinct(F.transform(F.split(outline, r"\|"), of_alternative)), simplified)
+
+
+def has_gram(text: Column, gram: Column) -> Column:
+    """Whether the gram is among the text's ``offered_grams``."""
+    return F.concat(F.lit(_START), text).contains(gram)
 
 
 def offered_grams(text: Column) -> Column:
-    """Every distinct value of ``required_gram`` that the text satisfies."""
-    return F.array_union(F.lit([""]), F.regexp_extract_all(text, F.lit(f"(?=({_GRAM}))"), 1))
+    """All distinct grams of a text."""
+    marked = F.concat(F.lit(_START), text)
+    grams = (rf"(?=([\^\p{{L}}\p{{N}}]{{{n}}}))" for n in range(1, GRAM_LENGTH + 1))
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(marked, F.lit(g), 1) for g in grams)))

@@ -11,13 +11,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.functions.patterns import is_valid_regex, offered_grams, required_gram
+from entityforge.functions.patterns import (
+    has_gram,
+    is_valid_regex,
+    offered_grams,
+    required_grams,
+    whole,
+)
 from entityforge.plans.joins import measured, skew_join
+from entityforge.plans.scratch import materialize
 
 MAX_EDITS = 2
 # Deletion keys are made from this many characters, which bounds their number for any word.
 _DELETION_WINDOW = 16
+_LONG_WORD = 64
 _STEM_LENGTH = 3
+_LAST_INITIAL = 384
 
 
 def is_usable(pattern: Column, form: Callable[[Column], Column]) -> Column:
@@ -34,35 +43,47 @@ def join_patterns(
 ) -> DataFrame:
     """Pair each row with the valid regular expressions (column ``pattern``) matching its ``text``.
 
-    ``form`` is ``anywhere`` or ``whole``. A pattern that starts with three plain characters is
-    tried only on the texts that contain them; any other has to be tried on each.
+    ``form`` is ``anywhere`` or ``whole``. Equal patterns are tried once, and only on the texts that
+    have a piece of one of their literals. A pattern without any literal has to be tried on each.
     """
-    pattern = F.col("pattern")
-    compiled = patterns.where(is_usable(pattern, form)).withColumns(
-        {"gram": required_gram(pattern), "pattern": form(pattern)}
+    pattern, content = F.col("pattern"), F.col(text)
+    usable = patterns.where(is_usable(pattern, form))
+    keyed = (
+        usable.select(*on, pattern)
+        .distinct()
+        .withColumns({"regex": form(pattern), "grams": required_grams(pattern, form is whole)})
+        .withColumn("gram", F.explode_outer("grams"))
     )
-    offered = texts.withColumn("gram", F.explode(offered_grams(F.col(text))))
-    return (
-        skew_join(offered, measured(compiled), [*on, "gram"])
-        .where(F.regexp_like(text, "pattern"))
-        .drop("gram", "pattern")
+    offered = texts.withColumn("gram", F.explode(offered_grams(content)))
+    first_shared = F.get(F.filter("grams", lambda gram: has_gram(content, gram)), 0)
+    matching = (
+        skew_join(offered, measured(materialize(keyed)), [*on, "gram"])
+        .where(F.regexp_like(content, "regex") & (F.col("gram") == first_shared))
+        .drop("gram", "grams", "regex")
     )
+    return skew_join(matching, usable, [*on, "pattern"]).drop("pattern")
 
 
 def join_ranges(dictionary: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair each ``(field, term)`` with the ranges ``(field, low, high)`` that include it.
 
     Bounds are inclusive and a null bound is open. Whatever lies between two bounds starts with
-    the characters that they share, and those are the key.
+    the characters that they share, and those are the key. Bounds that share none have a key for
+    each initial between them.
     """
     low, high, term = F.col("low"), F.col("high"), F.col("term")
-    lengths = range(_STEM_LENGTH, -1, -1)
+    lengths = range(_STEM_LENGTH, 0, -1)
     shared = [F.when(low.substr(1, n) == high.substr(1, n), low.substr(1, n)) for n in lengths]
-    stems = F.array_distinct(F.array(*(term.substr(1, n) for n in lengths)))
+    stem = F.coalesce(*shared, F.lit(""))
+    first, last = F.zeroifnull(_initial(low)), F.coalesce(_initial(high), F.lit(_LAST_INITIAL))
+    initials = F.transform(F.sequence(first, F.greatest(first, last)), lambda n: F.xxhash64(n))
+    wanted = F.when(stem != "", F.array(F.xxhash64(stem))).otherwise(initials)
+    stems = [term.substr(1, n) for n in lengths]
+    offered = F.array_distinct(F.array(*map(F.xxhash64, [*stems, _initial(term)])))
     return (
         skew_join(
-            dictionary.withColumn("stem", F.explode(stems)),
-            ranges.withColumn("stem", F.coalesce(*shared, F.lit(""))),
+            dictionary.withColumn("stem", F.explode(offered)),
+            measured(ranges.withColumn("stem", F.explode(wanted))),
             ["field", "stem"],
         )
         .where((low.isNull() | (low <= term)) & (high.isNull() | (term <= high)))
@@ -70,6 +91,13 @@ def join_ranges(dictionary: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def _initial(text: Column) -> Column:
+    """A number in the order of texts: one per first ASCII character, or per 256 of the others."""
+    code = F.ascii(text)
+    beyond_ascii = F.least(128 + F.shiftright(code, 8), F.lit(_LAST_INITIAL))
+    return F.when(code >= 128, beyond_ascii).otherwise(code)
+
+
 def _with_deletion_keys(rows: DataFrame, word: str, edits: Column) -> DataFrame:
     """One row per way of deleting up to ``edits`` characters, with the hash of what remains."""
 
@@ -92,17 +120,29 @@ def join_similar_words(dictionary: DataFrame, words: DataFrame) -> DataFrame:
     """Pair each ``(field, term)`` with the ``(field, word, max_edits)`` near it, adding ``edits``.
 
     Two words within k edits become equal after at most k deletions from each, and so do any
-    equally long openings of theirs. ``max_edits`` is at most ``MAX_EDITS``.
+    equally long openings of theirs. Beyond ``MAX_EDITS`` these keys would be too many, and a word
+    is compared with the terms whose length is near enough.
     """
-    edits = F.levenshtein("term", "word", MAX_EDITS)
-    return (
-        skew_join(
-            _with_deletion_keys(dictionary, "term", F.lit(MAX_EDITS)),
-            measured(_with_deletion_keys(words, "word", F.col("max_edits"))),
-            ["field", "deletion_key"],
-        )
-        .withColumn("edits", edits)
-        .where(F.col("edits").between(0, F.col("max_edits")))
-        .drop("deletion_key", "max_edits")
-        .distinct()
+    length, allowed = F.length("word"), F.col("max_edits")
+    near, far = words.where(allowed <= MAX_EDITS), words.where(allowed > MAX_EDITS)
+    pairs = skew_join(
+        _with_deletion_keys(dictionary, "term", F.lit(MAX_EDITS)),
+        measured(_with_deletion_keys(near, "word", allowed)),
+        ["field", "deletion_key"],
     )
+    pairs = pairs.drop("deletion_key").withColumn("edits", F.levenshtein("term", "word", MAX_EDITS))
+    if not far.isEmpty():
+        shortest, longest = F.greatest(length - allowed, F.lit(0)), length + allowed
+        classes = F.explode(F.sequence(_length_class(shortest), _length_class(longest)))
+        alike = skew_join(
+            dictionary.withColumn("class", _length_class(F.length("term"))),
+            measured(far.withColumn("class", classes)),
+            ["field", "class"],
+        )
+        alike = alike.drop("class").withColumn("edits", F.levenshtein("term", "word"))
+        pairs = pairs.unionByName(alike)
+    return pairs.where(F.col("edits").between(0, allowed)).drop("max_edits").distinct()
+
+
+def _length_class(length: Column) -> Column:
+    return F.least(length, F.lit(_LONG_WORD))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
-from entityforge.functions.patterns import anywhere
+from entityforge.functions.patterns import anywhere, required_grams, whole
 from entityforge.operators import keyword_search, word_scores
 from entityforge.operators.index import ValueIndex, only_terms
 from entityforge.operators.matching import join_patterns, join_ranges, join_similar_words
@@ -56,6 +56,7 @@ def test_splitting_fields_into_passages_changes_no_result(spark, odd_dir):
         ValueIndex.postings,
         lambda index: index.with_stored_fields(index.books(), {"names": v.NAME}),
         lambda index: keyword_search.phrase_snippets(index, searches),
+        lambda index: keyword_search.best_hits(index, searches).drop("score"),
     ):
         assert rows_of(result(split)) == rows_of(result(whole))
 
@@ -108,7 +109,7 @@ def test_similar_words_of_any_length_are_all_found(spark):
 
     stems = ["".join(random.choices("abé𝐀", k=n)) for n in (1, 2, 3, 8, 15, 16, 17, 18, 19, 40)]
     terms, words = ({mistyped(stem) for stem in stems * 15} for _ in range(2))
-    limits = {word: random.randrange(3) for word in sorted(words)}
+    limits = {word: random.randrange(5) for word in sorted(words)}
     found = join_similar_words(
         frame(spark, [("f", term) for term in terms], "field string, term string"),
         frame(
@@ -137,6 +138,46 @@ def test_patterns_match_the_same_texts_as_pythons(spark):
     }
 
 
+def test_patterns_are_keyed_by_a_literal_of_each_alternative(spark):
+    expected = {
+        "yy.*": ["^yy"],
+        "(up)?grade": ["ade"],
+        "qu.*ing": ["ing"],
+        "(chubreas|skasland)": ["eas", "and"],
+        ".*x[0-9]{2}": ["x"],
+        "abc|[a-z]+": ["^"],
+        "(?i)abc": ["^"],
+    }
+    patterns = frame(spark, [(pattern,) for pattern in expected], "pattern string")
+    keyed = patterns.select("*", required_grams(F.col("pattern"), from_start=True))
+    assert dict(keyed.collect()) == expected
+
+
+@pytest.mark.parametrize(("form", "matches"), [(anywhere, re.search), (whole, re.fullmatch)])
+def test_keys_lose_no_match_of_random_patterns(spark, form, matches):
+    random = Random(4)
+
+    def piece(depth: int) -> str:
+        is_group = depth and random.random() < 0.25
+        atom = f"({pattern(depth - 1)})" if is_group else random.choice([*"aabbc.", "[a|(]", r"\^"])
+        return atom + random.choice([""] * 8 + ["?", "*", "+", "{2}", "{0,2}", "+?"])
+
+    def pattern(depth: int) -> str:
+        lengths = random.choices([1, 2, 3, 4], k=random.choice([1, 1, 2]))
+        return "|".join("".join(piece(depth) for _ in range(length)) for length in lengths)
+
+    patterns = {random.choice(["", "^"]) + pattern(random.randrange(5)) for _ in range(400)}
+    texts = {"".join(random.choices("aabbc^ ", k=random.randrange(7))) for _ in range(300)}
+    found = join_patterns(
+        frame(spark, [(text,) for text in texts], "text string"),
+        "text",
+        frame(spark, [(p, p) for p in patterns], "name string, pattern string"),
+        form,
+    )
+    expected = [(text, p) for text, p in product(texts, patterns) if matches(p, text)]
+    assert sorted(rows_of(found)) == sorted(expected)
+
+
 def test_ranges_include_exactly_the_terms_between_their_bounds(spark):
     terms = ["1", "19", "195", "1950", "1959", "196", "2", "é", "ｚ", "𝐀"]
     ranges = list(product([None, "", *terms], repeat=2))
