@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from entityforge.jobs import catalog, dump, indexing, search, type_dictionary
 from entityforge.operators.query_strings import answer_query_strings
 from entityforge.operators.results import hits_as_json
+from entityforge.operators.type_dictionary import LONG_IRI_START
 from entityforge.plans.scratch import materialize
 from entityforge.session import build_session
-from entityforge.sources.index_store import IndexStore
+from entityforge.sources.index_store import POSTINGS, IndexStore
 from entityforge.sources.lines import read_ordered_lines
 from entityforge.sources.outputs import read_records, write_records
 from entityforge.sources.record_files import read_record_lines
+from entityforge.sources.store import Store
 from entityforge.sources.tables import SCHEMAS
+from entityforge.sources.triple_store import TripleStore
 from entityforge.vocabulary import NAMESPACE
 
 
@@ -31,6 +34,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     dump.load_dump(spark, args.dump, args.store, args.namespace)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a triple store's graph with retired ids replaced and one-sided links completed."""
+    dump.repair_graph(TripleStore(spark, args.store).triples(), args.output)
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Build the nested book catalog of a dump."""
     catalog.build_catalog(spark, args.dump, args.output, args.namespace)
@@ -46,10 +54,15 @@ def _records(spark: SparkSession, args: Namespace) -> None:
     catalog.export_record_files(catalog.read_catalog(spark, args.catalog), args.output)
 
 
+def _legacy_records(spark: SparkSession, args: Namespace) -> None:
+    """Build the catalog of a dump as record files in the older literal form."""
+    catalog.export_legacy_records(spark, args.dump, args.output, args.namespace)
+
+
 def _dictionary(spark: SparkSession, args: Namespace) -> None:
     """Build the type dictionary of a dump."""
     lines = read_ordered_lines(spark, args.dump)
-    type_dictionary.build_dictionary(lines, args.output, args.namespace)
+    type_dictionary.build_dictionary(lines, args.output, args.namespace, args.iri_start)
 
 
 def _find(spark: SparkSession, args: Namespace) -> None:
@@ -68,6 +81,17 @@ def _index_legacy(spark: SparkSession, args: Namespace) -> None:
     indexing.index_legacy_records(read_record_lines(spark, args.records), args.index)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the batches of an index, triple store or stored catalog, dropping replaced rows."""
+    store = Store(spark, args.store)
+    if not store.exists():
+        raise FileNotFoundError(f"{args.store} holds no store")
+    if POSTINGS in store.snapshot().batches:
+        indexing.compact_index(spark, args.store)
+    else:
+        store.compact()
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Print the best hits of one search in the classic query syntax, one JSON object per line."""
     index = IndexStore(spark, args.index).open()
@@ -112,16 +136,22 @@ def _parser() -> ArgumentParser:
 
     add("validate", _validate, "dump", "output")
     add("load", _load, "dump", "store")
+    add("repair", _repair, "store", "output")
     add("catalog", _catalog, "dump", "output")
     add("display-catalog", _display_catalog, "dump", "output")
     add("records", _records, "catalog", "output")
-    add("dictionary", _dictionary, "dump", "output")
+    add("legacy-records", _legacy_records, "dump", "output")
+    dictionary = add("dictionary", _dictionary, "dump", "output")
+    dictionary.add_argument(
+        "--iri-start", default=LONG_IRI_START, help="regular expression to cut from other IRIs"
+    )
     find = add("find", _find, "dictionary", "output")
     find.add_argument("--book", help="regular expression for the book's English name")
     find.add_argument("--author", help="regular expression for the author's English name")
     index = add("index", _index, "records", "index")
     index.add_argument("--numbered", action="store_true", help="lines start with a number and tab")
     add("index-legacy", _index_legacy, "records", "index")
+    add("compact", _compact, "store")
     add("search", _search, "index", "field", "text")
     add("search-batch", _search_batch, "records", "index", "searches", "output")
     add("chain", _chain, "dump", "searches", "work")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entityforge.functions.arrays import flat_map, let, pair
+from entityforge.functions.arrays import bracketed, flat_map, let, pair
 from entityforge.functions.records import ENGLISH_SUFFIX, field_pairs
 from entityforge.functions.text import unescaped, unwrapped
 
@@ -28,9 +28,14 @@ _NAME_LIST = rf"(?s)\A\[(?:.*{ENGLISH_SUFFIX})?\]\z"
 # Rewrites, in this order, that turn the format's escapes into JSON's.
 _AS_JSON = (("\\\\", "\\u005c"), ("\\x", "\\u00"), ('"', '\\"'))
 
+# The characters that are written with a letter or doubled, and those written by their number.
+_NAMED_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"))
+_UNPRINTABLE = r"[[\p{C}\p{Z}]&&[\x00-\x1f\x21-\x{ffff}]]"
+_EMPTY_EDITION = "['None':[]]"
 
-def _decoded(quoted: Column) -> Column:
-    text = unwrapped(quoted)
+
+def _decoded(string: Column) -> Column:
+    text = unwrapped(string)
     for old, new in _AS_JSON:
         text = F.replace(text, F.lit(old), F.lit(new))
     return let(text, unescaped)
@@ -68,3 +73,43 @@ def flattened_names(item: Column) -> Column:
     """The names in ``[A@en, B@en]``, tags kept; else null. A comma inside a name splits nothing."""
     names = F.split(unwrapped(item), f"(?<={ENGLISH_SUFFIX}), ")
     return F.when(item.rlike(_NAME_LIST), F.array_remove(names, ""))
+
+
+def quoted(text: Column) -> Column:
+    """A text as a string of the format: in single quotes, unless it holds only single ones."""
+
+    def by_number(piece: Column) -> Column:
+        code = F.ascii(piece)
+        escape = F.printf(F.when(code <= 0xFF, "\\x%02x").otherwise("\\u%04x"), code)
+        starts_unprintable = F.substring(piece, 1, 1).rlike(_UNPRINTABLE)
+        return F.when(starts_unprintable, F.overlay(piece, escape, 1, 1)).otherwise(piece)
+
+    def enclosed(escaped: Column) -> Column:
+        needs_double = escaped.contains("'") & ~escaped.contains('"')
+        single = F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'"))
+        return F.when(needs_double, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(single)
+
+    for character, escape in _NAMED_ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).(?:[ -~]++|(?!{_UNPRINTABLE}).)*+"), 0)
+    return let(F.array_join(F.transform(pieces, by_number), ""), enclosed)
+
+
+def _written_properties(properties: Column, colon: str) -> Column:
+    def written(entry: Column) -> Column:
+        items = bracketed(F.transform(entry["value"], quoted))
+        return F.concat(quoted(entry["key"]), F.lit(colon), items)
+
+    return F.transform(properties, written)
+
+
+def edition_as_item(properties: Column) -> Column:
+    """The inverse of ``flattened_edition``, for ``(property, values)`` pairs."""
+    item = bracketed(_written_properties(properties, ":"))
+    return F.when(F.size(properties) > 0, item).otherwise(_EMPTY_EDITION)
+
+
+def legacy_line(book_id: Column, properties: Column) -> Column:
+    """The inverse of ``parsed_legacy_record``, for ``(property, items)`` pairs."""
+    body = F.array_join(_written_properties(properties, ": "), ", ")
+    return F.concat(F.lit("{"), quoted(book_id), F.lit(": {"), body, F.lit("}}"))

@@ -1,43 +1,96 @@
 """The record format: one JSON object ``{book id: {property: [item, ...]}}`` per line.
 
 An item is a text, a list of names, or an edition (an object from properties to lists of texts).
+Patterns take a line apart. Spark's JSON readers either cannot tell such mixed items apart, or give
+up on very long texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entityforge.functions.arrays import flat_map, pair
-from entityforge.functions.text import cut_bytes
+from entityforge.functions.arrays import flat_map, let, pair
+from entityforge.functions.text import cut_bytes, unescaped, unwrapped
 from entityforge.vocabulary import ENGLISH, ID_FIELD
 
 ENGLISH_SUFFIX = f"@{ENGLISH}"
 
 _SPACE = r"[ \t\r\n]*+"
-_TEXT = r'"(?:[^"\\]+|\\.)*+"'
+_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
 _KEY = rf"{_TEXT}{_SPACE}:{_SPACE}"
+# Finds the texts of a valid line faster than the strict pattern.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _separated(element: str) -> str:
+    return rf"{_SPACE}(?:(?:{element}){_SPACE}(?:,{_SPACE}(?![\]}}])|(?=[\]}}])))*+"
 
 
 def _list_of(element: str) -> str:
-    return rf"\[(?:[\s,]+|{element})*+\]"
+    return rf"\[{_separated(element)}\]"
 
 
 def _object_of(value: str) -> str:
-    return rf"\{{(?:[\s,]+|{_KEY}{value})*+\}}"
+    return rf"\{{{_separated(_KEY + value)}\}}"
 
 
 _ITEM = f"{_TEXT}|{_list_of(_TEXT)}|{_object_of(_list_of(_TEXT))}"
 _RECORD = rf"\A{_SPACE}\{{{_SPACE}{_KEY}{_object_of(_list_of(_ITEM))}{_SPACE}\}}{_SPACE}\z"
 
+_FLAT = rf'[^"\[\]]++|{_QUOTED}'
+# A key with its list; or the book's id, which has none.
+_MEMBER = rf"{_QUOTED}(?:{_SPACE}:{_SPACE}\[(?:{_FLAT}|\[(?:{_FLAT})*+\])*+\])?+"
+_TEXT_OR_EDITION = rf'{_QUOTED}|\{{(?:[^"}}]++|{_QUOTED})*+\}}'
+
+
+def _decoded(quoted: Column) -> Column:
+    return let(unwrapped(quoted), unescaped)
+
+
+def _rest(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
+
+
+def _pairs_of_members(members: Column, pairs_of: Callable[[Column, Column], Column]) -> Column:
+    """What ``pairs_of(key, item)`` gives for all members' items; null if a key is repeated."""
+
+    def of_member(parts: Column) -> Column:
+        return let(
+            _decoded(parts[0]),
+            lambda key: pair(key, flat_map(_rest(parts), lambda item: pairs_of(key, item))),
+        )
+
+    def unless_repeated(read: Column) -> Column:
+        is_unique = F.size(F.array_distinct(read["key"])) == F.size(read)
+        return F.when(is_unique, F.flatten(read["value"]))
+
+    parts = F.transform(members, lambda m: F.regexp_extract_all(m, F.lit(_TEXT_OR_EDITION), 0))
+    return let(F.transform(parts, of_member), unless_repeated)
+
 
 def parsed_record(line: Column) -> Column:
-    """A one-entry map from book id to properties; null unless the line is a valid record.
+    """A one-entry map from book id to ``(field, text)`` pairs; null unless the line is valid."""
+
+    def members(written: Column) -> Column:
+        return F.regexp_extract_all(written, F.lit(_MEMBER), 0)
+
+    def of_text(field: Column, text: Column) -> Column:
+        return F.array(pair(field, _decoded(text)))
+
+    def of_item(field: Column, item: Column) -> Column:
+        edition = lifted_pairs(field, _pairs_of_members(members(item), of_text))
+        return F.when(item.startswith("{"), edition).otherwise(of_text(field, item))
+
+    def of_record(found: Column) -> Column:
+        return let(
+            _pairs_of_members(_rest(found), of_item),
+            lambda pairs: F.when(pairs.isNotNull(), F.create_map(_decoded(found[0]), pairs)),
+        )
 
-    The pattern checks the nesting. The JSON reader checks the syntax and refuses repeated keys.
-    """
-    record = F.when(line.rlike(_RECORD), F.try_parse_json(line))
-    return record.try_cast("map<string,map<string,array<variant>>>")
+    return F.when(line.rlike(_RECORD), let(members(line), of_record))
 
 
 def field_pairs(field: Column, texts: Column) -> Column:
@@ -50,23 +103,6 @@ def lifted_pairs(field: Column, edition_pairs: Column) -> Column:
     return flat_map(edition_pairs, lambda own: F.array(own, pair(field, own["value"])))
 
 
-def record_pairs(properties: Column) -> Column:
-    """All ``(field, text)`` pairs of a parsed record's properties."""
-
-    def of_item(field: Column, item: Column) -> Column:
-        edition = F.map_entries(item.try_cast("map<string,array<string>>"))
-        return F.coalesce(
-            lifted_pairs(field, flat_map(edition, lambda e: field_pairs(e["key"], e["value"]))),
-            field_pairs(field, item.try_cast("array<string>")),
-            F.array(pair(field, item.cast("string"))),
-        )
-
-    return flat_map(
-        F.map_entries(properties),
-        lambda entry: flat_map(entry["value"], lambda item: of_item(entry["key"], item)),
-    )
-
-
 def untagged(pairs: Column) -> Column:
     """The pairs with exactly one final ``@en`` cut from each text that has it."""
 

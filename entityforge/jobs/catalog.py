@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entityforge.functions.legacy import legacy_line, parsed_legacy_record
 from entityforge.jobs.dump import stage_triples
 from entityforge.operators import catalog
 from entityforge.operators.changes import (
@@ -13,12 +14,25 @@ from entityforge.operators.changes import (
     last_changes,
     subgraph_after,
 )
-from entityforge.operators.records import catalog_as_record_lines
-from entityforge.plans.scratch import materialize
+from entityforge.operators.index import BookIndex
+from entityforge.operators.records import (
+    books_from_catalog,
+    catalog_as_legacy_items,
+    catalog_as_record_lines,
+)
+from entityforge.plans.checksums import checksum
+from entityforge.plans.scratch import materialize, scratch_scope
 from entityforge.sources.filesystem import require_vacant
+from entityforge.sources.index_store import IndexStore
 from entityforge.sources.lines import read_lines, write_lines
-from entityforge.sources.outputs import JobResult, quarantine_beside, read_records, write_records
-from entityforge.sources.store import Store
+from entityforge.sources.outputs import (
+    JobResult,
+    Quarantine,
+    quarantine_beside,
+    read_records,
+    write_records,
+)
+from entityforge.sources.store import RETIRED, Store
 from entityforge.vocabulary import NAMESPACE
 
 CATALOG_TABLE = "books"
@@ -33,13 +47,9 @@ def build_catalog(
 ) -> JobResult:
     """Turn dump files into a new folder of nested records, one book per line or Parquet row."""
     require_vacant(spark, output_path)
-    triples, quarantine = stage_triples(
-        read_lines(spark, dump_path),
-        quarantine_beside(output_path),
-        catalog.matters_to_catalog(),
-        namespace,
-    )
-    write_records(catalog.book_records(triples), output_path, file_format)
+    with scratch_scope(spark):
+        triples, quarantine = _stage(spark, dump_path, output_path, namespace)
+        write_records(catalog.book_records(triples), output_path, file_format)
     return JobResult(read_catalog(spark, output_path, file_format), quarantine)
 
 
@@ -61,15 +71,11 @@ def export_display_catalog(
     parallel, and that last task only streams finished lines to storage.
     """
     require_vacant(spark, output_path)
-    triples, quarantine = stage_triples(
-        read_lines(spark, dump_path),
-        quarantine_beside(output_path),
-        catalog.matters_to_catalog(loose=True),
-        namespace,
-    )
-    records = catalog.display_records(triples)
-    lines = records.select(F.to_json(F.struct("*")).alias("line"))
-    write_lines(lines.repartition(1) if single_file else lines, output_path)
+    with scratch_scope(spark):
+        triples, quarantine = _stage(spark, dump_path, output_path, namespace, loose=True)
+        records = catalog.display_records(triples)
+        lines = records.select(F.to_json(F.struct("*")).alias("line"))
+        write_lines(lines.repartition(1) if single_file else lines, output_path)
     return JobResult(read_records(spark, output_path, records.schema), quarantine)
 
 
@@ -80,6 +86,27 @@ def export_record_files(books: DataFrame, output_path: str) -> DataFrame:
     return read_lines(books.sparkSession, output_path).select("line")
 
 
+def export_legacy_records(
+    spark: SparkSession, dump_path: str, output_path: str, namespace: str = NAMESPACE
+) -> JobResult:
+    """Turn dump files into text files in the older literal form, one book per line.
+
+    The files are read back as an import reads them, and must give the same items. The result's
+    rows are ``(book_id, line)``.
+    """
+    require_vacant(spark, output_path)
+    with scratch_scope(spark):
+        triples, quarantine = _stage(spark, dump_path, output_path, namespace)
+        items = materialize(catalog_as_legacy_items(catalog.book_records(triples)))
+        line = legacy_line(F.col("book_id"), F.col("properties"))
+        write_lines(items.select(line.alias("line")), output_path)
+        record = F.explode(parsed_legacy_record(F.col("line"))).alias("book_id", "properties")
+        written = read_lines(spark, output_path).select(record, "line")
+        if checksum(written.drop("line")) != checksum(items):
+            raise OSError(f"The records in {output_path} do not read back as they were written")
+    return JobResult(written.drop("properties"), quarantine)
+
+
 def store_catalog(triples: DataFrame, store_path: str) -> None:
     """Build a graph's whole catalog into a store that ``refresh_catalog`` can update."""
     with Store(triples.sparkSession, store_path).commit(replace=True) as commit:
@@ -115,3 +142,29 @@ def refresh_catalog(triples: DataFrame, changes: DataFrame, store_path: str) ->
             commit.append(CATALOG_TABLE, differences.where(outcome != "deleted").select("record.*"))
             commit.retire(differences.where(outcome != "inserted").select("book_id"))
     return differences.drop("record")
+
+
+def index_stored_catalog(spark: SparkSession, store_path: str, index_path: str) -> None:
+    """Bring an index up to date with a stored catalog, or build it if there is none.
+
+    The index notes the catalog version that it shows. Only books written since then are indexed,
+    and those retired since then are removed, in one commit. So it catches up after any stop, and an
+    index that is current is not written to.
+    """
+    books, index = Store(spark, store_path), IndexStore(spark, index_path)
+    state, shown = books.snapshot(), index.snapshot().progress.get("catalog_version", 0)
+    progress = {"catalog_version": state.version}
+    newer = state.written_by(range(shown + 1, state.version + 1))
+    if newer.batches == state.batches:
+        everything = books_from_catalog(books.read(CATALOG_TABLE, state))
+        index.rebuild(BookIndex(everything), progress=progress)
+    elif newer.batches:
+        changed = books_from_catalog(books.read(CATALOG_TABLE, newer))
+        index.exchange(books.read(RETIRED, newer), changed, progress)
+
+
+def _stage(
+    spark: SparkSession, dump_path: str, output_path: str, namespace: str, loose: bool = False
+) -> tuple[DataFrame, Quarantine]:
+    lines, relevant = read_lines(spark, dump_path), catalog.matters_to_catalog(loose)
+    return stage_triples(lines, quarantine_beside(output_path), relevant, namespace)

@@ -15,10 +15,11 @@ from entityforge.operators.catalog import subgraph_around
 from entityforge.operators.changes import has_known_edit
 from entityforge.operators.dump import parse_lines, with_defects, with_triple_columns
 from entityforge.operators.entities import members
-from entityforge.plans.scratch import materialize
+from entityforge.operators.repair import repaired
+from entityforge.plans.scratch import materialize, scratch_scope
 from entityforge.sources.filesystem import Location, require_vacant
 from entityforge.sources.lines import read_lines, write_lines
-from entityforge.sources.outputs import Quarantine, quarantine_beside, set_aside
+from entityforge.sources.outputs import Quarantine, quarantine_beside, set_aside, write_records
 from entityforge.sources.triple_store import TripleStore
 from entityforge.vocabulary import BOOK, NAMESPACE, TRIPLE_COLUMNS
 
@@ -94,20 +95,31 @@ def load_dump(
     spark: SparkSession, dump_path: str, store_path: str, namespace: str = NAMESPACE
 ) -> Quarantine:
     """Add the triples of dump files to a triple store. Loading files again changes nothing."""
-    triples, quarantine = stage_triples(
-        read_lines(spark, dump_path), quarantine_beside(store_path), namespace=namespace
-    )
-    TripleStore(spark, store_path).load(triples)
+    with scratch_scope(spark):
+        triples, quarantine = stage_triples(
+            read_lines(spark, dump_path), quarantine_beside(store_path), namespace=namespace
+        )
+        TripleStore(spark, store_path).load(triples)
     return quarantine
 
 
 def merge_changes(changes: DataFrame, store_path: str) -> Quarantine:
     """Merge a feed of edits into a triple store, setting aside those of no known kind."""
     quarantine = set_aside(changes.where(~has_known_edit()), quarantine_beside(store_path))
-    TripleStore(changes.sparkSession, store_path).merge(changes)
+    store = TripleStore(changes.sparkSession, store_path)
+    with scratch_scope(store.spark):
+        store.merge(changes)
+    store.compact_recent()
     return quarantine
 
 
+def repair_graph(triples: DataFrame, output_path: str) -> DataFrame:
+    """Write the ``repaired`` graph as a new Parquet table of triples, and read it back."""
+    require_vacant(triples.sparkSession, output_path)
+    with scratch_scope(triples.sparkSession):
+        return write_records(repaired(triples), output_path, "parquet")
+
+
 def export_triples(triples: DataFrame, output_path: str, namespace: str = NAMESPACE) -> DataFrame:
     """Write triples as a gzip dump without repeated lines, verify it and return its lines.
 
@@ -116,14 +128,15 @@ def export_triples(triples: DataFrame, output_path: str, namespace: str = NAMESP
     """
     spark = triples.sparkSession
     require_vacant(spark, output_path)
-    lines = materialize(
-        triples.groupBy(ntriples.formatted_line(namespace).alias("line")).agg(
-            F.min(_fingerprint(namespace)).alias("fingerprint")
+    with scratch_scope(spark):
+        lines = materialize(
+            triples.groupBy(ntriples.formatted_line(namespace).alias("line")).agg(
+                F.min(_fingerprint(namespace)).alias("fingerprint")
+            )
         )
-    )
-    write_lines(lines, output_path, compression="gzip")
-    written = read_lines(spark, output_path).select("line")
-    _verify_export(lines, written, output_path)
+        write_lines(lines, output_path, compression="gzip")
+        written = read_lines(spark, output_path).select("line")
+        _verify_export(lines, written, output_path)
     return written
 
 

@@ -6,12 +6,16 @@ lines go to a quarantine beside the index and never hide an older version of the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.operators import records
 from entityforge.operators.index import BookIndex, document_postings
-from entityforge.sources.index_store import IndexStore
+from entityforge.plans.checksums import checksum
+from entityforge.plans.scratch import materialize, scratch_scope
+from entityforge.sources.index_store import IndexStore, StoredIndex
 from entityforge.sources.lines import list_files
 from entityforge.sources.outputs import (
     JobResult,
@@ -21,32 +25,55 @@ from entityforge.sources.outputs import (
     write_records,
 )
 from entityforge.sources.record_files import read_record_lines
+from entityforge.sources.store import Snapshot
 
 
-def _screen(lines: DataFrame, index_path: str) -> tuple[DataFrame, Quarantine]:
-    quarantine = set_aside(records.invalid_records(lines), quarantine_beside(index_path))
-    return records.newest_versions(records.books_from_records(lines)), quarantine
+def _screen(lines: DataFrame, store: IndexStore, write: Callable[[DataFrame], None]) -> Quarantine:
+    """Parse the lines once, set invalid ones aside, and ``write`` each book's newest version."""
+    with scratch_scope(lines.sparkSession):
+        staged = materialize(records.books_or_invalid_lines(lines))
+        invalid = staged.where("book_id IS NULL").select("invalid.*")
+        quarantine = set_aside(invalid, quarantine_beside(store.path))
+        write(records.newest_versions(staged.where("book_id IS NOT NULL")))
+    store.compact_recent()
+    return quarantine
 
 
 def rebuild_index(lines: DataFrame, index_path: str) -> Quarantine:
     """Index the newest version of each book, in place of whatever index was there."""
-    books, quarantine = _screen(lines, index_path)
-    IndexStore(lines.sparkSession, index_path).rebuild(BookIndex(books))
-    return quarantine
+    store = IndexStore(lines.sparkSession, index_path)
+    return _screen(lines, store, lambda books: store.rebuild(BookIndex(books)))
 
 
 def append_records(lines: DataFrame, index_path: str) -> Quarantine:
     """Add the books that the index lacks, and skip all others."""
-    books, quarantine = _screen(lines, index_path)
-    IndexStore(lines.sparkSession, index_path).append(books)
-    return quarantine
+    store = IndexStore(lines.sparkSession, index_path)
+    return _screen(lines, store, store.append)
 
 
-def upsert_records(lines: DataFrame, index_path: str) -> Quarantine:
+def upsert_records(lines: DataFrame, index_path: str, files: DataFrame | None = None) -> Quarantine:
     """Add new books and replace older versions, so that nothing of those can still be found."""
-    books, quarantine = _screen(lines, index_path)
-    IndexStore(lines.sparkSession, index_path).upsert(books)
-    return quarantine
+    store = IndexStore(lines.sparkSession, index_path)
+    return _screen(lines, store, lambda books: store.upsert(books, files))
+
+
+def compact_index(spark: SparkSession, index_path: str) -> None:
+    """Merge all batches of an index into one, without the versions that were replaced.
+
+    The merged index is published only if its postings and statistics equal those of the old one,
+    which stays readable until then.
+    """
+    store = IndexStore(spark, index_path)
+
+    def content(index: StoredIndex) -> tuple[str, str]:
+        return checksum(index.postings()), checksum(index.field_statistics())
+
+    def require_same(merged: Snapshot) -> None:
+        if content(StoredIndex(store, merged)) != content(old):
+            raise OSError(f"Compacting {index_path} would change its postings or statistics")
+
+    old = store.open()
+    store.compact(verify=require_same)
 
 
 def index_record_files(
@@ -56,23 +83,28 @@ def index_record_files(
     numbered: bool = False,
     files_per_commit: int = 10_000,
     max_files: int | None = None,
-) -> list[str]:
-    """Index the files under a path or pattern that the index doesn't hold yet, and list them.
+) -> int:
+    """Index the files under a path or pattern that the index doesn't hold yet, and count them.
 
     Each commit records its files, so a run that stops, or ends after ``max_files``, is carried on
     by the next. With nothing missing, the index is not written to.
     """
     store = IndexStore(spark, index_path)
-    done = set(store.indexed_files())
-    missing = [file for file in list_files(spark, records_path) if file not in done][:max_files]
-    for first in range(0, len(missing), files_per_commit):
-        files = missing[first : first + files_per_commit]
-        after = 0 if numbered else _last_record_no(store)
-        books, _ = _screen(read_record_lines(spark, files, numbered, after), index_path)
-        store.upsert(books, files)
-    if not missing and not store.exists():
+    n_indexed = 0
+    with scratch_scope(spark):
+        missing = materialize(store.missing_files(list_files(spark, records_path)))
+        n_files = missing.count() if max_files is None else min(missing.count(), max_files)
+        while n_indexed < n_files:
+            files = missing.orderBy("file_path").limit(min(files_per_commit, n_files - n_indexed))
+            paths = [file.file_path for file in files.collect()]
+            after = 0 if numbered else _last_record_no(store)
+            with scratch_scope(spark):
+                upsert_records(read_record_lines(spark, paths, numbered, after), index_path, files)
+            missing = missing.where(F.col("file_path") > paths[-1])
+            n_indexed += len(paths)
+    if not store.exists():
         rebuild_index(read_record_lines(spark, [], numbered), index_path)
-    return missing
+    return n_indexed
 
 
 def index_documents(documents: DataFrame, output_path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,17 @@ from entityforge.operators.index import BookIndex
 from entityforge.operators.keyword_search import best_hits
 from entityforge.operators.records import books_from_catalog
 from entityforge.operators.results import hits_with_fields
-from entityforge.plans.joins import skew_join
+from entityforge.plans.checksums import checksum
+from entityforge.plans.scratch import materialize, scratch_scope
 from entityforge.sources.filesystem import SUCCESS_MARKER, Location, require_vacant
 from entityforge.sources.index_store import IndexStore
+from entityforge.sources.lines import list_files
 from entityforge.sources.outputs import read_records, run_name, write_records
 from entityforge.sources.record_files import read_record_lines
 from entityforge.vocabulary import NAMESPACE
 
+log = logging.getLogger(__name__)
+
 TITLED_HITS_SCHEMA = "search_id bigint, hit_rank int, book_id string, score double, title string"
 
 
@@ -34,9 +39,10 @@ def search_record_files(
     """Answer searches from a stored index, built first if there is none, and write JSON hits."""
     require_vacant(spark, hits_path)
     store = IndexStore(spark, index_path)
-    if not store.exists():
-        rebuild_index(read_record_lines(spark, records_path, numbered), index_path)
-    return write_records(hits_with_fields(store.open(), searches), hits_path)
+    with scratch_scope(spark):
+        if not store.exists():
+            rebuild_index(read_record_lines(spark, records_path, numbered), index_path)
+        return write_records(hits_with_fields(store.open(), searches), hits_path)
 
 
 def search_from_dump(
@@ -48,26 +54,29 @@ def search_from_dump(
 ) -> DataFrame:
     """Run the whole chain in ``work_path``: catalog, index, then ranked hits with their titles.
 
-    A work folder belongs to one dump and one batch of searches. Run again on it, the job skips
-    the stages that have finished.
+    Each stage is stored under a checksum of its input: the names, sizes and times of the dump's
+    files, and for the hits also the searches. Run again, the job skips the stages that have
+    finished for the same input. So new searches reuse the index, and a changed dump is built anew.
     """
+    dump = checksum(list_files(spark, dump_path).withColumn("namespace", F.lit(namespace)))
     catalog_path = _finished_stage(
         spark,
-        f"{work_path}/catalog",
+        f"{work_path}/catalog/{dump}",
         lambda path: build_catalog(spark, dump_path, path, namespace),
     )
-    catalog = read_catalog(spark, catalog_path)
 
     store = IndexStore(spark, f"{work_path}/index")
-    if not store.exists():
-        store.rebuild(BookIndex(books_from_catalog(catalog)))
+    if store.snapshot().progress.get("dump") != dump:
+        books = books_from_catalog(read_catalog(spark, catalog_path))
+        store.rebuild(BookIndex(books), progress={"dump": dump})
 
     def write_hits(path: str) -> None:
-        ranked = best_hits(store.open(), searches)
-        titles = catalog.select("book_id", F.get("names", 0).alias("title"))
-        write_records(skew_join(ranked, titles, "book_id").select(*ranked.columns, "title"), path)
+        with scratch_scope(spark):
+            index = store.open()
+            write_records(index.with_titles(materialize(best_hits(index, searches))), path)
 
-    hits_path = _finished_stage(spark, f"{work_path}/hits", write_hits)
+    hits_path = _finished_stage(spark, f"{work_path}/hits/{dump}/{checksum(searches)}", write_hits)
+    log.info("The hits are in %s", hits_path)
     return read_records(spark, hits_path, TITLED_HITS_SCHEMA)
 
 

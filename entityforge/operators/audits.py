@@ -11,6 +11,13 @@ from entityforge.functions.triples import has_predicate, is_link
 from entityforge.operators.triples import links
 from entityforge.plans.joins import skew_join, union_all
 
+# Relations that the graph states twice, with their forward and backward predicate.
+INVERSE_RELATIONS = {
+    "authorship": (v.BOOK_AUTHOR, v.WORKS_WRITTEN),
+    "edition": (v.BOOK_EDITIONS, v.EDITION_OF),
+    "membership": (v.TYPE, v.INSTANCE),
+}
+
 
 def dangling_links(triples: DataFrame) -> DataFrame:
     """Per predicate, the linked entity ids that are the subject of no triple, and who links them.
@@ -34,22 +41,22 @@ def one_sided_links(triples: DataFrame) -> DataFrame:
     Many types don't list their members at all, so membership is checked only for those that do.
     """
 
-    def forward(relation: str, predicate: str) -> DataFrame:
-        pairs = links(triples, predicate, "left_id", "right_id")
+    def forward(relation: str) -> DataFrame:
+        pairs = links(triples, INVERSE_RELATIONS[relation][0], "left_id", "right_id")
         return pairs.withColumns({"relation": F.lit(relation), "is_forward": F.lit(True)})
 
-    def backward(relation: str, predicate: str) -> DataFrame:
-        pairs = links(triples, predicate, "right_id", "left_id")
+    def backward(relation: str) -> DataFrame:
+        pairs = links(triples, INVERSE_RELATIONS[relation][1], "right_id", "left_id")
         return pairs.withColumns({"relation": F.lit(relation), "is_forward": F.lit(False)})
 
-    instances = backward("membership", v.INSTANCE)
+    instances = backward("membership")
     listing_types = instances.select("right_id").distinct()
     statements = [
-        forward("authorship", v.BOOK_AUTHOR),
-        backward("authorship", v.WORKS_WRITTEN),
-        forward("edition", v.BOOK_EDITIONS),
-        backward("edition", v.EDITION_OF),
-        skew_join(forward("membership", v.TYPE), listing_types, "right_id", "left_semi"),
+        forward("authorship"),
+        backward("authorship"),
+        forward("edition"),
+        backward("edition"),
+        skew_join(forward("membership"), listing_types, "right_id", "left_semi"),
         instances,
     ]
     missing = F.when(F.bool_and("is_forward"), "backward").when(~F.bool_or("is_forward"), "forward")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import let, sorted_set
 from entityforge.functions.patterns import whole, wildcard_as_regex
 from entityforge.functions.scoring import saturation
-from entityforge.operators.index import TERM_KEY, TextIndex, only_terms
+from entityforge.operators.index import TERM_KEY, TextIndex, only_terms, with_idf
 from entityforge.operators.keyword_search import rank_hits
 from entityforge.operators.matching import (
     MAX_EDITS,
@@ -84,12 +84,11 @@ def _range_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
 
 
 def _fuzzy_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
-    words = of_form(clauses, "fuzzy").select(
-        "clause_id",
-        "field",
-        F.lower("term").alias("word"),
-        F.least("distance", F.lit(MAX_EDITS)).alias("max_edits"),
-    )
+    """A distance allows at most two edits, unless an optional column ``max_edits`` says more."""
+    if "max_edits" not in clauses.columns:
+        clauses = clauses.withColumn("max_edits", F.least("distance", F.lit(MAX_EDITS)))
+    word = F.lower("term").alias("word")
+    words = of_form(clauses, "fuzzy").select("clause_id", "field", word, "max_edits")
     return join_similar_words(vocabulary, words).drop("word")
 
 
@@ -217,16 +216,17 @@ def clause_matches(index: TextIndex, clauses: DataFrame, scored: bool = False) -
     """
     forms = set(of_form(clauses, *FORMS).agg(F.collect_set("form")).first()[0])
     clause_terms = _clause_terms(index, clauses, forms)
-    if scored or "near" in forms:
-        postings = materialize(index.postings_of(clause_terms))
-    else:
-        postings = only_terms(index.mentions(), clause_terms)
-
     score = F.lit(1.0)
     if scored:
-        rarity = index.with_idf(postings.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
-        clause_terms = materialize(skew_join(clause_terms, rarity, TERM_KEY))
+        postings, statistics = index.ranking_inputs(clause_terms)
+        frequencies = postings.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
+        found_terms = skew_join(clause_terms, frequencies, TERM_KEY)
+        clause_terms = materialize(with_idf(found_terms, statistics))
         score = F.coalesce(F.col("idf") * saturation(F.col("tf")) / (1 + F.col("edits")), score)
+    elif "near" in forms:
+        postings = materialize(index.postings_of(clause_terms))
+    else:
+        postings = only_terms(index.mentions(), clause_terms)
 
     found = skew_join(postings, clause_terms, TERM_KEY)
     is_near = F.col("side").isNotNull()

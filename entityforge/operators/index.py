@@ -35,8 +35,8 @@ MAX_FILTER_TERMS = 1000
 MAX_FILTER_FIELDS = 32
 
 
-def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``(field, term)`` occurs in ``wanted``.
+def only_terms(rows: DataFrame, wanted: DataFrame, also: Column | None = None) -> DataFrame:
+    """The rows whose ``(field, term)`` occurs in ``wanted``, and in those fields any with ``also``.
 
     A short list becomes a filter, which reaches the scan: it skips row groups of stored postings,
     and keeps other fields' texts from being tokenized. A longer list is joined.
@@ -47,13 +47,28 @@ def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     for field, term in few:
         by_field[field].add(f"'{term}'")
     if len(few) > MAX_FILTER_TERMS or len(by_field) > MAX_FILTER_FIELDS:
-        return skew_join(rows, materialize(keys.distinct()), TERM_KEY, "left_semi")
+        keys = materialize(keys.distinct())
+        if also is None:
+            return skew_join(rows, keys, TERM_KEY, "left_semi")
+        marked = skew_join(rows, keys.withColumn("is_wanted", F.lit(True)), TERM_KEY, "left")
+        return marked.where(F.col("is_wanted") | also).drop("is_wanted")
     # Terms are only letters and digits, so they need no escaping.
     tests = (
         (F.col("field") == field) & F.expr(f"term IN ({', '.join(sorted(quoted))})")
         for field, quoted in by_field.items()
     )
-    return rows.where(F.col("field").isin(*by_field) & reduce(or_, tests, F.lit(False)))
+    is_kept = reduce(or_, tests, F.lit(False) if also is None else also)
+    return rows.where(F.col("field").isin(*by_field) & is_kept)
+
+
+def opens_field() -> Column:
+    """Whether a passage holds the first term of its book's field."""
+    return (F.col("start") == 0) & (F.col("n_terms") > 0)
+
+
+def with_idf(frequencies: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Add ``n_books``, ``avg_len`` and ``idf`` to rows that have ``field`` and ``df``."""
+    return skew_join(frequencies, statistics, "field").withColumn("idf", idf())
 
 
 def all_values(field: str) -> Column:
@@ -156,16 +171,20 @@ class TextIndex:
 
     def field_lengths(self) -> DataFrame:
         """``(book_id, field, length)`` for every field of a book that has a term."""
-        opens_field = (F.col("start") == 0) & (F.col("n_terms") > 0)
-        return self.passages.where(opens_field).select("book_id", "field", "length")
+        return self.passages.where(opens_field()).select("book_id", "field", "length")
 
     def field_statistics(self) -> DataFrame:
         """Per field: ``n_books`` with a term in it, and their mean length ``avg_len``."""
-        return (
-            self.field_lengths()
-            .groupBy("field")
-            .agg(F.count("*").alias("n_books"), F.avg("length").alias("avg_len"))
-        )
+        return _statistics(self.field_lengths())
+
+    def ranking_inputs(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Materialized postings of the wanted terms, and the ``field_statistics`` of their fields.
+
+        The text is analyzed once for both. For that, the postings also have a row for the first
+        term of each book's field, so they must be joined to the wanted terms.
+        """
+        found = materialize(self._grouped(self._wanted_or_first(wanted)))
+        return found, _statistics(found.where(F.col("positions")[0] == 0))
 
     def dictionary(self) -> DataFrame:
         """Per field and term: the number of books ``df`` and of occurrences ``total_tf``."""
@@ -175,10 +194,6 @@ class TextIndex:
             .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
         )
 
-    def with_idf(self, frequencies: DataFrame) -> DataFrame:
-        """Add ``n_books``, ``avg_len`` and ``idf`` to rows that have ``field`` and ``df``."""
-        return skew_join(frequencies, self.field_statistics(), "field").withColumn("idf", idf())
-
     def passages_of(self, rows: DataFrame) -> DataFrame:
         """The passages of the books in ``rows``."""
         return skew_join(self.passages, rows.select("book_id").distinct(), "book_id", "left_semi")
@@ -198,6 +213,9 @@ class TextIndex:
             *rows.columns, *(or_empty(column).alias(column) for column in columns)
         )
 
+    def _wanted_or_first(self, wanted: DataFrame) -> DataFrame:
+        return only_terms(self.occurrences(), wanted, also=F.col("position") == 0)
+
     def _grouped(self, occurrences: DataFrame) -> DataFrame:
         return (
             occurrences.groupBy(*self._field_key(), "term", "length")
@@ -250,9 +268,17 @@ class ValueIndex(TextIndex):
     @cached_property
     def passages(self) -> DataFrame:
         """The grouped values, with positions running on from one passage to the next."""
+        return self._passages(self._values)
+
+    def passages_of(self, rows: DataFrame) -> DataFrame:
+        """Drops the other books' values before any are grouped."""
+        books = rows.select("book_id").distinct()
+        return self._passages(skew_join(self._values, books, "book_id", "left_semi"))
+
+    def _passages(self, values: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_set(F.struct("value_no", "value")))["value"]
         passages = _analyzed(
-            self._values.groupBy(*PASSAGE_KEY).agg(F.array_compact(in_order).alias("values"))
+            values.groupBy(*PASSAGE_KEY).agg(F.array_compact(in_order).alias("values"))
         )
         if not self.has_split_fields:
             return passages
@@ -284,10 +310,29 @@ class ValueIndex(TextIndex):
             .drop("passage_no")
         )
 
+    def _wanted_or_first(self, wanted: DataFrame) -> DataFrame:
+        """Analyzes values where they are read, and shuffles only wanted terms and term counts."""
+        if self.has_split_fields:
+            return super()._wanted_or_first(wanted)
+        at, n_terms = F.col("at"), F.col("n_terms")
+        exploded = F.posexplode_outer("terms").alias("at", "term")
+        counted = self._texts().withColumn("n_terms", F.size("terms"))
+        in_values = counted.select(*PASSAGE_KEY, "value_no", n_terms, exploded)
+        field, total = Window.partitionBy(*PASSAGE_KEY), F.sum(F.when(at == 0, n_terms))
+        position = total.over(field.orderBy("value_no")) - n_terms + at
+        placed = {"position": position.cast("int"), "length": total.over(field).cast("int")}
+        return only_terms(in_values, wanted, also=at == 0).distinct().withColumns(placed)
+
     def _texts(self) -> DataFrame:
         return self._values.withColumn("terms", terms("value"))
 
 
+def _statistics(field_lengths: DataFrame) -> DataFrame:
+    return field_lengths.groupBy("field").agg(
+        F.count("*").alias("n_books"), F.avg("length").alias("avg_len")
+    )
+
+
 def _analyzed(passages: DataFrame) -> DataFrame:
     return (
         passages.withColumn("terms", terms_of_values("values"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import sorted_set
 from entityforge.functions.scoring import best_first, rounded, saturation
 from entityforge.functions.text import is_phrase, term_positions, terms
-from entityforge.operators.index import TERM_KEY, TextIndex, only_terms
-from entityforge.operators.word_scores import all_scores, leading_scores
+from entityforge.operators.index import TERM_KEY, TextIndex, only_terms, with_idf
+from entityforge.operators.word_scores import all_scores, leading_scores, summed_scores
 from entityforge.plans.joins import skew_join, union_all
 from entityforge.plans.ranking import top_per_group
 from entityforge.plans.scratch import materialize
@@ -55,13 +55,16 @@ def look_up(index: TextIndex, searches: DataFrame, weighted: bool) -> tuple[Data
     they also get ``avg_len`` and a ``weight``: idf times repeats, summed over a whole phrase.
     """
     words = search_words(searches)
-    postings = materialize(index.postings_of(words))
+    if weighted:
+        postings, statistics = index.ranking_inputs(words)
+    else:
+        postings = materialize(index.postings_of(words))
     frequencies = postings.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
     words = skew_join(words, frequencies, TERM_KEY, "left").fillna({"df": 0})
     whole_search = Window.partitionBy("search_id")
     if weighted:
         weight = F.col("idf") * F.size("offsets")
-        words = index.with_idf(words).withColumn(
+        words = with_idf(words, statistics).withColumn(
             "weight", F.when(F.col("is_phrase"), F.sum(weight).over(whole_search)).otherwise(weight)
         )
     per_search = {
@@ -82,7 +85,7 @@ def phrase_candidates(words: DataFrame, postings: DataFrame) -> DataFrame:
     return skew_join(books, phrase_words, "search_id").join(postings, [*TERM_KEY, "book_id"])
 
 
-def _phrase_hits(words: DataFrame, postings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def _phrase_hits(candidates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per phrase and book that has it, the positions at which it ``starts``."""
     shifted = F.transform(
         "offsets", lambda offset: F.transform("positions", lambda position: position - offset)
@@ -90,8 +93,7 @@ def _phrase_hits(words: DataFrame, postings: DataFrame, carry: Sequence[str] = (
     lists = F.col("lists")
     common = F.aggregate(lists, lists[0], lambda so_far, more: F.array_intersect(so_far, more))
     return (
-        phrase_candidates(words, postings)
-        .groupBy(*HIT_KEY, "n_words", *carry)
+        candidates.groupBy(*HIT_KEY, "n_words", *carry)
         .agg(F.flatten(F.collect_list(shifted)).cast("array<array<int>>").alias("lists"))
         .where(F.size(lists) == F.col("n_words"))
         .withColumn("starts", common)
@@ -104,27 +106,34 @@ def hits(index: TextIndex, searches: DataFrame) -> DataFrame:
     """Every ``(search_id, book_id)`` that matches, once."""
     words, postings = look_up(index, searches, weighted=False)
     by_word = skew_join(postings, words.where("NOT is_phrase"), TERM_KEY).select(*HIT_KEY)
-    return by_word.distinct().unionByName(_phrase_hits(words, postings).select(*HIT_KEY))
+    by_phrase = _phrase_hits(phrase_candidates(words, postings)).select(*HIT_KEY)
+    return by_word.distinct().unionByName(by_phrase)
 
 
 def searches_with_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
     """The ``search_id`` of each search that hits anything. Word searches form no hits for this."""
     words, postings = look_up(index, searches, weighted=False)
     by_word = words.where("NOT is_phrase AND df > 0").select("search_id")
-    return by_word.unionByName(_phrase_hits(words, postings).select("search_id")).distinct()
+    by_phrase = _phrase_hits(phrase_candidates(words, postings)).select("search_id")
+    return by_word.unionByName(by_phrase).distinct()
 
 
-def _phrase_scores(words: DataFrame, postings: DataFrame) -> DataFrame:
-    return _phrase_hits(words, postings, carry=["weight", "length", "avg_len"]).select(
+def _phrase_scores(candidates: DataFrame) -> DataFrame:
+    return _phrase_hits(candidates, carry=["weight", "length", "avg_len"]).select(
         *HIT_KEY, (F.col("weight") * saturation(F.size("starts"))).alias("score")
     )
 
 
-def scored_hits(index: TextIndex, searches: DataFrame) -> DataFrame:
-    """Every hit with its BM25 ``score``. A phrase scores like one term with its words' idf."""
+def scored_pairs(index: TextIndex, searches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The hits among distinct ``(search_id, book_id)`` pairs, with their BM25 ``score``.
+
+    A phrase scores like one term with its words' idf. Other books count only in the statistics.
+    """
     words, postings = look_up(index, searches, weighted=True)
-    by_word = all_scores(words.where("NOT is_phrase"), postings)
-    return by_word.unionByName(_phrase_scores(words, postings))
+    asked = skew_join(pairs.select(*HIT_KEY), words, "search_id")
+    found = asked.join(postings, [*TERM_KEY, "book_id"])
+    by_word = summed_scores(found.where("NOT is_phrase"))
+    return by_word.unionByName(_phrase_scores(found.where("is_phrase")))
 
 
 def rank_hits(scored: DataFrame, query_key: str, limit: int = HIT_LIMIT) -> DataFrame:
@@ -137,7 +146,8 @@ def best_hits(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) ->
     """The best ``limit`` hits of each search, by score and then by id."""
     words, postings = look_up(index, searches, weighted=True)
     by_word = leading_scores(words.where("NOT is_phrase"), postings, limit)
-    return rank_hits(by_word.unionByName(_phrase_scores(words, postings)), "search_id", limit)
+    by_phrase = _phrase_scores(phrase_candidates(words, postings))
+    return rank_hits(by_word.unionByName(by_phrase), "search_id", limit)
 
 
 def first_hits(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
@@ -151,7 +161,7 @@ def first_hits(index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT) ->
         loose_words.where(is_full).select("search_id", "max_df"),
         leading_scores(loose_words.where(is_full), postings, 1),
         all_scores(loose_words.where(~is_full), postings),
-        _phrase_scores(words, postings),
+        _phrase_scores(phrase_candidates(words, postings)),
     ]
     hit = F.when(F.isnotnull("book_id"), F.struct(-rounded(F.col("score")), "book_id", "score"))
     found = F.least(F.coalesce(F.max("max_df"), F.count("book_id")), F.lit(limit))
@@ -210,19 +220,20 @@ def phrase_snippets(index: TextIndex, searches: DataFrame, context: int = 3) ->
     """Every hit of the phrase searches, with ``context`` terms around its first occurrence."""
     words, postings = look_up(index, phrase_searches(searches), weighted=False)
     first = F.array_min("starts")
-    found = _phrase_hits(words, postings, carry=["field"]).select(
+    found = _phrase_hits(phrase_candidates(words, postings), carry=["field"]).select(
         *HIT_KEY,
         "field",
         F.size("starts").alias("n_occurrences"),
         first.alias("first_position"),
         (first + F.col("n_words") + context).alias("snippet_end"),
     )
+    found = materialize(found)
     begin = F.greatest(F.col("first_position") - context - F.col("start"), F.lit(0))
     end = F.least(F.col("snippet_end") - F.col("start"), F.col("n_terms"))
     part = F.struct("start", F.slice("terms", begin + 1, end - begin).alias("terms"))
     snippet = F.array_join(F.flatten(F.sort_array(F.collect_list(part))["terms"]), " ")
     return (
-        skew_join(index.passages, found, ["book_id", "field"])
+        skew_join(index.passages_of(found), found, ["book_id", "field"])
         .where(begin < end)
         .groupBy(*HIT_KEY, "n_occurrences", "first_position")
         .agg(snippet.alias("snippet"))

@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.functions.arrays import flat_map, group_pairs, or_empty, pair
-from entityforge.functions.legacy import flattened_edition, flattened_names, parsed_legacy_record
+from entityforge.functions.arrays import bracketed, flat_map, group_pairs, or_empty, pair
+from entityforge.functions.legacy import (
+    edition_as_item,
+    flattened_edition,
+    flattened_names,
+    parsed_legacy_record,
+)
 from entityforge.functions.records import (
     ENGLISH_SUFFIX,
     field_pairs,
     lifted_pairs,
     parsed_record,
-    record_pairs,
     untagged,
     with_id,
 )
@@ -36,10 +40,9 @@ def _invalid(lines: DataFrame, record: Column) -> DataFrame:
     return lines.where(F.col("record_no").isNull() | record.isNull())
 
 
-def _as_books(records: DataFrame, pairs: Column, is_tagged: bool = True) -> DataFrame:
+def _fields(pairs: Column, is_tagged: bool = True) -> Column:
     pairs = with_id(F.col("book_id"), pairs)
-    fields = group_pairs(untagged(pairs) if is_tagged else pairs, "field", "values")
-    return records.select("book_id", "record_no", fields.alias("fields"))
+    return group_pairs(untagged(pairs) if is_tagged else pairs, "field", "values").alias("fields")
 
 
 def invalid_records(lines: DataFrame) -> DataFrame:
@@ -50,7 +53,15 @@ def invalid_records(lines: DataFrame) -> DataFrame:
 def books_from_records(lines: DataFrame) -> DataFrame:
     """One book per valid ``(record_no, line)``, with its editions' properties lifted to it."""
     records = _valid(lines, parsed_record(F.col("line")))
-    return _as_books(records, record_pairs(F.col("properties")))
+    return records.select("book_id", "record_no", _fields(F.col("properties")))
+
+
+def books_or_invalid_lines(lines: DataFrame) -> DataFrame:
+    """``books_from_records`` and, in the struct ``invalid``, all other lines, from one parse."""
+    record = F.when(F.col("record_no").isNotNull(), parsed_record(F.col("line")))
+    read = lines.select("*", F.explode_outer(record).alias("book_id", "properties"))
+    invalid = F.when(F.isnull("book_id"), F.struct(*lines.columns)).alias("invalid")
+    return read.select("book_id", "record_no", _fields(F.col("properties")), invalid)
 
 
 def invalid_legacy_records(lines: DataFrame) -> DataFrame:
@@ -85,11 +96,15 @@ def books_from_legacy_records(lines: DataFrame) -> DataFrame:
         "properties",
         lambda entry: flat_map(entry["value"], lambda item: of_item(entry["key"], item)),
     )
-    return _as_books(_valid(lines, parsed_legacy_record(F.col("line"))), pairs)
+    records = _valid(lines, parsed_legacy_record(F.col("line")))
+    return records.select("book_id", "record_no", _fields(pairs))
 
 
 def books_from_catalog(catalog: DataFrame) -> DataFrame:
-    """One book per nested catalog record. An unresolved entry is searchable by its id."""
+    """One book per nested catalog record, with its first name as ``title``.
+
+    An unresolved entry is searchable by its id.
+    """
 
     def of_entries(column: str, predicate: str) -> Column:
         field = F.lit(predicate)
@@ -108,36 +123,63 @@ def books_from_catalog(catalog: DataFrame) -> DataFrame:
         *(field_pairs(F.lit(predicate), F.col(name)) for name, predicate in TEXT_COLUMNS.items()),
         *(of_entries(name, predicate) for name, predicate in ENTRY_COLUMNS.items()),
     )
-    unnumbered = catalog.withColumn("record_no", F.lit(None).cast("bigint"))
-    return _as_books(unnumbered, pairs, is_tagged=False)
+    return catalog.select(
+        "book_id",
+        F.lit(None).cast("bigint").alias("record_no"),
+        _fields(pairs, is_tagged=False),
+        F.get("names", 0).alias("title"),
+    )
 
 
-def catalog_as_record_lines(catalog: DataFrame) -> DataFrame:
-    """``(book_id, line)``: each nested catalog record in the JSON format of record files."""
+def _tagged(texts: Column, predicate: str) -> Column:
+    suffix = F.lit(ENGLISH_SUFFIX if predicate in BOOKS.texts else "")
+    return F.transform(texts, lambda text: F.concat(text, suffix))
+
+
+def _as_object(lists: dict[str, Column]) -> Column:
+    """A map of the lists that aren't empty, in the order of their keys."""
+    entries = F.map_from_arrays(F.lit(sorted(lists)), F.array(*map(lists.get, sorted(lists))))
+    return F.map_filter(entries, lambda _, items: F.size(items) > 0)
+
+
+def _edition(entry: Column) -> Column:
+    return _as_object({p: _tagged(entry[name], p) for name, p in TARGET_COLUMNS.items()})
 
-    def tagged(texts: Column, predicate: str) -> Column:
-        suffix = F.lit(ENGLISH_SUFFIX if predicate in BOOKS.texts else "")
-        return F.transform(texts, lambda text: F.concat(text, suffix))
 
-    def as_object(lists: dict[str, Column]) -> Column:
-        entries = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
-        return F.map_filter(entries, lambda _, items: F.size(items) > 0)
+def catalog_as_record_lines(catalog: DataFrame) -> DataFrame:
+    """``(book_id, line)``: each nested catalog record in the JSON format of record files."""
 
     def as_item(entry: Column) -> Column:
-        edition = as_object({p: tagged(entry[name], p) for name, p in TARGET_COLUMNS.items()})
         return (
             F.when(entry["kind"] == RAW, entry["id"].cast("variant"))
-            .when(entry["kind"] == EDITIONS.role, F.to_variant_object(edition))
-            .otherwise(F.to_variant_object(tagged(entry["names"], NAME)))
+            .when(entry["kind"] == EDITIONS.role, F.to_variant_object(_edition(entry)))
+            .otherwise(F.to_variant_object(_tagged(entry["names"], NAME)))
         )
 
-    properties = as_object(
-        {p: tagged(F.col(name), p).cast("array<variant>") for name, p in TEXT_COLUMNS.items()}
+    properties = _as_object(
+        {p: _tagged(F.col(name), p).cast("array<variant>") for name, p in TEXT_COLUMNS.items()}
         | {p: F.transform(name, as_item) for name, p in ENTRY_COLUMNS.items()}
     )
     return catalog.select("book_id", F.to_json(F.create_map("book_id", properties)).alias("line"))
 
 
+def catalog_as_legacy_items(catalog: DataFrame) -> DataFrame:
+    """``(book_id, properties)``: each record as the older form's ``(property, items)`` pairs."""
+
+    def as_item(entry: Column) -> Column:
+        return (
+            F.when(entry["kind"] == RAW, entry["id"])
+            .when(entry["kind"] == EDITIONS.role, edition_as_item(F.map_entries(_edition(entry))))
+            .otherwise(bracketed(_tagged(entry["names"], NAME)))
+        )
+
+    properties = _as_object(
+        {p: _tagged(F.col(name), p) for name, p in TEXT_COLUMNS.items()}
+        | {p: F.transform(name, as_item) for name, p in ENTRY_COLUMNS.items()}
+    )
+    return catalog.select("book_id", F.map_entries(properties).alias("properties"))
+
+
 def newest_versions(books: DataFrame) -> DataFrame:
     """Of each book's versions, the one with the highest ``record_no``."""
     return books.groupBy("book_id").agg(

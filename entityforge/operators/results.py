@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from entityforge import vocabulary as v
 from entityforge.functions.scoring import best_first
 from entityforge.operators.index import TextIndex
-from entityforge.operators.keyword_search import HIT_KEY, best_hits, hits, scored_hits
+from entityforge.operators.keyword_search import HIT_KEY, best_hits, hits, scored_pairs
 from entityforge.plans.joins import skew_join, union_all
 from entityforge.plans.ranking import top_per_group
 from entityforge.plans.scratch import materialize
@@ -43,6 +43,23 @@ def hits_as_json(
     )
 
 
+def rank_changes(old_hits: DataFrame, new_hits: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each hit of either ranking with both ranks and scores, and its book's ``outcome``.
+
+    ``outcomes`` says what happened to a book between the two; one that it lacks is ``unchanged``.
+    """
+    old, new = (
+        rows.selectExpr(*HIT_KEY, f"hit_rank AS {age}_rank", f"score AS {age}_score")
+        for rows, age in ((old_hits, "old"), (new_hits, "new"))
+    )
+    both = old.join(new, list(HIT_KEY), "full")
+    return (
+        skew_join(both, outcomes.select("book_id", "outcome"), "book_id", "left")
+        .fillna({"outcome": "unchanged"})
+        .select(*HIT_KEY, "outcome", "old_rank", "old_score", "new_rank", "new_score")
+    )
+
+
 def facets(
     index: TextIndex,
     searches: DataFrame,
@@ -76,9 +93,8 @@ def ranking_gain(
     index: TextIndex, searches: DataFrame, labels: DataFrame, depth: int = 10
 ) -> DataFrame:
     """Per judged search: DCG and NDCG at ``depth`` of its judged books in BM25 order."""
-    judged = materialize(
-        mean_grades(labels, searches).join(scored_hits(index, searches), list(HIT_KEY), "left")
-    )
+    graded = materialize(mean_grades(labels, searches))
+    judged = materialize(graded.join(scored_pairs(index, searches, graded), list(HIT_KEY), "left"))
 
     def discounted(order: list[Column], name: str) -> DataFrame:
         gain = F.col("mean_grade") / F.log2(F.col("place") + 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entityforge.functions.scoring import best_first, saturation
 from entityforge.functions.text import terms
-from entityforge.operators.index import TERM_KEY, TextIndex
+from entityforge.operators.index import TERM_KEY, TextIndex, with_idf
 from entityforge.operators.keyword_search import rank_hits
 from entityforge.operators.matching import MAX_EDITS, join_similar_words
 from entityforge.plans.joins import skew_join
@@ -75,7 +75,7 @@ def books_like(
     postings = materialize(index.frequencies().where(F.col("field") == field))
     own = skew_join(postings, sources.select("book_id"), "book_id", "left_semi")
     shared = postings.groupBy(*TERM_KEY).agg(F.count("*").alias("df")).where("df >= 2")
-    weighted = index.with_idf(skew_join(own, shared, TERM_KEY))
+    weighted = with_idf(skew_join(own, shared, TERM_KEY), index.field_statistics())
     order = best_first(F.col("tf") * F.col("idf"), "term")
     keys = materialize(
         top_per_group(weighted, ["book_id"], order, key_terms, "place").select(

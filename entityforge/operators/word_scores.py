@@ -26,13 +26,15 @@ _BANDS = 16
 _MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
 
+def summed_scores(found: DataFrame) -> DataFrame:
+    """``(search_id, book_id, score)`` from words joined to their postings."""
+    gain = F.col("weight") * saturation(F.col("tf"))
+    return found.groupBy("search_id", "book_id").agg(F.sum(gain).alias("score"))
+
+
 def all_scores(words: DataFrame, postings: DataFrame) -> DataFrame:
-    """``(search_id, book_id, score)`` for every book with any of a search's words."""
-    return (
-        skew_join(postings, words, TERM_KEY)
-        .groupBy("search_id", "book_id")
-        .agg(F.sum(F.col("weight") * saturation(F.col("tf"))).alias("score"))
-    )
+    """``summed_scores`` for every book with any of a search's words."""
+    return summed_scores(skew_join(postings, words, TERM_KEY))
 
 
 def leading_scores(words: DataFrame, postings: DataFrame, limit: int) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Partitioning for steps that cost far more than their input's size suggests."""
+"""Partitioning for steps that cost far more than their input's size suggests, and for backfills."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
@@ -26,3 +30,12 @@ def repartition_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def in_batches(rows: DataFrame, order: Column, n_batches: int) -> Iterator[DataFrame]:
+    """The rows in about equal batches by a non-null ``order``. No rows are one empty batch."""
+    shares = [number / n_batches for number in range(n_batches + 1)]
+    cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] or [0, 0]
+    for after, up_to in pairwise([None, *cuts[1:-1], None]):
+        batch = rows if after is None else rows.where(order > after)
+        yield batch if up_to is None else batch.where(order <= up_to)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from entityforge.jobs.catalog import (
     build_catalog,
     export_display_catalog,
+    export_legacy_records,
     export_record_files,
     refresh_catalog,
     store_catalog,
 )
 from entityforge.jobs.type_dictionary import build_dictionary, search_dump
 from entityforge.operators import bibliography, catalog, entities, name_search
-from entityforge.plans.scratch import scratch_path
+from entityforge.plans.scratch import materialize, scratch_path
 from entityforge.queries.dumps import dump_as_files
 from entityforge.sources.outputs import report_skipped
 from entityforge.sources.tables import load_table, register_views
@@ -71,6 +72,12 @@ def catalog_record_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_record_files(books, scratch_path(spark, "records"))
 
 
+def legacy_record_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From dump files to catalog files in the older literal form, read back with their books."""
+    dump_path = dump_as_files(spark, sf_dir)
+    return export_legacy_records(spark, dump_path, scratch_path(spark, "records")).rows
+
+
 def catalog_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the catalog, update it for the feed of edits, and list the books that changed."""
     triples = load_table(spark, sf_dir, "triples")
@@ -81,7 +88,8 @@ def catalog_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_sql_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the catalog's views and report through SQL how complete each book property is."""
-    register_views(catalog.catalog_views(load_table(spark, sf_dir, "triples")))
+    relevant = load_table(spark, sf_dir, "triples").where(catalog.matters_to_catalog())
+    register_views(catalog.catalog_views(materialize(relevant)))
     return spark.sql(PROPERTY_COMPLETENESS, {"predicates": list(entities.BOOKS.predicates)})
 
 

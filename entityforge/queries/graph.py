@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entityforge.jobs.dump import repair_graph
 from entityforge.operators import book_graph
+from entityforge.plans.scratch import scratch_path
 from entityforge.sources.tables import load_table
 
 
@@ -13,6 +15,11 @@ def redirect_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return book_graph.current_ids(load_table(spark, sf_dir, "triples"))
 
 
+def graph_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the graph with retired ids replaced and one-sided relations completed; read it back."""
+    return repair_graph(load_table(spark, sf_dir, "triples"), scratch_path(spark, "triples"))
+
+
 def genre_hierarchy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The books of each genre together with those of all its subgenres."""
     return book_graph.genre_totals(load_table(spark, sf_dir, "triples"))

@@ -33,6 +33,35 @@ FROM successors s
 LEFT JOIN (FROM walks ANTI JOIN successors USING (id)) AS ends ON old_id = s.id""",
 )
 
+GRAPH_REPAIR = statement(
+    f"finals AS ({REDIRECT_RESOLUTION})",
+    """
+rewritten AS (
+    SELECT DISTINCT coalesce(s.final_id, subject) AS subject, predicate,
+           coalesce(o.final_id, object) AS object, kind, lang, datatype
+    FROM (SELECT *, kind = 'iri' AND predicate = 'common.topic.replaced_by' AS stays FROM triples)
+    LEFT JOIN finals s ON s.old_id = if(stays, NULL, subject)
+    LEFT JOIN finals o ON o.old_id = if(stays OR kind <> 'iri', NULL, object)
+),
+opposites AS (
+    SELECT unnest([a, b]) AS predicate, unnest([b, a]) AS opposite
+    FROM (VALUES ('book.written_work.author', 'book.author.works_written'),
+                 ('book.book.editions', 'book.book_edition.book'),
+                 ('type.object.type', 'type.type.instance')) AS pairs (a, b)
+),
+mirrored AS (
+    SELECT object, opposite, subject, kind FROM rewritten JOIN opposites USING (predicate)
+    WHERE kind = 'iri' AND (predicate <> 'type.object.type' OR object IN (
+        SELECT subject FROM rewritten WHERE predicate = 'type.type.instance' AND kind = 'iri'))
+    EXCEPT
+    SELECT subject, predicate, object, kind FROM rewritten
+)""",
+    select="""
+SELECT *, 'kept' AS origin FROM (FROM rewritten INTERSECT FROM triples)
+UNION ALL SELECT *, 'redirected' FROM (FROM rewritten EXCEPT FROM triples)
+UNION ALL SELECT *, NULL, NULL, 'completed' FROM mirrored""",
+)
+
 GENRE_HIERARCHY_ROLLUP = statement(
     graph(),
     """

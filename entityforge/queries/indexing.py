@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from entityforge.jobs import indexing
 from entityforge.operators import records
-from entityforge.operators.index import TERM_KEY, TextIndex, ValueIndex
+from entityforge.operators.index import TERM_KEY, TextIndex, ValueIndex, with_idf
 from entityforge.operators.keyword_search import hit_counts, phrase_searches
-from entityforge.plans.joins import union_all
-from entityforge.plans.partitioning import spread
+from entityforge.plans.joins import skew_join, union_all
+from entityforge.plans.partitioning import in_batches, spread
 from entityforge.plans.scratch import scratch_path
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.lines import list_files
@@ -67,7 +67,7 @@ def record_index_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index half of the record files, then the rest, then run once more; describe each field."""
     files = records_as_files(spark, sf_dir)
     store = IndexStore(spark, scratch_path(spark, "index"))
-    half = (len(list_files(spark, files)) + 1) // 2
+    half = (list_files(spark, files).count() + 1) // 2
     for max_files in (half, None, None):
         indexing.index_record_files(spark, files, store.path, numbered=True, max_files=max_files)
     index = store.open()
@@ -117,10 +117,23 @@ def index_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.open().postings().select(*TERM_KEY, "book_id", "tf", "origin")
 
 
+def index_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert the records in eight batches, compact the index, and list postings and statistics."""
+    store = stored_field_index(spark, sf_dir)
+    for batch in in_batches(_lines(spark, sf_dir), F.col("record_no"), 8):
+        indexing.upsert_records(batch, store.path)
+    indexing.compact_index(spark, store.path)
+    index = store.open()
+    statistics = with_idf(index.dictionary(), index.field_statistics())
+    return skew_join(index.postings(), statistics, TERM_KEY).selectExpr(
+        *TERM_KEY, "book_id", "tf", "positions", "length AS field_len", "df", "n_books", "avg_len"
+    )
+
+
 def term_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The term dictionary with the collection statistics that ranking needs, per field."""
     index = field_index(spark, sf_dir)
-    return index.with_idf(index.dictionary())
+    return with_idf(index.dictionary(), index.field_statistics())
 
 
 def document_index_build(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ SELECT field, term, count(*) AS df, sum(tf)::BIGINT AS total_tf,
 FROM postings GROUP BY field, term""",
 )
 
-INDEX_UPSERT = statement(
+_UPSERTED = (
     RECORDS,
     """
 upserted AS (
@@ -57,6 +57,10 @@ upserted AS (
     FROM field_values WHERE book_id NOT IN (SELECT book_id FROM newest_values)
 )""",
     index("upserted"),
+)
+
+INDEX_UPSERT = statement(
+    *_UPSERTED,
     select="""
 SELECT field, term, book_id, tf,
        CASE WHEN book_id NOT IN (SELECT book_id FROM newest_values) THEN 'kept'
@@ -65,6 +69,13 @@ SELECT field, term, book_id, tf,
 FROM postings""",
 )
 
+INDEX_COMPACTION = statement(
+    *_UPSERTED,
+    select="""
+SELECT postings.*, length::INT AS field_len, df, n_books, avg_len
+FROM postings JOIN lengths USING (field, book_id) JOIN dictionary USING (field, term)""",
+)
+
 TERM_STATISTICS = statement(index(), select="SELECT * FROM dictionary")
 
 DOCUMENT_INDEX_BUILD = f"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entityforge.jobs.catalog import index_stored_catalog, refresh_catalog, store_catalog
 from entityforge.jobs.indexing import index_legacy_records
 from entityforge.jobs.search import search_from_dump, search_record_files
 from entityforge.operators import keyword_search, results
 from entityforge.plans.partitioning import spread
-from entityforge.plans.scratch import scratch_path
+from entityforge.plans.scratch import materialize, scratch_path
 from entityforge.queries.dumps import dump_as_files
 from entityforge.queries.indexing import field_index, records_as_files
 from entityforge.sources.index_store import IndexStore
@@ -88,3 +89,19 @@ def dump_to_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     dump_path = dump_as_files(spark, sf_dir)
     work_path = scratch_path(spark, "chain")
     return search_from_dump(spark, dump_path, _searches(spark, sf_dir), work_path)
+
+
+def graph_edits_to_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry graph edits through the stored catalog into its index, and show how results moved."""
+    triples, changes = (load_table(spark, sf_dir, name) for name in ("triples", "triple_changes"))
+    catalog_path, index_path = scratch_path(spark, "catalog"), scratch_path(spark, "index")
+
+    def current_hits() -> DataFrame:
+        index_stored_catalog(spark, catalog_path, index_path)
+        index = IndexStore(spark, index_path).open()
+        return materialize(keyword_search.best_hits(index, _searches(spark, sf_dir)))
+
+    store_catalog(triples, catalog_path)
+    old_hits = current_hits()
+    outcomes = refresh_catalog(triples, changes, catalog_path)
+    return results.rank_changes(old_hits, current_hits(), outcomes)

@@ -1,6 +1,15 @@
 """The results of ``search`` in DuckDB SQL."""
 
-from entityforge.queries.shared_sql import DUMP, RECORDS, catalog, index, search_hits, statement
+from entityforge.queries.catalog_sql import CATALOG_INCREMENTAL_REFRESH
+from entityforge.queries.shared_sql import (
+    CHANGES,
+    DUMP,
+    RECORDS,
+    catalog,
+    index,
+    search_hits,
+    statement,
+)
 
 _SEARCHED = (index(), search_hits())
 
@@ -120,9 +129,8 @@ FROM (SELECT *, (count(*) OVER (PARTITION BY search_id))::INT AS found FROM best
 JOIN stored USING (book_id) GROUP BY search_id, hit_rank, book_id, score, found""",
 )
 
-DUMP_TO_SEARCH = statement(
-    DUMP,
-    f"records AS ({catalog('decoded')})",
+# After ``records``, a nested catalog: the searches on its fields.
+_CATALOG_SEARCHED = (
     """
 record_entries AS (
     SELECT book_id, 'book.written_work.author' AS field, unnest(authors) AS e FROM records
@@ -149,5 +157,28 @@ catalog_values AS (
 )""",
     index("catalog_values"),
     search_hits(),
+)
+
+DUMP_TO_SEARCH = statement(
+    DUMP,
+    f"records AS ({catalog('decoded')})",
+    *_CATALOG_SEARCHED,
     select="SELECT best.*, names[1] AS title FROM best JOIN records USING (book_id)",
 )
+
+
+def _best_in_graph(source: str) -> str:
+    return statement(f"records AS ({catalog(source)})", *_CATALOG_SEARCHED, select="FROM best")
+
+
+GRAPH_EDITS_TO_SEARCH = statement(
+    CHANGES,
+    f"outcomes AS ({CATALOG_INCREMENTAL_REFRESH})",
+    f"old_hits AS ({_best_in_graph('triples')})",
+    f"new_hits AS ({_best_in_graph('merged')})",
+    select="""
+SELECT search_id, book_id, coalesce(outcome, 'unchanged') AS outcome,
+       a.hit_rank AS old_rank, a.score AS old_score, b.hit_rank AS new_rank, b.score AS new_score
+FROM old_hits a FULL JOIN new_hits b USING (search_id, book_id)
+LEFT JOIN outcomes USING (book_id)""",
+)

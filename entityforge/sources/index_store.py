@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.functions.text import terms_of_values
-from entityforge.operators.index import TERM_KEY, BookIndex, TextIndex, invert, only_terms
-from entityforge.plans.joins import not_yet_in, skew_join
+from entityforge.operators.index import (
+    TERM_KEY,
+    BookIndex,
+    TextIndex,
+    invert,
+    only_terms,
+    opens_field,
+)
+from entityforge.plans.joins import not_yet_in, skew_join, union_all
 from entityforge.plans.partitioning import spread
-from entityforge.plans.scratch import materialize
-from entityforge.sources.store import Commit, Layout, Store
+from entityforge.plans.scratch import materialize, scratch_scope
+from entityforge.sources.store import Commit, Layout, Snapshot, Store
+from entityforge.vocabulary import ID_FIELD
 
 PASSAGES = "passages"
 POSTINGS = "postings"
-_LAYOUTS = {PASSAGES: Layout(sort_by=["field", "book_id"]), POSTINGS: Layout(sort_by=TERM_KEY)}
+STATISTICS = "statistics"
+FILES = "files"
+_LAYOUTS = {
+    PASSAGES: Layout(sort_by=["field", "book_id"], bucket_by=["book_id"]),
+    POSTINGS: Layout(sort_by=TERM_KEY),
+}
 _PASSAGE_COLUMNS = ("book_id", "field", "passage_no", "values", "n_terms", "start", "length")
 
 
@@ -29,9 +44,34 @@ class StoredIndex(TextIndex):
 
     has_split_fields = True
 
-    def __init__(self, passages: DataFrame, postings: DataFrame) -> None:
-        self.passages = _with_terms(passages)
-        self._postings = postings
+    def __init__(self, store: Store, snapshot: Snapshot) -> None:
+        self._store, self._snapshot = store, snapshot
+        self._postings = store.read(POSTINGS, snapshot)
+
+    @cached_property
+    def passages(self) -> DataFrame:
+        """The stored values of all books."""
+        return _with_terms(self._store.read(PASSAGES, self._snapshot))
+
+    def passages_of(self, rows: DataFrame) -> DataFrame:
+        """The passages of the books in ``rows``, from only the buckets that hold them."""
+        books = rows.select("book_id").distinct()
+        near = self._store.read_near(PASSAGES, books, self._snapshot)
+        return _with_terms(skew_join(near, books, "book_id", "left_semi"))
+
+    def with_titles(self, rows: DataFrame) -> DataFrame:
+        """Add the ``title`` that each row's book was indexed with. ``rows`` is read twice."""
+        titles = self.passages_of(rows).where(F.col("field") == ID_FIELD).select("book_id", "title")
+        return skew_join(rows, titles, "book_id", "left").select(*rows.columns, "title")
+
+    def field_statistics(self) -> DataFrame:
+        """The statistics that the last commit stored."""
+        totals = self._store.read(STATISTICS, self._snapshot)
+        return totals.selectExpr("field", "n_books", "n_terms / n_books AS avg_len")
+
+    def ranking_inputs(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The wanted postings and the stored statistics; no passage is read."""
+        return materialize(self.postings_of(wanted)), self.field_statistics()
 
     def mentions(self) -> DataFrame:
         """The stored postings' keys."""
@@ -59,64 +99,110 @@ class StoredIndex(TextIndex):
 
 
 class IndexStore(Store):
-    """Passages and postings that always change in the same commit.
+    """Passages, postings and field statistics that always change in the same commit.
 
     Files are split by book and sorted by term inside. So writing needs no shuffle by term, a
     common term is spread over all files, and a search for a few terms skips most of each file.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _LAYOUTS)
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
+        super().__init__(spark, path, _LAYOUTS, n_buckets)
 
     def open(self) -> StoredIndex:
         """The index as it is now."""
-        snapshot = self.snapshot()
-        return StoredIndex(self.read(PASSAGES, snapshot), self.read(POSTINGS, snapshot))
-
-    def indexed_files(self) -> list[str]:
-        """The record files that commits since the last rebuild have named as their source."""
-        return self.snapshot().progress.get("files", [])
-
-    def rebuild(self, index: TextIndex, files: Sequence[str] = ()) -> None:
+        return StoredIndex(self, self.snapshot())
+
+    def missing_files(self, files: DataFrame) -> DataFrame:
+        """Those of the ``file_path`` rows that no commit since the last rebuild has named."""
+        if FILES not in self.snapshot().batches:
+            return files
+        return files.join(self.read(FILES), "file_path", "left_anti")
+
+    def rebuild(
+        self,
+        index: TextIndex,
+        files: DataFrame | None = None,
+        progress: Mapping[str, Any] | None = None,
+    ) -> None:
         """Replace all content. The old index stays searchable until the new one is whole."""
         with self.commit(replace=True) as commit:
-            _write(commit, index, "kept")
-            commit.progress["files"] = list(files)
+            self._write(commit, index, "kept", files=files)
+            commit.progress.update(progress or {})
 
     def append(self, books: DataFrame) -> None:
         """Add the books whose id is new, leaving stored books and files as they are."""
-        new = materialize(not_yet_in(books, self.read(PASSAGES), ["book_id"]))
-        if not new.isEmpty():
-            with self.commit() as commit:
-                _write(commit, BookIndex(new), "added")
+        with scratch_scope(self.spark):
+            new = materialize(not_yet_in(books, self.read_near(PASSAGES, books), ["book_id"]))
+            if not new.isEmpty():
+                with self.commit() as commit:
+                    self._write(commit, BookIndex(new), "added", self.read(STATISTICS))
 
-    def upsert(self, books: DataFrame, files: Sequence[str] = ()) -> None:
+    def upsert(self, books: DataFrame, files: DataFrame | None = None) -> None:
         """Add new books and wholly replace those held with a lower ``record_no`` or none."""
         if not self.exists():
             self.rebuild(BookIndex(books), files)
             return
-        books = materialize(books)
-        held = materialize(
-            skew_join(self.read(PASSAGES), books.select("book_id"), "book_id", "left_semi")
-            .groupBy("book_id")
-            .agg(F.max("record_no").alias("held_no"), F.max("origin").alias("held_origin"))
+        with scratch_scope(self.spark):
+            books = materialize(books)
+            stored = materialize(self.open().passages_of(books).drop("values", "terms", "title"))
+            held = stored.groupBy("book_id").agg(
+                F.max("record_no").alias("held_no"), F.max("origin").alias("held_origin")
+            )
+            is_newer = F.col("held_no").isNull() | (F.col("record_no") > F.col("held_no"))
+            newer = books.join(held, "book_id", "left").where(is_newer)
+            if files is None and newer.isEmpty():
+                return
+            with self.commit() as commit:
+                remaining = self._remove(commit, stored.join(newer, "book_id", "left_semi"))
+                self._write(commit, BookIndex(newer), _origin(), remaining, files)
+
+    def exchange(self, gone: DataFrame, books: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Remove the ``book_id`` rows of ``gone`` and add ``books``, each new or among those."""
+        with scratch_scope(self.spark), self.commit() as commit:
+            stored = materialize(self.open().passages_of(gone).drop("values", "terms", "title"))
+            held = stored.groupBy("book_id").agg(F.max("origin").alias("held_origin"))
+            index = BookIndex(books.join(held, "book_id", "left"))
+            self._write(commit, index, _origin(), self._remove(commit, stored))
+            commit.progress.update(progress)
+
+    def _remove(self, commit: Commit, passages: DataFrame) -> DataFrame:
+        """Retire the books of stored passages, and return rows that add up to the rest's totals."""
+        commit.retire(passages.select("book_id").distinct())
+        return self.read(STATISTICS).unionByName(_counted(passages, sign=-1))
+
+    def _write(
+        self,
+        commit: Commit,
+        index: TextIndex,
+        origin: Column | str,
+        other_totals: DataFrame | None = None,
+        files: DataFrame | None = None,
+    ) -> None:
+        def optional(name: str, kind: str) -> Column:
+            return (F.col(name) if name in index.passages.columns else F.lit(None)).cast(kind)
+
+        passages = index.passages.select(
+            *_PASSAGE_COLUMNS,
+            optional("record_no", "bigint").alias("record_no"),
+            F.when(F.col("field") == ID_FIELD, optional("title", "string")).alias("title"),
+            F.lit(origin).alias("origin"),
         )
-        is_newer = F.col("held_no").isNull() | (F.col("record_no") > F.col("held_no"))
-        newer = books.join(held, "book_id", "left").where(is_newer)
-        if not files and newer.isEmpty():
-            return
-        origin = F.when(F.col("held_origin") != "added", "replaced").otherwise("added")
-        with self.commit() as commit:
-            _write(commit, BookIndex(newer), origin)
-            commit.retire(newer.where(F.col("held_origin").isNotNull()).select("book_id"))
-            commit.progress["files"] += files
-
-
-def _write(commit: Commit, index: TextIndex, origin: Column | str) -> None:
-    has_numbers = "record_no" in index.passages.columns
-    record_no = F.col("record_no") if has_numbers else F.lit(None).cast("bigint")
-    passages = index.passages.select(
-        *_PASSAGE_COLUMNS, record_no.alias("record_no"), F.lit(origin).alias("origin")
+        written = commit.append(PASSAGES, passages)
+        analyzed = _with_terms(spread(written, "book_id", "passage_no"))
+        commit.append(POSTINGS, invert(analyzed, index.has_split_fields, carry=["origin"]))
+        counts = union_all(rows for rows in (_counted(written), other_totals) if rows is not None)
+        totals = counts.groupBy("field").agg(*(F.sum(n).alias(n) for n in ("n_books", "n_terms")))
+        commit.overwrite(STATISTICS, totals.where("n_books > 0"))
+        if files is not None:
+            commit.append(FILES, files.select("file_path"))
+
+
+def _counted(passages: DataFrame, sign: int = 1) -> DataFrame:
+    """What each field of a book adds to the field's totals."""
+    return passages.where(opens_field()).select(
+        "field", F.lit(sign).alias("n_books"), (sign * F.col("length")).alias("n_terms")
     )
-    written = _with_terms(spread(commit.append(PASSAGES, passages), "book_id", "passage_no"))
-    commit.append(POSTINGS, invert(written, index.has_split_fields, carry=["origin"]))
+
+
+def _origin() -> Column:
+    return F.when(F.col("held_origin") != "added", "replaced").otherwise("added")

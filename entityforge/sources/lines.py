@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,8 @@ def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     if Location(spark, paths).last_match():
         text = spark.read.text(paths, recursiveFileLookup=True)
         # A folder that a finished job left without rows is an empty data set, not a wrong path.
-        if text.inputFiles() or Location(spark, f"{paths}/{SUCCESS_MARKER}").last_match():
+        is_finished = Location(spark, f"{paths}/{SUCCESS_MARKER}").last_match()
+        if is_finished or not text.isEmpty() or text.inputFiles():
             return text
     raise FileNotFoundError(f"No file matches {paths}")
 
@@ -38,9 +38,11 @@ def _line_columns() -> list[Column]:
     ]
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files under a file, folder or path pattern, in name order."""
-    return sorted(unquote(uri) for uri in _scan(spark, path).inputFiles())
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, size, modified_at)`` of the files with data under a file, folder or pattern."""
+    _scan(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path file_path", "length size", "modificationTime modified_at")
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,26 @@ from entityforge.plans.joins import equal_on
 from entityforge.sources.filesystem import Location
 
 RETIRED = "retired"
+MAX_BUCKETS = 4096
+_PARTITIONS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are split into folders and ordered within files, to prune reads."""
+    """How a table's rows are split into folders and ordered within files, to prune reads.
+
+    ``bucket_by`` names the key by whose hash ``Store.read_near`` can skip folders. A table keeps
+    the layout of its first commit.
+    """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = 1
+
+    def bucket(self) -> Column:
+        """The folder of a row's key."""
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets)).cast("int")
 
 
 @dataclass
@@ -44,26 +56,45 @@ class Snapshot:
     schemas: dict[str, dict] = field(default_factory=dict)
     batches: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    layouts: dict[str, dict] = field(default_factory=dict)
+
+    def layout(self, table: str) -> Layout:
+        """How a table is stored."""
+        return Layout(**self.layouts.get(table, {}))
 
-    def batches_of(self, versions: range) -> dict[str, list[str]]:
-        """Per table that these versions wrote to, their batches."""
+    def written_by(self, versions: range) -> Snapshot:
+        """The same state with only the batches of these versions, and the tables that have any."""
         chosen = {
             table: [name for name in names if int(name.partition("-")[0]) in versions]
             for table, names in self.batches.items()
         }
-        return {table: names for table, names in chosen.items() if names}
+        return replace(self, batches={table: names for table, names in chosen.items() if names})
 
 
 class Store:
-    """The tables under ``path``. A missing or empty folder is a store without tables."""
+    """The tables under ``path``. A missing or empty folder is a store without tables.
+
+    New tables with a ``bucket_by`` key get ``n_buckets``. The default follows the session's shuffle
+    partitions, and so the size of data that the session is set up for.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, layouts: Mapping[str, Layout] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layouts: Mapping[str, Layout] | None = None,
+        n_buckets: int | None = None,
     ) -> None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.n_buckets = min(n_buckets or partitions // _PARTITIONS_PER_BUCKET or 1, MAX_BUCKETS)
         self.spark = spark
         self.path = path.rstrip("/")
         self.layouts = layouts or {}
 
+    def with_layouts(self, layouts: Mapping[str, Layout]) -> Store:
+        """The same store, for a job that lays its own tables out in this way."""
+        return Store(self.spark, self.path, {**self.layouts, **layouts}, self.n_buckets)
+
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
         newest = self._listings().last_match()
@@ -78,15 +109,16 @@ class Store:
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The table's live rows. Later commits don't change the returned DataFrame."""
         snapshot = snapshot or self.snapshot()
-        if table not in snapshot.batches:
-            raise FileNotFoundError(f"{self.path} holds no table named {table}")
-        rows = self._scan(table, snapshot)
-        if table != RETIRED and RETIRED in snapshot.batches:
-            retired = self._scan(RETIRED, snapshot)
-            same_key = equal_on(retired.drop("batch").columns, "row", "retired")
-            stale = same_key & (F.col("row.batch") < F.col("retired.batch"))
-            rows = rows.alias("row").join(retired.alias("retired"), stale, "left_anti")
-        return rows.select(*StructType.fromJson(snapshot.schemas[table]).names)
+        return self._live(self._scan(table, snapshot), table, snapshot)
+
+    def read_near(self, table: str, keys: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
+        """The live rows of only those buckets that can hold ``keys``. No other file is opened."""
+        snapshot = snapshot or self.snapshot()
+        rows, layout = self._scan(table, snapshot), snapshot.layout(table)
+        if layout.n_buckets > 1:
+            touched = keys.select(layout.bucket()).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        return self._live(rows, table, snapshot)
 
     @contextmanager
     def commit(self, replace: bool = False) -> Iterator[Commit]:
@@ -96,20 +128,28 @@ class Store:
         yield Commit(self, draft, base.version + 1)
         self._publish(draft)
 
-    def compact(self, after: int = 0) -> None:
-        """Rewrite the live rows of the versions after ``after``, by default all, as one batch."""
+    def compact(self, after: int = 0, verify: Callable[[Snapshot], None] | None = None) -> None:
+        """Rewrite the live rows of the versions after ``after``, by default all, as one batch.
+
+        If they are one batch already, nothing is written. ``verify`` sees the new state before it
+        is published, and may refuse it by raising.
+        """
         base = self.snapshot()
-        older = base.batches_of(range(after + 1))
-        newer = base.batches_of(range(after + 1, base.version + 1))
-        needs_retired = bool(older)
-        draft = Snapshot(base.version, base.schemas, older, base.progress)
+        draft = base.written_by(range(after + 1))
+        newer = base.written_by(range(after + 1, base.version + 1))
+        needs_retired = bool(draft.batches)
+        is_merged = all(len(batches) == 1 for batches in newer.batches.values())
+        if is_merged and (needs_retired or RETIRED not in newer.batches):
+            return
         commit = Commit(self, draft, base.version)
-        for table in newer:
-            rows = self.read(table, Snapshot(schemas=base.schemas, batches=newer))
+        for table in newer.batches:
+            rows = self.read(table, newer)
             if table != RETIRED:
                 commit.append(table, rows)
             elif needs_retired:
                 commit.retire(rows.distinct())
+        if verify:
+            verify(draft)
         self._publish(draft)
 
     def compact_recent(self, fan_in: int = 16) -> None:
@@ -143,8 +183,23 @@ class Store:
         listing = Location(self.spark, f"{self.path}/commits/{draft.version:010d}.json")
         listing.publish_text(json.dumps(asdict(draft)))
 
+    def _live(self, rows: DataFrame, table: str, snapshot: Snapshot) -> DataFrame:
+        columns = StructType.fromJson(snapshot.schemas[table]).names
+        if table != RETIRED and RETIRED in snapshot.batches:
+            key = StructType.fromJson(snapshot.schemas[RETIRED]).names
+            if set(key) <= set(columns):
+                retired = self._scan(RETIRED, snapshot).alias("retired")
+                is_older = F.col("row.batch") < F.col("retired.batch")
+                stale = equal_on(key, "row", "retired") & is_older
+                rows = rows.alias("row").join(retired, stale, "left_anti")
+        return rows.select(*columns)
+
     def _scan(self, table: str, snapshot: Snapshot) -> DataFrame:
+        if table not in snapshot.batches:
+            raise FileNotFoundError(f"{self.path} holds no table named {table}")
         schema = StructType.fromJson(snapshot.schemas[table]).add("batch", "string")
+        if snapshot.layout(table).n_buckets > 1:
+            schema.add("bucket", "integer")
         folder = f"{self.path}/{table}"
         batches = (f"{folder}/batch={batch}" for batch in snapshot.batches[table])
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*batches)
@@ -161,20 +216,32 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return just those rows, as written."""
-        layout = self._store.layouts.get(table, Layout())
-        if layout.partition_by:
-            rows = rows.hint("rebalance", *layout.partition_by)
+        draft = self._draft
+        if table not in draft.layouts:
+            wanted = self._store.layouts.get(table, Layout())
+            n_buckets = self._store.n_buckets if wanted.bucket_by else 1
+            draft.layouts[table] = asdict(replace(wanted, n_buckets=n_buckets))
+            draft.schemas[table] = rows.schema.jsonValue()
+        layout = draft.layout(table)
+        folders = list(layout.partition_by)
+        if layout.n_buckets > 1:
+            rows = rows.withColumn("bucket", layout.bucket())
+            folders.append("bucket")
+        if folders:
+            rows = rows.hint("rebalance", *folders)
         if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        folder = f"{self._store.path}/{table}/batch={self._batch}"
-        rows.write.partitionBy(*layout.partition_by).parquet(folder)
-        self._draft.schemas.setdefault(table, rows.schema.jsonValue())
-        self._draft.batches.setdefault(table, []).append(self._batch)
-        written = Snapshot(schemas=self._draft.schemas, batches={table: [self._batch]})
-        return self._store.read(table, written)
+            rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+        rows.write.partitionBy(*folders).parquet(f"{self._store.path}/{table}/batch={self._batch}")
+        draft.batches.setdefault(table, []).append(self._batch)
+        return self._store.read(table, replace(draft, batches={table: [self._batch]}))
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Make the rows a table's whole content."""
+        self._draft.batches.pop(table, None)
+        self.append(table, rows)
 
     def retire(self, keys: DataFrame) -> None:
-        """Hide the rows of earlier commits, in every table, that equal a row of ``keys``."""
+        """Hide earlier commits' rows that equal a row of ``keys``, in tables with these columns."""
         self.append(RETIRED, keys)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:

@@ -20,6 +20,7 @@ SCHEMAS = {
     "legacy_records": "record_no bigint, file_name string, line string",
     "field_values": "book_id string, field string, value_no int, value string",
     "saved_searches": "search_id bigint, field string, query_text string",
+    "query_strings": "query_no bigint, field string, query_text string",
     "search_clauses": (
         "clause_id bigint, query_id bigint, occur string, form string, field string, "
         "term string, term2 string, distance int, boost double"

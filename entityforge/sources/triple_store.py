@@ -12,6 +12,7 @@ from entityforge.sources.store import Layout, Store
 from entityforge.vocabulary import TRIPLE_COLUMNS
 
 TABLE = "triples"
+_LAYOUTS = {TABLE: Layout(["area"], ["predicate", "subject"], bucket_by=TRIPLE_COLUMNS)}
 
 
 def subject_area() -> Column:
@@ -29,8 +30,8 @@ class TripleStore(Store):
     nor a reload of an old dump can bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, {TABLE: Layout(["area"], ["predicate", "subject"])})
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
+        super().__init__(spark, path, _LAYOUTS, n_buckets)
 
     def triples(self, area: str | None = None) -> DataFrame:
         """The graph, with ``last_changed_at``. Naming an area reads only that area's files."""
@@ -48,7 +49,7 @@ class TripleStore(Store):
         """Add the triples that the store doesn't know yet."""
         new = triples.select(*TRIPLE_COLUMNS).distinct()
         if self.exists():
-            new = materialize(not_yet_in(new, self.read(TABLE), TRIPLE_COLUMNS))
+            new = materialize(not_yet_in(new, self.read_near(TABLE, triples), TRIPLE_COLUMNS))
             if new.isEmpty():
                 return
         unedited = {
@@ -64,7 +65,8 @@ class TripleStore(Store):
         """Apply the changes that are later than what the store holds for their triple."""
         edits = last_changes(changes)
         if self.exists():
-            held = with_keys(self.edited(), edits, TRIPLE_COLUMNS)
+            edited = self.read_near(TABLE, changes).where(F.col("changed_at").isNotNull())
+            held = with_keys(edited, edits, TRIPLE_COLUMNS)
             outdated = equal_on(TRIPLE_COLUMNS, "new", "held") & (
                 F.col("new.order") <= F.col("held.order")
             )

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from entityforge.plans.partitioning import in_batches
 from entityforge.plans.scratch import materialize, scratch_path, scratch_scope
 from entityforge.sources.lines import stream_lines
 from entityforge.sources.store import Store
 
-_START_LOCK = Lock()
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,8 +23,6 @@ class Feed:
         interval: Time between batches, such as ``"1 minute"``. Without one, a job works off the
             files that are there and ends.
         max_files_per_batch: Bounds a batch after a long stop.
-        state_partitions: Partitions of a job's state, fixed at its first start. Each costs time in
-            every batch, so the default is one per core, not the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -37,7 +30,6 @@ class Feed:
     checkpoint_path: str
     interval: str | None = None
     max_files_per_batch: int | None = None
-    state_partitions: int | None = None
 
     def lines(self) -> DataFrame:
         """The lines of the folder's text files, as a stream."""
@@ -52,22 +44,20 @@ class Feed:
         return self._start(name, rows.writeStream.format("parquet").option("path", path))
 
     def merge_into(
-        self, name: str, rows: DataFrame, store: Store, merge: Callable[[DataFrame, str], None]
+        self, name: str, rows: DataFrame, store: Store, merge: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Start calling ``merge(batch, batch_name)`` to bring each batch into a store.
+        """Start calling ``merge(batch)`` to bring each batch into a store.
 
-        A batch may come again, under the same name, after a stop. It is handed over as a scratch
-        table of the job's own session: it can be read repeatedly without rerunning stateful
-        operators, and adaptive execution, which stateful streams turn off, splits skewed joins.
+        A batch may come again after a stop, so merging it twice must change nothing. It is handed
+        over as a scratch table of the job's own session, which can be read repeatedly.
         """
 
-        def handle(batch: DataFrame, number: int) -> None:
-            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        def handle(batch: DataFrame, _: int) -> None:
             with scratch_scope(self.spark):
-                merge(materialize(batch, self.spark), f"{stream_id}/{number}")
+                merge(materialize(batch, self.spark))
                 store.compact_recent()
 
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        return self._start(name, rows.writeStream.foreachBatch(handle))
 
     def _options(self) -> dict[str, str]:
         limit = self.max_files_per_batch
@@ -75,31 +65,8 @@ class Feed:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option(
-            "checkpointLocation", f"{self.checkpoint_path}/{name}"
-        )
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            # Every result is written as soon as it changes, so a batch without input has no work.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with _settings_for_start(self.spark, settings):
-            return writer.start()
-
-
-@contextmanager
-def _settings_for_start(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    with _START_LOCK:
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+        checkpoint = f"{self.checkpoint_path}/{name}"
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
@@ -131,9 +98,6 @@ def replay(
     """
     spark = rows.sparkSession
     feed = Feed(spark, scratch_path(spark, "feed"), scratch_path(spark, "progress"))
-    shares = [number / n_batches for number in range(n_batches + 1)]
-    cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] or [0, 0]
-    for after, up_to in pairwise([None, *cuts[1:-1], None]):
-        batch = rows if after is None else rows.where(order > after)
-        land(batch if up_to is None else batch.where(order <= up_to), feed.folder)
+    for batch in in_batches(rows, order, n_batches):
+        land(batch, feed.folder)
         await_all(start_job(feed))

@@ -43,6 +43,6 @@ def apply_changes(feed: Feed, store: TripleStore) -> list[StreamingQuery]:
     changes = feed.rows(SCHEMAS["triple_changes"])
     unknown = changes.where(~has_known_edit())
     return [
-        feed.merge_into("changes", changes, store, lambda batch, _: store.merge(batch)),
+        feed.merge_into("changes", changes, store, store.merge),
         feed.append_to("quarantine", unknown, quarantine_beside(store.path)),
     ]

@@ -10,9 +10,10 @@ from entityforge.operators.index import BookIndex
 from entityforge.operators.keyword_search import HIT_KEY, hits
 from entityforge.operators.records import books_from_records, invalid_records, newest_versions
 from entityforge.plans.joins import not_yet_in
+from entityforge.plans.scratch import materialize
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.outputs import quarantine_beside
-from entityforge.sources.store import Store
+from entityforge.sources.store import Layout, Store
 from entityforge.sources.tables import SCHEMAS
 from entityforge.streaming.feed import Feed
 
@@ -23,7 +24,7 @@ def update_index(feed: Feed, store: IndexStore) -> list[StreamingQuery]:
     """Upsert arriving records into a stored index, in any order, and quarantine invalid lines."""
     lines = feed.rows(SCHEMAS["record_lines"])
 
-    def upsert(batch: DataFrame, _: str) -> None:
+    def upsert(batch: DataFrame) -> None:
         store.upsert(newest_versions(books_from_records(batch)))
 
     return [
@@ -46,11 +47,13 @@ def matching_records(lines: DataFrame, searches: DataFrame) -> DataFrame:
 
 def raise_alerts(feed: Feed, searches: DataFrame, store: Store) -> list[StreamingQuery]:
     """Append to the table ``ALERTS`` when a book first matches a saved search."""
+    store = store.with_layouts({ALERTS: Layout(bucket_by=["book_id"])})
 
-    def append_new(batch: DataFrame, _: str) -> None:
+    def append_new(batch: DataFrame) -> None:
         alerts = matching_records(batch, searches)
         if store.exists():
-            alerts = not_yet_in(alerts, store.read(ALERTS), HIT_KEY)
+            alerts = materialize(alerts)
+            alerts = not_yet_in(alerts, store.read_near(ALERTS, alerts), HIT_KEY)
         with store.commit() as commit:
             commit.append(ALERTS, alerts)
 

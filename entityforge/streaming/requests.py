@@ -1,12 +1,13 @@
 """Streams of search requests: answers, hourly traffic and user sessions.
 
 Traffic and sessions set a request aside as late by its own two timestamps, so their results don't
-depend on batch boundaries. Their watermark only frees the memory of request ids. It trails by
-``disorder``, the most by which files may land out of ``received_at`` order.
+depend on batch boundaries. There is no watermark: the ids already counted are stored by day, in the
+same commit as the counts. So a request counts once whenever and however often its file lands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from entityforge.operators.search_log import (
 )
 from entityforge.plans.joins import equal_on, not_yet_in, with_keys
 from entityforge.plans.scratch import materialize
-from entityforge.sources.store import Store
+from entityforge.sources.store import Commit, Layout, Store
 from entityforge.sources.tables import SCHEMAS
 from entityforge.streaming.feed import Feed
 
@@ -35,9 +36,14 @@ ANSWERS = "answers"
 ANSWERED_SEARCHES = "searches"
 TRAFFIC = "traffic"
 SESSIONS = "sessions"
+COUNTED = "counted"
+_LAYOUTS = {
+    ANSWERS: Layout(sort_by=["request_id"], bucket_by=["request_id"]),
+    ANSWERED_SEARCHES: Layout(bucket_by=SEARCH_KEY),
+    COUNTED: Layout(partition_by=["day"], sort_by=["request_id"]),
+}
 
 ALLOWED_DELAY = timedelta(hours=1)
-DISORDER = timedelta(days=1)
 SESSION_GAP = timedelta(minutes=30)
 
 
@@ -47,14 +53,16 @@ def answer_requests(feed: Feed, index: TextIndex, store: Store) -> list[Streamin
     The index is static, so each distinct search runs once and its answer is stored for all later
     requests. Popular searches cost a lookup, and equal requests get equal answers.
     """
+    store = store.with_layouts(_LAYOUTS)
 
-    def answer(batch: DataFrame, _: str) -> None:
+    def answer(batch: DataFrame) -> None:
         requests = with_search_key(batch).select("request_id", *SEARCH_KEY).distinct()
         searches = requests.select(*SEARCH_KEY).distinct()
         answered = None
         if store.exists():
-            answered = store.read(ANSWERED_SEARCHES)
-            requests = not_yet_in(requests, store.read(ANSWERS), ["request_id"])
+            answered = store.read_near(ANSWERED_SEARCHES, searches)
+            earlier = _within(store.read_near(ANSWERS, batch), batch, "request_id")
+            requests = not_yet_in(requests, earlier, ["request_id"])
             searches = not_yet_in(searches, answered, SEARCH_KEY)
         with store.commit() as commit:
             fresh = commit.append(ANSWERED_SEARCHES, top_answers(index, searches))
@@ -68,26 +76,41 @@ def answer_requests(feed: Feed, index: TextIndex, store: Store) -> list[Streamin
     return [feed.merge_into("answers", requests, store, answer)]
 
 
-def _timely_requests(feed: Feed, allowed_delay: timedelta, disorder: timedelta) -> DataFrame:
-    """Each request that isn't late, in the first batch that brings it.
+def _within(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows within the batch's range of each column, so that other files are skipped."""
+    bounds = batch.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    for name, (low, high) in zip(columns, bounds, strict=True):
+        stored = stored.where(F.col(name).between(F.lit(low), F.lit(high)))
+    return stored
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a request that is
-    delivered over and over doesn't flood one task.
-    """
-    # In a stream, the current time is that of the batch, and stays the same if it is run again.
-    is_first_batch = F.min("batch_time") == F.max("batch_time")
-    return (
-        feed.rows(SCHEMAS["search_log"])
-        .where(~is_late(allowed_delay))
-        .withWatermark("received_at", f"{int(disorder.total_seconds()) + 1} seconds")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(
-            *("request_id", "user_id", "requested_at", "received_at", "field", "opened_id"),
-            is_phrase(F.col("query_text")).alias("is_phrase"),
-        )
-        .agg(is_first_batch.alias("is_new"))
-        .where("is_new")
+
+def _on_new_requests(
+    name: str,
+    feed: Feed,
+    store: Store,
+    allowed_delay: timedelta,
+    merge: Callable[[DataFrame, Commit], None],
+) -> StreamingQuery:
+    """Start calling ``merge`` with each request that isn't late, in the first batch that has it."""
+    store = store.with_layouts(_LAYOUTS)
+
+    def merge_new(batch: DataFrame) -> None:
+        new = batch.distinct()
+        if store.exists():
+            counted = _within(store.read(COUNTED), batch, "day", "request_id")
+            new = not_yet_in(new, counted, ["request_id"])
+        new = materialize(new)
+        with store.commit() as commit:
+            commit.append(COUNTED, new.select("request_id", "day"))
+            merge(new, commit)
+
+    timely = feed.rows(SCHEMAS["search_log"]).where(~is_late(allowed_delay))
+    requests = timely.select(
+        *("request_id", "user_id", "requested_at", "field", "opened_id"),
+        is_phrase(F.col("query_text")).alias("is_phrase"),
+        F.floor(F.unix_seconds("requested_at") / timedelta(days=1).total_seconds()).alias("day"),
     )
+    return feed.merge_into(name, requests, store, merge_new)
 
 
 def count_traffic(
@@ -95,26 +118,20 @@ def count_traffic(
     store: Store,
     late_path: str,
     allowed_delay: timedelta = ALLOWED_DELAY,
-    disorder: timedelta = DISORDER,
 ) -> list[StreamingQuery]:
     """Keep the table ``TRAFFIC`` up to date, open hours included, and set late requests aside."""
 
-    def add(requests: DataFrame, batch_name: str) -> None:
-        snapshot = store.snapshot()
-        if snapshot.progress.get("batch") == batch_name:
-            return
+    def add(requests: DataFrame, commit: Commit) -> None:
         counts = hourly_traffic(requests)
-        if snapshot.version:
-            counted = with_keys(store.read(TRAFFIC, snapshot), counts, TRAFFIC_KEY)
+        if store.exists():
+            counted = with_keys(store.read(TRAFFIC), counts, TRAFFIC_KEY)
             totals = (F.sum(name).alias(name) for name in counts.drop(*TRAFFIC_KEY).columns)
             counts = counts.unionByName(counted).groupBy(*TRAFFIC_KEY).agg(*totals)
-        with store.commit() as commit:
-            commit.upsert(TRAFFIC, counts, TRAFFIC_KEY)
-            commit.progress["batch"] = batch_name
+        commit.upsert(TRAFFIC, counts, TRAFFIC_KEY)
 
     late = feed.rows(SCHEMAS["search_log"]).where(is_late(allowed_delay))
     return [
-        feed.merge_into("traffic", _timely_requests(feed, allowed_delay, disorder), store, add),
+        _on_new_requests("traffic", feed, store, allowed_delay, add),
         feed.append_to("late", late, late_path),
     ]
 
@@ -124,7 +141,6 @@ def track_sessions(
     store: Store,
     gap: timedelta = SESSION_GAP,
     allowed_delay: timedelta = ALLOWED_DELAY,
-    disorder: timedelta = DISORDER,
 ) -> list[StreamingQuery]:
     """Keep the table ``SESSIONS`` up to date for known users, open sessions included.
 
@@ -132,21 +148,16 @@ def track_sessions(
     state: each batch is merged with the stored sessions that it can touch.
     """
 
-    def merge(requests: DataFrame, batch_name: str) -> None:
-        snapshot = store.snapshot()
-        if snapshot.progress.get("batch") == batch_name:
-            return
+    def merge(requests: DataFrame, commit: Commit) -> None:
+        requests = requests.dropna(subset="user_id")
         pieces = session_pieces(requests, gap)
-        with store.commit() as commit:
-            if snapshot.version:
-                earliest = requests.agg(F.min("requested_at") - F.lit(gap)).scalar()
-                recent = store.read(SESSIONS, snapshot).where(F.col("ended_at") >= earliest)
-                users = requests.select("user_id").distinct()
-                touched = materialize(recent.join(users, "user_id", "left_semi"))
-                commit.retire(touched.select("user_id", "started_at"))
-                pieces = pieces.unionByName(touched)
-            commit.append(SESSIONS, merge_sessions(pieces, gap))
-            commit.progress["batch"] = batch_name
-
-    requests = _timely_requests(feed, allowed_delay, disorder).dropna(subset="user_id")
-    return [feed.merge_into("sessions", requests, store, merge)]
+        if store.exists():
+            earliest = requests.agg(F.min("requested_at") - F.lit(gap)).scalar()
+            recent = store.read(SESSIONS).where(F.col("ended_at") >= earliest)
+            users = requests.select("user_id").distinct()
+            touched = materialize(recent.join(users, "user_id", "left_semi"))
+            commit.retire(touched.select("user_id", "started_at"))
+            pieces = pieces.unionByName(touched)
+        commit.append(SESSIONS, merge_sessions(pieces, gap))
+
+    return [_on_new_requests("sessions", feed, store, allowed_delay, merge)]

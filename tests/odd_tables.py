@@ -154,6 +154,9 @@ class OddTables(Random):
     def saved_searches(self) -> list[tuple]:
         return [(number, *self.search()) for number in range(80)]
 
+    def query_strings(self) -> list[tuple]:
+        return self.saved_searches()
+
     def search_clauses(self) -> list[tuple]:
         def clause(query_id: int) -> tuple:
             others = ["wildcard", "regex", "fuzzy", "range", "near", "near", "phrase"]

@@ -10,10 +10,12 @@ from entityforge.operators.catalog import book_records
 from entityforge.operators.entities import EntitySpec, assemble_entities
 from entityforge.operators.name_search import invalid_patterns
 from entityforge.queries.dumps import book_subgraph_export
+from entityforge.sources import index_store
 from entityforge.sources.lines import read_ordered_lines
 from entityforge.sources.tables import load_table
 from entityforge.sources.triple_store import TripleStore
 from tests.building import dump_line, files_in, frame, link, rows_of, text, write_file
+from tests.odd_tables import START
 
 GRAPH = [
     link("m.book", v.TYPE, v.BOOK),
@@ -125,7 +127,80 @@ def test_the_chain_skips_finished_stages_after_a_stop(spark, dump_path, tmp_path
         search.search_from_dump(spark, dump_path, searches, str(work))
     finished = files_in(work)
 
-    hits = search.search_from_dump(spark, str(tmp_path / "dump is gone"), searches, str(work))
+    monkeypatch.setattr(search, "build_catalog", None)
+    hits = search.search_from_dump(spark, dump_path, searches, str(work))
 
     assert rows_of(hits.drop("score")) == [(1, 1, "m.book", "Eden, again")]
     assert files_in(work) == finished | files_in(work / "hits")
+
+
+def test_the_chain_answers_new_searches_and_rebuilds_for_a_changed_dump(spark, tmp_path):
+    work = tmp_path / "work"
+
+    def titles(word: str) -> list[str]:
+        searches = frame(spark, [(1, v.NAME, word)], "saved_searches")
+        hits = search.search_from_dump(spark, str(tmp_path / "in"), searches, str(work))
+        return sorted(hit.title for hit in hits.collect())
+
+    def add_book(title: str) -> None:
+        triples = [link(f"m.{len(title)}", v.TYPE, v.BOOK), text(f"m.{len(title)}", v.NAME, title)]
+        write_file(tmp_path / "in" / title, map(dump_line, triples))
+
+    add_book("red")
+    add_book("blue")
+    assert titles("red") == ["red"]
+    index = files_in(work / "index")
+    assert titles("blue") == ["blue"]
+    assert files_in(work / "index") == index
+    add_book("deep blue")
+    assert titles("blue") == ["blue", "deep blue"]
+
+
+def test_a_dictionary_search_takes_only_real_names_and_links(spark, tmp_path):
+    triples = [
+        text("m.1", "type.property.name", "wrong grade"),
+        text("m.1", v.NAME, "Real title"),
+        text("m.2", "type.property.name", "other"),
+        text("m.2", v.NAME, ""),
+        text("m.2", v.NAME, "First grade"),
+        text("m.2", v.NAME, "A later grade"),
+        *(link(book, v.TYPE, v.BOOK) for book in ("m.1", "m.2")),
+        link("m.3", v.TYPE, v.AUTHOR),
+        text("m.3", v.NAME, "Martha"),
+        ("m.3", v.WORKS_WRITTEN, "m.1", v.LITERAL, None, "http://types.test/text"),
+    ]
+    dump = read_ordered_lines(spark, write_file(tmp_path / "dump", map(dump_line, triples)))
+    found = type_dictionary.search_dump(dump, str(tmp_path / "types"), "grade", "Martha")
+    assert rows_of(found) == [("book_name", None, None, "m.2", "First grade", None)]
+
+
+def test_an_index_follows_its_catalog_even_after_a_stop(spark, tmp_path, monkeypatch):
+    graph = [link(book, v.TYPE, v.BOOK) for book in ("m.1", "m.2", "m.3", "m.4")]
+    graph += [text("m.1", v.NAME, "kept"), text("m.2", v.NAME, "gone"), text("m.3", v.NAME, "old")]
+    edits = [("remove", "m.2", "gone"), ("add", "m.3", "revised"), ("add", "m.4", "new")]
+    changes = [(1, START, START, edit, *text(book, v.NAME, name)) for edit, book, name in edits]
+    triples, books = frame(spark, graph, "triples"), str(tmp_path / "catalog")
+    index = index_store.IndexStore(spark, str(tmp_path / "index"))
+
+    def update() -> None:
+        catalog.refresh_catalog(triples, frame(spark, changes, "triple_changes"), books)
+        catalog.index_stored_catalog(spark, books, index.path)
+
+    def terms() -> dict[str, str]:
+        postings = index.open().postings().where(f"field = '{v.NAME}'")
+        return dict(postings.select("term", "origin").collect())
+
+    catalog.store_catalog(triples, books)
+    catalog.index_stored_catalog(spark, books, index.path)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(index_store, "invert", None)
+        update()
+    assert terms().keys() == {"kept", "gone", "old"}
+
+    update()
+    updated = files_in(tmp_path)
+    update()
+
+    assert files_in(tmp_path) == updated
+    assert terms() == {"kept": "kept", "old": "replaced", "revised": "replaced", "new": "added"}
+    assert (v.NAME, 3, 4 / 3) in rows_of(index.open().field_statistics())

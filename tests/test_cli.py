@@ -8,7 +8,8 @@ import pytest
 
 from entityforge import cli
 from entityforge import vocabulary as v
-from tests.building import dump_line, write_file
+from entityforge.jobs.type_dictionary import read_dictionary
+from tests.building import dump_line, link, write_file
 from tests.test_catalog import GRAPH
 
 
@@ -30,6 +31,25 @@ def test_catalog_records_index_and_search(tmp_path, capsys):
     assert (hit["id"], hit[v.BOOK_AUTHOR]) == (["m.book"], ["Martha Vale", "m.author"])
 
 
+def test_legacy_records_are_exported_indexed_compacted_and_searched(tmp_path, capsys):
+    dump = write_file(tmp_path / "dump.nt", map(dump_line, GRAPH))
+    records, index = str(tmp_path / "records"), str(tmp_path / "index")
+    cli.main(["legacy-records", dump, records])
+    cli.main(["index-legacy", records, index])
+    cli.main(["compact", index])
+    cli.main(["search", index, v.BOOK_AUTHOR, "vale"])
+    assert json.loads(capsys.readouterr().out)["id"] == ["m.book"]
+    with pytest.raises(SystemExit):
+        cli.main(["legacy-records", dump, records])
+
+
+def test_the_dictionary_cuts_the_given_start_from_other_iris(spark, tmp_path):
+    triples = [link("m.1", v.TYPE, v.BOOK), link("m.1", "http://o.test/key/wiki", "m.2")]
+    dump, output = write_file(tmp_path / "dump.nt", map(dump_line, triples)), str(tmp_path / "out")
+    cli.main(["dictionary", dump, output, "--iri-start", r"^http://o\.test/"])
+    assert read_dictionary(spark, output).first().properties["key/wiki"] == ["m.2"]
+
+
 def test_a_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["catalog", str(tmp_path / "nothing"), str(tmp_path / "out")])

@@ -6,10 +6,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
+from entityforge.jobs import indexing
 from entityforge.operators.catalog import book_records
 from entityforge.operators.dump import parse_lines
 from entityforge.operators.index import document_postings
@@ -18,8 +19,10 @@ from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.ranking import number_within_groups
 from entityforge.plans.scratch import materialize, scratch_scope, shared_folder
 from entityforge.queries.indexing import stored_field_index
+from entityforge.queries.search import search_ranked
+from entityforge.sources.record_files import read_record_lines
 from entityforge.sources.tables import load_table
-from tests.building import frame, link, text
+from tests.building import frame, link, record, text, write_file
 
 # With these, a few thousand rows are planned like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -104,6 +107,48 @@ def test_a_search_pushes_terms_to_the_scan_and_limits_before_shuffling(spark, od
     assert "row_number(), 50, Partial" in plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys, settings):
+    """Runs a function and returns the plans of all the Parquet tables that it writes."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    def run(job) -> str:
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", explain_and_write)
+            job()
+        return capsys.readouterr().out
+
+    return run
+
+
+def test_ranking_reads_the_text_once_and_a_stored_index_not_at_all(spark, samples, written_plans):
+    tables = str(samples / "sf0.001")
+    derived = written_plans(lambda: materialize(search_ranked(spark, tables)))
+    assert derived.count("/field_values.parquet") == 1
+
+    index, searches = stored_field_index(spark, tables), load_table(spark, tables, "saved_searches")
+    stored = written_plans(lambda: materialize(best_hits(index.open(), searches)))
+    assert "/statistics/" in stored and "/passages/" not in stored
+
+
+def test_record_files_are_read_once(spark, tmp_path, monkeypatch):
+    file = Path(write_file(tmp_path / "in", [f"1\t{record('m.1', 'title')}", "made-up damage"]))
+
+    def stage_and_remove(rows: DataFrame) -> DataFrame:
+        staged = materialize(rows)
+        file.unlink()
+        return staged
+
+    monkeypatch.setattr(indexing, "materialize", stage_and_remove)
+    lines = read_record_lines(spark, str(file), numbered=True)
+    assert indexing.rebuild_index(lines, str(tmp_path / "index")).count == 1
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch_scope(spark):
         file = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))

@@ -6,15 +6,23 @@ import ast
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
+from entityforge.functions.legacy import quoted
+from entityforge.jobs.indexing import rebuild_index
 from entityforge.operators import records
 from entityforge.operators.catalog import book_records
 from entityforge.operators.index import BookIndex
 from entityforge.operators.keyword_search import best_hits
-from entityforge.queries.catalog import catalog_record_export
+from entityforge.queries.catalog import (
+    book_catalog_build,
+    catalog_record_export,
+    legacy_record_export,
+)
 from entityforge.queries.indexing import legacy_record_import
 from entityforge.queries.search import legacy_record_search
+from entityforge.sources.index_store import IndexStore
 from entityforge.sources.tables import load_table
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows
@@ -107,4 +115,48 @@ def test_exported_record_files_read_back_as_the_catalogs_fields(spark, samples):
     lines = catalog_record_export(spark, tables).selectExpr("0L AS record_no", "line")
     direct = records.books_from_catalog(book_records(load_table(spark, tables, "triples")))
     read_back = records.books_from_records(lines)
-    assert rows_of(read_back.drop("record_no")) == rows_of(direct.drop("record_no"))
+    assert rows_of(read_back.drop("record_no")) == rows_of(direct.drop("record_no", "title"))
+
+
+def test_only_strict_json_is_a_record(spark):
+    lists = ['["a",]', '[,"a"]', '["a" "b"]', '["a",,"b"]', r'["\x"]', '["\t"]', "[[[]]]", "[{,}]"]
+    lines = lines_of(spark, [f'{{"m.1": {{"p": {items}}}}}' for items in lists])
+    assert rows_of(records.invalid_records(lines)) == rows_of(lines)
+
+    awkward = ['"]}', "{", "\\", '": ["', "é\n\N{GRINNING FACE}"]
+    line = json.dumps({"[m]": {"p]": [awkward, {"{q}": awkward}]}}, indent="\t").replace("\n", " ")
+    (book,) = records.books_from_records(lines_of(spark, [line])).collect()
+    assert dict(book.fields) == {"id": ["[m]"], "p]": sorted(awkward * 2), "{q}": sorted(awkward)}
+
+
+def test_a_text_of_21_million_characters_is_indexed(spark, tmp_path):
+    text = F.concat(F.lit(r"first\n"), F.expr("space(int(id) + 21000000)"), F.lit("last"))
+    line = F.concat(F.lit('{"m": {"p": ["'), text, F.lit('"]}}')).alias("line")
+    lines = spark.range(1, numPartitions=1).select(F.col("id").alias("record_no"), line)
+    assert rebuild_index(lines, str(tmp_path / "index")).count == 0
+    postings = IndexStore(spark, str(tmp_path / "index")).open().postings().where("field = 'p'")
+    assert rows_of(postings.select("term", "positions")) == [("first", [0]), ("last", [1])]
+
+
+def test_strings_are_quoted_as_python_quotes_them(spark):
+    texts = ["", "'", '"', "'\"", "\\'", "a\n\r\t b", "\0a\x7f\xa0\xad", "é\N{GRINNING FACE}"]
+    texts += ["\N{ZERO WIDTH SPACE}\N{LINE SEPARATOR}x\N{IDEOGRAPHIC SPACE}"]
+    texts += [chr(0xFFFF) + chr(0x378)]
+    found = frame(spark, zip(texts), "text string").select("*", quoted(F.col("text")))
+    assert dict(found.collect()) == {text: repr(text) for text in texts}
+
+
+@pytest.mark.parametrize("odd", [False, True])
+def test_legacy_export_writes_each_record_as_a_python_literal(spark, samples, odd_dir, odd):
+    def flat(item: str | list | dict) -> str:
+        if isinstance(item, dict):
+            item = [f"{key!r}:{values!r}" for key, values in (item or {"None": []}).items()]
+        return item if isinstance(item, str) else f"[{', '.join(item)}]"
+
+    tables = odd_dir if odd else str(samples / "sf0.01")
+    nested = records.catalog_as_record_lines(book_catalog_build(spark, tables)).collect()
+    expected = {
+        book: repr({book: {p: [*map(flat, items)] for p, items in json.loads(line)[book].items()}})
+        for book, line in nested
+    }
+    assert expected and dict(legacy_record_export(spark, tables).collect()) == expected

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from entityforge import vocabulary as v
 from entityforge.jobs import indexing
 from entityforge.jobs.dump import merge_changes
+from entityforge.operators.records import books_from_records
 from entityforge.sources import index_store
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.store import Store
@@ -135,13 +137,87 @@ def test_indexing_files_carries_on_after_a_stop_and_then_writes_nothing(spark, t
     (tmp_path / "index").mkdir()
     store = IndexStore(spark, str(tmp_path / "index"))
 
-    def run(**limits) -> list[str]:
-        files = indexing.index_record_files(spark, f"{tmp_path}/in/part-*", store.path, **limits)
-        return [file.rpartition("/")[2] for file in files]
+    def run(**limits) -> int:
+        return indexing.index_record_files(spark, f"{tmp_path}/in/part-*", store.path, **limits)
 
-    assert run(max_files=1) == ["part-0"]
-    assert run(files_per_commit=1) == ["part-1 [x]", "part-2"]
+    def indexed() -> list[str]:
+        return [path.rpartition("/")[2] for (path,) in rows_of(store.read(index_store.FILES))]
+
+    assert (run(max_files=1), indexed()) == (1, ["part-0"])
+    assert (run(files_per_commit=1), indexed()) == (2, ["part-0", "part-1 [x]", "part-2"])
     complete = files_in(tmp_path)
-    assert run() == []
+    assert run() == 0
     assert files_in(tmp_path) == complete
     assert titles(store) == [("m.1", "second"), ("m.2", "kept")]
+
+
+def test_stored_statistics_stay_exact_through_every_kind_of_update(spark, tmp_path):
+    store = IndexStore(spark, str(tmp_path / "index"))
+
+    def of_titles() -> list[tuple]:
+        return [row[1:] for row in rows_of(store.open().field_statistics()) if row[0] == v.NAME]
+
+    indexing.rebuild_index(batch(spark, (1, "m.1", "a b c"), (2, "m.2", "a")), store.path)
+    assert of_titles() == [(2, 2.0)]
+    indexing.append_records(batch(spark, (3, "m.2", "no"), (4, "m.3", "a b c d e")), store.path)
+    assert of_titles() == [(3, 3.0)]
+    indexing.upsert_records(batch(spark, (5, "m.1", "..."), (0, "m.3", "stale")), store.path)
+    assert of_titles() == [(2, 3.0)]
+    indexing.upsert_records(batch(spark, (6, "m.2", ""), (7, "m.3", "")), store.path)
+    assert of_titles() == []
+
+
+def test_compacting_an_index_is_checked_and_done_once(spark, tmp_path, monkeypatch):
+    store = IndexStore(spark, str(tmp_path / "index"))
+    indexing.rebuild_index(batch(spark, (1, "m.1", "old"), (2, "m.2", "kept")), store.path)
+    indexing.upsert_records(batch(spark, (3, "m.1", "new")), store.path)
+    before, postings = store.snapshot(), rows_of(store.open().postings())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="would change"):
+        patch.setattr(indexing, "checksum", lambda rows: object())
+        indexing.compact_index(spark, store.path)
+    assert store.snapshot() == before
+
+    indexing.compact_index(spark, store.path)
+    compacted = files_in(tmp_path)
+    indexing.compact_index(spark, store.path)
+
+    assert files_in(tmp_path) == compacted
+    assert rows_of(store.open().postings()) == postings
+    sizes = {table: len(batches) for table, batches in store.snapshot().batches.items()}
+    assert sizes == {"passages": 1, "postings": 1, "statistics": 1}
+
+
+def damage_other_buckets(store: Store, table: str, keys) -> int:
+    """Make every file unreadable that cannot hold the keys, and count those files."""
+    (bucket,) = keys.select(store.snapshot().layout(table).bucket()).first()
+    files = Path(store.path, table).rglob("*.parquet")
+    others = [file for file in files if file.parent.name != f"bucket={bucket}"]
+    for file in others:
+        file.write_text("made-up damage")
+    return len(others)
+
+
+def test_a_small_upsert_opens_only_the_bucket_of_its_book(spark, tmp_path):
+    store = IndexStore(spark, str(tmp_path / "index"), n_buckets=8)
+    store.upsert(books_from_records(batch(spark, *((n, f"m.{n}", "old") for n in range(60)))))
+    revised = books_from_records(batch(spark, (60, "m.7", "revised")))
+    assert damage_other_buckets(store, index_store.PASSAGES, revised) == 7
+
+    store.upsert(revised)
+
+    assert [term for book, term in titles(store) if book == "m.7"] == ["revised"]
+    shown = store.open().with_stored_fields(revised.select("book_id"), {"names": v.NAME})
+    assert rows_of(shown) == [("m.7", ["revised"])]
+
+
+def test_a_small_merge_opens_only_the_bucket_of_its_triple(spark, tmp_path):
+    store = TripleStore(spark, str(tmp_path / "graph"), n_buckets=8)
+    store.load(frame(spark, [text(f"m.{n}", v.NAME, "Old") for n in range(60)], "triples"))
+    removal = (1, START, START, "remove", *text("m.7", v.NAME, "Old"))
+    change = frame(spark, [removal], "triple_changes")
+    assert damage_other_buckets(store, "triples", change) == 7
+
+    store.merge(change)
+
+    absent = store.read_near("triples", change).where("NOT is_present")
+    assert rows_of(absent.select("subject")) == [("m.7",)]

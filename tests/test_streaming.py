@@ -63,8 +63,23 @@ def test_traffic_counts_each_request_once_and_keeps_late_ones_aside(spark, tmp_p
     assert rows_of(spark.read.parquet(late).select("request_id")) == [(4,)]
 
 
+@pytest.mark.parametrize("table", [requests.TRAFFIC, requests.SESSIONS])
+def test_a_timely_request_counts_once_though_its_file_lands_days_later(spark, tmp_path, table):
+    store, three_days = Store(spark, str(tmp_path / "store")), 3 * 24 * 60
+    feed = Feed(spark, str(tmp_path / "feed"), str(tmp_path / "progress"))
+    start = {
+        requests.TRAFFIC: lambda: requests.count_traffic(feed, store, str(tmp_path / "late")),
+        requests.SESSIONS: lambda: requests.track_sessions(feed, store),
+    }
+    first, held_up = request(1, 0), request(2, 1)
+    for rows in ([first, request(3, three_days)], [request(4, three_days)], [held_up, first] * 2):
+        land_parquet(frame(spark, rows, "search_log"), feed.folder)
+        await_all(start[table]())
+    assert rows_of(store.read(table).select("n_requests")) == [(2,), (2,)]
+
+
 def test_each_request_is_answered_once(spark, tmp_path, deliver):
-    store = Store(spark, str(tmp_path / "store"))
+    store = Store(spark, str(tmp_path / "store"), n_buckets=4)
     index = index_of(spark, **{v.NAME: {"m.1": "red fox", "m.2": "fox"}})
     deliver(
         lambda feed: requests.answer_requests(feed, index, store),
@@ -89,7 +104,7 @@ def test_an_older_record_arriving_later_changes_nothing(spark, tmp_path, deliver
 
 
 def test_an_alert_is_raised_once(spark, tmp_path, deliver):
-    store = Store(spark, str(tmp_path / "store"))
+    store = Store(spark, str(tmp_path / "store"), n_buckets=4)
     searches = frame(spark, [(1, v.NAME, '"red fox"')], "saved_searches")
     versions = ["red", "fox", "red fox", "a red fox", "hen"]
     deliver(
