@@ -2,7 +2,8 @@
 
 A token is a word, ``"phrase"``, ``[low TO high]``, ``/regex/`` or a parenthesis, together with
 what stands around it: ``AND`` or ``OR``, then ``+``, ``-`` or ``NOT``, then ``field:`` before it,
-and ``~distance`` and ``^boost`` after it. A backslash makes the next character ordinary.
+and ``~distance`` and ``^boost`` after it in either order. White space may stand between all these.
+A backslash makes the next character ordinary, or with ``u`` and four hex digits names one.
 """
 
 from __future__ import annotations
@@ -10,25 +11,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTER = r'(?:[^\s!():^\[\]"{}~\\/]|\\.)'
+from entityforge.functions.arrays import let
+from entityforge.functions.text import unescaped
+
+_WHITE = r" \t\r\n\x{3000}"
+_SPACE = rf"[{_WHITE}]*+"
+_ESCAPE = r"\\(?:u[0-9A-Fa-f]{4}|[^u])"
+_WORD_CHARACTER = rf'(?:[^{_WHITE}!():^\[\]"{{}}~\\/]|{_ESCAPE})'
 _WORD_END = rf"(?!{_WORD_CHARACTER})"
-_WORD = rf"(?![+-]|(?:AND|OR|NOT|&&|\|\|){_WORD_END}){_WORD_CHARACTER}++"
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_BOUND = rf"{_QUOTED}|[^\s\]}}]++"
+_LONE_SIGN = rf"[+!-](?=[{_WHITE}])"
+_WORD = rf"{_LONE_SIGN}|(?![+-]|(?:AND|OR|NOT|&&|\|\|){_WORD_END}){_WORD_CHARACTER}++"
+_QUOTED = rf'"(?:[^"\\]++|{_ESCAPE})*+"'
+_BOUND = rf"{_QUOTED}|(?:[^{_WHITE}\]}}\\]++|{_ESCAPE})++"
 _NUMBER = r"[0-9]++(?:\.[0-9]++)?+"
+_BOOST = rf"{_SPACE}\^{_SPACE}{_NUMBER}"
+_DISTANCE = rf"{_SPACE}~(?:{_NUMBER})?+"
 
 # The names of the groups of ``_TOKEN``, in order.
 PARTS = (
     "conjunction modifier field_name parenthesis phrase regex "
-    "low_bracket low high high_bracket word distance boost"
+    "low_bracket low high high_bracket word suffixes"
 ).split()
 _TOKEN = (
-    rf"(?s)\G\s*+(?:(AND|OR|&&|\|\|){_WORD_END}\s*+)?+"
-    rf"(?:([+!-]|NOT{_WORD_END})\s*+)?+"
-    rf"(?:({_WORD})\s*+:\s*+)?+"
+    rf"(?s)\G{_SPACE}(?:(AND|OR|&&|\|\|){_WORD_END}{_SPACE})?+"
+    rf"(?:(?!{_LONE_SIGN})([+!-]|NOT{_WORD_END}){_SPACE})?+"
+    rf"(?:({_WORD}){_SPACE}:{_SPACE})?+"
     rf"(?:([()])|({_QUOTED})|(/(?:[^/\\]++|\\.)*+/)"
-    rf"|([\[{{])\s*+({_BOUND})\s++TO\s++({_BOUND})\s*+([\]}}])|({_WORD}))"
-    rf"(~[0-9]*+)?+(?:\^({_NUMBER}))?+"
+    rf"|([\[{{]){_SPACE}({_BOUND})[{_WHITE}]++TO[{_WHITE}]++({_BOUND}){_SPACE}([\]}}])|({_WORD}))"
+    rf"({_BOOST}(?:{_DISTANCE})?+|{_DISTANCE}(?:{_BOOST})?+)?+"
 )
 
 
@@ -45,13 +55,30 @@ def query_tokens(text: Column) -> Column:
 
 
 def token_parts(token: Column | str) -> dict[str, Column]:
-    """A token's ``PARTS``; one that it lacks is the empty text."""
-    return {name: F.regexp_extract(token, _TOKEN, group) for group, name in enumerate(PARTS, 1)}
+    """A token's ``PARTS``, its ``boost``, and its ``distance`` with the tilde; empty if absent."""
+    parts = {name: F.regexp_extract(token, _TOKEN, group) for group, name in enumerate(PARTS, 1)}
+    suffixes = parts.pop("suffixes")
+    return parts | {
+        "boost": F.regexp_extract(suffixes, rf"\^{_SPACE}({_NUMBER})", 1),
+        "distance": F.regexp_extract(suffixes, rf"~(?:{_NUMBER})?+", 0),
+    }
+
+
+def _without_double_backslashes(text: Column | str) -> Column:
+    """The same text with every backslash starting an escape, so that escapes can be searched."""
+    return F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
 
 
 def without_escapes(text: Column | str) -> Column:
     """The text with each escaped character standing for itself."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    only_numbered = F.regexp_replace(_without_double_backslashes(text), r"\\([^u])", "$1")
+    return let(F.replace(only_numbered, F.lit('"'), F.lit('\\"')), unescaped)
+
+
+def as_wildcard(word: Column) -> Column:
+    """The word without escapes. An escaped ``*`` or ``?`` is in no term, and so becomes a space."""
+    escaped_sign = r"\\(?:[*?]|u002[Aa]|u003[Ff])"
+    return without_escapes(F.regexp_replace(_without_double_backslashes(word), escaped_sign, " "))
 
 
 def has_wildcard(word: Column) -> Column:

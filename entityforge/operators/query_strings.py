@@ -1,25 +1,31 @@
 """Searches typed in the classic query syntax, answered as one batch of structured clauses.
 
-Equal clauses of different searches are matched once. Groups are then evaluated from the innermost
-outwards, all searches together. A text without operators is a word or phrase search, and takes
-their faster way.
+Equal clauses of different searches are matched once. Matches are tallied per search, book and
+group, and nested groups are then resolved within that row, so the plan is the same at any depth. A
+text without operators is a word or phrase search, and takes their faster way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entityforge.functions.arrays import let
 from entityforge.functions.query_syntax import needs_no_parsing
-from entityforge.operators.clause_search import clause_matches, combine_clauses, of_form
+from entityforge.operators.clause_search import clause_matches, of_form
 from entityforge.operators.index import TextIndex
 from entityforge.operators.keyword_search import best_hits, rank_hits
 from entityforge.operators.query_trees import DEFINITION, broken_searches, token_rows, tree_nodes
 from entityforge.operators.sloppy_phrases import sloppy_phrase_hits
-from entityforge.plans.joins import equal_on, union_all
+from entityforge.plans.joins import equal_on, skew_join, union_all
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
 
+_TALLIES = (
+    "array<struct<parent: bigint, n_required: bigint, n_must: bigint, "
+    "is_forbidden: boolean, score: double>>"
+)
+
 
 def answer_query_strings(
     index: TextIndex, searches: DataFrame, limit: int = HIT_LIMIT
@@ -48,7 +54,7 @@ def answer_query_strings(
 
 
 def _scored_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
-    matches = clause_matches(index, clauses, scored=True)
+    matches = clause_matches(index, clauses.withColumn("max_edits", F.col("distance")), scored=True)
     phrases = of_form(clauses, "phrase").selectExpr(
         "clause_id AS search_id", "field", "term AS query_text", "distance AS slop"
     )
@@ -56,26 +62,80 @@ def _scored_matches(index: TextIndex, clauses: DataFrame) -> DataFrame:
 
 
 def _best_hits_of_trees(index: TextIndex, nodes: DataFrame, limit: int) -> DataFrame:
-    """Treats each group as a query of its members, and its hits as a clause of its parent."""
-    groups, leaves = nodes.where("form = 'group'"), nodes.where("form != 'group'")
-    # Negative ids keep clauses apart from groups, whose ids are their node numbers.
-    clause_id = -1 - F.monotonically_increasing_id()
-    clauses = materialize(leaves.select(*DEFINITION).distinct().withColumn("clause_id", clause_id))
+    is_group, occur = F.col("form") == "group", F.col("occur")
+    clause_id = F.monotonically_increasing_id()
+    clauses = nodes.where(~is_group).select(*DEFINITION).distinct()
+    clauses = materialize(clauses.withColumn("clause_id", clause_id))
     matches = materialize(_scored_matches(index, clauses))
 
-    role = [F.col("parent").alias("query_id"), "level", "occur", "boost"]
-    roles = materialize(
-        leaves.alias("leaf")
-        .join(clauses.alias("clause"), equal_on(DEFINITION, "leaf", "clause"))
-        .select("clause_id", *role)
-        .union(groups.select("node", *role))
+    siblings = Window.partitionBy("search_id", "parent")
+    nodes = (
+        nodes.fillna({"boost": 1.0})
+        .withColumn("is_flat", F.max("level").over(Window.partitionBy("search_id")) == 1)
+        .withColumn("n_required", F.count_if(occur == "must").over(siblings))
+    )
+    same_clause = equal_on(DEFINITION, "leaf", "clause")
+    leaves = nodes.alias("leaf").join(clauses.alias("clause"), same_clause)
+    tallies = (
+        _leaf_matches(leaves.drop(*DEFINITION), matches)
+        .groupBy("search_id", "book_id", "is_flat", "parent", "n_required")
+        .agg(
+            F.count_if(occur == "must").alias("n_must"),
+            F.bool_or(occur == "must_not").alias("is_forbidden"),
+            F.sum(F.col("boost") * F.col("score")).alias("score"),
+        )
+    )
+    flat = tallies.where("is_flat AND n_must = n_required AND NOT is_forbidden")
+    nested = _resolve_groups(tallies.where("NOT is_flat"), nodes.where(is_group))
+    return rank_hits(flat.select(*nested.columns).union(nested), "search_id", limit)
+
+
+def _leaf_matches(leaves: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each clause of a search with the books it matches, but only books that can be hits.
+
+    If the search itself requires clauses, the others are looked up for the books of the rarest.
+    """
+    sized = skew_join(leaves, matches.groupBy("clause_id").count(), "clause_id", "left")
+    size = F.struct(F.zeroifnull("count"), "clause_id")
+    rarest = F.min(F.when(F.expr("level = 1 AND occur = 'must'"), size))
+    lead = rarest.over(Window.partitionBy("search_id"))["clause_id"]
+    leaves = materialize(sized.withColumn("lead", lead))
+
+    leads = leaves.selectExpr("search_id", "lead AS clause_id").distinct()
+    books = skew_join(matches, leads, "clause_id").select("search_id", "book_id")
+    led = skew_join(books, leaves, "search_id").join(matches, ["clause_id", "book_id"])
+    return led.unionByName(skew_join(matches, leaves.where("lead IS NULL"), "clause_id"))
+
+
+def _resolve_groups(tallies: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(search_id, book_id, score)`` for the books whose tallies satisfy the outermost group.
+
+    Groups are closed innermost first. One that is satisfied leaves a tally for its own parent.
+    """
+
+    def close(waiting: Column, group: Column) -> Column:
+        def outcome(own: Column) -> Column:
+            n_must = F.aggregate(own["n_must"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+            score = F.aggregate(own["score"], F.lit(0.0), lambda a, b: a + b)
+            is_hit = (n_must == F.array_max(own["n_required"])) & ~F.array_max(own["is_forbidden"])
+            tally = F.struct(
+                group["parent"].alias("parent"),
+                group["n_required"].alias("n_required"),
+                (group["occur"] == "must").cast("bigint").alias("n_must"),
+                (group["occur"] == "must_not").alias("is_forbidden"),
+                (group["boost"] * score).alias("score"),
+            )
+            return F.array_compact(F.array(F.when(is_hit, tally)))
+
+        own = F.filter(waiting, lambda tally: tally["parent"] == group["node"])
+        others = F.filter(waiting, lambda tally: tally["parent"] != group["node"])
+        return F.concat(others, let(own, outcome))
+
+    group = F.struct(-F.col("level"), "node", "parent", "n_required", "occur", "boost")
+    trees = groups.groupBy("search_id").agg(F.sort_array(F.collect_list(group)).alias("groups"))
+    tally = F.struct("parent", "n_required", "n_must", "is_forbidden", "score")
+    books = tallies.groupBy("search_id", "book_id").agg(F.collect_list(tally).alias("tallies"))
+    left_over = F.aggregate("groups", F.col("tallies").cast(_TALLIES), close)
+    return skew_join(books, trees, "search_id").select(
+        "search_id", "book_id", F.explode(left_over["score"]).alias("score")
     )
-    inner = matches.withColumnRenamed("clause_id", "node").limit(0)
-    for level in range(roles.agg(F.max("level")).first()[0] or 0, 0, -1):
-        found = combine_clauses(matches.union(inner), roles.where(F.col("level") == level))
-        inner = found.select(F.col("query_id").alias("node"), "book_id", "score")
-        if level > 1:
-            inner = materialize(inner)
-
-    roots = groups.where("level = 0").select("node", "search_id")
-    return rank_hits(inner, "node", limit).join(roots, "node").drop("node")

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entityforge.functions.patterns import is_valid_regex
 from entityforge.functions.query_syntax import (
+    as_wildcard,
     has_wildcard,
     query_tokens,
     token_parts,
@@ -18,6 +20,8 @@ from entityforge.functions.text import terms, unwrapped
 
 # The columns that say what a clause matches, whichever search it is part of.
 DEFINITION = ("form", "field", "term", "term2", "distance", "excluded")
+DEFAULT_EDITS = 2
+_BEYOND_ANY_TEXT = 2**30
 
 
 def _has(part: str) -> Column:
@@ -32,6 +36,14 @@ def _closes() -> Column:
     return F.col("parenthesis") == ")"
 
 
+def _distance() -> Column:
+    return F.ltrim("distance", F.lit("~")).try_cast("double")
+
+
+def _is_fuzzy() -> Column:
+    return _has("word") & _has("distance") & ~has_wildcard(F.col("word"))
+
+
 def token_rows(searches: DataFrame) -> DataFrame:
     """One row per token, with a unique ``node`` id and its nesting ``level``.
 
@@ -54,51 +66,63 @@ def token_rows(searches: DataFrame) -> DataFrame:
 
 
 def broken_searches(tokens: DataFrame) -> DataFrame:
-    """The ids of searches with stray characters, dangling operators or unmatched parentheses."""
+    """The ids of searches that break the syntax.
+
+    They have stray characters, dangling operators, unmatched parentheses, a regular expression that
+    doesn't compile, or a distance that has no meaning where it stands.
+    """
     ends_search = _closes() & (F.col("level") == 0)
     is_wrong = (
         ~F.col("is_whole")
         | (ends_search != F.col("is_last"))
         | (F.col("starts_group") & (_has("conjunction") | (_closes() & ~ends_search)))
         | (_closes() & (_has("conjunction") | _has("modifier") | _has("field_name")))
-        | (_opens() & (_has("distance") | _has("boost")))
+        | (_opens() & _has("boost"))
+        | ((_has("parenthesis") | _has("low")) & _has("distance"))
+        | (_is_fuzzy() & (_distance() > 1) & (_distance() % 1 != 0))
+        | (_has("regex") & ~is_valid_regex(unwrapped(F.col("regex"))))
     )
     return tokens.where(is_wrong).select("search_id").distinct()
 
 
 def _definition() -> dict[str, Column]:
     """What a token asks for, in the columns of a clause."""
-    word, words = F.col("word"), terms(without_escapes(F.concat("word", "phrase")))
+    word, text, words = F.col("word"), F.col("text"), terms("text")
 
     def bound(part: str) -> Column:
-        text = F.lower(without_escapes(F.btrim(part, F.lit('"'))))
-        return F.when(F.col(part) != "*", text)
+        bare = F.regexp_replace(part, r'(?s)\A"(.*)"\z', "$1")
+        return F.when(F.col(part) != "*", F.lower(without_escapes(bare)))
 
     form = (
         F.when(_has("parenthesis"), "group")
         .when(_has("regex"), "regex")
         .when(_has("low"), "range")
-        .when((F.col("field_name") == "*") & (word == "*"), "all")
         .when(has_wildcard(word), "wildcard")
-        .when(_has("word") & _has("distance"), "fuzzy")
+        .when(_is_fuzzy(), "fuzzy")
         .when(F.size(words) == 1, "term")
         .when(F.size(words) > 1, F.when(_has("phrase"), "phrase").otherwise("compound"))
     )
     term = F.coalesce(
         F.when(_has("regex"), unwrapped(F.col("regex"))),
         F.when(_has("low"), bound("low")),
-        F.when(form.isin("wildcard", "fuzzy"), F.regexp_replace(word, r"\\([\p{L}\p{N}])", "$1")),
+        F.when(has_wildcard(word), as_wildcard(word)),
+        F.when(_is_fuzzy(), text),
         F.when(~_has("low"), F.array_join(words, " ")),
     )
     excluded = F.array(
         F.when(F.col("low_bracket") == "{", bound("low")),
         F.when(F.col("high_bracket") == "}", bound("high")),
     )
+    # A fraction is the share of a word that must stay as it is. Decimals keep 0.8 of 5 exactly 4.
+    share = F.ltrim("distance", F.lit("~")).try_cast("decimal(21, 20)")
+    is_share = _is_fuzzy() & (_distance() > 0) & (_distance() < 1)
+    given = F.when(is_share, F.floor((1 - share) * F.length(text))).otherwise(_distance())
+    distance = F.coalesce(given, F.when(_is_fuzzy(), DEFAULT_EDITS).otherwise(0))
     return {
         "form": form,
         "term": term,
         "term2": F.when(_has("high"), bound("high")),
-        "distance": F.ltrim("distance", F.lit("~")).try_cast("int"),
+        "distance": F.least(distance, F.lit(_BEYOND_ANY_TEXT)).cast("int"),
         "excluded": F.array_compact(excluded),
     }
 
@@ -114,7 +138,8 @@ def tree_nodes(tokens: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("search_id").orderBy("place")
     closing = F.lead(F.struct("place", "boost", "n_clauses")).over(on_level)
     nodes = (
-        tokens.withColumns(_definition())
+        tokens.withColumn("text", without_escapes(F.concat("word", "phrase")))
+        .withColumns(_definition())
         .withColumn("n_clauses", F.count_if(F.col("form") != "group").over(in_order))
         .withColumn("closing", F.when(_opens(), closing))
         .withColumn("boost", F.coalesce("closing.boost", "boost").try_cast("double"))
@@ -148,30 +173,37 @@ def _with_fields(placed: DataFrame, nodes: DataFrame) -> DataFrame:
         F.max("scope")["field_name"].alias("group_field")
     )
     named = F.coalesce(F.when(_has("field_name"), F.col("field_name")), "group_field")
+    is_all = (F.col("form") == "wildcard") & (F.col("field") == "*") & (F.col("word") == "*")
     return (
         placed.join(nearest, ["search_id", "place"], "left")
         .withColumn("field", F.coalesce(without_escapes(named), "field"))
+        .withColumn("form", F.when(is_all, "all").otherwise(F.col("form")))
         .select("search_id", "node", "parent", "level", "occur", "boost", *DEFINITION)
     )
 
 
 def _with_compounds_split(nodes: DataFrame) -> DataFrame:
-    """A word of several terms, such as an unquoted date, becomes a group of optional terms."""
+    """A word of several terms, such as an unquoted date, asks for any of its terms.
+
+    If the word is required, it becomes a group of optional terms. Otherwise they take its place.
+    """
     is_compound, is_part = F.col("form") == "compound", F.col("part") != ""
-    parts = F.when(is_compound, F.array_append(F.split("term", " "), "")).otherwise(F.lit([""]))
-    as_part = {
-        "term": F.col("part"),
+    is_required, own_terms = F.col("occur") == "must", F.split("term", " ")
+    parts = F.when(~is_compound, F.lit([""])).otherwise(
+        F.when(is_required, F.array_append(own_terms, "")).otherwise(own_terms)
+    )
+    as_member = {
         "parent": F.col("node"),
         "level": F.col("level") + 1,
         "occur": F.lit("should"),
         "boost": F.lit(None),
     }
+    is_member = is_part & is_required
+    moved = {name: F.when(is_member, new).otherwise(F.col(name)) for name, new in as_member.items()}
+    term = F.when(is_part, F.col("part")).otherwise(F.col("term"))
     form = F.when(is_part, "term").when(is_compound, "group").otherwise(F.col("form"))
     return (
         nodes.withColumn("part", F.explode(parts))
-        .withColumns(
-            {name: F.when(is_part, new).otherwise(F.col(name)) for name, new in as_part.items()}
-            | {"form": form}
-        )
+        .withColumns(moved | {"form": form, "term": term})
         .drop("part")
     )

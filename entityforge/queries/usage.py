@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from entityforge.operators import search_log, suggestions
+from entityforge.operators.query_strings import answer_query_strings
 from entityforge.queries.indexing import field_index, stored_field_index
 from entityforge.sources.tables import load_table
 from entityforge.vocabulary import DESCRIPTION
@@ -46,3 +47,10 @@ def search_query_string(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best 50 books of every distinct logged text, read in the full classic query syntax."""
     index = stored_field_index(spark, sf_dir).open()
     return search_log.answer_as_typed(index, _requests(spark, sf_dir))
+
+
+def saved_query_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The status and the best 50 books of every saved search in the full classic query syntax."""
+    searches = load_table(spark, sf_dir, "query_strings").withColumnRenamed("query_no", "search_id")
+    answers = answer_query_strings(stored_field_index(spark, sf_dir).open(), searches)
+    return answers.withColumnRenamed("search_id", "query_no")

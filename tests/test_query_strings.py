@@ -6,9 +6,10 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from entityforge.operators.query_strings import answer_query_strings
-from entityforge.queries.usage import search_query_string
+from entityforge.queries.usage import saved_query_strings, search_query_string
 from entityforge.sources.tables import load_table
 from tests.building import frame, index_of
 
@@ -50,9 +51,25 @@ CASES = {
     '+... +"" +(, ;) hen': "b",
     "unknown:red": "",
     "": "",
+    "jumpz~0.8": "c",
+    "fax~0.6": "ac",
+    "fax~0.8": "",
+    "+jxxxs~3": "c",
+    "fax^2~1": "ac",
+    '"red fox"^2~1': "a",
+    '"fox red" ~2.9 ^ 2': "ac",
+    "fox ^2": "ac",
+    "fax ~1": "ac",
+    "author :\N{IDEOGRAPHIC SPACE}fox": "b",
+    "\\u0072ed": "abc",
+    "\\u0072e*": "abc",
+    "r*\\u002a": "",
+    "hen - blue + !\tand": "bce",
+    "*:(*) -fox-hen": "de",
 }
 BROKEN = ["(red", "red)", ") (", "()", '"red', "[a TO", "\\"]
 BROKEN += ["AND red", "red OR", "red +", "red^", "a:"]
+BROKEN += ["fax~1.5", "(red)~1", "[a TO b]~1", "red^2^3", "/[a/", "\\u00zz"]
 
 
 def answers(spark, index, texts) -> tuple[dict, dict]:
@@ -120,3 +137,23 @@ def test_every_logged_request_is_accounted_for(spark, samples):
     n_requests = load_table(spark, tables, "search_log").distinct().count()
     assert sum(row.n_requests for row in firsts) == n_requests
     assert all((row.status == "ok") == (row.book_id is not None) for row in firsts)
+
+
+def test_deep_nesting_writes_no_more_tables_than_one_group(spark, monkeypatch):
+    index, writes = index_of(spark, title=TITLES), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: writes.append(write(*args)))
+
+    def cost_and_scores(depth: int) -> tuple[int, dict]:
+        writes.clear()
+        (scores,) = answers(spark, index, ["(" * depth + "+red fox" + ")" * depth])[1].values()
+        return len(writes), scores
+
+    assert cost_and_scores(40) == cost_and_scores(1)
+
+
+def test_every_saved_query_string_gets_a_status(spark, samples):
+    tables = str(samples / "sf0.001")
+    firsts = saved_query_strings(spark, tables).where("coalesce(hit_rank, 1) = 1").collect()
+    assert len(firsts) == load_table(spark, tables, "query_strings").count()
+    assert {row.status for row in firsts} == {"ok", "no_hits", "syntax_error"}
