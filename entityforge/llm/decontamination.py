@@ -107,9 +107,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     )
     length, score = F.col("n_words"), F.col("found.score")
     start, end = (F.col("start") + F.col(f"found.{name}") for name in ("start", "end"))
-    leak = F.struct(
-        score, (score / (MATCH * length)).alias("similarity"), start.alias("start"), end.alias("end")
-    )
+    similarity = (score / (MATCH * length)).alias("similarity")
+    leak = F.struct(score, similarity, start.alias("start"), end.alias("end"))
     needed = F.greatest(length * rules.min_similarity, F.least(length, F.lit(rules.min_words)))
     return (
         aligned.groupBy("key", "item", "item_id", "n_words")

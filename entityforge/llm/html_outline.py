@@ -193,7 +193,8 @@ class _Reader:
         while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
             self._close()
         parent = self._open[-1]
-        element = _Element(tag, xxhash.xxh64_intdigest(tag.encode(), parent.place), len(self.blocks))
+        place = xxhash.xxh64_intdigest(tag.encode(), parent.place)
+        element = _Element(tag, place, first=len(self.blocks))
         element.is_furniture = _is_furniture(tag, attributes, parent.in_article)
         element.has_article = tag == "main" or attributes.get("role") == "main"
         element.in_article = parent.in_article or element.has_article or tag == "article"

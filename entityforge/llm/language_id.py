@@ -68,7 +68,7 @@ def codewords(n_languages: int) -> np.ndarray:
 def train_language_model(
     documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``rows_per_language`` rows of each language at most.
+    """Learn from ``text`` and ``lang`` of up to about ``rows_per_language`` rows per language.
 
     The rows are drawn by a hash, and equal ones count once. Rows without a language or without a
     letter teach nothing. More than ``MAX_LANGUAGES`` languages are an error.

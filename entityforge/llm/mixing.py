@@ -59,7 +59,8 @@ def mix_by_curriculum(
 
     buckets = materialize(lined_up.groupBy("origin", "bucket").agg(F.sum("size").alias("words")))
     sources = buckets.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    targets = _with_targets(sources.join(_integrated(schedule), "origin", "left"), budget, max_epochs)
+    scheduled = sources.join(_integrated(schedule), "origin", "left")
+    targets = _with_targets(scheduled, budget, max_epochs)
     earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("words")
     offsets = buckets.select("origin", "bucket", earlier.alias("offset")).join(targets, "origin")
 

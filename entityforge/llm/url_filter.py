@@ -25,15 +25,15 @@ def judge_pages(
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, inherited_rule, alias_group, n_aliases)`` per row.
 
-    Pages have ``page_id``, ``url`` and ``html``. Rules have ``host``, ``path`` and ``action``, which
-    is ``allow`` or ``block``. ``redirects`` are the ``(source, target)`` URLs that a crawler saw.
+    Pages have ``page_id``, ``url`` and ``html``. Rules have ``host``, ``path`` and ``action``:
+    ``allow`` or ``block``. ``redirects`` are the ``(source, target)`` URLs that a crawler saw.
 
     A URL's own ``rule`` always holds. Without one, the URL is allowed if any alias has an allow
     rule, else blocked if any has a block rule, else allowed. Aliases need not be pages themselves.
     ``alias_group`` is the least of a group's ``n_aliases`` URLs.
 
     A null URL has an empty host and path and no aliases, and is allowed. Null html has no links.
-    Repeated pages get a row each. Rules and redirects with a null, and unknown actions, are ignored.
+    Repeated pages get a row each. Rules and redirects with a null or an unknown action are ignored.
     """
     url = F.col("url")
     addresses = pages.select("page_id", "url")
@@ -83,8 +83,8 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """``(url, rule, action)`` for the distinct URLs that a rule fits.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
-    ``rule``, host and path together, wins, and in a tie one that allows. Rules are found by joins on
-    the ends of the host and the beginnings of the path, so there may be any number of them.
+    ``rule``, host and path together, wins, and in a tie one that allows. Rules are found by joins
+    on the ends of the host and the beginnings of the path, so there may be any number of them.
     """
     domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase).alias("domain")
     valid = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))

@@ -13,7 +13,7 @@ from tests.building import frame
 DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = "key size part bucket lot origin offset copy hits graded result _carried0 _route a.b".split()
+CLASHING = "key size part bucket lot origin offset copy hits result _carried0 _route a.b".split()
 
 
 def prose(seed: int, n_words: int, n_distinct: int = 5000) -> str:

@@ -67,4 +67,5 @@ def test_null_ids_repeated_rows_and_wordless_texts_each_get_a_row(spark):
 def test_a_very_long_text_is_scored_to_its_end(spark):
     long, short = prose(1, 200_000, 50) + " the very end", "w1 w2 the very end"
     expected = [log_score(a, counted([b], 3), 3) for a, b in ((long, short), (short, long))]
-    assert log_scores(score_against_rest(documents(spark, [long, short]))) == pytest.approx(expected)
+    scored = score_against_rest(documents(spark, [long, short]))
+    assert log_scores(scored) == pytest.approx(expected)

@@ -79,8 +79,8 @@ def test_nulls_repeats_ties_and_very_long_texts_have_defined_results(spark):
     leaking = [(1, f"{prose(5, 200_000)} {ITEMS[1]} {ITEMS[0]}"), *[(2, ITEMS[2])] * 2]
     rows = with_clashing_columns(frame(spark, [*leaking, *clean, (None, ITEMS[1])], DOCUMENTS))
 
-    flagged = flag_contaminated(rows, benchmark).select("doc_id", "contaminated", "n_items", "item_id")
-    assert rows_of(flagged) == [
+    flagged = flag_contaminated(rows, benchmark)
+    assert rows_of(flagged.select("doc_id", "contaminated", "n_items", "item_id")) == [
         (1, True, 2, 3),
         *[(2, True, 1, None)] * 2,
         *((doc_id, False, 0, None) for doc_id, _ in clean),

@@ -33,7 +33,8 @@ def brute_force(queries, vectors, k: int) -> list[tuple]:
 def uneven(n_vectors: int) -> np.ndarray:
     """Vectors of very different lengths that vary mostly in a few oblique directions."""
     random = np.random.default_rng(1)
-    spread = random.normal(size=(n_vectors, 16)) * 0.6 ** np.arange(16) @ random.normal(size=(16, 16))
+    fading = random.normal(size=(n_vectors, 16)) * 0.6 ** np.arange(16)
+    spread = fading @ random.normal(size=(16, 16))
     return (spread * random.lognormal(4, 1, (n_vectors, 1))).astype(np.int64)
 
 
@@ -42,7 +43,7 @@ def uneven(n_vectors: int) -> np.ndarray:
     [
         pytest.param(uneven(1500), id="uneven"),
         pytest.param(np.random.default_rng(2).integers(-1, 2, (1500, 3)), id="copies-and-ties"),
-        pytest.param(np.random.default_rng(3).integers(3, size=(600, 4)) + 2**30, id="near-64-bits"),
+        pytest.param(np.random.default_rng(3).integers(3, size=(600, 4)) + 2**30, id="huge"),
     ],
 )
 def test_results_equal_brute_force_across_blocks(spark, matrix):
@@ -69,7 +70,7 @@ def test_most_pairs_are_never_scored(monkeypatch):
 
 def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [nan, 1.0]), (4, [-inf, 1.0]), (None, [9.0, 9.0])]
-    vectors = [*unusable, (5, [0.5]), (6, []), (7, [-1.0, -1.0]), (7, [-1.0, -1.0]), (8, [0.0, 0.25])]
+    vectors = [*unusable, (5, [0.5]), (6, []), *[(7, [-1.0, -1.0])] * 2, (8, [0.0, 0.25])]
     found = search(spark, [*unusable, (0, [1.0, 2.0, 3.0])], vectors, "double")
     assert found == [(0, 1, 5, 0.5), (0, 2, 8, 0.5), (0, 3, 6, 0.0), (0, 4, 7, -3.0)]
 

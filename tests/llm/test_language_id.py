@@ -78,5 +78,6 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     [("", ("und", 0.0, True)), ("a", ("a", 1.0, False)), ("ba", ("a", 0.5, True))],
 )
 def test_no_one_or_two_equal_languages_still_give_a_model(spark, languages, expected):
-    learned = train_language_model(frame(spark, [(1, "same", lang) for lang in languages], LABELLED))
+    rows = [(1, "same", language) for language in languages]
+    learned = train_language_model(frame(spark, rows, LABELLED))
     assert rows_of(identify_languages(documents(spark, ["same"]), learned)) == [(0, *expected)]

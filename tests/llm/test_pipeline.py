@@ -36,7 +36,7 @@ def tables(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_stages_drop_their_documents_and_shards_keep_the_curriculum(spark, tables, tmp_path, settings):
+def test_stages_take_effect_and_shards_keep_the_curriculum(spark, tables, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = original = spark.read.parquet(f"{tables}/documents.parquet")
     ids = {}

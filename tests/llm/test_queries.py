@@ -33,7 +33,8 @@ def test_a_query_matches_its_sql(spark, tables, name):
 def test_shards_hold_every_text_and_near_equal_bytes(spark, tables, documents):
     rows, sizes = queries.document_shards(spark, tables).collect(), Counter()
     texts = {doc_id: row.text.encode() for doc_id, row in documents.items()}
-    assert sorted(r[:3] for r in rows) == sorted((n, len(t) + 1, crc32(t)) for n, t in texts.items())
+    expected = [(doc_id, len(text) + 1, crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     for row in rows:
         sizes[row.shard] += row.size
     largest = max(row.size for row in rows)
@@ -80,7 +81,7 @@ def test_toxic_documents_are_caught_in_rows_that_training_never_saw(spark, sampl
     labels = spark.read.parquet(str(source / "labels.parquet"))
     labels.where("doc_id % 5 != 0").write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(source / "documents.parquet")
-    found = queries.document_severities(spark, str(tmp_path)).selectExpr("doc_id", "toxic AS flagged")
+    found = queries.document_severities(spark, str(tmp_path)).withColumnRenamed("toxic", "flagged")
     held_out = found.join(labels.where("doc_id % 5 = 0"), "doc_id").collect()
     outcomes = Counter((row.toxic, row.flagged) for row in held_out)
     assert outcomes[1, True] >= 3 * outcomes[1, False]

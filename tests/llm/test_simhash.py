@@ -25,7 +25,8 @@ def distance(a: int, b: int) -> int:
 def simhash(text: str | None, length: int) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     firsts = range(max(len(words) - length + 1, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + length]).encode(), 42) for at in firsts]
+    shingles = (" ".join(words[at : at + length]) for at in firsts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     votes = (sum(h >> bit & 1 for h in hashes) for bit in range(64))
     return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
 

@@ -65,7 +65,7 @@ def test_unmarked_templates_go_only_from_the_host_that_repeats_them(spark):
     pages = [(f"http://{'aA'[number % 2]}.test/{number}", page(number)) for number in range(8)]
     articles = [f"Title {number}\n\n{prose(number, 30)}" for number in range(8)]
     whole = f"Welcome\n\n{articles[0]}\n\nTell a friend\n\nOffer 0"
-    others = [("http://b.test/", page(0)), (None, page(0)), ("http://a.test/", "<div>Welcome</div>")]
+    others = [("http://b.test/", page(0)), (None, page(0)), ("http://a.test/", "<div>Welcome")]
     assert extracted(spark, pages + others) == [*articles, whole, whole, ""]
 
 

@@ -58,8 +58,9 @@ def judged(spark):
     pages = [(url, None) for url in BY_RULE] + [(url, page[0]) for url, page in BY_ALIAS.items()]
     chain = [(f"http://short.test/{n}", f"http://short.test/{n + 1}") for n in range(100)]
     chain += [("http://short.test/100", "http://spam.net/6"), (None, "http://spam.net/6")]
+    twice = [(number, *page) for number, page in enumerate(pages)] * 2
     rows = judge_pages(
-        with_clashing_columns(frame(spark, [(n, *page) for n, page in enumerate(pages)] * 2, PAGES)),
+        with_clashing_columns(frame(spark, twice, PAGES)),
         frame(spark, [*URL_RULES, *URL_RULES, *odd_rules, *ties], RULES),
         frame(spark, chain, "source string, target string"),
     ).collect()
@@ -83,6 +84,7 @@ def test_an_inherited_block_names_its_rule_and_group(judged):
 
 
 def test_no_pages_give_no_rows_and_no_rules_allow_all(spark):
-    pages, rules = frame(spark, [(None, "http://a.net/", "")], PAGES), frame(spark, URL_RULES, RULES)
+    pages = frame(spark, [(None, "http://a.net/", "")], PAGES)
+    rules = frame(spark, URL_RULES, RULES)
     assert judge_pages(pages.limit(0), rules).isEmpty()
     assert [row.verdict for row in judge_pages(pages, rules.limit(0)).collect()] == ["allow"]
