@@ -37,7 +37,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, once for each time they are read. Wordless ones never are."""
+    """The documents in training order, once per reading. Wordless ones are never read."""
     rows = carry(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
     schedule = queries.source_schedule(docs)
     mix = mix_by_curriculum(rows, schedule, queries.MIX_BUDGET, queries.MAX_EPOCHS)
