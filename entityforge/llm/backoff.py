@@ -78,8 +78,9 @@ def score_with_counts(
     """``(doc_id, n_words, log_score, perplexity)`` under the counts of another corpus.
 
     ``log_score`` sums natural logarithms. Every row gets a result, also a repeated one and one
-    without an id. A null or wordless text scores 0 and has no perplexity. With an empty table, all
-    words are unknown.
+    without an id. A null or wordless text scores 0 and has no perplexity, and a text of any length
+    is scored whole. Other columns are ignored. No documents give no rows, and with an empty count
+    table all words are unknown.
     """
     blocks, n_blocks = _blocks(documents, block_bytes)
     # A small table is used in several copies, so that no shard gets the n-grams of too many blocks.

@@ -63,7 +63,8 @@ def find_leaks(
     code points from 0 with its end excluded, is that of the best alignment, the first in a tie.
 
     Null texts and texts shorter than a seed match nothing. Items with equal texts are reported
-    under their smallest id, and repeated documents once. Null ids are reported as null.
+    under their smallest id, and repeated documents once. Null ids are reported as null. Texts of
+    any length are searched whole, other columns are ignored, and an empty side has no leaks.
     """
     leaks = _leaks(documents, benchmark, rules)
     return leaks.select("key.doc_id", *leaks.columns[1:])

@@ -72,7 +72,8 @@ def top_inner_products(
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Shorter
     vectors are padded with zeros. An id that is given several times stands for the greatest of its
-    vectors. ``block_numbers`` bounds the components in a block and does not change the result.
+    vectors. Other columns are ignored, and an empty side gives no rows. ``block_numbers`` bounds
+    the components in a block and does not change the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

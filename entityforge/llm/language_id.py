@@ -97,7 +97,8 @@ def identify_languages(
     The languages' scores add up to 1. A text is ambiguous if the best is less than ``min_lead``
     ahead of the second, as mixed and very short texts and unknown scripts are. Ties go to the first
     language in code-point order. A text that is null or has no letter gets ``und``, scores 0 and is
-    ambiguous; so does every text if the model has learned no language.
+    ambiguous; so does every text if the model has learned no language. Repeated rows each get a
+    result, other columns are ignored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -44,8 +44,9 @@ def mix_by_curriculum(
 
     Null is a source like any other. A source without a schedule, and a null or negative weight,
     weigh 0; of several schedules for a source the greatest holds. Documents without words are never
-    read. Repeated rows are separate documents. Results don't depend on how the input is ordered or
-    partitioned.
+    read. Repeated rows are separate documents, and no documents give no rows. Equal positions are
+    ordered by lot, so results don't depend on how the input is ordered or partitioned. All columns
+    are kept, but for any that have the name of one added here.
     """
     if max_epochs < 1 or budget < 0:
         raise ValueError("max_epochs must be at least 1, and budget must not be negative")

@@ -54,6 +54,12 @@ def severity_model(spark: SparkSession, sf_dir: str) -> SeverityModel:
     return train_severity_model(read_table(spark, sf_dir, "documents"), grades)
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    """The ``URL_RULES`` as a table."""
+    columns = [list(column) for column in zip(*URL_RULES, strict=True)]
+    return spark.createDataFrame(pa.table(columns, names=["host", "path", "action"]))
+
+
 def source_schedule(documents: DataFrame) -> DataFrame:
     """Deal the ``CURRICULA`` out to the sources in turn, in code-point order with null last."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(CURRICULA)
@@ -99,9 +105,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the ``URL_RULES`` allow each page, by its own URL or by one of its aliases."""
-    rules = [dict(zip(("host", "path", "action"), rule, strict=True)) for rule in URL_RULES]
-    rules = spark.createDataFrame(pa.Table.from_pylist(rules))
-    return judge_pages(read_table(spark, sf_dir, "pages"), rules)
+    return judge_pages(read_table(spark, sf_dir, "pages"), url_rules(spark))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def sort_into_shards(
     A splitter misses its ideal place by at most ``tolerance`` times a shard's bytes, or else lies
     between the two keys nearest to it. Rows that share their first key are parted only where the
     tolerance demands it. Rows equal in all keys stay together and get consecutive slots. Null keys
-    sort first, and a null or negative size counts as 0. With too few rows some shards stay empty.
+    sort first, and a null or negative size counts as 0. With too few rows, or a row larger than a
+    shard, some shards stay empty; no rows give no rows. All columns are kept, but for any that were
+    already called ``shard`` or ``slot``.
 
     A shard is sorted by many tasks, each with about ``part_bytes``, and the result's partitions
     stand in order. ``rows`` is read twice, so keys and sizes must be deterministic.

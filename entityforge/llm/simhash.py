@@ -149,7 +149,8 @@ def near_duplicate_components(
 
     ``component_id`` is the smallest id that any chain of links reaches, the row's own included. A
     row without an id links like any other; its component's id is null if no member has one. Null
-    and wordless texts share the fingerprint zero, and so a component.
+    and wordless texts share the fingerprint zero, and so a component. A tied bit is 0. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_leaders(documents, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -159,7 +160,7 @@ def near_duplicate_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_components``: one with its smallest id."""
+    """Exactly one row of each of the ``near_duplicate_components``: that with its smallest id."""
     leaders = _with_leaders(documents, shingle_words, max_distance).where("key = leader")
     once_each = top_per_group(carry(documents, key=document_key()), ["key"], ["key"], 1, "copy")
     return release(once_each.join(leaders.select("key").distinct(), "key"), documents.columns)

@@ -53,7 +53,8 @@ def extract_main_text(
     references decoded. It is empty if the html is null or nothing remains.
 
     Pages of a host with the same content count as one page, so copies of an article don't make it
-    a template; each still gets its row. Pages without a host share no templates.
+    a template; each still gets its row. Pages without a host share no templates. Pages of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     key = F.xxhash64("page_id", "url", "html").alias("page")
     host = urls.host(F.col("url"))

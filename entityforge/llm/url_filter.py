@@ -33,7 +33,8 @@ def judge_pages(
     ``alias_group`` is the least of a group's ``n_aliases`` URLs.
 
     A null URL has an empty host and path and no aliases, and is allowed. Null html has no links.
-    Repeated pages get a row each. Rules and redirects with a null or an unknown action are ignored.
+    Repeated pages get a row each. Rules and redirects with a null or an unknown action are ignored,
+    as are other columns. No pages give no rows, and without rules everything is allowed.
     """
     url = F.col("url")
     addresses = pages.select("page_id", "url")
