@@ -22,12 +22,14 @@ from entityforge.llm.words import lists_by_text, map_texts, scramble, split_stem
 from entityforge.plans.scratch import materialize
 
 MAX_TRAINING_ROWS = 50_000
-N_FEATURES = 2048
 MAX_SEVERITY = 0.5
 
 # Whole words, and beginnings that inflected forms and compounds share.
 _STEM_LENGTHS = (None, 4, 6)
 _FEATURE_BITS = 44
+# A feature enters the regression if it raises the odds of passing some threshold by this factor,
+# and by this many standard errors.
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 2, 2.5
 _L1, _L2 = 0.5, 0.01
 _LEAST_GAP = 1e-6
 
@@ -42,15 +44,12 @@ class SeverityModel(NamedTuple):
 
 
 def train_severity_model(
-    documents: DataFrame,
-    grades: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    n_features: int = N_FEATURES,
+    documents: DataFrame, grades: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> SeverityModel:
     """Learn from ``(doc_id, grade)``, with any number of integer grades; higher is more severe.
 
-    At most ``max_rows`` labels are used, drawn by a hash of the id. Spark ranks all their features
-    by how much they raise the grade, and the regression is fitted on the best ``n_features``.
+    At most ``max_rows`` labels are used, drawn by a hash of the id. Spark tests every feature of
+    their whole texts, and the regression is fitted on all that clearly go with higher grades.
 
     Null ids, texts and grades teach nothing. Equal texts count once, with their highest grade. With
     a single grade the model always gives it, and without any it gives 0.
@@ -65,7 +64,7 @@ def train_severity_model(
     )
     labelled = documents.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("grade").alias("grade")))
-    features = _telling_features(examples, n_features)
+    features = _telling_features(examples)
 
     def columns(texts: list[str]) -> pa.Array:
         numbers, found = _find_features(texts, features)
@@ -89,9 +88,10 @@ def grade_documents(
 ) -> DataFrame:
     """``(doc_id, severity, grade, toxic)`` for every row, repeated ones included.
 
-    ``severity`` is the expected grade and ``grade`` the likeliest, the lower in a tie. A document is
-    toxic if its severity exceeds ``max_severity``. A null or empty text has no features, and so the
-    least severity that the model gives.
+    ``severity`` is the expected grade and ``grade`` the likeliest, the lower in a tie. A document
+    is toxic if its severity exceeds ``max_severity``. A null or empty text has no features, and so
+    the least severity that the model gives. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     graded = documents.select("doc_id", _graded(model).alias("graded")).select("doc_id", "graded.*")
     return graded.withColumn("toxic", F.col("severity") > max_severity)
@@ -100,7 +100,7 @@ def grade_documents(
 def drop_toxic(
     documents: DataFrame, model: SeverityModel, max_severity: float = MAX_SEVERITY
 ) -> DataFrame:
-    """The rows that ``grade_documents`` does not call toxic. Nothing is shuffled."""
+    """The rows that ``grade_documents`` does not call toxic, with all columns and no shuffle."""
     return documents.where(_graded(model)["severity"] <= max_severity)
 
 
@@ -112,17 +112,21 @@ def fit_cumulative_link(
     They minimize the negative log-likelihood with an elastic-net penalty, which is convex. The
     thresholds are held as the first one and their positive gaps, and so stay in order.
     """
+    sizes = np.bincount(columns, minlength=n_columns)
+    rows, is_used = rows[np.argsort(columns)], sizes > 0
+    firsts = (np.cumsum(sizes) - sizes)[is_used]
 
     def loss_and_gradient(values: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = values[:n_columns], np.cumsum(values[n_columns:])
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        scores = np.bincount(rows, weights[columns], len(levels))
+        cells = np.repeat(weights, sizes * (weights > 0))
+        scores = np.bincount(rows[np.repeat(weights > 0, sizes)], cells, len(levels))
         lower, upper = edges[levels] - scores, edges[levels + 1] - scores
         width = -np.expm1(lower - upper)
         loss = np.sum(np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(width))
         by_lower, by_upper = _sigmoid(lower) + 1 / width - 1, _sigmoid(upper) - 1 / width
-        by_score = -by_lower - by_upper
-        by_weight = np.bincount(columns, by_score[rows], n_columns) + _L1 + _L2 * weights
+        by_weight = _L1 + _L2 * weights
+        by_weight[is_used] -= np.add.reduceat((by_lower + by_upper).take(rows), firsts)
         by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         gradient = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
         return loss + weights @ (_L1 + _L2 / 2 * weights), gradient
@@ -159,8 +163,8 @@ def _find_features(texts: list[str], known: np.ndarray) -> tuple[np.ndarray, np.
     return _once_per_text(numbers[found], places[found])
 
 
-def _telling_features(examples: DataFrame, n_features: int) -> np.ndarray:
-    """The features whose texts pass one of the thresholds the most standard errors too often."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """The features whose texts pass one of the thresholds far more often than chance has it."""
 
     def distinct_features(texts: list[str]) -> pa.Array:
         numbers, features = _once_per_text(*_features(texts))
@@ -168,22 +172,17 @@ def _telling_features(examples: DataFrame, n_features: int) -> np.ndarray:
 
     tally = sorted(examples.groupBy("grade").count().collect())
     n_examples, n_texts = sum(count for _, count in tally), F.count("*")
-    evidence = [F.lit(0.0)]
+    is_telling = F.lit(False)
     for (grade, _), n_up_to in zip(tally[:-1], accumulate(n for _, n in tally), strict=False):
-        share = 1 - n_up_to / n_examples
+        share, n_above = 1 - n_up_to / n_examples, F.count_if(F.col("grade") > grade)
         variance = (n_texts + 1) * (1 - n_texts / (n_examples + 1)) * share * (1 - share)
-        evidence.append((F.count_if(F.col("grade") > grade) - n_texts * share) / F.sqrt(variance))
+        is_certain = n_above - n_texts * share >= _MIN_EVIDENCE * F.sqrt(variance)
+        is_strong = n_above * (1 - share) >= _MIN_ODDS_RATIO * (n_texts - n_above) * share
+        is_telling |= is_certain & is_strong
 
     feature = F.explode(map_texts("text", distinct_features, "array<bigint>")).alias("feature")
-    best = (
-        examples.select("grade", feature)
-        .groupBy("feature")
-        .agg(F.array_max(F.array(*evidence)).alias("evidence"))
-        .where("evidence > 0")
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(n_features)
-    )
-    return np.array(sorted(row.feature for row in best.collect()), np.int64)
+    tested = examples.select("grade", feature).groupBy("feature").agg(is_telling.alias("tells"))
+    return np.sort(tested.where("tells").toArrow()["feature"].to_numpy())
 
 
 def _graded(model: SeverityModel) -> Column:
