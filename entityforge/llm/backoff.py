@@ -9,9 +9,7 @@ once more, to one over the number of counted words plus one. Contexts never cros
 3. Each shard of the table is joined to the exploded n-grams of that shard.
 4. The counts go back to their block, where the words' scores are summed per document.
 
-A block sends each n-gram once, so a very frequent one is no hot key, and no task ever holds more
-than a block or a shard. What one block sends to one shard is packed into one row: an n-gram then
-costs six bytes of shuffle and not a row of its own.
+No task ever holds more than a block or a shard. Steps 2 and 3 are in ``ngram_tables``.
 """
 
 from __future__ import annotations
@@ -22,28 +20,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.llm.packing import (
-    pack_ascending,
-    pack_numbers,
-    pack_rows,
-    unpack_ascending,
-    unpack_numbers,
-    unpack_rows,
+from entityforge.llm.ngram_tables import (
+    Hop,
+    Tallies,
+    count_table,
+    join_counts,
+    joined_counts,
+    send_to_shards,
 )
+from entityforge.llm.packing import pack_rows, unpack_rows
 from entityforge.llm.words import ngram_hashes, split_words, text_slices
 
 BLOCK_BYTES = 24 * 2**20
 _ROW_BYTES = 32
 
-_PACKED = "block int, shard int, n int, ngrams binary, counts binary"
-_PACKED_SCHEMA = pa.schema(
-    dict.fromkeys(["block", "shard", "n"], pa.int32())
-    | dict.fromkeys(["ngrams", "counts"], pa.binary())
-)
 _SCORES = "doc_id bigint, n_words bigint, log_score double"
 
 
@@ -68,7 +61,7 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count the n-grams of up to ``order`` words that occur ``min_count`` times or more."""
     blocks, n_blocks = _blocks(corpus, block_bytes)
-    table = _count_table(_exploded(blocks, order, n_blocks), min_count)
+    table = count_table(_exploded(blocks, n_blocks, order, n_blocks), min_count)
     return NgramCounts(table, order, n_blocks)
 
 
@@ -83,12 +76,7 @@ def score_with_counts(
     table all words are unknown.
     """
     blocks, n_blocks = _blocks(documents, block_bytes)
-    # A small table is used in several copies, so that no shard gets the n-grams of too many blocks.
-    n_copies = math.ceil(n_blocks / counts.n_shards)
-    n_tasks = n_copies * counts.n_shards
-    copies = F.explode(F.sequence("shard", F.lit(n_tasks - 1), F.lit(counts.n_shards)))
-    exploded = _exploded(blocks, counts.order, counts.n_shards, n_copies)
-    found = _join_counts(exploded, counts.table.withColumn("shard", copies), n_tasks)
+    found = join_counts(_exploded(blocks, n_blocks, counts.order, counts.n_shards), counts.table)
     return _sum_scores(blocks, n_blocks, found, counts.order, alpha, leave_own_out=False)
 
 
@@ -101,9 +89,9 @@ def score_against_rest(
     each other, so a very low perplexity points to repeated text and a very high one to junk.
     """
     blocks, n_blocks = _blocks(documents, block_bytes)
-    exploded = _exploded(blocks, order, n_blocks)
+    exploded = _exploded(blocks, n_blocks, order, n_blocks)
     # What occurs once occurs in no other document, so leaving it out changes no score.
-    found = _join_counts(exploded, _count_table(exploded, min_count=2), n_blocks)
+    found = join_counts(exploded, count_table(exploded, min_count=2))
     return _sum_scores(blocks, n_blocks, found, order, alpha, leave_own_out=True)
 
 
@@ -144,75 +132,16 @@ def _distinct_ngrams(slices: list[_Slice], n: int) -> tuple[np.ndarray, np.ndarr
     return np.unique(np.concatenate([_ngrams(words, n)[0] for words in slices]), return_counts=True)
 
 
-def _packed_table(rows: list[tuple]) -> pa.Table:
-    records = [dict(zip(_PACKED_SCHEMA.names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, _PACKED_SCHEMA)
-
-
-def _of_length(rows: pa.Table, n: int) -> pa.Table:
-    return rows.filter(pc.equal(rows["n"], n))
-
-
-def _exploded(blocks: DataFrame, order: int, n_shards: int, n_copies: int = 1) -> DataFrame:
-    """Each block's distinct n-grams with their counts there, partitioned by shard."""
+def _exploded(blocks: DataFrame, n_blocks: int, order: int, n_shards: int) -> list[Hop]:
+    """Each block's distinct n-grams with their counts there, partitioned by hash."""
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
 
-    def explode(rows: pa.Table) -> pa.Table:
-        block, slices = rows["block"][0].as_py(), _slices(unpack_rows(rows["documents"]))
-        first_shard, half = block % n_copies * n_shards, np.uint64(32)
-        pieces = []
-        for n in range(order + 1):
-            ngrams, counts = _distinct_ngrams(slices, n)
-            shards, sizes = np.unique((ngrams >> half) * n_shards >> half, return_counts=True)
-            for shard, end, size in zip(shards.tolist(), np.cumsum(sizes), sizes, strict=True):
-                own = slice(end - size, end)
-                packed = pack_ascending(ngrams[own]), pack_numbers(counts[own])
-                pieces.append((block, first_shard + shard, n, *packed))
-        return _packed_table(pieces)
-
-    exploded = blocks.groupBy("block").applyInArrow(explode, _PACKED)
-    return exploded.repartitionById(n_shards * n_copies, "shard")
-
-
-def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    def add_up(rows: pa.Table) -> pa.Table:
-        sums = []
-        for n in rows["n"].unique().to_pylist():
-            pieces = _of_length(rows, n)
-            ngrams = np.concatenate([unpack_ascending(cell) for cell in pieces["ngrams"]])
-            counts = np.concatenate([unpack_numbers(cell) for cell in pieces["counts"]])
-            counts = counts[np.argsort(ngrams)]
-            ngrams.sort()
-            firsts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
-            totals = np.add.reduceat(counts, firsts)
-            kept = totals >= min_count
-            packed = pack_ascending(ngrams[firsts[kept]]), pack_numbers(totals[kept])
-            sums.append((None, rows["shard"][0].as_py(), n, *packed))
-        return _packed_table(sums)
-
-    return exploded.groupBy("shard").applyInArrow(add_up, _PACKED).drop("block")
-
-
-def _join_counts(exploded: DataFrame, table: DataFrame, n_shards: int) -> DataFrame:
-    """The table's count of each exploded n-gram. Their order stands in for the n-grams."""
-
-    def join(asked: pa.Table, known: pa.Table) -> pa.Table:
-        shard, answers = asked["shard"][0].as_py() if len(asked) else None, []
-        for n in asked["n"].unique().to_pylist():
-            pieces, entries = _of_length(asked, n), _of_length(known, n)
-            # A last entry that nothing exceeds gives every search a place to end.
-            ngrams = np.concatenate([*map(unpack_ascending, entries["ngrams"]), [~np.uint64(0)]])
-            counts = np.concatenate([*map(unpack_numbers, entries["counts"]), [0]])
-            for block, cell in zip(pieces["block"].to_pylist(), pieces["ngrams"], strict=True):
-                wanted = unpack_ascending(cell)
-                places = np.searchsorted(ngrams, wanted)
-                totals = np.where(ngrams[places] == wanted, counts[places], 0)
-                answers.append((block, shard, n, None, pack_numbers(totals)))
-        return _packed_table(answers)
-
-    shards = table.repartitionById(n_shards, "shard").groupBy("shard")
-    return exploded.groupBy("shard").cogroup(shards).applyInArrow(join, _PACKED).drop("ngrams")
+    def tally(rows: pa.Table) -> Tallies:
+        slices = _slices(unpack_rows(rows["documents"]))
+        return ((n, *_distinct_ngrams(slices, n)) for n in range(order + 1))
+
+    return send_to_shards(blocks.groupBy("block"), n_blocks, tally, n_shards)
 
 
 def _log_scores(
@@ -252,11 +181,8 @@ def _sum_scores(
 ) -> DataFrame:
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         documents = unpack_rows(rows["documents"])
-        slices, totals = _slices(documents), []
-        for n in range(order + 1):
-            cells = _of_length(answers, n).sort_by("shard")["counts"]
-            counts = np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, cells)])
-            totals.append((_distinct_ngrams(slices, n)[0], counts))
+        slices, lengths = _slices(documents), range(order + 1)
+        totals = [(_distinct_ngrams(slices, n)[0], joined_counts(answers, n)) for n in lengths]
         n_words, sums = [], []
         for words in slices:
             scores = _log_scores(words, totals, alpha, leave_own_out)

@@ -7,6 +7,7 @@ from math import log
 
 import pytest
 
+from entityforge.llm import ngram_tables
 from entityforge.llm.backoff import count_ngrams, score_against_rest, score_with_counts
 from tests.building import frame, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, prose, with_clashing_columns
@@ -55,6 +56,15 @@ def test_a_stored_count_table_scores_a_larger_corpus(spark, tmp_path, n_texts, m
     assert log_scores(scored) == pytest.approx([log_score(text, kept, 3) for text in TEXTS])
 
 
+def test_sending_ngrams_in_several_hops_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "MAX_FAN_OUT", 3)
+    rows, everything = documents(spark, TEXTS), counted(TEXTS, 3)
+    by_rest = [log_score(text, everything - counted([text], 3), 3) for text in TEXTS]
+    assert log_scores(score_against_rest(rows, block_bytes=500)) == pytest.approx(by_rest)
+    by_all = score_with_counts(rows, count_ngrams(rows), block_bytes=500)
+    assert log_scores(by_all) == pytest.approx([log_score(text, everything, 3) for text in TEXTS])
+
+
 def test_null_ids_repeated_rows_and_wordless_texts_each_get_a_row(spark):
     rows = frame(spark, [(1, "A, b"), (1, "A, b"), (2, "?!"), (None, None)], DOCUMENTS)
     twin = (1, 2, pytest.approx(log(0.5)), pytest.approx(2**0.5))
