@@ -20,6 +20,8 @@ from entityforge.llm.columns import carry, literal_array, release
 from entityforge.plans.scratch import materialize, scratch_scope
 
 PART_BYTES = 64 * 2**20
+# Parts grow beyond their usual size rather than beyond this number, which bounds the histogram.
+MAX_PARTS = 100_000
 _PROBES_PER_PASS = 2048
 _LEAST_LONG = -(2**63)
 
@@ -72,6 +74,7 @@ def sort_into_shards(
     key_bytes = 8 * len(keys)
     with scratch_scope(rows.sparkSession):
         sizes = materialize(keyed.select("key", "size"))
+        part_bytes = max(part_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // MAX_PARTS)
         ranges, splitters = _find_splitters(sizes, key_bytes, n_shards, tolerance, part_bytes)
     parts = _parts(ranges, splitters, part_bytes)
 
