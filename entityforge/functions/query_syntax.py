@@ -43,9 +43,9 @@ _TOKEN = (
 
 
 def needs_no_parsing(text: Column) -> Column:
-    """Whether a text is null, one phrase or only ordinary words."""
+    """Whether a text is one phrase, or one or more ordinary words. Never null."""
     ordinary_word = r"(?!(?:AND|OR|NOT)(?!\S))[\p{L}\p{N}][\p{L}\p{N}.,'_-]*+"
-    pattern = rf'\A(?:"[^"\\]*+"|(?:\s++|{ordinary_word})*+)\z'
+    pattern = rf'\A(?:"[^"\\]*+"|(?:\s*+{ordinary_word})++\s*+)\z'
     return F.coalesce(text, F.lit("")).rlike(pattern)
 
 

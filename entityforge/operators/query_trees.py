@@ -68,14 +68,14 @@ def token_rows(searches: DataFrame) -> DataFrame:
 def broken_searches(tokens: DataFrame) -> DataFrame:
     """The ids of searches that break the syntax.
 
-    They have stray characters, dangling operators, unmatched parentheses, a regular expression that
-    doesn't compile, or a distance that has no meaning where it stands.
+    They have no clause, stray characters, dangling operators, unmatched parentheses, a regular
+    expression that doesn't compile, or a distance that has no meaning where it stands.
     """
     ends_search = _closes() & (F.col("level") == 0)
     is_wrong = (
         ~F.col("is_whole")
         | (ends_search != F.col("is_last"))
-        | (F.col("starts_group") & (_has("conjunction") | (_closes() & ~ends_search)))
+        | (F.col("starts_group") & (_has("conjunction") | _closes()))
         | (_closes() & (_has("conjunction") | _has("modifier") | _has("field_name")))
         | (_opens() & _has("boost"))
         | ((_has("parenthesis") | _has("low")) & _has("distance"))

@@ -50,7 +50,7 @@ CASES = {
     "+2000-04 -red": "d",
     '+... +"" +(, ;) hen': "b",
     "unknown:red": "",
-    "": "",
+    "...": "",
     "jumpz~0.8": "c",
     "fax~0.6": "ac",
     "fax~0.8": "",
@@ -67,7 +67,7 @@ CASES = {
     "hen - blue + !\tand": "bce",
     "*:(*) -fox-hen": "de",
 }
-BROKEN = ["(red", "red)", ") (", "()", '"red', "[a TO", "\\"]
+BROKEN = [None, "", " ", "(red", "red)", ") (", "()", '"red', "[a TO", "\\"]
 BROKEN += ["AND red", "red OR", "red +", "red^", "a:"]
 BROKEN += ["fax~1.5", "(red)~1", "[a TO b]~1", "red^2^3", "/[a/", "\\u00zz"]
 
