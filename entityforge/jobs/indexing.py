@@ -28,13 +28,17 @@ from entityforge.sources.record_files import read_record_lines
 from entityforge.sources.store import Snapshot
 
 
+def stage_books(lines: DataFrame, quarantine_path: str) -> tuple[DataFrame, Quarantine]:
+    """Parse the lines exactly once into a scratch table of books, and set invalid ones aside."""
+    staged = materialize(records.books_or_invalid_lines(lines))
+    invalid = staged.where("book_id IS NULL").select("invalid.*")
+    return staged.where("book_id IS NOT NULL").drop("invalid"), set_aside(invalid, quarantine_path)
+
+
 def _screen(lines: DataFrame, store: IndexStore, write: Callable[[DataFrame], None]) -> Quarantine:
-    """Parse the lines once, set invalid ones aside, and ``write`` each book's newest version."""
     with scratch_scope(lines.sparkSession):
-        staged = materialize(records.books_or_invalid_lines(lines))
-        invalid = staged.where("book_id IS NULL").select("invalid.*")
-        quarantine = set_aside(invalid, quarantine_beside(store.path))
-        write(records.newest_versions(staged.where("book_id IS NOT NULL")))
+        books, quarantine = stage_books(lines, quarantine_beside(store.path))
+        write(records.newest_versions(books))
     store.compact_recent()
     return quarantine
 

@@ -19,7 +19,6 @@ from entityforge.functions.patterns import (
     whole,
 )
 from entityforge.plans.joins import measured, skew_join
-from entityforge.plans.scratch import materialize
 
 MAX_EDITS = 2
 # Deletion keys are made from this many characters, which bounds their number for any word.
@@ -57,7 +56,7 @@ def join_patterns(
     offered = texts.withColumn("gram", F.explode(offered_grams(content)))
     first_shared = F.get(F.filter("grams", lambda gram: has_gram(content, gram)), 0)
     matching = (
-        skew_join(offered, measured(materialize(keyed)), [*on, "gram"])
+        skew_join(offered, measured(keyed), [*on, "gram"])
         .where(F.regexp_like(content, "regex") & (F.col("gram") == first_shared))
         .drop("gram", "grams", "regex")
     )

@@ -14,7 +14,6 @@ from entityforge.plans.partitioning import in_batches, spread
 from entityforge.plans.scratch import scratch_path
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.lines import list_files
-from entityforge.sources.outputs import set_aside
 from entityforge.sources.record_files import read_record_lines, write_numbered_records
 from entityforge.sources.tables import load_table
 
@@ -44,9 +43,8 @@ def _lines(spark: SparkSession, sf_dir: str, table: str = "record_lines") -> Dat
 
 def record_field_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten every valid record into searchable values, and quarantine the other lines."""
-    lines = _lines(spark, sf_dir)
-    set_aside(records.invalid_records(lines), scratch_path(spark, "quarantine"))
-    return records.field_value_rows(records.books_from_records(lines))
+    books, _ = indexing.stage_books(_lines(spark, sf_dir), scratch_path(spark, "quarantine"))
+    return records.field_value_rows(books)
 
 
 def legacy_record_import(spark: SparkSession, sf_dir: str) -> DataFrame:
