@@ -27,7 +27,7 @@ def release(carried: DataFrame, names: Sequence[str], *results: str) -> DataFram
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. It is never null in a join."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def literal_array(values: Sequence[float], element_type: str) -> Column:
