@@ -21,7 +21,7 @@ from entityforge.operators.index import (
 from entityforge.plans.joins import not_yet_in, skew_join, union_all
 from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize, scratch_scope
-from entityforge.sources.store import Commit, Layout, Snapshot, Store
+from entityforge.sources.store import RETIRED, Commit, Layout, Snapshot, Store
 from entityforge.vocabulary import ID_FIELD
 
 PASSAGES = "passages"
@@ -31,6 +31,7 @@ FILES = "files"
 _LAYOUTS = {
     PASSAGES: Layout(sort_by=["field", "book_id"], bucket_by=["book_id"]),
     POSTINGS: Layout(sort_by=TERM_KEY),
+    RETIRED: Layout(bucket_by=["book_id"]),
 }
 _PASSAGE_COLUMNS = ("book_id", "field", "passage_no", "values", "n_terms", "start", "length")
 

@@ -108,17 +108,16 @@ class Store:
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The table's live rows. Later commits don't change the returned DataFrame."""
-        snapshot = snapshot or self.snapshot()
-        return self._live(self._scan(table, snapshot), table, snapshot)
+        return self._live(table, snapshot or self.snapshot())
 
     def read_near(self, table: str, keys: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
         """The live rows of only those buckets that can hold ``keys``. No other file is opened."""
         snapshot = snapshot or self.snapshot()
-        rows, layout = self._scan(table, snapshot), snapshot.layout(table)
-        if layout.n_buckets > 1:
-            touched = keys.select(layout.bucket()).distinct().collect()
-            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
-        return self._live(rows, table, snapshot)
+        layout = snapshot.layout(table)
+        if layout.n_buckets == 1:
+            return self._live(table, snapshot)
+        touched = keys.select(layout.bucket()).distinct().collect()
+        return self._live(table, snapshot, [bucket for (bucket,) in touched])
 
     @contextmanager
     def commit(self, replace: bool = False) -> Iterator[Commit]:
@@ -183,12 +182,21 @@ class Store:
         listing = Location(self.spark, f"{self.path}/commits/{draft.version:010d}.json")
         listing.publish_text(json.dumps(asdict(draft)))
 
-    def _live(self, rows: DataFrame, table: str, snapshot: Snapshot) -> DataFrame:
+    def _live(self, table: str, snapshot: Snapshot, buckets: list[int] | None = None) -> DataFrame:
+        def scan(name: str) -> DataFrame:
+            own, asked = snapshot.layout(name), snapshot.layout(table)
+            is_alike = (own.bucket_by, own.n_buckets) == (asked.bucket_by, asked.n_buckets)
+            stored = self._scan(name, snapshot)
+            if buckets is None or not is_alike:
+                return stored
+            return stored.where(F.col("bucket").isin(buckets))
+
+        rows = scan(table)
         columns = StructType.fromJson(snapshot.schemas[table]).names
         if table != RETIRED and RETIRED in snapshot.batches:
             key = StructType.fromJson(snapshot.schemas[RETIRED]).names
             if set(key) <= set(columns):
-                retired = self._scan(RETIRED, snapshot).alias("retired")
+                retired = scan(RETIRED).alias("retired")
                 is_older = F.col("row.batch") < F.col("retired.batch")
                 stale = equal_on(key, "row", "retired") & is_older
                 rows = rows.alias("row").join(retired, stale, "left_anti")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from entityforge.operators.changes import change_order, last_changes
 from entityforge.plans.joins import equal_on, not_yet_in, with_keys
 from entityforge.plans.scratch import materialize
-from entityforge.sources.store import Layout, Store
+from entityforge.sources.store import RETIRED, Layout, Store
 from entityforge.vocabulary import TRIPLE_COLUMNS
 
 TABLE = "triples"
-_LAYOUTS = {TABLE: Layout(["area"], ["predicate", "subject"], bucket_by=TRIPLE_COLUMNS)}
+_LAYOUTS = {
+    TABLE: Layout(["area"], ["predicate", "subject"], bucket_by=TRIPLE_COLUMNS),
+    RETIRED: Layout(bucket_by=TRIPLE_COLUMNS),
+}
 
 
 def subject_area() -> Column:
