@@ -20,7 +20,7 @@ from entityforge.plans.partitioning import repartition_for_fan_out
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import DESCRIPTION
 
-N_FEATURES = 1 << 15
+N_FEATURES = 1 << 14
 # A feature of more than this share of the books tells topics apart less, and so weighs less.
 COMMON_SHARE = 0.1
 # A fixed flat prior on a book's mix keeps one topic from taking over in the first iterations.
