@@ -27,9 +27,10 @@ from entityforge.llm.ngram_tables import (
     Hop,
     Tallies,
     count_table,
+    counts_in,
     join_counts,
-    joined_counts,
     send_to_shards,
+    sort_and_merge,
 )
 from entityforge.llm.packing import pack_rows, unpack_rows
 from entityforge.llm.words import ngram_hashes, split_words, text_slices
@@ -129,7 +130,11 @@ def _ngrams(words: _Slice, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_ngrams(slices: list[_Slice], n: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([_ngrams(words, n)[0] for words in slices]), return_counts=True)
+    ngrams, size = np.empty(sum(len(words.hashes) for words in slices), np.uint64), 0
+    for some, _ in (_ngrams(words, n) for words in slices):
+        ngrams[size : size + len(some)] = some
+        size += len(some)
+    return sort_and_merge(ngrams[:size])
 
 
 def _exploded(blocks: DataFrame, n_blocks: int, order: int, n_shards: int) -> list[Hop]:
@@ -139,7 +144,9 @@ def _exploded(blocks: DataFrame, n_blocks: int, order: int, n_shards: int) -> li
 
     def tally(rows: pa.Table) -> Tallies:
         slices = _slices(unpack_rows(rows["documents"]))
-        return ((n, *_distinct_ngrams(slices, n)) for n in range(order + 1))
+        for n in range(order + 1):
+            ngrams, is_first = _distinct_ngrams(slices, n)
+            yield n, ngrams, np.diff(np.flatnonzero(np.append(is_first, True)))
 
     return send_to_shards(blocks.groupBy("block"), n_blocks, tally, n_shards)
 
@@ -181,14 +188,16 @@ def _sum_scores(
 ) -> DataFrame:
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         documents = unpack_rows(rows["documents"])
-        slices, lengths = _slices(documents), range(order + 1)
-        totals = [(_distinct_ngrams(slices, n)[0], joined_counts(answers, n)) for n in lengths]
+        ids, slices = pa.concat_arrays(documents["doc_id"].chunks), _slices(documents)
+        del documents
+        ngrams = [_distinct_ngrams(slices, n)[0] for n in range(order + 1)]
+        totals = [(known, counts_in(answers, n)) for n, known in enumerate(ngrams)]
         n_words, sums = [], []
         for words in slices:
             scores = _log_scores(words, totals, alpha, leave_own_out)
             n_words.append(np.bincount(words.texts, minlength=words.n_texts))
             sums.append(np.bincount(words.texts, scores, words.n_texts).astype(float))
-        columns = [documents["doc_id"], np.concatenate(n_words), np.concatenate(sums)]
+        columns = [ids, np.concatenate(n_words), np.concatenate(sums)]
         return pa.table(columns, names=["doc_id", "n_words", "log_score"])
 
     answers = found.repartitionById(n_blocks, "block").groupBy("block")

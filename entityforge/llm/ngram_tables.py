@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -78,7 +77,7 @@ def join_counts(hops: Sequence[Hop], table: DataFrame) -> DataFrame:
 
     def from_next_hop(asked: pa.Table, answers: pa.Table) -> pa.Table:
         sent = _added_up(asked)
-        return _answered(asked, ((n, ngrams, joined_counts(answers, n)) for n, ngrams, _ in sent))
+        return _answered(asked, ((n, ngrams, counts_in(answers, n)) for n, ngrams, _ in sent))
 
     def answer(hop: Hop, known: DataFrame, key: str, look_up: Callable) -> DataFrame:
         beside = known.repartitionById(hop.n_shards, key).groupBy(key)
@@ -92,18 +91,27 @@ def join_counts(hops: Sequence[Hop], table: DataFrame) -> DataFrame:
     return answers
 
 
-def joined_counts(answers: pa.Table, n: int) -> np.ndarray:
-    """From a block's rows of ``join_counts``, the counts of its ascending n-grams of one length."""
-    cells = _of_length(answers, n).sort_by("shard")["counts"]
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, cells)])
+def counts_in(pieces: pa.Table, n: int) -> np.ndarray:
+    """The counts of one length by shard, which for one block is by n-gram, in a type that fits."""
+    unpacked = map(unpack_numbers, _cells(pieces, n, "counts"))
+    narrow = (counts.astype(np.min_scalar_type(~counts.max(initial=0))) for counts in unpacked)
+    return np.concatenate([np.zeros(0, np.int8), *narrow])
+
+
+def sort_and_merge(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort n-grams in place. Returns the distinct ones, and which places hold the first of each."""
+    ngrams.sort()
+    is_first = np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)]
+    return ngrams[is_first], is_first
 
 
 def _as_pieces(rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_SCHEMA.names, r, strict=True)) for r in rows], _SCHEMA)
 
 
-def _of_length(pieces: pa.Table, n: int) -> pa.Table:
-    return pieces.filter(pc.equal(pieces["n"], n))
+def _cells(pieces: pa.Table, n: int, column: str) -> list[pa.Scalar]:
+    rows = np.argsort(pieces["shard"].to_numpy(), kind="stable")
+    return [pieces[column][row] for row in rows[pieces["n"].to_numpy()[rows] == n]]
 
 
 def _hop(
@@ -116,12 +124,10 @@ def _hop(
     shards_per_range = math.ceil(n_blocks / n_ranges)
 
     def split(key: tuple, rows: pa.Table) -> pa.Table:
-        sender, half, pieces = key[0].as_py(), np.uint64(32), []
+        sender, pieces = key[0].as_py(), []
         first_shard = sender // n_ranges_before % shards_per_range * n_ranges
         for n, ngrams, counts in tally(rows):
-            ranges, sizes = np.unique((ngrams >> half) * n_ranges >> half, return_counts=True)
-            for number, end, size in zip(ranges.tolist(), np.cumsum(sizes), sizes, strict=True):
-                own = slice(end - size, end)
+            for number, own in _by_range(ngrams, n_ranges):
                 packed = pack_ascending(ngrams[own]), pack_numbers(counts[own])
                 pieces.append((sender, first_shard + number, n, *packed))
         return _as_pieces(pieces)
@@ -131,26 +137,35 @@ def _hop(
     return Hop(sent, n_ranges, n_shards)
 
 
+def _by_range(ngrams: np.ndarray, n_ranges: int) -> Iterator[tuple[int, slice]]:
+    """Each of the equal hash ranges that ascending n-grams fall into, and those that do."""
+    start = 0
+    while start < len(ngrams):
+        number = int(ngrams[start]) * n_ranges >> 64
+        highest = (((number + 1) << 64) - 1) // n_ranges
+        end = np.searchsorted(ngrams, np.uint64(highest), side="right")
+        yield number, slice(start, end)
+        start = end
+
+
 def _added_up(pieces: pa.Table) -> Tallies:
-    for n in pieces["n"].unique().to_pylist():
-        own = _of_length(pieces, n)
-        ngrams = np.concatenate([unpack_ascending(cell) for cell in own["ngrams"]])
-        counts = np.concatenate([unpack_numbers(cell) for cell in own["counts"]])
-        if len(ngrams):
-            counts = counts[np.argsort(ngrams)]
-            ngrams.sort()
-            firsts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
-            yield n, ngrams[firsts], np.add.reduceat(counts, firsts)
+    def of_length(n: int) -> tuple[int, np.ndarray, np.ndarray]:
+        ngrams = np.concatenate([unpack_ascending(cell) for cell in _cells(pieces, n, "ngrams")])
+        counts = counts_in(pieces, n)[np.argsort(ngrams)]
+        ngrams, is_first = sort_and_merge(ngrams)
+        return n, ngrams, np.add.reduceat(counts, np.flatnonzero(is_first), dtype=np.int64)
+
+    return map(of_length, sorted(pieces["n"].unique().to_pylist(), reverse=True))
 
 
 def _answered(asked: pa.Table, known: Tallies) -> pa.Table:
     """The pieces with the known count of each n-gram, or 0."""
-    tables, answers = {n: (ngrams, counts) for n, ngrams, counts in known}, []
+    tables, answers = {n: (ngrams, counts) for n, ngrams, counts in known if len(ngrams)}, []
     addresses = (asked[name].to_pylist() for name in ("block", "shard", "n"))
     for block, shard, n, cell in zip(*addresses, asked["ngrams"], strict=True):
         ngrams, counts = tables.get(n, (np.zeros(1, np.uint64), np.zeros(1, np.int64)))
         wanted = unpack_ascending(cell)
         places = np.searchsorted(ngrams[:-1], wanted)
-        totals = np.where(ngrams[places] == wanted, counts[places], 0)
+        totals = np.where(ngrams[places] == wanted, counts[places], 0).astype(np.int64)
         answers.append((block, shard, n, None, pack_numbers(totals)))
     return _as_pieces(answers)
