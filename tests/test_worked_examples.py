@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from math import log, log2
 
 import pytest
@@ -249,12 +250,24 @@ def tables(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "shown", "expected"), CASES, ids=[c[0].__name__ for c in CASES])
-def test_a_query_gives_the_rows_worked_out_by_hand(spark, tables, query, shown, expected):
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    """Each query's future rows. On tiny tables the queries mostly wait, so several run at once."""
+
+    def run(query, shown: str) -> list[tuple]:
+        return rows_of(query(spark, tables).where(shown))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query, shown) for query, shown, _ in CASES}
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
+def test_a_query_gives_the_rows_worked_out_by_hand(results, case):
     def roughly(row: tuple) -> tuple:
         return tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
 
-    assert rows_of(query(spark, tables).where(shown)) == [*map(roughly, expected)]
+    query, _, expected = case
+    assert results[query].result() == [*map(roughly, expected)]
 
 
 def test_one_step_of_pagerank_shares_the_rank_of_a_sink(spark):
