@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.llm.columns import carry, literal_array, release
+from entityforge.llm.copies import number_copies
 from entityforge.plans.scratch import materialize, scratch_scope
 
 PART_BYTES = 64 * 2**20
@@ -43,6 +44,13 @@ class _Part(NamedTuple):
     first_slot: int
 
 
+class _Cuts(NamedTuple):
+    """The parts in order, and whether rows with equal keys stood in the way of a needed cut."""
+
+    parts: list[_Part]
+    is_blocked: bool
+
+
 def text_size() -> Column:
     """The UTF-8 bytes of ``text`` and one for a separator. Null has only the separator."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
@@ -60,23 +68,23 @@ def sort_into_shards(
 
     A splitter misses its ideal place by at most ``tolerance`` times a shard's bytes, or else lies
     between the two keys nearest to it. Rows that share their first key are parted only where the
-    tolerance demands it. Rows equal in all keys stay together and get consecutive slots. Null keys
-    sort first, and a null or negative size counts as 0. With too few rows, or a row larger than a
-    shard, some shards stay empty; no rows give no rows. All columns are kept, but for any that were
-    already called ``shard`` or ``slot``.
+    tolerance demands it. So are rows equal in all keys, which follow each other in no fixed order.
+    Null keys sort first, and a null or negative size counts as 0. With too few rows, or a row
+    larger than a shard, some shards stay empty; no rows give no rows. All columns are kept, but for
+    any that were already called ``shard`` or ``slot``.
 
     A shard is sorted by many tasks, each with about ``part_bytes``, and the result's partitions
-    stand in order. ``rows`` is read twice, so keys and sizes must be deterministic.
+    stand in order. ``rows`` is read more than once, so keys and sizes must be deterministic.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     keyed = carry(rows, key=_sort_key(keys), size=F.greatest(size.cast("bigint"), F.lit(0)))
     key_bytes = 8 * len(keys)
-    with scratch_scope(rows.sparkSession):
-        sizes = materialize(keyed.select("key", "size"))
-        part_bytes = max(part_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // MAX_PARTS)
-        ranges, splitters = _find_splitters(sizes, key_bytes, n_shards, tolerance, part_bytes)
-    parts = _parts(ranges, splitters, part_bytes)
+    parts, is_blocked = _find_cuts(keyed, key_bytes, n_shards, tolerance, part_bytes)
+    if is_blocked:
+        unique_key = F.concat("key", _sort_key([F.col("copy")]))
+        keyed, key_bytes = number_copies(keyed, "key").withColumn("key", unique_key), key_bytes + 8
+        parts, _ = _find_cuts(keyed, key_bytes, n_shards, tolerance, part_bytes)
 
     part = F.col("part")
     place = F.row_number().over(Window.partitionBy(part).orderBy("key")) - 1
@@ -132,28 +140,39 @@ def _probes_within(coarse: _Range, count: int) -> set[int]:
     return {(high - (high - low) * i // (count + 1)) << later_bits for i in range(1, count + 1)}
 
 
-def _find_splitters(
-    sizes: DataFrame, key_bytes: int, n_shards: int, tolerance: float, part_bytes: int
-) -> tuple[list[_Range], list[int]]:
-    """A histogram that is fine enough, and the index of the range after each splitter."""
-    ranges = _histogram(sizes, [], key_bytes)
-    while ranges:
-        below = [0, *accumulate(r.n_bytes for r in ranges)]
-        shard_bytes = below[-1] / n_shards
-        coarse, splitters = {r for r in ranges if r.n_bytes > part_bytes}, []
-        for ideal in (shard * shard_bytes for shard in range(1, n_shards)):
-            around = min(bisect_right(below, ideal), len(ranges)) - 1
-            error, nearest = min((abs(below[i] - ideal), i) for i in (around, around + 1))
-            splitters.append(nearest)
-            if error > tolerance * shard_bytes:
-                coarse.add(ranges[around])
-        coarse = [r for r in coarse if r.low < r.high]
-        if not coarse:
-            return ranges, splitters
-        each = max(_PROBES_PER_PASS // len(coarse), 3)
-        probes = {r.low for r in ranges}.union(*(_probes_within(r, each) for r in coarse))
-        ranges = _histogram(sizes, sorted(probes), key_bytes)
-    return [], []
+def _place_splitters(
+    ranges: Sequence[_Range], n_shards: int, tolerance: float
+) -> tuple[list[int], set[_Range]]:
+    """The index of the range after each splitter, and the ranges that keep one from its place."""
+    below = [0, *accumulate(r.n_bytes for r in ranges)]
+    shard_bytes, splitters, in_the_way = below[-1] / n_shards, [], set()
+    for ideal in (shard * shard_bytes for shard in range(1, n_shards) if ranges):
+        around = min(bisect_right(below, ideal), len(ranges)) - 1
+        error, nearest = min((abs(below[i] - ideal), i) for i in (around, around + 1))
+        splitters.append(nearest)
+        if error > tolerance * shard_bytes:
+            in_the_way.add(ranges[around])
+    return splitters, in_the_way
+
+
+def _find_cuts(
+    keyed: DataFrame, key_bytes: int, n_shards: int, tolerance: float, part_bytes: int
+) -> _Cuts:
+    """Refine a histogram until each range that is too coarse for a splitter or part is one key."""
+    with scratch_scope(keyed.sparkSession):
+        sizes = materialize(keyed.select("key", "size"))
+        ranges = _histogram(sizes, [], key_bytes)
+        part_bytes = max(part_bytes, sum(r.n_bytes for r in ranges) // MAX_PARTS)
+        while True:
+            splitters, coarse = _place_splitters(ranges, n_shards, tolerance)
+            coarse |= {r for r in ranges if r.n_bytes > part_bytes}
+            divisible = [r for r in coarse if r.low < r.high]
+            if not divisible:
+                is_blocked = any(r.n_rows > 1 for r in coarse)
+                return _Cuts(_parts(ranges, splitters, part_bytes), is_blocked)
+            each = max(_PROBES_PER_PASS // len(divisible), 3)
+            probes = {r.low for r in ranges}.union(*(_probes_within(r, each) for r in divisible))
+            ranges = _histogram(sizes, sorted(probes), key_bytes)
 
 
 def _parts(ranges: Sequence[_Range], splitters: Sequence[int], part_bytes: int) -> list[_Part]:

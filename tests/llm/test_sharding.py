@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pyarrow.parquet as pq
@@ -71,3 +72,13 @@ def test_no_rows_and_no_bytes_are_no_error(skewed):
     assert sort_into_shards(skewed.limit(0), [F.col("id")], F.col("bytes"), 8).isEmpty()
     (only,) = in_order(sort_into_shards(skewed, [F.col("id")], F.lit(None), 8))
     assert len(only) == 6000
+
+
+def test_a_row_repeated_for_a_third_of_the_table_spreads_over_shards_and_tasks(spark):
+    rows = spark.range(2400).selectExpr("if(id % 3 = 0, 1000, id) AS key")
+    sharded = sort_into_shards(rows, [F.col("key")], F.lit(1), 8, tolerance=0, part_bytes=100)
+    shards = in_order(sharded.withColumn("task", F.spark_partition_id()))
+    placed = [row for shard in shards for row in shard]
+    assert [len(shard) for shard in shards] == [300] * 8
+    assert [row.key for row in placed] == sorted(row.key for row in rows.collect())
+    assert max(Counter(row.task for row in placed).values()) <= 100
