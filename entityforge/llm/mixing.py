@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.llm.columns import carry, release
+from entityforge.llm.copies import number_copies
 from entityforge.plans.scratch import materialize
 
 _RESULTS = ("size", "source_size", "target", "epoch", "position")
@@ -44,20 +45,14 @@ def mix_by_curriculum(
 
     Null is a source like any other. A source without a schedule, and a null or negative weight,
     weigh 0; of several schedules for a source the greatest holds. Documents without words are never
-    read. Repeated rows are separate documents, and no documents give no rows. Equal positions are
-    ordered by lot, so results don't depend on how the input is ordered or partitioned. All columns
-    are kept, but for any that have the name of one added here.
+    read. Repeated rows are separate documents with lots of their own, so they are scattered over
+    the run. No documents give no rows. Equal positions are ordered by lot, so results don't depend
+    on how the input is ordered or partitioned. All columns are kept, but for any that have the name
+    of one added here.
     """
     if max_epochs < 1 or budget < 0:
         raise ValueError("max_epochs must be at least 1, and budget must not be negative")
-    # A source's line-up is cut into buckets of lots, so that a large source spreads over all tasks.
-    n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = (n_partitions * _BUCKETS_PER_PARTITION).bit_length()
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    lined_up = carry(documents, origin=F.struct("source"), size=word_count(), lot=lot).withColumn(
-        "bucket", F.shiftright("lot", 64 - bucket_bits)
-    )
-
+    lined_up = _lined_up(documents, seed)
     buckets = materialize(lined_up.groupBy("origin", "bucket").agg(F.sum("size").alias("words")))
     sources = buckets.groupBy("origin").agg(F.sum("words").alias("source_size"))
     scheduled = sources.join(_integrated(schedule), "origin", "left")
@@ -84,6 +79,19 @@ def mix_by_curriculum(
     return release(ordered, documents.columns, *_RESULTS)
 
 
+def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
+    """Draw each row's ``lot``, and cut the lots into buckets that spread a source over all tasks."""
+    n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = (n_partitions * _BUCKETS_PER_PARTITION).bit_length()
+    digest = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+    rows = carry(documents, origin=F.struct("source"), size=word_count(), digest=digest)
+    return (
+        number_copies(rows, "digest")
+        .withColumn("lot", F.xxhash64("digest", "copy"))
+        .withColumn("bucket", F.shiftright("lot", 64 - bucket_bits))
+    )
+
+
 def _integrated(schedule: DataFrame) -> DataFrame:
     """Per source: two or more ``weights``, the ``areas`` up to each, and their mean ``weight``."""
     given = F.transform("weights", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))

@@ -81,3 +81,13 @@ def test_nulls_repeats_long_texts_and_odd_schedules_have_defined_results(spark):
     ]
     assert all(row[name] == name for row in mix.take(1) for name in CLASHING if name != "size")
     assert mixed(rows.limit(0)).isEmpty() and mixed(rows, {}).isEmpty()
+
+
+def test_a_row_repeated_for_a_third_of_the_table_is_scattered_over_the_run(spark):
+    rows = [(n, prose(n, 4), "s") if n % 3 else (0, prose(0, 4), "s") for n in range(1800)]
+    rows = frame(spark, rows, SOURCED)
+    mix = mixed(rows, {"s": [1.0]}).collect()
+    per_quarter = Counter(int(row.position * 4) for row in mix if row.doc_id == 0)
+    assert len(mix) == 1800
+    assert per_quarter == pytest.approx(dict.fromkeys(range(4), 150), abs=35)
+    assert mixed(rows.repartition(7), {"s": [1.0]}).collect() == mix
