@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entityforge.llm.copies import number_copies
 from entityforge.llm.ngram_tables import (
     Hop,
     Tallies,
@@ -37,6 +38,8 @@ from entityforge.llm.words import ngram_hashes, split_words, text_slices
 
 BLOCK_BYTES = 24 * 2**20
 _ROW_BYTES = 32
+# The repeats of a row stay together while they fill less than this share of a block.
+_REPEATS_SHARE = 1 / 16
 
 _SCORES = "doc_id bigint, n_words bigint, log_score double"
 
@@ -111,8 +114,10 @@ def _blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
             cells = [pack_rows(batch.take(rows)) for rows in np.split(order, firsts)[1:]]
             yield pa.record_batch({"block": numbers, "documents": pa.array(cells, pa.binary())})
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block")
-    rows = documents.select(block, F.col("doc_id").cast("bigint"), "text")
+    lot = F.xxhash64("doc_id", "text").alias("lot")
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text", lot, size.alias("size"))
+    block = F.pmod(F.xxhash64("lot", "copy"), F.lit(n_blocks)).cast("int").alias("block")
+    rows = number_copies(rows, "lot", block_bytes * _REPEATS_SHARE).select(block, "doc_id", "text")
     packed = rows.mapInArrow(pack, "block int, documents binary")
     return packed.repartitionById(n_blocks, "block"), n_blocks
 

@@ -6,6 +6,7 @@ from collections import Counter
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
 from entityforge.llm import ngram_tables
 from entityforge.llm.backoff import count_ngrams, score_against_rest, score_with_counts
@@ -79,3 +80,15 @@ def test_a_very_long_text_is_scored_to_its_end(spark):
     expected = [log_score(a, counted([b], 3), 3) for a, b in ((long, short), (short, long))]
     scored = score_against_rest(documents(spark, [long, short]))
     assert log_scores(scored) == pytest.approx(expected)
+
+
+def test_a_row_repeated_for_a_third_of_the_table_is_scored_by_many_tasks(spark):
+    rows = [(n, prose(n, 8, 12)) if n % 3 else (0, prose(0, 8, 12)) for n in range(600)]
+    texts, everything = dict(rows), counted([text for _, text in rows], 3)
+    scored = score_against_rest(frame(spark, rows, DOCUMENTS), block_bytes=3000)
+    found = scored.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.doc_id for row in found) == sorted(doc_id for doc_id, _ in rows)
+    assert max(Counter(row.task for row in found).values()) < 100
+    for row in found:
+        others = everything - counted([texts[row.doc_id]], 3)
+        assert row.log_score == pytest.approx(log_score(texts[row.doc_id], others, 3))
