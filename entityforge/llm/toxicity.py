@@ -2,8 +2,8 @@
 
 A text has one score, the sum of the weights of its features. All grades share it and differ only in
 their thresholds: ``P(grade <= g) = sigmoid(threshold[g] - score)``. The features are the words and
-word beginnings that occur in the text. Weights are sparse and never negative, so harmless text
-around an insult neither hides it nor adds up to a false alarm.
+word beginnings that occur in the text, and those that occur more than once. Weights are sparse and
+never negative, so harmless text around an insult cannot hide it and rarely adds to the score.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from entityforge.llm.minimize import minimize_above
 from entityforge.llm.words import lists_by_text, map_texts, scramble, split_stems
-from entityforge.plans.scratch import materialize
+from entityforge.plans.scratch import discard, materialize
 
 MAX_TRAINING_ROWS = 50_000
 MAX_SEVERITY = 0.5
@@ -73,6 +73,7 @@ def train_severity_model(
     present = map_texts("text", columns, "array<int>").alias("columns")
     matrix = examples.select(F.xxhash64("text").alias("lot"), "grade", present)
     matrix = matrix.orderBy("lot").limit(max_rows).toArrow()
+    discard(examples)
     values, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     if len(values) < 2:
         only = values if len(values) else np.zeros(1, np.int32)
@@ -143,15 +144,13 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of each occurrence of a feature."""
+    """Ascending text numbers and each text's distinct features. The last bit marks a repeat."""
     stems = split_stems(texts, _STEM_LENGTHS)
     hashes = np.concatenate([words.hashes + np.uint64(kind) for kind, words in enumerate(stems)])
-    short = scramble(hashes) >> np.uint64(64 - _FEATURE_BITS)
-    return np.tile(stems[0].texts.astype(np.int64), len(stems)), short.view(np.int64)
-
-
-def _once_per_text(numbers: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(numbers << _FEATURE_BITS | features)
+    short = (scramble(hashes) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64) & ~1
+    numbers = np.tile(stems[0].texts.astype(np.int64), len(stems))
+    pairs = np.sort(numbers << _FEATURE_BITS | short)
+    pairs |= np.diff(pairs, prepend=-1) == 0
     return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << _FEATURE_BITS)
 
 
@@ -160,14 +159,14 @@ def _find_features(texts: list[str], known: np.ndarray) -> tuple[np.ndarray, np.
     numbers, features = _features(texts)
     places = np.searchsorted(known, features)
     found = np.append(known, -1)[places] == features
-    return _once_per_text(numbers[found], places[found])
+    return numbers[found], places[found]
 
 
 def _telling_features(examples: DataFrame) -> np.ndarray:
     """The features whose texts pass one of the thresholds far more often than chance has it."""
 
     def distinct_features(texts: list[str]) -> pa.Array:
-        numbers, features = _once_per_text(*_features(texts))
+        numbers, features = _features(texts)
         return lists_by_text(numbers, pa.array(features), len(texts))
 
     tally = sorted(examples.groupBy("grade").count().collect())

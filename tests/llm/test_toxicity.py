@@ -74,3 +74,13 @@ def test_grades_that_no_word_explains_give_the_base_rate(spark):
     rows = documents(spark, ["", "?", "!", "..."])
     learned = train_severity_model(rows, frame(spark, enumerate([0, 0, 0, 1]), GRADES))
     assert grade_documents(rows, learned).first().severity == pytest.approx(0.25, abs=0.01)
+
+
+def test_a_repeated_insult_can_weigh_more_than_a_single_one(spark):
+    def texts(seeds: range) -> list[str]:
+        return [prose(seed, 30, 300) + " blorp" * (seed % 3) for seed in seeds]
+
+    labels = frame(spark, [(seed, seed % 3) for seed in range(300)], GRADES)
+    learned = train_severity_model(documents(spark, texts(range(300))), labels)
+    found = grade_documents(documents(spark, texts(range(900, 930))), learned)
+    assert [row.grade for row in sorted(found.collect())] == [0, 1, 2] * 10
