@@ -18,7 +18,7 @@ from entityforge.llm.mixing import mix_by_curriculum
 from entityforge.llm.sharding import sort_into_shards, text_size
 from entityforge.llm.simhash import drop_near_duplicates
 from entityforge.llm.toxicity import drop_toxic
-from entityforge.plans.scratch import materialize
+from entityforge.plans.scratch import materialize, supersede
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    A result is freed once the next is written, so at most two of them are stored at a time.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    docs = materialize(first(spark, queries.read_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in later:
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs

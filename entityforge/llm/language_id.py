@@ -25,7 +25,7 @@ from entityforge.llm.words import (
     split_characters,
     text_slices,
 )
-from entityforge.plans.scratch import materialize
+from entityforge.plans.scratch import discard, materialize
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 10_000
@@ -86,7 +86,9 @@ def train_language_model(
     drawn = labelled.where(lot < rows_per_language).select(language.alias("language"), "text")
     examples = materialize(drawn.distinct())
     weights = _bit_classifiers(_count_ngrams(examples, len(languages)), code)
-    return LanguageModel(languages, code, _trust(examples, weights, code), weights)
+    trust = _trust(examples, weights, code)
+    discard(examples)
+    return LanguageModel(languages, code, trust, weights)
 
 
 def identify_languages(
