@@ -103,7 +103,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     passages = materialize(skew_join(passages, items.drop("seeds"), "item"))
 
     passage = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    aligned = texts.join(measured(passages), "key").withColumn(
+    aligned = skew_join(texts, measured(passages), "key").withColumn(
         "found", best_alignment(F.col("item_text"), passage)
     )
     length, score = F.col("n_words"), F.col("found.score")
