@@ -18,7 +18,7 @@ from entityforge.llm.columns import carry, release
 from entityforge.llm.copies import number_copies
 from entityforge.plans.scratch import materialize
 
-_RESULTS = ("size", "source_size", "target", "epoch", "position")
+_RESULTS = ("size", "source_size", "target", "n_readings", "epoch", "position")
 _BUCKETS_PER_PARTITION = 8
 
 
@@ -40,8 +40,8 @@ def mix_by_curriculum(
     The sources share ``budget`` times all words. A ``target`` stops at ``max_epochs`` times the
     ``source_size``, and the excess goes to the other sources by weight. Documents are taken whole,
     so a source misses its target by at most half a document. ``size`` counts a document's words,
-    and ``epoch`` its earlier readings. With ``keep_unused``, documents that are never read come
-    last, with null epoch and position.
+    ``n_readings`` all its readings and ``epoch`` the earlier ones. With ``keep_unused``, documents
+    that are never read come last, with null epoch and position.
 
     Null is a source like any other. A source without a schedule, and a null or negative weight,
     weigh 0; of several schedules for a source the greatest holds. Documents without words are never
@@ -73,6 +73,7 @@ def mix_by_curriculum(
     due = (
         lined_up.join(offsets, ["origin", "bucket"])
         .withColumn("middle", end - F.col("size") / 2)
+        .withColumn("n_readings", F.size(readings))
         .select("*", explode(readings).alias("epoch", "demand"))
     )
     ordered = _with_positions(due).orderBy(F.asc_nulls_last("position"), "lot", "origin")
@@ -80,7 +81,7 @@ def mix_by_curriculum(
 
 
 def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
-    """Draw each row's ``lot``, and cut the lots into buckets that spread a source over all tasks."""
+    """Draw each row's ``lot``, and cut the lots into buckets that spread a source over tasks."""
     n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = (n_partitions * _BUCKETS_PER_PARTITION).bit_length()
     digest = F.xxhash64(F.lit(seed), "doc_id", "source", "text")

@@ -135,14 +135,20 @@ def document_severities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the curriculum takes from each document, and when in the run."""
+    """How many words the curriculum takes from each document, in the order of first readings.
+
+    Every row gets a result of its own, also a repeated one and one without an id.
+    """
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
     schedule = source_schedule(documents)
     mix = mix_by_curriculum(documents, schedule, MIX_BUDGET, MAX_EPOCHS, keep_unused=True)
-    return mix.groupBy("doc_id", "size", "source_size", "target").agg(
-        (F.count("position") * F.col("size")).alias("taken"),
-        F.min("position").alias("first_position"),
-        F.max("position").alias("last_position"),
+    return mix.where(F.zeroifnull("epoch") == 0).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("n_readings") * F.col("size")).alias("taken"),
+        F.col("position").alias("first_position"),
     )
 
 

@@ -10,7 +10,9 @@ from zlib import crc32
 import pytest
 
 from entityforge.llm import queries, queries_sql
+from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows, sql_rows
+from tests.llm.corpora import DOCUMENTS
 from tests.llm.test_simhash import simhash
 
 
@@ -99,6 +101,14 @@ def test_the_mix_meets_the_target_of_every_source(spark, tables, documents):
     assert taken == pytest.approx(targets, abs=max(row.size for row in rows) / 2)
 
 
+def test_the_mix_reports_repeated_rows_and_rows_without_an_id_one_by_one(spark, tmp_path):
+    rows = [(1, "a b", "s")] * 3 + [(None, "c", "s"), (None, "d", "s"), (2, None, "s")]
+    rows += [(3, "e " * 20, "t")]
+    frame(spark, rows, f"{DOCUMENTS}, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.curriculum_mix(spark, str(tmp_path)).select("doc_id", "size", "taken")
+    assert rows_of(found) == [*[(1, 2, 4)] * 3, (2, 0, 0), (3, 20, 20), *[(None, 1, 2)] * 2]
+
+
 def test_fingerprints_are_written_as_sixteen_hex_digits(spark, tables, documents):
     rows = queries.simhash_components(spark, tables).collect()
     expected = {n: f"{simhash(row.text, 3) % 2**64:016x}" for n, row in documents.items()}
