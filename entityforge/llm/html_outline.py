@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Set
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
+from operator import and_, mul
 from typing import NamedTuple
 
 import xxhash
 
 # HTML elements that part blocks of text, and those among them that are a single paragraph.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p"}
 _BLOCK_TAGS = _PARAGRAPHS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup html legend li main menu nav ol pre section summary
@@ -39,8 +41,13 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies share
     sidebar social sponsor sponsored subscribe toolbar""".split()
 )
-# Class names that describe the article or its layout, such as "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Marks that sites also put on what wraps the whole page, as in "content-sidebar-wrap".
+_LAYOUT_MARKS = frozenset({"form", "sidebar"})
+# Class names that describe the article or its state, such as "has-sidebar" or "comments-open".
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*"
+    r"|(?:ads|comments)[-_](?:open|closed|enabled|disabled)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+(?![a-z])|[0-9][a-z0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -80,8 +87,9 @@ class _Element:
     place: int
     first: int
     last: int = 0
-    is_furniture: bool = False
+    marks: Set[str] = frozenset()
     in_article: bool = False
+    has_heading: bool = False
     has_title: bool = False
     has_article: bool = False
     own_chars: int = 0
@@ -111,16 +119,19 @@ def covered(ranges: Iterable[Subtree | _Element], n_blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _marks(tag: str, attributes: dict[str, str], in_article: bool) -> Set[str]:
+    """What shows an element to be furniture. The page as a whole never is."""
+    if tag in ("html", "body"):
+        return set()
     marks = {tag} & _FURNITURE_TAGS
     if attributes:
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return True
+            return {"hidden"}
         # The id of a heading is made from its words, so it tells nothing about its purpose.
         kinds = ("class", "role") if tag in _PARAGRAPHS else ("class", "role", "id")
         names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(kind, "") for kind in kinds))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    return bool(marks - {"header"} if in_article else marks)
+    return marks - {"header"} if in_article else marks
 
 
 class _Reader:
@@ -130,6 +141,7 @@ class _Reader:
         self.blocks: list[str] = []
         self.plain_chars: list[int] = []
         self.elements: list[_Element] = []
+        self.has_empty_article = False
         self._open = [_Element("", place=0, first=0)]
         self._n_open = Counter()
         self._pieces: list[str] = []
@@ -175,7 +187,7 @@ class _Reader:
                 depth = holder.hiding[1] + (-1 if is_end else 1)
                 holder.hiding = (tag, depth) if depth else None
         elif not is_end and not self._n_open["pre"]:
-            if _is_furniture(tag, parse_attributes(written), holder.in_article):
+            if _marks(tag, parse_attributes(written), holder.in_article):
                 holder.hiding = (tag, 1)
 
     def _end_block(self) -> None:
@@ -195,7 +207,7 @@ class _Reader:
         parent = self._open[-1]
         place = xxhash.xxh64_intdigest(tag.encode(), parent.place)
         element = _Element(tag, place, first=len(self.blocks))
-        element.is_furniture = _is_furniture(tag, attributes, parent.in_article)
+        element.marks = _marks(tag, attributes, parent.in_article)
         element.has_article = tag == "main" or attributes.get("role") == "main"
         element.in_article = parent.in_article or element.has_article or tag == "article"
         element.in_link, element.hiding = parent.in_link, parent.hiding
@@ -215,44 +227,76 @@ class _Reader:
             element.last = len(self.blocks)
             content = "\n".join(element.parts).encode()
             element.digest = xxhash.xxh64_intdigest(content, element.place) - 2**63
+            element.has_heading |= element.tag in _HEADINGS
             element.has_title |= element.tag == "h1"
             element.has_article |= element.tag == "article" and element.has_title
             self.elements.append(element)
             parent.parts.append(f" {element.digest}")
+            parent.has_heading |= element.has_heading
             parent.has_title |= element.has_title
             parent.has_article |= element.has_article
             parent.own_chars += element.own_chars if element.tag in _PARAGRAPHS else 0
+        elif element.tag in ("article", "main"):
+            self.has_empty_article = True
         return element
 
 
+def _summing(values: Iterable[int]) -> Callable[[_Element], int]:
+    """From a number for each block, a function that adds up those of an element's blocks."""
+    before = [0, *accumulate(values)]
+    return lambda element: before[element.last] - before[element.first]
+
+
+def _declared_articles(free: list[_Element], prose: Callable[[_Element], int]) -> list[_Element]:
+    """The ``<article>`` elements without teasers of other pages, or else what ``<main>`` holds."""
+    articles = [e for e in free if e.tag == "article"]
+    if any(map(prose, free)):
+        articles = list(filter(prose, articles))
+    titled = [e for e in articles if e.has_title]
+    if 2 * sum(map(prose, titled)) > sum(map(prose, articles)):
+        return titled
+    if articles:
+        return articles + [e for e in free if e.tag == "h1" and e.in_article and prose(e)]
+    return [e for e in free if e.in_article and prose(e)]
+
+
+def _select(page: _Reader, furniture: list[_Element]) -> tuple[list[bool], list[bool]]:
+    """For each block, whether it is content and whether it lies in the article."""
+    n_blocks = len(page.blocks)
+    is_free = [not is_marked for is_marked in covered(furniture, n_blocks)]
+    is_prose = [
+        unmarked and 3 * plain > len(text)
+        for unmarked, plain, text in zip(is_free, page.plain_chars, page.blocks, strict=True)
+    ]
+    free = list(filter(_summing(is_free), page.elements))
+    declared = _declared_articles(free, _summing(map(mul, is_prose, page.plain_chars)))
+    in_article = covered(declared or sorted(free, key=lambda e: -e.own_chars)[:1], n_blocks)
+    return list(map(and_, is_free, in_article)) if declared else is_prose, in_article
+
+
 def read_outline(html: str) -> Outline:
     """Read a page. White space in a block becomes one space; so does a single ``<br>``.
 
     Content is what no tag or name marks as furniture. A mark is ignored on an element that wraps
     the article. If the page has ``<article>`` or ``<main>`` elements, only these are content.
     Otherwise blocks that are mostly links are not, and the element with the most paragraph text
-    counts as the article.
+    counts as the article. If that leaves nothing, a form or an element named after a sidebar is
+    taken for the page's wrapper, provided that it holds a heading and most of the text.
     """
     page = _Reader()
     page.read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    n_blocks, chars_before = len(page.blocks), [0, *accumulate(page.plain_chars)]
+    n_chars, half = _summing(page.plain_chars), sum(page.plain_chars) / 2
 
     def wraps_article(element: _Element) -> bool:
-        n_chars = chars_before[element.last] - chars_before[element.first]
-        return element.has_article or (element.has_title and 2 * n_chars > chars_before[-1])
-
-    marked = (e for e in page.elements if e.is_furniture and not wraps_article(e))
-    is_free = [not is_marked for is_marked in covered(marked, n_blocks)]
-    free_before = [0, *accumulate(is_free)]
-    free = [e for e in page.elements if free_before[e.last] > free_before[e.first]]
-    declared = [e for e in free if e.tag == "article"] or [e for e in free if e.in_article]
-    in_article = covered(declared or sorted(free, key=lambda e: -e.own_chars)[:1], n_blocks)
-    is_prose = [3 * plain > len(text) for plain, text in zip(page.plain_chars, page.blocks)]
+        return element.has_article or (element.has_title and n_chars(element) > half)
 
-    is_content = [a and b for a, b in zip(is_free, in_article if declared else is_prose)]
-    article_before = [0, *accumulate(in_article)]
-    subtrees = [
-        Subtree(e.digest, e.first, e.last, article_before[e.last] > article_before[e.first])
-        for e in page.elements
-    ]
+    def wraps_page(element: _Element) -> bool:
+        return element.marks <= _LAYOUT_MARKS and element.has_heading and n_chars(element) > half
+
+    furniture = [e for e in page.elements if e.marks and not wraps_article(e)]
+    is_content, in_article = _select(page, furniture)
+    if not any(is_content) and not page.has_empty_article:
+        is_content, in_article = _select(page, [e for e in furniture if not wraps_page(e)])
+    n_in_article = _summing(in_article)
+    subtrees = [Subtree(e.digest, e.first, e.last, n_in_article(e) > 0) for e in page.elements]
     return Outline(page.blocks, is_content, subtrees)

@@ -29,6 +29,17 @@ MARKUP = {
     "<article>a</article><section id=comments><article>long comment</article></section>": ["a"],
     "<body class=has-sidebar><form><main><h2 id=cookies>a</h2></main>b</form>": ["a"],
     "<pre>x <span class=comment># y</span></pre><p>cut off <a href='": ["x # y", "cut off"],
+    "<html class=nav-fixed><body class='page sidebar-left'><p>a": ["a"],
+    "<form><nav>n</nav><h2>t</h2><p>story</p></form>": ["t", "story"],
+    "<div class=content-sidebar-wrap><article><h2>t</h2>story</article><aside>s": ["t", "story"],
+    "<div class=sidebar><h2>t</h2>long list</div>a": ["a"],
+    "<article></article><div class=sidebar><h2>t</h2>long list</div>": [],
+    "<div class=comments><h2>t</h2>long comment</div>": [],
+    "<article class='post comments-open'>a<div class=comments>c</div></article>": ["a"],
+    "<div><h1>t</h1>story</div><article><a href=/b>Next</a></article>": ["t", "story"],
+    "<article><h1>t</h1>long story</article><article><h2>u</h2>teaser": ["t", "long story"],
+    "<article><h2>t</h2>a</article><article><h2>u</h2>b</article>": ["t", "a", "u", "b"],
+    "<main><h1>t</h1><article>a</article>b</main>": ["t", "a"],
 }
 
 
