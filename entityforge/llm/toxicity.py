@@ -3,7 +3,10 @@
 A text has one score, the sum of the weights of its features. All grades share it and differ only in
 their thresholds: ``P(grade <= g) = sigmoid(threshold[g] - score)``. The features are the words and
 word beginnings that occur in the text, and those that occur more than once. Weights are sparse and
-never negative, so harmless text around an insult cannot hide it and rarely adds to the score.
+never negative, so no word can make up for an insult.
+
+A long enough text holds every ambiguous word by chance. So a feature counts by how unlikely it is
+in a harmless text of that length. One that no harmless example has counts in full at any length.
 """
 
 from __future__ import annotations
@@ -32,12 +35,18 @@ _FEATURE_BITS = 44
 _MIN_ODDS_RATIO, _MIN_EVIDENCE = 2, 2.5
 _L1, _L2 = 0.5, 0.01
 _LEAST_GAP = 1e-6
+# Features are chosen for being rare in the harmless examples, which understates their true rate.
+_RATE_ALLOWANCE = 3
 
 
 class SeverityModel(NamedTuple):
-    """Ascending feature hashes with their weights, and ascending grades with the thresholds."""
+    """Ascending feature hashes with their weights, and ascending grades with the thresholds.
+
+    ``rates`` tell how often each feature's word is expected per character of harmless text.
+    """
 
     features: np.ndarray
+    rates: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
@@ -64,24 +73,27 @@ def train_severity_model(
     )
     labelled = documents.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("grade").alias("grade")))
-    features = _telling_features(examples)
+    features, rates = _telling_features(examples)
 
     def columns(texts: list[str]) -> pa.Array:
         numbers, found = _find_features(texts, features)
         return lists_by_text(numbers, pa.array(found, pa.int32()), len(texts))
 
     present = map_texts("text", columns, "array<int>").alias("columns")
-    matrix = examples.select(F.xxhash64("text").alias("lot"), "grade", present)
+    length = F.length("text").alias("length")
+    matrix = examples.select(F.xxhash64("text").alias("lot"), "grade", length, present)
     matrix = matrix.orderBy("lot").limit(max_rows).toArrow()
     discard(examples)
     values, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     if len(values) < 2:
         only = values if len(values) else np.zeros(1, np.int32)
-        return SeverityModel(features[:0], np.zeros(0), only, np.zeros(0))
+        return SeverityModel(features[:0], rates[:0], np.zeros(0), only, np.zeros(0))
     rows = pc.list_parent_indices(matrix["columns"]).to_numpy()
     cells = pc.list_flatten(matrix["columns"]).to_numpy().astype(np.intp)
-    weights, thresholds = fit_cumulative_link(rows, cells, levels, len(features))
-    return SeverityModel(features[weights > 0], weights[weights > 0], values, thresholds)
+    strengths = _surprise(rates[cells], matrix["length"].to_numpy()[rows])
+    weights, thresholds = fit_cumulative_link(rows, cells, levels, len(features), strengths)
+    used = weights > 0
+    return SeverityModel(features[used], rates[used], weights[used], values, thresholds)
 
 
 def grade_documents(
@@ -106,28 +118,34 @@ def drop_toxic(
 
 
 def fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, n_columns: int
+    rows: np.ndarray,
+    columns: np.ndarray,
+    levels: np.ndarray,
+    n_columns: int,
+    strengths: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for a matrix of ones at ``(rows, columns)`` and levels from 0.
+    """Weights and thresholds for a matrix of ``strengths`` at ``(rows, columns)``; levels from 0.
 
     They minimize the negative log-likelihood with an elastic-net penalty, which is convex. The
     thresholds are held as the first one and their positive gaps, and so stay in order.
     """
-    sizes = np.bincount(columns, minlength=n_columns)
-    rows, is_used = rows[np.argsort(columns)], sizes > 0
+    sizes, by_column = np.bincount(columns, minlength=n_columns), np.argsort(columns)
+    rows, strengths = rows[by_column], np.broadcast_to(strengths, rows.shape)[by_column]
+    is_used = sizes > 0
     firsts = (np.cumsum(sizes) - sizes)[is_used]
 
     def loss_and_gradient(values: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = values[:n_columns], np.cumsum(values[n_columns:])
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        cells = np.repeat(weights, sizes * (weights > 0))
-        scores = np.bincount(rows[np.repeat(weights > 0, sizes)], cells, len(levels))
+        is_active = np.repeat(weights > 0, sizes)
+        cells = np.repeat(weights, sizes * (weights > 0)) * strengths[is_active]
+        scores = np.bincount(rows[is_active], cells, len(levels))
         lower, upper = edges[levels] - scores, edges[levels + 1] - scores
         width = -np.expm1(lower - upper)
         loss = np.sum(np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(width))
         by_lower, by_upper = _sigmoid(lower) + 1 / width - 1, _sigmoid(upper) - 1 / width
         by_weight = _L1 + _L2 * weights
-        by_weight[is_used] -= np.add.reduceat((by_lower + by_upper).take(rows), firsts)
+        by_weight[is_used] -= np.add.reduceat((by_lower + by_upper).take(rows) * strengths, firsts)
         by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         gradient = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
         return loss + weights @ (_L1 + _L2 / 2 * weights), gradient
@@ -143,6 +161,11 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+def _surprise(rates: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The chance that a harmless text of each length lacks a word of each rate."""
+    return np.exp(-rates * lengths)
+
+
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ascending text numbers and each text's distinct features. The last bit marks a repeat."""
     stems = split_stems(texts, _STEM_LENGTHS)
@@ -162,32 +185,52 @@ def _find_features(texts: list[str], known: np.ndarray) -> tuple[np.ndarray, np.
     return numbers[found], places[found]
 
 
-def _telling_features(examples: DataFrame) -> np.ndarray:
-    """The features whose texts pass one of the thresholds far more often than chance has it."""
-
-    def distinct_features(texts: list[str]) -> pa.Array:
-        numbers, features = _features(texts)
-        return lists_by_text(numbers, pa.array(features), len(texts))
-
-    tally = sorted(examples.groupBy("grade").count().collect())
-    n_examples, n_texts = sum(count for _, count in tally), F.count("*")
+def _is_telling(occurs: Column, n_by_grade: dict[int, int]) -> Column:
+    """Whether the texts where a feature occurs pass a threshold far more often than by chance."""
+    n_examples, n_texts = sum(n_by_grade.values()), F.count_if(occurs)
     is_telling = F.lit(False)
-    for (grade, _), n_up_to in zip(tally[:-1], accumulate(n for _, n in tally), strict=False):
-        share, n_above = 1 - n_up_to / n_examples, F.count_if(F.col("grade") > grade)
+    for grade, n_up_to in zip(list(n_by_grade)[:-1], accumulate(n_by_grade.values()), strict=False):
+        share, n_above = 1 - n_up_to / n_examples, F.count_if(occurs & (F.col("grade") > grade))
         variance = (n_texts + 1) * (1 - n_texts / (n_examples + 1)) * share * (1 - share)
         is_certain = n_above - n_texts * share >= _MIN_EVIDENCE * F.sqrt(variance)
         is_strong = n_above * (1 - share) >= _MIN_ODDS_RATIO * (n_texts - n_above) * share
         is_telling |= is_certain & is_strong
+    return is_telling
+
+
+def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending features that go with higher grades, and their rates at the lowest grade."""
+
+    def distinct_features(texts: list[str]) -> pa.Array:
+        numbers, features = _features(texts)
+        return lists_by_text(numbers, pa.array(features), len(texts))
+
+    tally = sorted(examples.groupBy("grade").agg(F.count("*"), F.sum(F.length("text"))).collect())
+    n_by_grade = {grade: count for grade, count, _ in tally}
+    lowest, _, harmless_chars = tally[0] if tally else (0, 0, 0)
 
     feature = F.explode(map_texts("text", distinct_features, "array<bigint>")).alias("feature")
-    tested = examples.select("grade", feature).groupBy("feature").agg(is_telling.alias("tells"))
-    return np.sort(tested.where("tells").toArrow()["feature"].to_numpy())
+    stem, is_first = F.col("stem"), F.col("feature") % 2 == 0
+    n_harmless = F.count_if(is_first & (F.col("grade") == lowest))
+    tested = (
+        examples.select("grade", feature)
+        .groupBy(F.col("feature").bitwiseAND(~1).alias("stem"))
+        .agg(
+            _is_telling(is_first, n_by_grade).alias("once"),
+            _is_telling(~is_first, n_by_grade).alias("repeated"),
+            (_RATE_ALLOWANCE * n_harmless / max(harmless_chars, 1)).alias("rate"),
+        )
+    )
+    kept = F.array_compact(F.array(F.when(tested.once, stem), F.when(tested.repeated, stem + 1)))
+    telling = tested.select(F.explode(kept).alias("feature"), "rate").toArrow().sort_by("feature")
+    return telling["feature"].to_numpy(), telling["rate"].to_numpy()
 
 
 def _graded(model: SeverityModel) -> Column:
     def grade(texts: list[str]) -> pa.Array:
         numbers, found = _find_features(texts, model.features)
-        scores = np.bincount(numbers, model.weights[found], len(texts))
+        strengths = _surprise(model.rates[found], np.array(list(map(len, texts)))[numbers])
+        scores = np.bincount(numbers, model.weights[found] * strengths, len(texts))
         chances = np.diff(_sigmoid(model.thresholds - scores[:, None]), prepend=0, append=1)
         results = [chances @ model.grades, model.grades[chances.argmax(axis=1)]]
         return pa.StructArray.from_arrays(results, ["severity", "grade"])

@@ -84,3 +84,15 @@ def test_a_repeated_insult_can_weigh_more_than_a_single_one(spark):
     learned = train_severity_model(documents(spark, texts(range(300))), labels)
     found = grade_documents(documents(spark, texts(range(900, 930))), learned)
     assert [row.grade for row in sorted(found.collect())] == [0, 1, 2] * 10
+
+
+def test_ambiguous_words_make_a_short_text_toxic_but_do_not_add_up_in_a_long_one(spark):
+    def text(seed: int) -> str:
+        ambiguous = (f"q{(seed + step) % 9}" for step in range(1 if seed % 4 else 5))
+        return " ".join([prose(seed, 30, 300), *ambiguous])
+
+    labels = frame(spark, [(seed, int(seed % 4 == 0)) for seed in range(400)], GRADES)
+    learned = train_severity_model(documents(spark, map(text, range(400))), labels)
+    anthology = " ".join(text(seed) for seed in range(1000, 1100) if seed % 4)
+    found = grade_documents(documents(spark, [text(1000), text(1001), anthology]), learned)
+    assert [row.toxic for row in sorted(found.collect())] == [True, False, False]
