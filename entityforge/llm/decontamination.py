@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.llm.alignment import MATCH, best_alignment
 from entityforge.llm.columns import carry, document_key, release
 from entityforge.llm.words import lists_by_text, map_texts, ngram_hashes, split_words
 from entityforge.plans.joins import measured, skew_join
-from entityforge.plans.scratch import materialize
+from entityforge.plans.scratch import discard, materialize
 
 _BITMAP_BITS_PER_SEED = 512
 _MAX_BITMAP_BITS = 2**28
@@ -32,10 +32,8 @@ _HITS = "array<struct<seed: bigint, offset: int>>"
 class LeakRules:
     """What makes a seed rare and an alignment a leak.
 
-    A seed is dropped if it is in more than ``max_items`` items, unless an item has no rarer one, or
-    in more than ``max_documents`` documents. For the second reason an item loses at most the share
-    ``max_dropped`` of its seeds, so copying a leak very often cannot hide it. A passage is aligned
-    if it has ``min_seeds`` different seeds of an item, or all of them.
+    A seed is dropped if it is in more than ``max_items`` items, unless an item has no rarer one.
+    A passage is aligned if it has ``min_seeds`` different seeds of an item, or all of them.
 
     A leak scores as much as an exact copy of the share ``min_similarity`` of the item's words. That
     number is raised to ``min_words``, or the whole of a shorter item, and cut at ``enough_words``.
@@ -43,8 +41,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_items: int = 20
-    max_documents: int = 100
-    max_dropped: float = 0.2
     min_seeds: int = 2
     min_similarity: float = 0.5
     min_words: int = 8
@@ -99,24 +95,45 @@ def drop_contaminated(
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = documents.select(document_key().alias("key"), "text")
     items = _items(benchmark, rules.seed_words)
-    passages = _passages(texts, _rare_seeds(texts, items, rules), rules)
-    passages = materialize(skew_join(passages, items.drop("seeds"), "item"))
+    spans = materialize(_passages(texts, _rare_seeds(items, rules), rules))
 
     passage = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    aligned = skew_join(texts, measured(passages), "key").withColumn(
-        "found", best_alignment(F.col("item_text"), passage)
+    passages = materialize(
+        skew_join(texts, measured(spans), "key")
+        .select("key", "item", "start", passage.alias("passage"))
+        .withColumn("wording", F.sha2("passage", 256))
     )
-    length, score = F.col("n_words"), F.col("found.score")
+    copies = _copies(passages, items, rules)
+
+    score = F.col("found.score")
     start, end = (F.col("start") + F.col(f"found.{name}") for name in ("start", "end"))
-    similarity = (score / (MATCH * length)).alias("similarity")
-    leak = F.struct(score, similarity, start.alias("start"), end.alias("end"))
-    needed = F.greatest(length * rules.min_similarity, F.least(length, F.lit(rules.min_words)))
-    return (
-        aligned.groupBy("key", "item", "item_id", "n_words")
+    leak = F.struct(score, "similarity", start.alias("start"), end.alias("end"))
+    leaks = materialize(
+        skew_join(passages.drop("passage"), measured(copies), ["item", "wording"])
+        .groupBy("key", "item", "item_id")
         .agg(F.min_by(leak, F.struct(-score, start, end)).alias("leak"))
-        .where(F.col("leak.score") >= MATCH * F.least(needed, F.lit(rules.enough_words)))
         .select("key", "item_id", "leak.*")
     )
+    discard(passages)
+    return leaks
+
+
+def _needed_score(rules: LeakRules) -> Column:
+    """The lowest score of a leak of an item with ``n_words``."""
+    length = F.col("n_words")
+    needed = F.greatest(length * rules.min_similarity, F.least(length, F.lit(rules.min_words)))
+    return MATCH * F.least(needed, F.lit(rules.enough_words))
+
+
+def _copies(passages: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The wordings that copy their item. Each is aligned once, however many documents hold it."""
+    distinct = passages.select("item", "wording", "passage").distinct()
+    found = best_alignment(F.col("item_text"), F.col("passage")).alias("found")
+    paired = skew_join(distinct, measured(items.drop("seeds")), "item")
+    aligned = materialize(paired.select("item", "wording", "item_id", "n_words", found))
+    score = F.col("found.score")
+    similarity = score / (MATCH * F.col("n_words"))
+    return aligned.where(score >= _needed_score(rules)).withColumn("similarity", similarity)
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -166,26 +183,16 @@ def _with_hits(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame
     return texts.select("key", map_texts("text", find, _HITS).alias("hits"))
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+def _rare_seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
     """``(seed, item, reach, n_seeds)``; a copy lies within ``reach`` characters of any hit."""
     of_item = Window.partitionBy("item")
     reach = (F.length("item_text") * 2).alias("reach")
     seeds = materialize(items.select(F.explode("seeds").alias("seed"), "item", reach))
-    hits = _with_hits(texts, seeds, rules.seed_words)
-    in_documents = hits.select(F.explode(F.array_distinct("hits.seed")).alias("seed"))
-    frequencies = (
-        seeds.select("seed", F.lit(True).alias("in_item"))
-        .union(in_documents.withColumn("in_item", F.lit(False)))
-        .groupBy("seed")
-        .agg(F.count_if("in_item").alias("items"), F.count_if(~F.col("in_item")).alias("documents"))
-    )
-    commonest_first = of_item.orderBy(F.desc("documents"), "seed")
+    frequencies = seeds.groupBy("seed").agg(F.count("*").alias("items"))
     return materialize(
         skew_join(seeds, frequencies, "seed")
         .withColumn("fewest_items", F.min("items").over(of_item))
         .where(F.col("items") <= F.greatest("fewest_items", F.lit(rules.max_items)))
-        .withColumn("place", F.cume_dist().over(commonest_first))
-        .where((F.col("documents") <= rules.max_documents) | (F.col("place") > rules.max_dropped))
         .select("seed", "item", "reach", F.count("*").over(of_item).alias("n_seeds"))
     )
 

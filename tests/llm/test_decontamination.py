@@ -68,10 +68,24 @@ def test_neither_mass_copying_nor_a_shared_question_frame_hides_a_leak(spark):
     items = [(number, f"{question} {prose(3000 + number, 28)}") for number in range(30)]
     texts = [f"{prose(n, 9)} {edited(items[7][1], 5, 'other')}" for n in range(200)]
     texts += [f"{question} {prose(number, 40)}" for number in range(200)]
-    found = find_leaks(documents(spark, texts), frame(spark, items, BENCHMARK), LeakRules(3, 5, 10))
+    found = find_leaks(documents(spark, texts), frame(spark, items, BENCHMARK), LeakRules(3, 5))
     assert sorted(row[:2] for row in found.collect()) == [(number, 7) for number in range(200)]
 
 
+@pytest.mark.parametrize("n_copies", [100, 101])
+def test_edited_copies_and_excerpts_are_found_in_any_number_of_documents(spark, n_copies):
+    items = [prose(5000, 18), ITEMS[5]]
+    copies = [edited(items[0], 4, "other"), " ".join(items[1].split()[100:160])]
+    # Openings of several lengths put equal passages at different offsets.
+    texts = [f"{'intro ' * (n % 70)}{copy}" for copy in copies for n in range(n_copies)]
+    found = find_leaks(documents(spark, texts), frame(spark, enumerate(items), BENCHMARK)).collect()
+    assert sorted((*row[:3], texts[row.doc_id][row.start : row.end]) for row in found) == [
+        (item * n_copies + n, item, score, copies[item])
+        for item, score in enumerate([24, 120])
+        for n in range(n_copies)
+    ]
+
+
 def test_nulls_repeats_ties_and_very_long_texts_have_defined_results(spark):
     items = [(7, ITEMS[0]), (3, ITEMS[0]), (5, ITEMS[1]), (None, ITEMS[2]), (1, None), (2, "a b")]
     benchmark = with_clashing_columns(frame(spark, items, BENCHMARK))
