@@ -39,6 +39,18 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def score_bound(item: list[int], passage: list[int]) -> int:
+    """A score that no alignment exceeds, found in linear time.
+
+    Only words that the passage has can match. Two successive matches are either a word pair that
+    the passage has too, or are parted by at least one mismatch or gap.
+    """
+    words, pairs = set(passage), set(pairwise(passage))
+    n_matches = sum(word in words for word in item)
+    n_adjacent = sum(pair in pairs for pair in pairwise(item))
+    return MATCH * n_matches + max(MISMATCH, GAP) * max(n_matches - 1 - n_adjacent, 0)
+
+
 def _words_of_each(texts: pa.Array) -> Iterator[Words]:
     for piece in text_slices(texts):
         words = split_words(piece)
@@ -58,3 +70,14 @@ def best_alignment(item: Column, passage: Column) -> Column:
         return pa.array(results, _ALIGNMENT)
 
     return F.arrow_udf(align, "struct<score: int, start: int, end: int>")(item, passage)
+
+
+def best_possible_score(item: Column, passage: Column) -> Column:
+    """``score_bound`` for two texts."""
+
+    def bound(items: pa.Array, passages: pa.Array) -> pa.Array:
+        both = zip(_words_of_each(items), _words_of_each(passages), strict=True)
+        bounds = [score_bound(own.hashes.tolist(), other.hashes.tolist()) for own, other in both]
+        return pa.array(bounds, pa.int32())
+
+    return F.arrow_udf(bound, "int")(item, passage)

@@ -1,9 +1,12 @@
 """Finding benchmark items in training documents, also where they were edited.
 
-Rare word n-grams of the items are the seeds. Documents are joined to items on them, nearby hits
+All word n-grams of the items are the seeds. Documents are joined to items on them, nearby hits
 form a passage, and a Smith-Waterman alignment of passage and item decides. Case, punctuation and
 spacing never matter; replaced, inserted and deleted words only lower the score.
 
+Common seeds count like rare ones, because a much copied leak, or text that many items share, has no
+others. To save work, equal passages are aligned once, and only if their words can reach the score.
+
 A bitmap of bounded size discards most n-grams where they are read. The joins are exact, so a
 benchmark too large for the bitmap costs more shuffle but changes no result.
 """
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entityforge.llm.alignment import MATCH, best_alignment
+from entityforge.llm.alignment import MATCH, best_alignment, best_possible_score
 from entityforge.llm.columns import carry, document_key, release
 from entityforge.llm.words import lists_by_text, map_texts, ngram_hashes, split_words
 from entityforge.plans.joins import measured, skew_join
@@ -28,11 +31,10 @@ _MAX_BITMAP_BITS = 2**28
 _HITS = "array<struct<seed: bigint, offset: int>>"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LeakRules:
-    """What makes a seed rare and an alignment a leak.
+    """What makes a passage worth aligning and an alignment a leak.
 
-    A seed is dropped if it is in more than ``max_items`` items, unless an item has no rarer one.
     A passage is aligned if it has ``min_seeds`` different seeds of an item, or all of them.
 
     A leak scores as much as an exact copy of the share ``min_similarity`` of the item's words. That
@@ -40,7 +42,6 @@ class LeakRules:
     """
 
     seed_words: int = 3
-    max_items: int = 20
     min_seeds: int = 2
     min_similarity: float = 0.5
     min_words: int = 8
@@ -95,13 +96,15 @@ def drop_contaminated(
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = documents.select(document_key().alias("key"), "text")
     items = _items(benchmark, rules.seed_words)
-    spans = materialize(_passages(texts, _rare_seeds(items, rules), rules))
+    spans = materialize(_passages(texts, _seeds(items), rules))
+    items = measured(items.drop("seeds"))
 
-    passage = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    passage = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("passage")
+    candidates = skew_join(texts, measured(spans), "key").select("key", "item", "start", passage)
     passages = materialize(
-        skew_join(texts, measured(spans), "key")
-        .select("key", "item", "start", passage.alias("passage"))
-        .withColumn("wording", F.sha2("passage", 256))
+        skew_join(candidates, items, "item")
+        .where(best_possible_score(F.col("item_text"), F.col("passage")) >= _needed_score(rules))
+        .select(*candidates.columns, F.sha2("passage", 256).alias("wording"))
     )
     copies = _copies(passages, items, rules)
 
@@ -114,7 +117,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         .agg(F.min_by(leak, F.struct(-score, start, end)).alias("leak"))
         .select("key", "item_id", "leak.*")
     )
-    discard(passages)
+    discard(spans, passages)
     return leaks
 
 
@@ -129,7 +132,7 @@ def _copies(passages: DataFrame, items: DataFrame, rules: LeakRules) -> DataFram
     """The wordings that copy their item. Each is aligned once, however many documents hold it."""
     distinct = passages.select("item", "wording", "passage").distinct()
     found = best_alignment(F.col("item_text"), F.col("passage")).alias("found")
-    paired = skew_join(distinct, measured(items.drop("seeds")), "item")
+    paired = skew_join(distinct, items, "item")
     aligned = materialize(paired.select("item", "wording", "item_id", "n_words", found))
     score = F.col("found.score")
     similarity = score / (MATCH * F.col("n_words"))
@@ -183,18 +186,11 @@ def _with_hits(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame
     return texts.select("key", map_texts("text", find, _HITS).alias("hits"))
 
 
-def _rare_seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
+def _seeds(items: DataFrame) -> DataFrame:
     """``(seed, item, reach, n_seeds)``; a copy lies within ``reach`` characters of any hit."""
-    of_item = Window.partitionBy("item")
-    reach = (F.length("item_text") * 2).alias("reach")
-    seeds = materialize(items.select(F.explode("seeds").alias("seed"), "item", reach))
-    frequencies = seeds.groupBy("seed").agg(F.count("*").alias("items"))
-    return materialize(
-        skew_join(seeds, frequencies, "seed")
-        .withColumn("fewest_items", F.min("items").over(of_item))
-        .where(F.col("items") <= F.greatest("fewest_items", F.lit(rules.max_items)))
-        .select("seed", "item", "reach", F.count("*").over(of_item).alias("n_seeds"))
-    )
+    reach, n_seeds = (F.length("item_text") * 2).alias("reach"), F.size("seeds").alias("n_seeds")
+    sized = items.select("seeds", "item", reach, n_seeds)
+    return materialize(sized.select(F.explode("seeds").alias("seed"), "item", "reach", "n_seeds"))
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:

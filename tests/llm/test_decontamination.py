@@ -7,13 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from entityforge.llm.alignment import smith_waterman
-from entityforge.llm.decontamination import (
-    LeakRules,
-    drop_contaminated,
-    find_leaks,
-    flag_contaminated,
-)
+from entityforge.llm.alignment import score_bound, smith_waterman
+from entityforge.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.building import frame, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, prose, with_clashing_columns
 
@@ -42,6 +37,12 @@ def test_the_alignment_equals_that_of_the_full_matrix(item, passage):
     assert score == best_local_score(item, passage) == best_local_score(item, passage[start:end])
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(item, passage) >= best_local_score(item, passage)
+
+
 def test_exact_and_edited_copies_are_found_and_fragments_are_not(spark):
     leaks = [
         ITEMS[0],
@@ -68,7 +69,7 @@ def test_neither_mass_copying_nor_a_shared_question_frame_hides_a_leak(spark):
     items = [(number, f"{question} {prose(3000 + number, 28)}") for number in range(30)]
     texts = [f"{prose(n, 9)} {edited(items[7][1], 5, 'other')}" for n in range(200)]
     texts += [f"{question} {prose(number, 40)}" for number in range(200)]
-    found = find_leaks(documents(spark, texts), frame(spark, items, BENCHMARK), LeakRules(3, 5))
+    found = find_leaks(documents(spark, texts), frame(spark, items, BENCHMARK))
     assert sorted(row[:2] for row in found.collect()) == [(number, 7) for number in range(200)]
 
 
@@ -86,6 +87,23 @@ def test_edited_copies_and_excerpts_are_found_in_any_number_of_documents(spark,
     ]
 
 
+@pytest.mark.parametrize("n_items", [20, 21])
+def test_text_that_items_share_is_a_leak_of_each_of_them(spark, n_items):
+    reading, opening, closing, question = (prose(6000 + n, n) for n in (100, 15, 14, 12))
+    items = [f"{reading} {prose(7000 + n, 10)}" for n in range(n_items)]
+    items += [f"{opening} variant{n} {closing}" for n in range(n_items)]
+    items += [f"{question} {prose(8000 + n, 28)}" for n in range(n_items)]
+    # The third keeps only seeds of the shared question, which is no leak by itself.
+    reworded = f"{question} indeed {edited(prose(8000, 28), 3, 'other')}"
+    texts = [reading, f"{opening} other {closing}", reworded, question]
+    found = find_leaks(documents(spark, texts), frame(spark, enumerate(items), BENCHMARK))
+    assert sorted(row[:3] for row in found.collect()) == [
+        *((0, n, 200) for n in range(n_items)),
+        *((1, n_items + n, 57) for n in range(n_items)),
+        (2, 2 * n_items, 52),
+    ]
+
+
 def test_nulls_repeats_ties_and_very_long_texts_have_defined_results(spark):
     items = [(7, ITEMS[0]), (3, ITEMS[0]), (5, ITEMS[1]), (None, ITEMS[2]), (1, None), (2, "a b")]
     benchmark = with_clashing_columns(frame(spark, items, BENCHMARK))
