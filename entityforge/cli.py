@@ -45,8 +45,8 @@ def _catalog(spark: SparkSession, args: Namespace) -> None:
 
 
 def _display_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Build the flat display catalog of a dump, as one file."""
-    catalog.export_display_catalog(spark, args.dump, args.output, args.namespace)
+    """Build the flat display catalog of a dump."""
+    catalog.export_display_catalog(spark, args.dump, args.output, args.namespace, args.single_file)
 
 
 def _records(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +138,8 @@ def _parser() -> ArgumentParser:
     add("load", _load, "dump", "store")
     add("repair", _repair, "store", "output")
     add("catalog", _catalog, "dump", "output")
-    add("display-catalog", _display_catalog, "dump", "output")
+    display = add("display-catalog", _display_catalog, "dump", "output")
+    display.add_argument("--single-file", action="store_true", help="write one file, in one task")
     add("records", _records, "catalog", "output")
     add("legacy-records", _legacy_records, "dump", "output")
     dictionary = add("dictionary", _dictionary, "dump", "output")

@@ -63,12 +63,12 @@ def export_display_catalog(
     dump_path: str,
     output_path: str,
     namespace: str = NAMESPACE,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> JobResult:
     """Turn dump files into the flat display catalog, as JSON with one book per line.
 
-    A single file has a single writer by nature. Everything else, JSON encoding included, runs in
-    parallel, and that last task only streams finished lines to storage.
+    Each task writes its own file. With ``single_file`` one last task streams all finished lines to
+    storage; everything before it, JSON encoding included, still runs in parallel.
     """
     require_vacant(spark, output_path)
     with scratch_scope(spark):

@@ -61,8 +61,8 @@ def book_catalog_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def book_catalog_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From dump files to the flat display catalog in one file, read back per book and predicate."""
-    dump_path = dump_as_files(spark, sf_dir)
-    records = export_display_catalog(spark, dump_path, scratch_path(spark, "catalog")).rows
+    dump_path, output_path = dump_as_files(spark, sf_dir), scratch_path(spark, "catalog")
+    records = export_display_catalog(spark, dump_path, output_path, single_file=True).rows
     return records.select("book_id", F.explode("properties").alias("predicate", "items"))
 
 

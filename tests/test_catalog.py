@@ -58,7 +58,8 @@ def test_a_catalog_resolves_references_and_is_never_overwritten(spark, dump_path
 
 
 def test_the_display_catalog_is_one_file_with_one_book_per_line(spark, dump_path, tmp_path):
-    result = catalog.export_display_catalog(spark, dump_path, str(tmp_path / "flat"))
+    output = str(tmp_path / "flat")
+    result = catalog.export_display_catalog(spark, dump_path, output, single_file=True)
     (data_file,) = (tmp_path / "flat").glob("part-*")
     assert len(data_file.read_text().splitlines()) == 1
     assert result.rows.first().properties == {
@@ -69,6 +70,18 @@ def test_the_display_catalog_is_one_file_with_one_book_per_line(spark, dump_path
     }
 
 
+def test_the_display_catalog_has_one_writer_only_on_request(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    books = [f"m.{number}" for number in range(40)]
+    graph = [row for b in books for row in (link(b, v.TYPE, v.BOOK), text(b, v.NAME, "Eden"))]
+    dump = write_file(tmp_path / "books.nt", map(dump_line, graph))
+    many = catalog.export_display_catalog(spark, dump, str(tmp_path / "many"))
+    one = catalog.export_display_catalog(spark, dump, str(tmp_path / "one"), single_file=True)
+    assert len(many.rows.inputFiles()) > len(one.rows.inputFiles()) == 1
+    assert sorted(many.rows.collect()) == sorted(one.rows.collect())
+    assert many.rows.count() == len(books)
+
+
 def test_a_specification_chooses_the_language(spark):
     spec = EntitySpec("book", (v.BOOK,), (v.NAME,), references=(v.BOOK_AUTHOR,), language="de")
     assert rows_of(assemble_entities(frame(spark, GRAPH, "triples"), spec)) == [
