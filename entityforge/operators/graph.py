@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from entityforge.plans.joins import skew_join
+from entityforge.plans.partitioning import repartition_by_work
 from entityforge.plans.scratch import discard, materialize, supersede
 
 _STEPS_PER_PLAN = 5
+EDGES_PER_TASK = 2_000_000
+# The outgoing edges of a hub are dealt out in slices of about this size.
+EDGES_PER_SLICE = 10_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -135,6 +139,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Repeated edges count once and self-links not at all. Whatever rank does not flow along an edge,
     by damping or for want of one, is shared evenly. So it is a single number, known from the total
     that did flow, and only nodes with incoming edges need a row between iterations.
+
+    The edges are partitioned once and cached, so an iteration moves only ranks and their sums.
     """
     edges = materialize(edges.where("source != target").distinct())
     nodes = materialize(
@@ -143,25 +149,35 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         .agg(F.sum("end").alias("in_degree"), F.sum(1 - F.col("end")).alias("out_degree"))
         .withColumn("number", F.monotonically_increasing_id())
     )
+    n_nodes, n_edges = nodes.agg(F.count("*"), F.zeroifnull(F.sum("out_degree"))).first()
     senders = nodes.select(F.col("node").alias("source"), "number", "out_degree")
     receivers = nodes.select(F.col("node").alias("target"), F.col("number").alias("to"))
-    weight = (damping / F.col("out_degree")).alias("weight")
+    n_slices = F.ceil(F.col("out_degree") / EDGES_PER_SLICE).cast("int")
+    own_slice = F.pmod(F.hash("to"), n_slices).alias("slice")
     numbered = skew_join(skew_join(edges, senders, "source"), receivers, "target")
-    flows = supersede(edges, numbered.select("number", "to", weight))
+    stored = supersede(edges, numbered.select("number", own_slice, "to", "out_degree"))
+    all_slices = F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice")
+    hubs = materialize(nodes.where(n_slices > 1).select("number", all_slices))
 
-    n_nodes = nodes.count()
     inflows = materialize(nodes.select("number", F.lit(0.0).alias("inflow")).limit(0))
     rank = F.lit(1 / max(n_nodes, 1))
-    for _ in range(iterations if n_nodes else 0):
-        total = Observation()
-        received = (
-            skew_join(flows, inflows, "number", "left")
-            .groupBy(F.col("to").alias("number"))
-            .agg(F.sum(rank * F.col("weight")).alias("inflow"))
-        )
-        inflows = supersede(inflows, received.observe(total, F.sum("inflow").alias("flowed")))
-        rank = F.zeroifnull("inflow") + (1 - total.get["flowed"]) / n_nodes
-    discard(flows)
+    flows = repartition_by_work(stored, n_edges, EDGES_PER_TASK, "number", "slice").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        flows.count()
+        for _ in range(iterations if n_nodes else 0):
+            total = Observation()
+            offered = inflows.join(hubs, "number", "left").fillna({"slice": 0})
+            received = (
+                flows.join(offered.hint("shuffle_hash"), ["number", "slice"], "left")
+                .groupBy(F.col("to").alias("number"))
+                .agg(F.sum(rank * (damping / F.col("out_degree"))).alias("inflow"))
+            )
+            inflows = supersede(inflows, received.observe(total, F.sum("inflow").alias("flowed")))
+            rank = F.zeroifnull("inflow") + (1 - total.get["flowed"]) / n_nodes
+    finally:
+        flows.unpersist()
+    discard(stored, hubs)
     return nodes.join(inflows, "number", "left").select(
         "node", rank.alias("rank"), "in_degree", "out_degree"
     )

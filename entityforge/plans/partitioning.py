@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def repartition_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def repartition_by_work(rows: DataFrame, work: int, per_task: int, *keys: str) -> DataFrame:
+    """Hash-partition rows so that a task gets about ``per_task`` of their ``work``, or less.
+
+    The number of tasks follows the data, whatever the session's settings, and fills all cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(ceil(work / (per_task * cores)), 1), *keys)
+
+
 def in_batches(rows: DataFrame, order: Column, n_batches: int) -> Iterator[DataFrame]:
     """The rows in about equal batches by a non-null ``order``. No rows are one empty batch."""
     shares = [number / n_batches for number in range(n_batches + 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
 from entityforge.jobs import indexing
+from entityforge.operators import graph
 from entityforge.operators.catalog import book_records
 from entityforge.operators.dump import parse_lines
 from entityforge.operators.index import document_postings
@@ -160,3 +162,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_pagerank_leaves_its_edges_in_place(spark, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = spark.range(200).selectExpr("id AS source", "id * 7 % 50 AS target")
+    plans = written_plans(lambda: graph.pagerank(edges, iterations=2))
+    assert len(re.findall(r"Join .*LeftOuter.*\n.*InMemoryTableScan", plans)) == 2
+
+
+def test_a_hub_passes_its_rank_on_through_all_its_slices(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_SLICE", 7)
+    star = graph.both_ways(spark.range(1, 100).selectExpr("0L AS source", "id AS target"))
+    hub = leaf = 0.01
+    for _ in range(3):
+        hub, leaf = 0.0015 + 0.85 * 99 * leaf, 0.0015 + 0.85 * hub / 99
+    ranks = dict(graph.pagerank(star, iterations=3).select("node", "rank").collect())
+    assert ranks == pytest.approx({0: hub} | dict.fromkeys(range(1, 100), leaf))
