@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from entityforge.functions.arrays import or_empty
 from entityforge.functions.scoring import idf
 from entityforge.functions.text import TERM, term_positions, terms, terms_of_values
+from entityforge.operators.inversion import positions_by_term
 from entityforge.plans.joins import skew_join
 from entityforge.plans.partitioning import spread
 from entityforge.plans.scratch import materialize
@@ -102,7 +103,7 @@ def invert(passages: DataFrame, has_split_fields: bool, carry: Sequence[str] = (
     kept = ["book_id", "length", *carry]
 
     def inverted(rows: DataFrame) -> DataFrame:
-        return rows.select("field", *kept, F.inline(term_positions("terms", F.col("start"))))
+        return positions_by_term(rows.select("field", *kept, "terms", "start"))
 
     if has_split_fields:
         is_whole = F.col("n_terms") == F.col("length")

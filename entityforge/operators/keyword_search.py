@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from entityforge.functions.arrays import sorted_set
 from entityforge.functions.scoring import best_first, rounded, saturation
+from entityforge.functions.signatures import may_have_all, signature_over
 from entityforge.functions.text import is_phrase, term_positions, terms
 from entityforge.operators.index import TERM_KEY, TextIndex, only_terms, with_idf
 from entityforge.operators.word_scores import all_scores, leading_scores, summed_scores
@@ -23,6 +24,8 @@ from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
 
 HIT_KEY = ("search_id", "book_id")
+# Signatures take a shuffle of their own, which a batch with fewer phrase lookups is spared.
+SCREEN_ABOVE = 500_000
 
 
 def phrase_searches(searches: DataFrame) -> DataFrame:
@@ -78,11 +81,23 @@ def phrase_candidates(words: DataFrame, postings: DataFrame) -> DataFrame:
     """The postings of each phrase's words, in the books that have its rarest word.
 
     Starting from the rarest word keeps a word like "the" from being paired with every phrase
-    that uses it: it is fetched by term and book, a key that spreads evenly.
+    that uses it: it is fetched by term and book, a key that spreads evenly. Where that would take
+    more lookups than the words have postings, books that cannot have all words are dropped first.
     """
     phrase_words = words.where("is_phrase")
-    books = skew_join(postings, phrase_words.where("is_rarest"), TERM_KEY).select(*HIT_KEY)
-    return skew_join(books, phrase_words, "search_id").join(postings, [*TERM_KEY, "book_id"])
+    lookups = F.sum(F.when(F.col("is_rarest"), F.col("df") * F.col("n_words")))
+    sizes = phrase_words.groupBy(*TERM_KEY).agg(lookups.alias("n"), F.max("df").alias("df"))
+    n_lookups, n_postings = sizes.agg(*(F.zeroifnull(F.sum(n)) for n in ("n", "df"))).first()
+    if n_lookups > max(n_postings, SCREEN_ABOVE):
+        postings = skew_join(postings, sizes.select(*TERM_KEY), TERM_KEY, "left_semi")
+        signed = postings.withColumn("signature", signature_over("book_id", "field"))
+        leads = phrase_words.withColumn("wanted", signature_over("search_id")).where("is_rarest")
+        is_possible = may_have_all(F.col("signature"), F.col("wanted"))
+        books = skew_join(signed, leads, TERM_KEY).where(is_possible)
+    else:
+        books = skew_join(postings, phrase_words.where("is_rarest"), TERM_KEY)
+    asked = skew_join(books.select(*HIT_KEY), phrase_words, "search_id")
+    return asked.join(postings, [*TERM_KEY, "book_id"])
 
 
 def _phrase_hits(candidates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

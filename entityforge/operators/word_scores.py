@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from entityforge.functions.arrays import sorted_map
 from entityforge.functions.scoring import RANKING_DECIMALS, saturation
+from entityforge.functions.signatures import may_have, signature_over, term_bit
 from entityforge.operators.index import TERM_KEY
 from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.partitioning import repartition_for_fan_out
@@ -22,6 +23,8 @@ from entityforge.plans.scratch import materialize
 PRUNE_ABOVE = 2_000_000
 # Impacts, all between 0 and 1, are joined in this many bands.
 _BANDS = 16
+# A book's signature is asked for this many of a search's other words; it may have any of the rest.
+_PROBES = 3
 # Scores this far under the threshold can still tie with it once they are rounded.
 _MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
@@ -51,7 +54,8 @@ def pruned_scores(words: DataFrame, postings: DataFrame, limit: int) -> DataFram
     Without it, a batch pairs every search for "the" with every book. But ``limit`` books reach a
     *threshold* through one word alone. The weakest words, which together cannot reach it, are only
     looked up for books found otherwise. And of the other words, a posting is skipped if its book
-    would miss the threshold even with the best possible impact for all the rest.
+    would miss the threshold even with the best possible impact for all the rest that it may have,
+    going by the signature of its terms.
 
     Postings are partitioned by book first. While the searches are small enough for Spark to
     broadcast, pairs of search and book then never cross the network before they are scored.
@@ -64,16 +68,21 @@ def pruned_scores(words: DataFrame, postings: DataFrame, limit: int) -> DataFram
     text = ["book_id", "field"]
     impacts = repartition_for_fan_out(impacts, *text)
 
-    least_impact = (F.col("threshold") - F.col("others_bound")) / F.col("weight")
+    least_gain = F.col("threshold") - F.col("others_bound")
+    least_impact = least_gain / F.col("weight")
     bands = F.sequence(_band(F.greatest(least_impact, F.lit(0.0))), F.lit(_BANDS - 1))
     strong_words = words.where("NOT is_weak").select(
-        *("search_id", *TERM_KEY, "weight"),
+        *("search_id", *TERM_KEY, "weight", "probes"),
+        least_gain.alias("least_gain"),
         (F.col("threshold") - F.col("weak_bound")).alias("needed"),
         F.explode(bands).alias("band"),
     )
-    banded = impacts.withColumn("band", _band(F.col("impact")))
+    banded = impacts.withColumns(
+        {"band": _band(F.col("impact")), "signature": signature_over(*text)}
+    )
     contenders = (
         skew_join(banded, measured(strong_words), [*TERM_KEY, "band"])
+        .where(F.col("weight") * F.col("impact") >= F.col("least_gain") + _missing_bounds())
         .groupBy("search_id", "needed", *text)
         .agg(F.sum(F.col("weight") * F.col("impact")).alias("partial"))
         .where("partial >= needed")
@@ -103,6 +112,15 @@ def _band(impact: Column) -> Column:
     return F.floor(impact * _BANDS).cast("int")
 
 
+def _missing_bounds() -> Column:
+    """The summed bounds of the words in ``probes`` that the book's ``signature`` rules out."""
+    probes = (F.get("probes", number) for number in range(_PROBES))
+    return sum(
+        F.when(~may_have(F.col("signature"), probe["bit"]), probe["bound"]).otherwise(0.0)
+        for probe in probes
+    )
+
+
 def _with_bounds(words: DataFrame, impacts: DataFrame, limit: int) -> DataFrame:
     """Add each word's greatest gain ``bound``, and what follows from it for its search."""
     peaks = (
@@ -115,12 +133,15 @@ def _with_bounds(words: DataFrame, impacts: DataFrame, limit: int) -> DataFrame:
     )
     search = Window.partitionBy("search_id")
     threshold = F.max(F.col("weight") * F.col("assured")).over(search) - _MARGIN
+    described = F.collect_list(F.struct("bound", term_bit().alias("bit"))).over(search)
+    others = F.filter(F.sort_array(described, asc=False), lambda word: word["bit"] != term_bit())
     return (
         skew_join(words, peaks, TERM_KEY)
         .withColumn("bound", F.col("weight") * F.col("highest"))
         .select(
             *("search_id", *TERM_KEY, "weight", "bound"),
             threshold.alias("threshold"),
+            F.slice(others, 1, _PROBES).alias("probes"),
             (F.sum("bound").over(search) - F.col("bound")).alias("others_bound"),
             (F.sum("bound").over(search.orderBy("bound", "term")) < threshold).alias("is_weak"),
         )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
 from entityforge.jobs import indexing
-from entityforge.operators import graph
+from entityforge.operators import graph, keyword_search, word_scores
 from entityforge.operators.catalog import book_records
 from entityforge.operators.dump import parse_lines
-from entityforge.operators.index import document_postings
+from entityforge.operators.index import ValueIndex, document_postings
 from entityforge.operators.keyword_search import best_hits
 from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.ranking import number_within_groups
@@ -24,7 +24,7 @@ from entityforge.queries.indexing import stored_field_index
 from entityforge.queries.search import search_ranked
 from entityforge.sources.record_files import read_record_lines
 from entityforge.sources.tables import load_table
-from tests.building import frame, link, record, text, write_file
+from tests.building import frame, index_of, link, record, rows_of, text, write_file
 
 # With these, a few thousand rows are planned like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -179,3 +179,44 @@ def test_a_hub_passes_its_rank_on_through_all_its_slices(spark, monkeypatch):
         hub, leaf = 0.0015 + 0.85 * 99 * leaf, 0.0015 + 0.85 * hub / 99
     ranks = dict(graph.pagerank(star, iterations=3).select("node", "rank").collect())
     assert ranks == pytest.approx({0: hub} | dict.fromkeys(range(1, 100), leaf))
+
+
+@pytest.fixture
+def seldom_together(spark):
+    """An index in which ``red`` and ``fox`` are both common, but share only one book."""
+    texts = {f"{word}{n}": word + " pad" * (n % 4) for word in ("red", "fox") for n in range(40)}
+    return index_of(spark, title=texts | {"both": "red fox"})
+
+
+def test_a_phrase_is_looked_up_only_where_all_its_words_may_be(spark, seldom_together, monkeypatch):
+    monkeypatch.setattr(keyword_search, "SCREEN_ABOVE", 0)
+    searches = frame(spark, [(n, "title", '"red fox"') for n in range(3)], "saved_searches")
+    words, postings = keyword_search.look_up(seldom_together, searches, weighted=False)
+    candidates = keyword_search.phrase_candidates(words, postings)
+    assert rows_of(candidates.select("book_id")) == [("both",)] * 6
+
+
+def test_a_book_gets_no_credit_for_words_it_cannot_have(spark, seldom_together, monkeypatch):
+    searches = frame(spark, [(1, "title", "red fox")], "saved_searches")
+    words, postings = keyword_search.look_up(seldom_together, searches, weighted=True)
+    group, summed = type(words).groupBy, []
+
+    def count_and_group(rows: DataFrame, *keys: str):
+        if {"search_id", "book_id"} <= set(keys):
+            summed.append(rows.count())
+        return group(rows, *keys)
+
+    monkeypatch.setattr(type(words), "groupBy", count_and_group)
+    assert word_scores.pruned_scores(words, postings, limit=5).count() == 21
+    assert summed == [22]
+
+
+def test_batches_of_passages_are_inverted_with_running_positions(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    values = [("a", "f", 0, "é b é"), ("a", "f", 1, "b"), ("a", "g", 0, "b"), ("c", "f", 0, None)]
+    index = ValueIndex(frame(spark, values, "field_values"), passage_size=1)
+    assert rows_of(index.postings()) == [
+        ("f", "b", "a", 2, [1, 3], 4),
+        ("f", "é", "a", 2, [0, 2], 4),
+        ("g", "b", "a", 1, [0], 1),
+    ]
