@@ -188,12 +188,32 @@ class TextIndex:
         return found, _statistics(found.where(F.col("positions")[0] == 0))
 
     def dictionary(self) -> DataFrame:
-        """Per field and term: the number of books ``df`` and of occurrences ``total_tf``."""
-        return (
-            self.frequencies()
-            .groupBy(*TERM_KEY)
-            .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-        )
+        """Per field and term: the number of books ``df`` and of occurrences ``total_tf``.
+
+        A passage's repeats are told apart within its row, so a task holds an entry per term, not
+        per posting. Only the fields that span several passages are grouped by book first.
+        """
+
+        def counted(passages: DataFrame) -> DataFrame:
+            # Every occurrence counts for ``tf``, and then every distinct term for ``df``.
+            listed = F.posexplode_outer(F.concat("terms", F.array_distinct("terms")))
+            return (
+                passages.select("book_id", "field", "n_terms", listed.alias("at", "term"))
+                .where(F.col("term").isNotNull())
+                .withColumn("tf", (F.col("at") < F.col("n_terms")).cast("bigint"))
+                .select(*TERM_KEY, "book_id", (1 - F.col("tf")).alias("df"), "tf")
+            )
+
+        if self.has_split_fields:
+            is_whole = F.col("n_terms") == F.col("length")
+            counts = counted(self.passages.where(is_whole)).unionByName(
+                counted(self.passages.where(~is_whole))
+                .groupBy(*TERM_KEY, "book_id")
+                .agg(F.max("df").alias("df"), F.sum("tf").alias("tf"))
+            )
+        else:
+            counts = counted(self.passages)
+        return counts.groupBy(*TERM_KEY).agg(F.sum("df").alias("df"), F.sum("tf").alias("total_tf"))
 
     def passages_of(self, rows: DataFrame) -> DataFrame:
         """The passages of the books in ``rows``."""

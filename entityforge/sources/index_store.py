@@ -86,6 +86,11 @@ class StoredIndex(TextIndex):
         """The stored postings without their positions."""
         return self._postings.drop("positions", "origin")
 
+    def dictionary(self) -> DataFrame:
+        """The dictionary, counted from the stored postings."""
+        counts = (F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+        return self._postings.groupBy(*TERM_KEY).agg(*counts)
+
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """The stored postings of the ``(field, term)`` pairs in ``wanted``."""
         return only_terms(self._postings.drop("origin"), wanted)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
 from entityforge.jobs import indexing
-from entityforge.operators import graph, keyword_search, word_scores
+from entityforge.operators import graph, keyword_search, suggestions, word_scores
 from entityforge.operators.catalog import book_records
 from entityforge.operators.dump import parse_lines
 from entityforge.operators.index import ValueIndex, document_postings
@@ -220,3 +220,21 @@ def test_batches_of_passages_are_inverted_with_running_positions(spark, settings
         ("f", "é", "a", 2, [0, 2], 4),
         ("g", "b", "a", 1, [0], 1),
     ]
+
+
+def groups_by_posting(plan: str) -> bool:
+    return any("book_id" in keys and "term#" in keys for keys in re.findall(r"keys=\[.*?\]", plan))
+
+
+def test_spelling_suggestions_hold_no_entry_per_posting(spark, seldom_together, written_plans):
+    log = frame(spark, [(1, "title", "rex")], "request_id int, field string, query_text string")
+    plans = written_plans(lambda: suggestions.corrections(seldom_together, log))
+    assert "sum(tf" in plans
+    assert not groups_by_posting(plans)
+
+
+@pytest.mark.parametrize("passage_size", [1, 10])
+def test_a_book_counts_once_for_a_term_in_any_number_of_passages(spark, passage_size):
+    values = [("a", "f", 0, "x y x"), ("a", "f", 1, "x"), ("b", "f", 0, "X x"), ("c", "f", 0, None)]
+    index = ValueIndex(frame(spark, values * 2, "field_values"), passage_size)
+    assert rows_of(index.dictionary()) == [("f", "x", 2, 5), ("f", "y", 1, 1)]
