@@ -20,7 +20,7 @@ from entityforge.operators.keyword_search import best_hits
 from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.ranking import number_within_groups
 from entityforge.plans.scratch import materialize, scratch_scope, shared_folder
-from entityforge.queries.indexing import stored_field_index
+from entityforge.queries.indexing import stored_field_index, term_statistics
 from entityforge.queries.search import search_ranked
 from entityforge.sources.record_files import read_record_lines
 from entityforge.sources.tables import load_table
@@ -238,3 +238,9 @@ def test_a_book_counts_once_for_a_term_in_any_number_of_passages(spark, passage_
     values = [("a", "f", 0, "x y x"), ("a", "f", 1, "x"), ("b", "f", 0, "X x"), ("c", "f", 0, None)]
     index = ValueIndex(frame(spark, values * 2, "field_values"), passage_size)
     assert rows_of(index.dictionary()) == [("f", "x", 2, 5), ("f", "y", 1, 1)]
+
+
+def test_term_statistics_hold_no_entry_per_posting(spark, tmp_path, final_plan):
+    values = frame(spark, [("a", "f", 0, "x y x"), ("b", "f", 0, "x")], "field_values")
+    values.write.parquet(str(tmp_path / "field_values.parquet"))
+    assert not groups_by_posting(final_plan(term_statistics(spark, str(tmp_path))))
