@@ -18,6 +18,7 @@ from entityforge.operators.keyword_search import best_hits, rank_hits
 from entityforge.operators.query_trees import DEFINITION, broken_searches, token_rows, tree_nodes
 from entityforge.operators.sloppy_phrases import sloppy_phrase_hits
 from entityforge.plans.joins import equal_on, skew_join, union_all
+from entityforge.plans.partitioning import repartition_for_fan_out
 from entityforge.plans.scratch import materialize
 from entityforge.vocabulary import HIT_LIMIT
 
@@ -76,8 +77,10 @@ def _best_hits_of_trees(index: TextIndex, nodes: DataFrame, limit: int) -> DataF
     )
     same_clause = equal_on(DEFINITION, "leaf", "clause")
     leaves = nodes.alias("leaf").join(clauses.alias("clause"), same_clause)
+    matched = _leaf_matches(leaves.drop(*DEFINITION), matches)
+    # Tallies are small but costly to resolve, so by their size they would get too few tasks.
     tallies = (
-        _leaf_matches(leaves.drop(*DEFINITION), matches)
+        repartition_for_fan_out(matched, "search_id", "book_id")
         .groupBy("search_id", "book_id", "is_flat", "parent", "n_required")
         .agg(
             F.count_if(occur == "must").alias("n_must"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.functions.scoring import saturation
@@ -19,7 +19,7 @@ def sloppy_phrase_hits(index: TextIndex, phrases: DataFrame) -> DataFrame:
     shifts)`` towards the frequency that BM25 scores.
 
     Shifts are grouped into overlapping blocks as wide as two slops, so the work per block is
-    bounded however long the text is.
+    bounded however long the text is. Most blocks have too few words, and are never gathered.
     """
     quoted = F.concat(F.lit('"'), "query_text", F.lit('"'))
     slop = F.coalesce("slop", F.lit(0)).cast("bigint")
@@ -30,15 +30,17 @@ def sloppy_phrase_hits(index: TextIndex, phrases: DataFrame) -> DataFrame:
     shift = F.col("position") - F.col("offset")
     block = _block_of(shift)
     hit = [*HIT_KEY, "weight", "length", "avg_len"]
+    same_block = Window.partitionBy("book_id", "search_id", "block")
     starts = F.filter(F.array_distinct("found.shift"), lambda at: _block_of(at) == F.col("block"))
     return (
         phrase_candidates(words, postings)
         .withColumn("offset", F.explode("offsets"))
         .select(*hit, "n_words", "slop", "offset", F.explode("positions").alias("position"))
         .withColumn("block", F.explode(F.array(block - 1, block)))
+        .withColumn("n_found", F.count("*").over(same_block))
+        .where("n_found >= n_words")
         .groupBy(*hit, "n_words", "slop", "block")
         .agg(F.sort_array(F.collect_list(F.struct("offset", shift.alias("shift")))).alias("found"))
-        .where(F.size("found") >= F.col("n_words"))
         .select(*hit, F.explode(F.transform(starts, _spread_from)).alias("spread"))
         .where(F.col("spread").isNotNull())
         .groupBy(*hit)

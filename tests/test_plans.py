@@ -17,6 +17,7 @@ from entityforge.operators.catalog import book_records
 from entityforge.operators.dump import parse_lines
 from entityforge.operators.index import ValueIndex, document_postings
 from entityforge.operators.keyword_search import best_hits
+from entityforge.operators.query_strings import answer_query_strings
 from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.ranking import number_within_groups
 from entityforge.plans.scratch import materialize, scratch_scope, shared_folder
@@ -244,3 +245,9 @@ def test_term_statistics_hold_no_entry_per_posting(spark, tmp_path, final_plan):
     values = frame(spark, [("a", "f", 0, "x y x"), ("b", "f", 0, "x")], "field_values")
     values.write.parquet(str(tmp_path / "field_values.parquet"))
     assert not groups_by_posting(final_plan(term_statistics(spark, str(tmp_path))))
+
+
+def test_groups_are_resolved_on_all_cores(spark, seldom_together, written_plans):
+    searches = frame(spark, [(1, "title", 'pad (+red -"red fox"~1)')], "saved_searches")
+    plans = written_plans(lambda: answer_query_strings(seldom_together, searches))
+    assert re.search(r"hashpartitioning\(search_id\S+ book_id\S+ \d+\), REPARTITION_BY_NUM", plans)
