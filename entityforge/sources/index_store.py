@@ -19,7 +19,7 @@ from entityforge.operators.index import (
     opens_field,
 )
 from entityforge.plans.joins import not_yet_in, skew_join, union_all
-from entityforge.plans.partitioning import spread
+from entityforge.plans.partitioning import repartition_by_work
 from entityforge.plans.scratch import materialize, scratch_scope
 from entityforge.sources.store import RETIRED, Commit, Layout, Snapshot, Store
 from entityforge.vocabulary import ID_FIELD
@@ -28,6 +28,8 @@ PASSAGES = "passages"
 POSTINGS = "postings"
 STATISTICS = "statistics"
 FILES = "files"
+# A task inverts about this many terms at most, and sorts their postings in memory.
+TERMS_PER_TASK = 1_000_000
 _LAYOUTS = {
     PASSAGES: Layout(sort_by=["field", "book_id"], bucket_by=["book_id"]),
     POSTINGS: Layout(sort_by=TERM_KEY),
@@ -194,7 +196,9 @@ class IndexStore(Store):
             F.lit(origin).alias("origin"),
         )
         written = commit.append(PASSAGES, passages)
-        analyzed = _with_terms(spread(written, "book_id", "passage_no"))
+        n_terms = written.agg(F.sum("n_terms")).first()[0] or 0
+        shares = repartition_by_work(written, n_terms, TERMS_PER_TASK, "book_id", "passage_no")
+        analyzed = _with_terms(shares)
         commit.append(POSTINGS, invert(analyzed, index.has_split_fields, carry=["origin"]))
         counts = union_all(rows for rows in (_counted(written), other_totals) if rows is not None)
         totals = counts.groupBy("field").agg(*(F.sum(n).alias(n) for n in ("n_books", "n_terms")))

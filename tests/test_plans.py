@@ -23,6 +23,7 @@ from entityforge.plans.ranking import number_within_groups
 from entityforge.plans.scratch import materialize, scratch_scope, shared_folder
 from entityforge.queries.indexing import stored_field_index, term_statistics
 from entityforge.queries.search import search_ranked
+from entityforge.sources import index_store
 from entityforge.sources.record_files import read_record_lines
 from entityforge.sources.tables import load_table
 from tests.building import frame, index_of, link, record, rows_of, text, write_file
@@ -251,3 +252,21 @@ def test_groups_are_resolved_on_all_cores(spark, seldom_together, written_plans)
     searches = frame(spark, [(1, "title", 'pad (+red -"red fox"~1)')], "saved_searches")
     plans = written_plans(lambda: answer_query_strings(seldom_together, searches))
     assert re.search(r"hashpartitioning\(search_id\S+ book_id\S+ \d+\), REPARTITION_BY_NUM", plans)
+
+
+def largest_sort_after(spark, folder: Path, update) -> int:
+    """The most postings in one sorted file, once ``update`` has added 200 books to an index."""
+    index = index_store.IndexStore(spark, str(folder / "index"))
+    index.rebuild(index_of(spark, title={"first": "word"}))
+    title = " ".join(f"word{n}" for n in range(18))
+    lines = [(n, "file", record(f"m.{n}", title)) for n in range(200)]
+    update(frame(spark, lines, "record_lines"), index.path)
+    files = [file for file in index.open().postings().inputFiles() if "/postings/" in file]
+    sizes = dict(spark.read.parquet(*files).groupBy(F.input_file_name()).count().collect())
+    assert sum(sizes.values()) == 4001
+    return max(sizes.values())
+
+
+def test_appending_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_store, "TERMS_PER_TASK", 300)
+    assert largest_sort_after(spark, tmp_path, indexing.append_records) <= 600
