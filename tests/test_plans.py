@@ -270,3 +270,8 @@ def largest_sort_after(spark, folder: Path, update) -> int:
 def test_appending_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(index_store, "TERMS_PER_TASK", 300)
     assert largest_sort_after(spark, tmp_path, indexing.append_records) <= 600
+
+
+def test_upserting_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_store, "TERMS_PER_TASK", 300)
+    assert largest_sort_after(spark, tmp_path, indexing.upsert_records) <= 600
