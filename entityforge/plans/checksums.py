@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 
 def checksum(rows: DataFrame) -> str:
     """A short name for the rows that ignores their order but not their number."""
-    # As JSON, a null cannot trade places with its neighbor unnoticed.
-    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    values = (_hashable(rows[column.name], column.dataType) for column in rows.schema)
+    # The hash skips a null, which could otherwise trade places with its neighbor unnoticed.
+    hashed = F.xxhash64(*map(F.isnull, rows.columns), *values).cast("decimal(28)")
     n_rows, total = rows.agg(F.count("*"), F.sum(hashed)).first()
     return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+
+
+def _hashable(value: Column, kind: DataType) -> Column:
+    """A plain value as it is, and any other as a text that shows its structure and nulls."""
+    if isinstance(kind, NumericType | StringType):
+        return value
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return value.cast("string")
+    return F.to_json(F.struct(value))

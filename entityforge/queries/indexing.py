@@ -10,7 +10,7 @@ from entityforge.operators import records
 from entityforge.operators.index import TERM_KEY, TextIndex, ValueIndex, with_idf
 from entityforge.operators.keyword_search import hit_counts, phrase_searches
 from entityforge.plans.joins import skew_join, union_all
-from entityforge.plans.partitioning import in_batches, spread
+from entityforge.plans.partitioning import in_batches, repartition_for_fan_out, spread
 from entityforge.plans.scratch import scratch_path
 from entityforge.sources.index_store import IndexStore
 from entityforge.sources.lines import list_files
@@ -119,7 +119,8 @@ def index_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the records in eight batches, compact the index, and list postings and statistics."""
     store = stored_field_index(spark, sf_dir)
     for batch in in_batches(_lines(spark, sf_dir), F.col("record_no"), 8):
-        indexing.upsert_records(batch, store.path)
+        # A range of records may lie in a single file, which one task would parse alone.
+        indexing.upsert_records(repartition_for_fan_out(batch, "record_no"), store.path)
     indexing.compact_index(spark, store.path)
     index = store.open()
     statistics = with_idf(index.dictionary(), index.field_statistics())

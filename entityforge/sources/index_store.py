@@ -32,7 +32,7 @@ FILES = "files"
 TERMS_PER_TASK = 1_000_000
 _LAYOUTS = {
     PASSAGES: Layout(sort_by=["field", "book_id"], bucket_by=["book_id"]),
-    POSTINGS: Layout(sort_by=TERM_KEY),
+    POSTINGS: Layout(sort_by=TERM_KEY, split_by=["book_id"]),
     RETIRED: Layout(bucket_by=["book_id"]),
 }
 _PASSAGE_COLUMNS = ("book_id", "field", "passage_no", "values", "n_terms", "start", "length")

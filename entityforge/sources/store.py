@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entityforge.plans.joins import equal_on
+from entityforge.plans.partitioning import repartition_by_work
 from entityforge.sources.filesystem import Location
 
 RETIRED = "retired"
 MAX_BUCKETS = 4096
+ROWS_PER_SORT = 1_000_000
 _PARTITIONS_PER_BUCKET = 16
 
 
@@ -34,7 +36,8 @@ _PARTITIONS_PER_BUCKET = 16
 class Layout:
     """How a table's rows are split into folders and ordered within files, to prune reads.
 
-    ``bucket_by`` names the key by whose hash ``Store.read_near`` can skip folders. A table keeps
+    ``bucket_by`` names the key by whose hash ``Store.read_near`` can skip folders, and
+    ``split_by`` the key by which compaction deals rows out to files of bounded size. A table keeps
     the layout of its first commit.
     """
 
@@ -42,6 +45,7 @@ class Layout:
     sort_by: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
     n_buckets: int = 1
+    split_by: Sequence[str] = ()
 
     def bucket(self) -> Column:
         """The folder of a row's key."""
@@ -143,6 +147,9 @@ class Store:
         commit = Commit(self, draft, base.version)
         for table in newer.batches:
             rows = self.read(table, newer)
+            if keys := newer.layout(table).split_by:
+                n_rows = self._scan(table, newer).count()
+                rows = repartition_by_work(rows, n_rows, ROWS_PER_SORT, *keys)
             if table != RETIRED:
                 commit.append(table, rows)
             elif needs_retired:

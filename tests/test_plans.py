@@ -18,12 +18,13 @@ from entityforge.operators.dump import parse_lines
 from entityforge.operators.index import ValueIndex, document_postings
 from entityforge.operators.keyword_search import best_hits
 from entityforge.operators.query_strings import answer_query_strings
+from entityforge.plans.checksums import checksum
 from entityforge.plans.joins import measured, skew_join
 from entityforge.plans.ranking import number_within_groups
 from entityforge.plans.scratch import materialize, scratch_scope, shared_folder
 from entityforge.queries.indexing import stored_field_index, term_statistics
 from entityforge.queries.search import search_ranked
-from entityforge.sources import index_store
+from entityforge.sources import index_store, store
 from entityforge.sources.record_files import read_record_lines
 from entityforge.sources.tables import load_table
 from tests.building import frame, index_of, link, record, rows_of, text, write_file
@@ -275,3 +276,23 @@ def test_appending_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, m
 def test_upserting_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(index_store, "TERMS_PER_TASK", 300)
     assert largest_sort_after(spark, tmp_path, indexing.upsert_records) <= 600
+
+
+def test_compaction_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, monkeypatch):
+    def upsert_and_compact(lines: DataFrame, path: str) -> None:
+        indexing.upsert_records(lines, path)
+        indexing.compact_index(spark, path)
+
+    monkeypatch.setattr(store, "ROWS_PER_SORT", 300)
+    assert largest_sort_after(spark, tmp_path, upsert_and_compact) <= 600
+
+
+def test_a_checksum_notices_values_that_trade_places(spark):
+    rows = [
+        ("x", None, [1], [2]),
+        (None, "x", [1], [2]),
+        ("x", None, [1, 2], []),
+        ("x", None, [1, None], [2]),
+    ]
+    schema = "a string, b string, c array<int>, d array<int>"
+    assert len({checksum(frame(spark, [row], schema)) for row in rows}) == len(rows)
