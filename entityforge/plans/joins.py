@@ -30,7 +30,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     route = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)})")
     left, right = (side.withColumn("_route", route) for side in (rows, other))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    # With the hash first, a merge join sorts by a number and seldom has to compare texts.
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def measured(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -296,3 +296,11 @@ def test_a_checksum_notices_values_that_trade_places(spark):
     ]
     schema = "a string, b string, c array<int>, d array<int>"
     assert len({checksum(frame(spark, [row], schema)) for row in rows}) == len(rows)
+
+
+def test_a_merge_join_on_texts_sorts_by_their_hash_first(spark, settings, final_plan):
+    settings(AS_IF_LARGE)
+    rows = spark.range(100).selectExpr("concat('a.long.shared.start.', id) AS key")
+    joined = skew_join(rows.withColumn("a", F.lit(1)), rows.withColumn("b", F.lit(2)), "key")
+    assert joined.columns == ["key", "a", "b"]
+    assert "SortMergeJoin [_route" in final_plan(joined)
