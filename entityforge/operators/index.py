@@ -23,13 +23,15 @@ from entityforge.functions.scoring import idf
 from entityforge.functions.text import TERM, term_positions, terms, terms_of_values
 from entityforge.operators.inversion import positions_by_term
 from entityforge.plans.joins import skew_join
-from entityforge.plans.partitioning import spread
+from entityforge.plans.partitioning import repartition_by_work, spread
 from entityforge.plans.scratch import materialize
 
 TERM_KEY = ("field", "term")
 PASSAGE_KEY = ("book_id", "field", "passage_no")
 POSTING_COLUMNS = (*TERM_KEY, "book_id", "tf", "positions", "length")
 VALUES_PER_PASSAGE = 4096
+# A task groups about this many values at most, however many the table has.
+VALUES_PER_TASK = 250_000
 
 # Up to this many wanted terms, in up to this many fields, become a filter instead of a join.
 MAX_FILTER_TERMS = 1000
@@ -275,6 +277,7 @@ class ValueIndex(TextIndex):
 
     def __init__(self, field_values: DataFrame, passage_size: int = VALUES_PER_PASSAGE) -> None:
         number = F.col("value_no")
+        self._table = field_values
         self._overflow = field_values.where(~number.between(0, passage_size - 1))
         self._values = spread(
             field_values.withColumn("passage_no", F.floor(number / passage_size).cast("int")),
@@ -289,7 +292,7 @@ class ValueIndex(TextIndex):
     @cached_property
     def passages(self) -> DataFrame:
         """The grouped values, with positions running on from one passage to the next."""
-        return self._passages(self._values)
+        return self._passages(self._in_shares(self._values))
 
     def passages_of(self, rows: DataFrame) -> DataFrame:
         """Drops the other books' values before any are grouped."""
@@ -321,10 +324,11 @@ class ValueIndex(TextIndex):
 
     def field_lengths(self) -> DataFrame:
         """Counts terms before grouping, so that only numbers are shuffled."""
+        counts = self._texts().select(*PASSAGE_KEY, "value_no", F.size("terms").alias("n_terms"))
         return (
-            self._texts()
+            self._in_shares(counts)
             .groupBy(*PASSAGE_KEY, "value_no")
-            .agg(F.max(F.size("terms")).alias("n_terms"))
+            .agg(F.max("n_terms").alias("n_terms"))
             .groupBy(*self._field_key())
             .agg(F.sum("n_terms").alias("length"))
             .where("length > 0")
@@ -347,6 +351,14 @@ class ValueIndex(TextIndex):
     def _texts(self) -> DataFrame:
         return self._values.withColumn("terms", terms("value"))
 
+    @cached_property
+    def _n_values(self) -> int:
+        return self._table.count()
+
+    def _in_shares(self, values: DataFrame) -> DataFrame:
+        """Deal a row per value out by passage, to as many tasks as the table's size calls for."""
+        return repartition_by_work(values, self._n_values, VALUES_PER_TASK, *PASSAGE_KEY)
+
 
 def _statistics(field_lengths: DataFrame) -> DataFrame:
     return field_lengths.groupBy("field").agg(

@@ -249,6 +249,22 @@ def test_term_statistics_hold_no_entry_per_posting(spark, tmp_path, final_plan):
     assert not groups_by_posting(final_plan(term_statistics(spark, str(tmp_path))))
 
 
+@pytest.mark.parametrize("n_books", [400, 1200])
+def test_term_statistics_group_a_bounded_share_of_values_per_task(
+    spark, tmp_path, monkeypatch, final_plan, n_books
+):
+    monkeypatch.setattr("entityforge.operators.index.VALUES_PER_TASK", 100, raising=False)
+    values = [(f"m.{n}", "f", 0, "x y x") for n in range(n_books)] * 2
+    frame(spark, values, "field_values").write.parquet(str(tmp_path / "field_values.parquet"))
+    statistics = term_statistics(spark, str(tmp_path))
+    n_tasks = re.findall(r"hashpartitioning\(book_id[^)]* (\d+)\)", final_plan(statistics))
+    assert n_tasks.count(str(len(values) // 100)) == 2
+    assert rows_of(statistics.drop("idf")) == [
+        ("f", "x", n_books, 2 * n_books, n_books, 3.0),
+        ("f", "y", n_books, n_books, n_books, 3.0),
+    ]
+
+
 def test_groups_are_resolved_on_all_cores(spark, seldom_together, written_plans):
     searches = frame(spark, [(1, "title", 'pad (+red -"red fox"~1)')], "saved_searches")
     plans = written_plans(lambda: answer_query_strings(seldom_together, searches))
