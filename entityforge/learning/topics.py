@@ -14,6 +14,7 @@ from pyspark.ml.linalg import Vector, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entityforge.learning.lda import BatchedLDA
 from entityforge.learning.training import fit_and_save
 from entityforge.operators.index import TextIndex
 from entityforge.plans.partitioning import repartition_for_fan_out
@@ -67,7 +68,7 @@ def topic_mixes(
     stages = [
         hashing,
         ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=weights),
-        LDA(k=n_topics, maxIter=iterations, seed=seed, **_TRAINING),
+        BatchedLDA(LDA(k=n_topics, maxIter=iterations, seed=seed, **_TRAINING)),
     ]
     model = fit_and_save(stages, books, model_path)
     described = sorted(model.stages[-1].describeTopics(n_leading_terms).take(n_topics))

@@ -9,12 +9,15 @@ from statistics import mean, median
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from entityforge import vocabulary as v
 from entityforge.functions.text import terms
 from entityforge.learning import classifiers
 from entityforge.learning.classifiers import classify, genre_examples
+from entityforge.learning.lda import BatchedLDA
 from entityforge.learning.ranking import learn_scores
 from entityforge.learning.topics import topic_mixes
 from entityforge.learning.training import is_held_out
@@ -140,6 +143,35 @@ def test_topic_training_sees_every_book_and_its_rarest_term(spark, tmp_path):
     assert weights[list(seen)].min() > median(weights)
 
 
+def test_topic_training_fits_no_book_on_its_own(spark, tmp_path, monkeypatch):
+    fit, passes = LDA._fit, []
+
+    def count_and_fit(lda: LDA, rows):
+        passes.append(lda.getMaxIter())
+        return fit(lda, rows)
+
+    monkeypatch.setattr(LDA, "_fit", count_and_fit)
+    index = index_of(spark, **{v.DESCRIPTION: {f"m.{n}": f"sea ship{n}" for n in range(20)}})
+    assert topic_mixes(index, str(tmp_path / "model"), n_topics=2, iterations=2).count() == 40
+    assert not any(passes)
+    assert PipelineModel.load(str(tmp_path / "model")).stages[-1].getMaxIter() == 2
+
+
+@pytest.mark.parametrize("n_texts", [1, 300])
+def test_batched_training_finds_the_topics_that_mllib_finds(spark, settings, n_texts):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    random = Random(7)
+    sizes = [2000, *(random.randrange(30) for _ in range(n_texts - 1))]
+    texts = [(n, [f"w{random.randrange(900)}" for _ in range(k)]) for n, k in enumerate(sizes)]
+    rows = frame(spark, texts, "id int, tokens array<string>").repartition(3, "id")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=512)
+    rows = hashing.transform(rows.sortWithinPartitions("id"))
+    lda = LDA(k=4, maxIter=6, seed=1, subsamplingRate=1.0, learningOffset=0.1)
+    lda.setParams(topicConcentration=0.01, docConcentration=[1.0], optimizeDocConcentration=False)
+    batched, plain = (way.fit(rows).topicsMatrix().toArray() for way in (BatchedLDA(lda), lda))
+    assert batched == pytest.approx(plain, rel=1e-6)
+
+
 def test_many_labels_share_a_model_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(classifiers, "MAX_WEIGHTS", 100_000)
     rows = [(f"g{number}", [f"a{number}", f"b{number}"]) for number in range(50)]
