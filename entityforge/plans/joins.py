@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# The most bytes of files per shuffle partition that a join holds in a hash table.
+MAX_HASHED_BYTES = 4 * 2**20
 
 
 def skew_join(
@@ -44,6 +46,19 @@ def measured(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame
     return F.broadcast(side) if n_bytes <= max_bytes else side.hint("merge")
 
 
+def looked_up(scan: DataFrame) -> DataFrame:
+    """A scan as the smaller side of a join, such that the larger side need not be sorted.
+
+    A scan that is too large to broadcast is hashed partition by partition. Hash tables cannot
+    spill, so one that is too large for that as well is left to the merge join.
+    """
+    settings = scan.sparkSession._jconf
+    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = MAX_HASHED_BYTES * settings.numShufflePartitions()
+    is_hashed = settings.autoBroadcastJoinThreshold() < n_bytes <= limit
+    return scan.hint("shuffle_hash") if is_hashed else scan
+
+
 def equal_on(keys: Iterable[str], left: str, right: str) -> Column:
     """Join condition between two aliased frames in which nulls equal each other."""
     return reduce(and_, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entityforge.plans.joins import equal_on
+from entityforge.plans.joins import equal_on, looked_up
 from entityforge.plans.partitioning import repartition_by_work
 from entityforge.sources.filesystem import Location
 
@@ -203,7 +203,7 @@ class Store:
         if table != RETIRED and RETIRED in snapshot.batches:
             key = StructType.fromJson(snapshot.schemas[RETIRED]).names
             if set(key) <= set(columns):
-                retired = scan(RETIRED).alias("retired")
+                retired = looked_up(scan(RETIRED)).alias("retired")
                 is_older = F.col("row.batch") < F.col("retired.batch")
                 stale = equal_on(key, "row", "retired") & is_older
                 rows = rows.alias("row").join(retired, stale, "left_anti")

@@ -294,6 +294,26 @@ def test_upserting_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, m
     assert largest_sort_after(spark, tmp_path, indexing.upsert_records) <= 600
 
 
+def test_replaced_postings_are_hidden_without_sorting_the_index(
+    spark, tmp_path, settings, monkeypatch, final_plan
+):
+    index = index_store.IndexStore(spark, str(tmp_path / "index"))
+    index.rebuild(index_of(spark, **{v.NAME: {"m.1": "old", "m.2": "other"}}))
+    revised = frame(spark, [(1, "file", record("m.1", "new"))], "record_lines")
+    indexing.upsert_records(revised, index.path)
+
+    def plan_of_titles() -> str:
+        titles = index.open().postings().where(F.col("field") == v.NAME).select("term", "origin")
+        assert rows_of(titles) == [("new", "replaced"), ("other", "kept")]
+        return final_plan(titles)
+
+    assert "BroadcastHashJoin" in plan_of_titles()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Sort" not in plan_of_titles()
+    monkeypatch.setattr("entityforge.plans.joins.MAX_HASHED_BYTES", 1)
+    assert "SortMergeJoin" in plan_of_titles()
+
+
 def test_compaction_sorts_a_bounded_share_of_postings_per_task(spark, tmp_path, monkeypatch):
     def upsert_and_compact(lines: DataFrame, path: str) -> None:
         indexing.upsert_records(lines, path)
