@@ -29,7 +29,7 @@ TOLERANCE = 1e-3
 # A block has about this many pairs of term and topic, which bounds a task's working memory.
 BLOCK_CELLS = 1 << 19
 _START_SHAPE = 100.0
-_DIGAMMA_SERIES = (-1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12)
+_DIGAMMA_SERIES = (3617 / 8160, -1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12)
 
 
 class BatchedLDA(Estimator):
@@ -185,16 +185,17 @@ def _fit_mixes(
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """``exp(digamma(x))`` for positive x: the asymptotic series at x + 6, taken six steps back."""
-    shifted, product = x + 6, x * (x + 5)
-    inverse_square = 1 / (shifted * shifted)
-    exponent = np.zeros_like(x)
+    """``exp(digamma(x))`` for positive x, by the asymptotic series after stepping x above 5."""
+    steps, series = np.zeros_like(x), np.zeros_like(x)
+    while (is_small := x <= 5).any():
+        step = is_small.astype(float)
+        steps += step / x
+        x = x + step
+    inverse_square = 1 / (x * x)
     for coefficient in _DIGAMMA_SERIES:
-        exponent += coefficient
-        exponent *= inverse_square
-    exponent -= 0.5 / shifted
-    exponent -= (2 * x + 5) * (1 / product + 1 / (product + 4) + 1 / (product + 6))
-    return shifted * np.exp(exponent)
+        series += coefficient
+        series *= inverse_square
+    return x * np.exp(series - steps - 0.5 / x)
 
 
 def _with_topics(spark: SparkSession, model: LocalLDAModel, topics: np.ndarray) -> LocalLDAModel:
